@@ -12,7 +12,8 @@ from twinrank.functions.scoring import SCORE_SCALE
 from twinrank.functions.vectors import COSINE
 
 _MATRIX_CELLS = 1 << 20
-_PAIRS_PER_STEP = 256
+_PAIRS_PER_STEP = 128
+_TINY = 1e-300
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -21,12 +22,36 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(vectors), -1 if len(vectors) else 0)
 
 
+def usable_rows(vectors: pa.Array | pa.ChunkedArray, dims: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the rows whose vector is usable, and those vectors as a matrix."""
+    rows = np.flatnonzero(pc.list_value_length(vectors).fill_null(0).to_numpy() == dims)
+    sized = vectors if len(rows) == len(vectors) else vectors.take(rows)
+    matrix = pc.list_flatten(sized).to_numpy(zero_copy_only=False).reshape(len(rows), dims)
+    largest = np.abs(matrix).max(axis=1, initial=0)
+    usable = np.isfinite(largest) & (largest > 0)
+    return rows[usable], matrix[usable].astype(np.float64, copy=False)
+
+
 def as_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as Arrow lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def split_by(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
+    """The values of each key, in their given order."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(values[order], starts[1:])))
+
+
+def paired_distances(left: np.ndarray, right: np.ndarray, metric: str) -> np.ndarray:
+    """The distance between each row of ``left`` and the same row of ``right``."""
+    if metric == COSINE:
+        return 1 - np.einsum("ij,ij->i", left, right) / (_norms(left) * _norms(right))
+    return _norms(left - right)
+
+
 def row_steps(n_rows: int, n_columns: int) -> list[slice]:
     """Slices of rows that keep a rows-by-columns distance matrix at a few megabytes."""
     step = max(1, _MATRIX_CELLS // max(1, n_columns))
@@ -74,8 +99,11 @@ class VectorBlock:
         """Screen by one matrix product, with a margin for its rounding error and for ties."""
         query_norms = _norms(queries)
         if self.metric == COSINE:
-            cost = (queries / -query_norms[:, None]) @ self.vectors.T
-            cost /= self.norms
+            cost = (queries / -np.maximum(query_norms, _TINY)[:, None]) @ self.vectors.T
+            cost /= np.maximum(self.norms, _TINY)
+            # A vector that was cut short may be all zero, and then has no cosine.
+            cost[query_norms == 0] = np.inf
+            cost[:, self.norms == 0] = np.inf
         else:
             cost = (queries * -2) @ self.vectors.T
             cost += self.norms**2
@@ -99,11 +127,7 @@ class VectorBlock:
         for start in range(0, len(row), _PAIRS_PER_STEP):
             step = slice(start, start + _PAIRS_PER_STEP)
             left, right = queries[query[step]], self.vectors[row[step]]
-            if self.metric == COSINE:
-                dots = np.einsum("ij,ij->i", left, right)
-                values[step] = 1 - dots / (_norms(left) * self.norms[row[step]])
-            else:
-                values[step] = _norms(left - right)
+            values[step] = paired_distances(left, right, self.metric)
         return np.floor(values * SCORE_SCALE + 0.5) / SCORE_SCALE
 
     def _distances_once_per_copy(self, queries, query, row) -> np.ndarray:
@@ -116,5 +140,39 @@ class VectorBlock:
         return self._distances(queries, *np.divmod(pairs, len(self.ids)))[spread]
 
 
+class Shortlists:
+    """The ``k`` nearest rows that each of a number of queries has been offered so far."""
+
+    def __init__(self, n_queries: int, k: int):
+        self.k = k
+        self.distances = np.full((n_queries, k), np.inf)
+        self.ids = np.zeros((n_queries, k), np.int64)
+        self.labels = np.zeros((n_queries, k), np.int64)
+
+    def offer(
+        self,
+        block: VectorBlock,
+        label: int,
+        numbers: np.ndarray,
+        queries: np.ndarray,
+        allowed: np.ndarray | None,
+    ) -> None:
+        """Let a block's rows, tagged ``label``, compete for the lists of the numbered queries."""
+        distances, rows = block.nearest(queries, self.k, allowed, self.distances[numbers, -1])
+        improved = np.isfinite(distances[:, 0])
+        numbers, distances, rows = numbers[improved], distances[improved], rows[improved]
+        held = (self.distances, self.ids, self.labels)
+        offered = (distances, block.ids[rows], np.full_like(rows, label))
+        joined = [np.hstack([old[numbers], new]) for old, new in zip(held, offered)]
+        best = np.lexsort((joined[1], joined[0]))[:, : self.k]
+        for column, values in zip(held, joined):
+            column[numbers] = np.take_along_axis(values, best, axis=1)
+
+    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The query number, id, label and distance of every filled place."""
+        filled = np.nonzero(np.isfinite(self.distances))
+        return filled[0], self.ids[filled], self.labels[filled], self.distances[filled]
+
+
 def _norms(matrix: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", matrix, matrix))

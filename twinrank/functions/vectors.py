@@ -22,20 +22,8 @@ def truncate(vector: Column | str, dims: Column | int = DIMENSIONS) -> Column:
     return F.slice(vector, 1, dims)
 
 
-def cosine_distance(left: Column | str, right: Column | str) -> Column:
-    """One minus the cosine, in double precision; null for a zero vector or unequal lengths."""
-    norms = F.sqrt(_dot(left, left)) * F.sqrt(_dot(right, right))
-    return 1 - F.try_divide(_dot(left, right), norms)
-
-
-def euclidean_distance(left: Column | str, right: Column | str) -> Column:
-    """The Euclidean distance, in double precision; null for unequal lengths."""
-    return F.sqrt(_total(F.zip_with(left, right, lambda a, b: F.pow(a.cast("double") - b, 2))))
-
-
-def _dot(left: Column | str, right: Column | str) -> Column:
-    return _total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def require_metric(metric: str) -> str:
+    """Return ``metric`` if it names a supported distance, and raise otherwise."""
+    if metric not in (COSINE, EUCLIDEAN):
+        raise ValueError(f"The metric must be {COSINE!r} or {EUCLIDEAN!r}, not {metric!r}.")
+    return metric

@@ -28,23 +28,20 @@ def row_words(columns: Sequence[Column | str]) -> Column:
 
 
 def any_word_matches(
-    rows: DataFrame,
-    questions: DataFrame,
-    columns: Sequence[Column | str],
-    key: Sequence[str] = ("id",),
+    rows: DataFrame, questions: DataFrame, columns: Sequence[Column | str]
 ) -> DataFrame:
-    """``query_id`` and the row's ``key``, once for each question and row that share a word.
+    """``query_id, id``, once for each question and row that share a word in ``columns``.
 
-    Matches can outnumber rows many times over. Rows are therefore partitioned by key before the
+    Matches can outnumber rows many times over. Rows are therefore partitioned by id before the
     join, after which repeated matches are dropped where they arise instead of being shuffled.
     """
     asked = questions.select("query_id", F.explode(question_words()).alias("word"))
     held = (
-        rows.select(*key, F.concat_ws(" ", *columns).alias("text"))
-        .repartition(parallelism(rows.sparkSession), *key)
-        .select(*key, F.explode(row_words(["text"])).alias("word"))
+        rows.select("id", F.concat_ws(" ", *columns).alias("text"))
+        .repartition(parallelism(rows.sparkSession), "id")
+        .select("id", F.explode(row_words(["text"])).alias("word"))
     )
-    return join_details(held, asked, "word", key[-1]).select("query_id", *key).distinct()
+    return join_details(held, asked, "word", "id").select("query_id", "id").distinct()
 
 
 def count_matches(

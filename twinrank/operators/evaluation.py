@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinrank.functions.scoring import reciprocal_rank
-from twinrank.functions.vectors import COSINE, DIMENSIONS, EUCLIDEAN, is_usable, truncate
-from twinrank.operators.cells import nearest_cells
+from twinrank.functions.vectors import COSINE, DIMENSIONS, EUCLIDEAN, is_usable
+from twinrank.operators.cells import Cells
 from twinrank.operators.joins import broadcast_if_small, join_details, look_up
 from twinrank.operators.nearest import nearest
 from twinrank.operators.ranking import LIST_SIZE, best_first, top_k, with_fused_score
@@ -116,22 +116,22 @@ def probe_recall(
     dims: int = DIMENSIONS,
 ) -> DataFrame:
     """Per question and ``n_probe``: the rows scanned, and the share of exact hits among them."""
-    usable = is_usable("embedding", dims)
-    vectors = corpus.where(usable).select("id", "embedding")
-    asked = questions.where(usable).select("query_id", "embedding")
-    centers = centers.where(is_usable("center", dims))
+    cells = Cells(centers, EUCLIDEAN, dims)
+    asked = questions.where(is_usable("embedding", dims)).select("query_id", "embedding")
+    cell_of = materialize(cells.assign(corpus.select("id", "embedding")).select("id", "cell_id"))
+    exact = materialize(nearest(corpus, asked, k, EUCLIDEAN, dims=dims).select(*PAIR))
 
-    cell_of = materialize(nearest_cells(vectors, "id", centers).select("id", "cell_id"))
-    exact = materialize(nearest(vectors, asked, k, EUCLIDEAN).select(*PAIR))
     hits_per_cell = look_up(exact, cell_of, "id", "query_id").groupBy("query_id", "cell_id").count()
     sizes = cell_of.groupBy("cell_id").agg(F.count("*").alias("size"))
-    probes = nearest_cells(asked, "query_id", centers, max(probe_counts))
-    probed = join_details(
-        probes.select("query_id", "probe_no", "cell_id"), sizes, "cell_id", "query_id"
-    ).join(hits_per_cell, ["query_id", "cell_id"], "left")
+    probes = cells.probe(asked, "query_id", max(probe_counts)).select(
+        "query_id", F.posexplode_outer("cells.cell_id").alias("probes_before", "cell_id")
+    )
+    probed = join_details(probes, sizes, "cell_id", "query_id").join(
+        hits_per_cell, ["query_id", "cell_id"], "left"
+    )
 
     def within_reach(name: str) -> Column:
-        reached = F.when(F.col("probe_no") <= F.col("n_probe"), F.col(name))
+        reached = F.when(F.col("probes_before") < F.col("n_probe"), F.col(name))
         return F.coalesce(F.sum(reached), F.lit(0))
 
     return (
@@ -158,17 +158,7 @@ def truncation_recall(
 
     All lengths are searched side by side in one scan of the corpus.
     """
-
-    def at_every_length(rows: DataFrame, key: str) -> DataFrame:
-        return (
-            rows.where(is_usable("embedding", dims))
-            .select(key, "embedding", F.explode(F.lit(sorted({*cuts, dims}))).alias("length"))
-            .withColumn("embedding", truncate("embedding", F.col("length")))
-            .where(is_usable("embedding", F.col("length")))
-        )
-
-    asked = at_every_length(questions, "query_id")
-    hits = nearest(at_every_length(corpus, "id"), asked, k, COSINE, within="length", per_group=True)
+    hits = nearest(corpus, questions, k, COSINE, dims=dims, lengths=sorted({*cuts, dims}))
     full_hits = (
         hits.groupBy(*PAIR)
         .agg(F.collect_list("length").alias("found_at"))

@@ -165,7 +165,7 @@ def relaxed_search(
     first_absent = F.get(F.array_except("terms", "lexemes"), 0)
     n_held = F.coalesce(F.array_position("terms", first_absent) - 1, F.size("terms"))
     reach = (
-        _anchored(docs, ordered.drop("unknown"), n_screened=0)
+        _anchored(docs, ordered.drop("unknown"), F.lit(True), F.lit(True))
         .groupBy("query_id")
         .agg(F.max(n_held).cast("int").alias("n_kept"))
     )
@@ -204,33 +204,36 @@ def _satisfiable(ordered: DataFrame) -> DataFrame:
 
 
 def _containing(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    pairs = _anchored(docs, sets, _SCREENED_TERMS)
-    return pairs.where(F.size(F.array_except("terms", "lexemes")) == 0)
+    """Join sets to the documents that hold all their terms, screening by hash first."""
+    probes = {
+        f"_probe_{number}": F.hash(F.coalesce(F.get("terms", number), F.get("terms", 0)))
+        for number in range(1, _SCREENED_TERMS + 1)
+    }
+    screen = F.lit(True)
+    for probe in probes:
+        screen &= F.coalesce(F.array_contains("_hashes", F.col(probe)), F.lit(True))
+    holds_all = F.size(F.array_except("terms", "lexemes")) == 0
+    return _anchored(docs, sets.withColumns(probes), screen, holds_all)
+
 
+def _anchored(docs: DataFrame, sets: DataFrame, screen: Column, condition: Column) -> DataFrame:
+    """Join sets to the documents that hold their anchor and meet ``condition``.
 
-def _anchored(docs: DataFrame, sets: DataFrame, n_screened: int) -> DataFrame:
-    """Join sets to the documents that hold their anchor and, by hash, their next few terms."""
+    ``screen`` is a cheap test of a document's ``_hashes`` that the condition implies. When the
+    join must shuffle, only the pairs that pass it go on to meet the document's positions.
+    """
     docs = docs.withColumns(
         {"lexemes": F.col("entries.lexeme"), "positions": F.col("entries.positions")}
     ).drop("entries")
     hashes = F.transform("lexemes", lambda lexeme: F.hash(lexeme))
-    probes = {
-        f"_probe_{number}": F.hash(F.coalesce(F.get("terms", number), F.get("terms", 0)))
-        for number in range(1, n_screened + 1)
-    }
-    filed = sets.withColumns({"_anchor": F.get("terms", 0), **probes})
-    passes_screen = F.lit(True)
-    for probe in probes:
-        passes_screen &= F.coalesce(F.array_contains("_hashes", F.col(probe)), F.lit(True))
     anchor = F.explode_outer("lexemes").alias("_anchor")
+    filed = sets.withColumn("_anchor", F.get("terms", 0))
 
     if fits_broadcast(sets):
         held = docs.withColumn("_hashes", hashes).select("*", anchor)
-        pairs = held.join(F.broadcast(filed), "_anchor").where(passes_screen)
-        return pairs.select(*sets.columns, *docs.columns)
-
-    held = docs.withColumn(
-        "_hashes", F.when(F.size("lexemes") <= _MAX_SHUFFLED_HASHES, hashes)
-    ).select("id", "_hashes", anchor)
-    pairs = salted_join(held, filed, "_anchor", "id").where(passes_screen)
-    return pairs.select(*sets.columns, "id").join(docs, "id")
+        return held.join(F.broadcast(filed), "_anchor").where(F.when(screen, condition))
+
+    short_hashes = F.when(F.size("lexemes") <= _MAX_SHUFFLED_HASHES, hashes)
+    held = docs.withColumn("_hashes", short_hashes).select("id", "_hashes", anchor)
+    pairs = salted_join(held, filed, "_anchor", "id").where(screen)
+    return pairs.select(*sets.columns, "id").join(docs, "id").where(condition)

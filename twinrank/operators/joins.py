@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from twinrank.functions.columns import named
-from twinrank.runtime import block_rows, broadcast_bytes, parallelism
+from twinrank.runtime import block_rows, broadcast_bytes, materialize, parallelism
 
 # A key outside the most frequent ten thousand holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
@@ -92,7 +92,8 @@ def share_results(askers: DataFrame, results: DataFrame) -> DataFrame:
     packed = results.groupBy(F.col("query_id").alias("shared_id")).agg(
         F.collect_list(payload).alias("results")
     )
-    shared = salted_join(askers.select("query_id", "shared_id"), packed, "shared_id", "query_id")
+    askers = materialize(askers.select("query_id", "shared_id"))
+    shared = salted_join(askers, packed, "shared_id", "query_id")
     return shared.select("query_id", F.inline("results"))
 
 

@@ -50,22 +50,30 @@ def admitted(limits: Sequence[Limit]) -> Column:
     return functools.reduce(operator.and_, conditions, F.lit(True))
 
 
-def admitted_pairs(limits: Sequence[Limit], questions: pa.Table, rows: pa.Table) -> np.ndarray:
-    """The limits as a questions-by-rows mask over one block, for use inside a task."""
-    mask = np.ones((len(questions), len(rows)), bool)
+def admitted_pairs(
+    limits: Sequence[Limit], questions: pa.Table, asking: np.ndarray, rows: pa.Table
+) -> np.ndarray | None:
+    """The limits as a mask of the ``asking`` questions by rows, for use inside a task."""
+    mask = None
     for number, limit in enumerate(limits):
-        both = pa.concat_tables(
-            [pa.table([questions[f"_bound_{number}"]], ["x"]), pa.table([rows[f"_value_{number}"]], ["x"])],
-            promote_options="permissive",
-        )["x"]
-        # Joint ranks compare as the values do, whatever their type.
-        ranks = np.where(both.is_valid(), pc.rank(both, tiebreaker="dense"), np.nan)
-        bounds, values = ranks[: len(questions), None], ranks[len(questions) :]
+        bounds, values = _joint_ranks(
+            questions[f"_bound_{number}"].take(asking), rows[f"_value_{number}"]
+        )
+        bounds = bounds[:, None]
         passed = limit.compare(values, bounds) & ~np.isnan(values) & ~np.isnan(bounds)
-        mask &= passed | questions[f"_open_{number}"].to_numpy()[:, None]
+        passed |= questions[f"_open_{number}"].to_numpy()[asking, None]
+        mask = passed if mask is None else mask & passed
     return mask
 
 
+def _joint_ranks(left: pa.ChunkedArray, right: pa.ChunkedArray) -> list[np.ndarray]:
+    """Numbers that compare as the values of both columns do, whatever their type; NaN for null."""
+    tables = [pa.table({"value": left}), pa.table({"value": right})]
+    both = pa.concat_tables(tables, promote_options="permissive")["value"]
+    ranks = np.where(both.is_valid(), pc.rank(both, tiebreaker="dense"), np.nan)
+    return np.split(ranks, [len(left)])
+
+
 def _nan_as_null(rows: DataFrame, name: str) -> Column:
     if dict(rows.dtypes)[name] in ("float", "double"):
         return F.when(~F.isnan(name), F.col(name))

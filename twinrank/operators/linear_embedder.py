@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinrank.functions.analysis import Analyzer
-from twinrank.functions.matrices import as_lists, as_matrix, row_steps
+from twinrank.functions.matrices import as_lists, as_matrix, row_steps, usable_rows
 from twinrank.functions.stemming import stem
-from twinrank.functions.vectors import DIMENSIONS, is_usable
+from twinrank.functions.vectors import DIMENSIONS
 from twinrank.models import Embedder, find_tokens
 from twinrank.operators.sums import sum_matrices
 from twinrank.sources.batch_table import BatchTable
@@ -47,9 +47,7 @@ class LinearEmbedder:
         """Learn from every row that has a text and a usable ``embedding``."""
         if vocabulary_size > MAX_VOCABULARY_SIZE:
             raise ValueError(f"The vocabulary holds at most {MAX_VOCABULARY_SIZE} lexemes.")
-        examples = corpus.select(text.alias("text"), "embedding").where(
-            F.col("text").isNotNull() & is_usable("embedding", dims)
-        )
+        examples = corpus.select(text.alias("text"), "embedding").dropna(subset="text")
         commonest = (
             examples.select(F.explode(Analyzer().lexemes("text")).alias("lexeme"))
             .groupBy("lexeme")
@@ -61,8 +59,8 @@ class LinearEmbedder:
         size = len(lexemes)
 
         def add_batch(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-            featurize, texts = _featurizer(lexemes), batch["text"].to_pylist()
-            targets = as_matrix(batch["embedding"])
+            usable, targets = usable_rows(batch["embedding"], dims)
+            featurize, texts = _featurizer(lexemes), batch["text"].take(usable).to_pylist()
             targets /= np.linalg.norm(targets, axis=1, keepdims=True)
             for step in row_steps(len(texts), size):
                 features = featurize(texts[step])

@@ -14,7 +14,7 @@ from twinrank.operators.any_word import any_word_matches
 from twinrank.operators.joins import broadcast_if_small, join_details
 from twinrank.operators.numbering import with_position_in_group
 from twinrank.operators.records import ORIGIN, first_header, well_formed_records
-from twinrank.runtime import materialize
+from twinrank.runtime import materialize, parallelism
 
 TABLE_INSTRUCTIONS = (
     "Answer the question using only the data supplied in the table after it. "
@@ -48,14 +48,19 @@ class MatchTables:
         self._numbered: DataFrame | None = None
 
         searched = F.concat_ws(" ", *(F.get("cells", place) for place in searched_cells))
-        rendered = well_formed_records(records).select(
-            *ORIGIN,
-            F.array_join("cells", CELL_SEPARATOR).alias("line_text"),
-            searched.alias("searched"),
+        lines = materialize(
+            well_formed_records(records)
+            .repartitionByRange(parallelism(records.sparkSession), *ORIGIN)
+            .sortWithinPartitions(*ORIGIN)
+            .select(
+                # Ids over sorted ranges rise in file order, which is all that is needed of them.
+                F.monotonically_increasing_id().alias("id"),
+                F.array_join("cells", CELL_SEPARATOR).alias("line_text"),
+                searched.alias("searched"),
+            )
         )
-        lines = materialize(rendered)
-        self._texts = lines.drop("searched")
-        self._matches = any_word_matches(lines, self._questions, ["searched"], ORIGIN)
+        self._texts = broadcast_if_small(lines.drop("searched"))
+        self._matches = materialize(any_word_matches(lines, self._questions, ["searched"]))
 
     def lines(self) -> DataFrame:
         """``query_id, line_index, line_text``: the header, the rule, then the matches in order."""
@@ -82,9 +87,11 @@ class MatchTables:
         Lengths are summed first. A message of over ``max_chars`` code points is neither built
         nor shortened: its ``user_message`` is null.
         """
-        matched = self._matches.join(self._texts, list(ORIGIN))
-        totals = matched.groupBy("query_id").agg(
-            F.count("*").alias("n_matches"), (F.sum(F.length("line_text") + 1) - 1).alias("chars")
+        lengths = self._texts.select("id", (F.length("line_text") + len("\n")).alias("chars"))
+        totals = (
+            self._matches.join(lengths, "id")
+            .groupBy("query_id")
+            .agg(F.count("*").alias("n_matches"), (F.sum("chars") - len("\n")).alias("chars"))
         )
         frame_chars = F.length(or_empty("question")) + len(SOURCES_LABEL + self._head)
         sized = materialize(
@@ -94,9 +101,10 @@ class MatchTables:
         )
         fits = F.col("prompt_chars") <= max_chars
         bodies = (
-            join_details(matched, sized.where(fits).select("query_id"), "query_id", "line_no")
+            join_details(self._matches, sized.where(fits).select("query_id"), "query_id", "id")
+            .join(self._texts, "id")
             .groupBy("query_id")
-            .agg(_lines_in_order(*ORIGIN).alias("lines"))
+            .agg(_lines_in_order("id").alias("lines"))
         )
         return (
             sized.join(bodies, "query_id", "left")
@@ -107,8 +115,8 @@ class MatchTables:
     def _numbered_lines(self) -> DataFrame:
         """Matches numbered per question. Only keys are sorted; the text joins them afterwards."""
         if self._numbered is None:
-            numbered = with_position_in_group(self._matches, "query_id", ORIGIN, "match_no")
-            self._numbered = numbered.join(broadcast_if_small(self._texts), list(ORIGIN))
+            numbered = with_position_in_group(self._matches, "query_id", ["id"], "match_no")
+            self._numbered = numbered.join(self._texts, "id")
         return self._numbered
 
     def _pages(self, page_rows: int) -> DataFrame:
@@ -135,8 +143,8 @@ class MatchTables:
         ]
 
 
-def _lines_in_order(*order: str) -> Column:
-    line = F.when(F.col("line_text").isNotNull(), F.struct(*order, "line_text"))
+def _lines_in_order(order: str) -> Column:
+    line = F.when(F.col("line_text").isNotNull(), F.struct(order, "line_text"))
     return F.sort_array(F.collect_list(line))["line_text"]
 
 

@@ -4,16 +4,17 @@ No question-by-corpus pair ever becomes a row. Tasks compare blocks of vectors b
 and emit only each question's best ``k``; a per-question top-k merges those.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from twinrank.functions.matrices import VectorBlock, as_matrix, row_steps
-from twinrank.functions.vectors import COSINE, DIMENSIONS, EUCLIDEAN, is_usable
+from twinrank.functions.matrices import Shortlists, VectorBlock, row_steps, split_by, usable_rows
+from twinrank.functions.vectors import COSINE, DIMENSIONS, is_usable, require_metric
 from twinrank.operators.joins import broadcast_if_small, fits_broadcast
 from twinrank.operators.limits import Limit, admitted_pairs, question_bounds, row_values
 from twinrank.operators.ranking import LIST_SIZE, top_k, with_rank
@@ -29,169 +30,130 @@ def semantic_search(
     dims: int = DIMENSIONS,
     limits: Sequence[Limit] = (),
 ) -> DataFrame:
-    """Each question's ``k`` nearest rows: ``query_id, id, distance, semantic_rank``.
-
-    Both frames need an ``embedding``; rows and questions without a usable one are left out.
-    """
-    usable = is_usable("embedding", dims)
-    hits = nearest(
-        corpus.where(usable).select("id", "embedding", *row_values(corpus, limits)),
-        questions.where(usable).select("query_id", "embedding", *question_bounds(questions, limits)),
-        k,
-        metric,
-        limits=limits,
-    )
+    """Each question's ``k`` nearest rows: ``query_id, id, distance, semantic_rank``."""
+    hits = nearest(corpus, questions, k, metric, dims=dims, limits=limits)
     return with_rank(hits, F.col("distance"), "semantic_rank")
 
 
 def nearest(
-    vectors: DataFrame,
+    corpus: DataFrame,
     questions: DataFrame,
     k: int,
     metric: str,
     *,
-    within: str | None = None,
-    per_group: bool = False,
+    dims: int = DIMENSIONS,
     limits: Sequence[Limit] = (),
+    by_cell: bool = False,
+    lengths: Sequence[int] = (),
 ) -> DataFrame:
-    """Each question's ``k`` nearest of ``vectors``, all known to be usable.
+    """``query_id, id, distance`` for each question's ``k`` nearest rows by ``embedding``.
 
-    Returns ``query_id, id, distance``. With ``within``, an integer column of both frames, a
-    question row meets only the vectors of its own group, and the result holds that column too.
-    A question may have rows in several groups; it then gets ``k`` hits over all of them, or
-    ``k`` in each with ``per_group``.
+    Rows and questions without a usable vector are left out. With ``by_cell``, a question meets
+    only the rows whose ``cell_id`` is among its ``cell_ids``, and hits report their ``cell_id``.
+    With ``lengths``, there is one list for each ``length`` that the vectors are cut to.
     """
-    if metric not in (COSINE, EUCLIDEAN):
-        raise ValueError(f"The metric must be {COSINE!r} or {EUCLIDEAN!r}, not {metric!r}.")
-    group = (F.col(within) if within else F.lit(0)).cast("bigint")
-    vectors, questions = vectors.withColumn("_group", group), questions.withColumn("_group", group)
-    key_type = questions.schema["query_id"].dataType.simpleString()
-    schema = f"query_id {key_type}, id bigint, distance double, _group bigint"
+    search = _Search(k, require_metric(metric), dims, tuple(lengths) or (dims,), tuple(limits))
+    one_cell = F.lit(0).cast("bigint")
+    vectors = corpus.select(
+        "id",
+        "embedding",
+        (F.col("cell_id") if by_cell else one_cell).alias("cell_id"),
+        *row_values(corpus, limits),
+    )
+    asked = questions.where(is_usable("embedding", dims)).select(
+        "query_id",
+        "embedding",
+        (F.col("cell_ids") if by_cell else F.array(one_cell)).alias("cell_ids"),
+        *question_bounds(questions, limits),
+    )
+    key_type = asked.schema["query_id"].dataType.simpleString()
+    schema = f"query_id {key_type}, length int, id bigint, cell_id bigint, distance double"
 
-    search = _Search(k, metric, per_group, tuple(limits))
-    compare = _compare_in_place if fits_broadcast(questions) else _compare_in_tiles
-    candidates = compare(vectors, questions, search, schema)
-    hits = top_k(candidates, ["query_id", *["_group"] * per_group], ["distance", "id"], k)
-    return hits.withColumnRenamed("_group", within) if within else hits.drop("_group")
+    compare = _compare_in_place if fits_broadcast(asked) else _compare_in_tiles
+    unasked = ["length"] * (not lengths) + ["cell_id"] * (not by_cell)
+    candidates = compare(vectors, asked, search, schema).drop(*unasked)
+    lists = ["query_id", "length"] if lengths else ["query_id"]
+    return top_k(candidates, lists, ["distance", "id"], k)
 
 
 @dataclass(frozen=True)
 class _Search:
+    """What one task does with the questions and vectors it is given."""
+
     k: int
     metric: str
-    per_group: bool
+    dims: int
+    lengths: tuple[int, ...]
     limits: tuple[Limit, ...]
 
-
-def _compare_in_place(
-    vectors: DataFrame, questions: DataFrame, search: _Search, schema: str
-) -> DataFrame:
+    def run(self, questions: pa.Table, vector_tables: Iterable[pa.Table]) -> pa.Table:
+        queries = usable_rows(questions["embedding"], self.dims)[1]
+        bounds = questions.drop_columns(["query_id", "embedding", "cell_ids"])
+        probes = questions["cell_ids"].combine_chunks()
+        askers = split_by(probes.flatten().to_numpy(), pc.list_parent_indices(probes).to_numpy())
+        best = {length: Shortlists(len(questions), self.k) for length in self.lengths}
+
+        for table in vector_tables:
+            usable, matrix = usable_rows(table["embedding"], self.dims)
+            rows = table.drop_columns(["embedding"]).take(usable)
+            for cell, members in split_by(rows["cell_id"].to_numpy(), np.arange(len(rows))).items():
+                for length in self.lengths if cell in askers else ():
+                    part = rows.take(members)
+                    block = VectorBlock(part["id"].to_numpy(), matrix[members, :length], self.metric)
+                    for step in row_steps(len(askers[cell]), len(members)):
+                        asking = askers[cell][step]
+                        allowed = admitted_pairs(self.limits, bounds, asking, part)
+                        best[length].offer(block, cell, asking, queries[asking, :length], allowed)
+
+        found = []
+        for length, shortlists in best.items():
+            asking, ids, cells, distances = shortlists.entries()
+            columns = [questions["query_id"].take(asking), np.full(len(ids), length, np.int32)]
+            names = ["query_id", "length", "id", "cell_id", "distance"]
+            found.append(pa.table([*columns, ids, cells, distances], names))
+        return pa.concat_tables(found)
+
+
+def _compare_in_place(vectors: DataFrame, asked: DataFrame, search: _Search, schema: str) -> DataFrame:
     """Send the questions to every partition of the vectors, which do not move."""
-    shipped = vectors.sparkSession.sparkContext.broadcast(questions.toArrow())
+    shipped = vectors.sparkSession.sparkContext.broadcast(asked.toArrow())
 
     def nearest_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shortlists = _Shortlists(shipped.value, search)
-        for batch in batches:
-            shortlists.offer(pa.Table.from_batches([batch]))
-        yield from shortlists.as_table().to_batches()
+        yield from search.run(shipped.value, map(pa.table, batches)).to_batches()
 
     return vectors.mapInArrow(nearest_in_partition, schema)
 
 
-def _compare_in_tiles(
-    vectors: DataFrame, questions: DataFrame, search: _Search, schema: str
-) -> DataFrame:
-    """Deal both sides of each group into blocks of bounded size and let the blocks meet."""
+def _compare_in_tiles(vectors: DataFrame, asked: DataFrame, search: _Search, schema: str) -> DataFrame:
+    """Deal both sides of each cell into blocks of bounded size, and let the blocks meet."""
     spark = vectors.sparkSession
+    probes = asked.withColumn("cell_id", F.explode("cell_ids")).withColumn(
+        "cell_ids", F.array("cell_id")
+    )
 
     def count_blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("_group").agg(F.ceil(F.count("*") / block_rows(spark)).alias(name))
+        return rows.groupBy("cell_id").agg(F.ceil(F.count("*") / block_rows(spark)).alias(name))
 
-    grid = count_blocks(questions, "_row").join(count_blocks(vectors, "_column"), "_group")
+    grid = count_blocks(probes, "down").join(count_blocks(vectors, "across"), "cell_id")
     grid = broadcast_if_small(materialize(grid))
 
-    def tiles(rows: DataFrame, key: str, own: str, opposite: str):
-        tile = [F.col(name).alias(f"_tile{name}") for name in ("_group", "_row", "_column")]
-        names = ["_tile_group", "_tile_row", "_tile_column"]
+    def tiles(rows: DataFrame, key: str, own: str, opposite: str) -> GroupedData:
+        tile = {f"tile_{name}": F.col(name) for name in ("cell_id", "down", "across")}
         return (
-            rows.join(grid, "_group")
+            rows.join(grid, "cell_id")
             .withColumn(own, F.pmod(F.xxhash64(key), F.col(own)))
             .withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
-            .select(*rows.columns, *tile)
-            .repartition(parallelism(spark), *names)
-            .groupBy(*names)
+            .withColumns(tile)
+            .drop(own, opposite)
+            .repartition(parallelism(spark), *tile)
+            .groupBy(*tile)
         )
 
     def nearest_in_tile(question_block: pa.Table, vector_block: pa.Table) -> pa.Table:
-        shortlists = _Shortlists(question_block, search)
-        shortlists.offer(vector_block)
-        return shortlists.as_table()
+        return search.run(question_block, [vector_block])
 
     return (
-        tiles(questions, "query_id", "_row", "_column")
-        .cogroup(tiles(vectors, "id", "_column", "_row"))
+        tiles(probes, "query_id", "down", "across")
+        .cogroup(tiles(vectors, "id", "across", "down"))
         .applyInArrow(nearest_in_tile, schema)
     )
-
-
-class _Shortlists:
-    """The best ``k`` vectors that one task has seen so far for each question."""
-
-    def __init__(self, questions: pa.Table, search: _Search):
-        self.search = search
-        self.bounds = questions.drop_columns(["embedding", "query_id"])
-        self.members = _rows_by_group(questions)
-        vectors = questions["embedding"].combine_chunks()
-        self.matrices = {group: as_matrix(vectors.take(rows)) for group, rows in self.members.items()}
-        self.keys = questions["query_id"].combine_chunks()
-        self.list_of = np.arange(len(questions))
-        if not search.per_group:
-            encoded = self.keys.dictionary_encode()
-            self.keys, self.list_of = encoded.dictionary, encoded.indices.to_numpy()
-        shape = (len(self.keys), search.k)
-        self.distances = np.full(shape, np.inf)
-        self.ids = np.zeros(shape, np.int64)
-        self.groups = np.zeros(shape, np.int64)
-
-    def offer(self, vectors: pa.Table) -> None:
-        k, limits = self.search.k, self.search.limits
-        for group, rows in _rows_by_group(vectors).items():
-            if group not in self.members:
-                continue
-            part = vectors if len(rows) == len(vectors) else vectors.take(rows)
-            block = VectorBlock(
-                part["id"].to_numpy(), as_matrix(part["embedding"]), self.search.metric
-            )
-            for step in row_steps(len(self.members[group]), len(rows)):
-                asking = self.members[group][step]
-                lists = self.list_of[asking]
-                allowed = admitted_pairs(limits, self.bounds.take(asking), part) if limits else None
-                distances, found = block.nearest(
-                    self.matrices[group][step], k, allowed, self.distances[lists, -1]
-                )
-                self._merge(lists, distances, block.ids[found], np.full_like(found, group))
-
-    def _merge(self, lists: np.ndarray, *offered: np.ndarray) -> None:
-        held = (self.distances, self.ids, self.groups)
-        joined = [np.hstack([old[lists], new]) for old, new in zip(held, offered)]
-        best = np.lexsort((joined[1], joined[0]))[:, : self.search.k]
-        for column, values in zip(held, joined):
-            column[lists] = np.take_along_axis(values, best, axis=1)
-
-    def as_table(self) -> pa.Table:
-        filled = np.nonzero(np.isfinite(self.distances))
-        return pa.table(
-            {
-                "query_id": self.keys.take(filled[0]),
-                "id": self.ids[filled],
-                "distance": self.distances[filled],
-                "_group": self.groups[filled],
-            }
-        )
-
-
-def _rows_by_group(table: pa.Table) -> dict[int, np.ndarray]:
-    groups = table["_group"].to_numpy()
-    order = np.argsort(groups, kind="stable")
-    values, starts = np.unique(groups[order], return_index=True)
-    return dict(zip(values.tolist(), np.split(order, starts[1:])))

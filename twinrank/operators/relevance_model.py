@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from twinrank.functions.analysis import Analyzer
 from twinrank.functions.columns import named
+from twinrank.functions.distances import cosine_distance
 from twinrank.functions.scoring import COVER_WEIGHT, cover_density
 from twinrank.functions.text import tokens
-from twinrank.functions.vectors import DIMENSIONS, cosine_distance, is_usable
+from twinrank.functions.vectors import DIMENSIONS
 from twinrank.operators.joins import join_details, look_up
 from twinrank.runtime import materialize
 from twinrank.sources.batch_table import BatchTable
@@ -48,21 +49,21 @@ def with_evidence(
         questions.select(
             "query_id",
             analyzer.lexemes("question").alias("_terms"),
-            F.when(is_usable("embedding", dims), F.col("embedding")).alias("_asked_vector"),
+            F.col("embedding").alias("_asked_vector"),
         )
     )
     rows = corpus.select(
         "id",
         F.concat_ws(" ", named(title), named(body)).alias("_text"),
         F.array_size(tokens(named(title))).alias("_title_length"),
-        F.when(is_usable("embedding", dims), F.col("embedding")).alias("_vector"),
+        F.col("embedding").alias("_vector"),
     )
     analysed = look_up(materialize(pairs), rows, "id", "query_id").withColumn(
         "_entries", analyzer.entries("_text")
     )
     joined = join_details(analysed, asked, "query_id", "id").withColumns(
         {
-            "_cosine": 1 - cosine_distance("_vector", "_asked_vector"),
+            "_cosine": 1 - cosine_distance("_vector", "_asked_vector", dims),
             "_held": F.filter("_entries", lambda entry: F.array_contains("_terms", entry["lexeme"])),
         }
     )

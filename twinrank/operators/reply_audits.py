@@ -12,7 +12,7 @@ from twinrank.functions.analysis import Analyzer
 from twinrank.functions.text import strip
 from twinrank.operators.joins import salted_join
 from twinrank.operators.prompts import fetch_sources
-from twinrank.runtime import materialize
+from twinrank.runtime import materialize, parallelism
 
 _CITATION = r"\[([^\[\]]*+)\]"
 _STATEMENT_END = r"(?<=[.!?])\s+|[\r\n]+"
@@ -147,14 +147,16 @@ def _statement_terms(replies: DataFrame, analyzer: Analyzer) -> DataFrame:
     claim = F.when(~F.col("statement").rlike(_ADMISSION), F.col("statement"))
     return (
         replies.fillna({"reply": ""})
+        .repartition(parallelism(replies.sparkSession), "reply_id")
         .select(
             "reply_id",
             "query_id",
             (strip("reply") == "").alias("is_empty"),
             F.col("reply").rlike(_ADMISSION).alias("admits_not_knowing"),
-            F.posexplode(statements).alias("statement_no", "statement"),
+            statements.alias("statements"),
         )
+        .select("*", F.posexplode_outer("statements").alias("statement_no", "statement"))
         .withColumn("lexeme", F.explode_outer(facts.lexemes(claim)))
         .fillna({"lexeme": ""})
-        .drop("statement")
+        .drop("statements", "statement")
     )

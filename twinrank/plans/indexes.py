@@ -4,15 +4,17 @@ Each is built once from the corpus and then brought up to date by ``refresh``, w
 the size of the changes and not of the corpus.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinrank.functions.analysis import Analyzer
 from twinrank.functions.columns import named
-from twinrank.functions.vectors import DIMENSIONS, EUCLIDEAN, is_usable
+from twinrank.functions.vectors import DIMENSIONS, EUCLIDEAN
 from twinrank.models import EmbedderLoader
 from twinrank.operators import fulltext
-from twinrank.operators.cells import learn_cells, nearest_cells
+from twinrank.operators.cells import Cells
 from twinrank.operators.changes import STAMP, latest_changes
 from twinrank.operators.embedding import embedding_of, group_equal_texts
 from twinrank.operators.joins import broadcast_if_small, join_details
@@ -125,28 +127,30 @@ class VectorIndex:
         self, corpus: DataFrame, centers: DataFrame | None = None, metric: str = EUCLIDEAN
     ) -> "VectorIndex":
         """File the corpus under the usable ones of ``centers``, or under centres fitted to it."""
-        vectors = corpus.select("id", "embedding").where(is_usable("embedding", self.dims))
+        vectors = corpus.select("id", "embedding")
         if centers is None:
-            centers = learn_cells(vectors, metric)
+            self.cells = Cells.learn(vectors, metric, self.dims)
         else:
-            centers = centers.where(is_usable("center", self.dims))
-        self._centers.replace(centers.select("cell_id", "center", F.lit(metric).alias("metric")))
-        self.table.create(self._locate(vectors, "id").drop("probe_no"))
+            self.cells = Cells(centers, metric, self.dims)
+        self._centers.replace(self.cells.centers.withColumn("metric", F.lit(metric)))
+        self.table.create(self.cells.assign(vectors))
         return self
 
+    @functools.cached_property
+    def cells(self) -> Cells:
+        """The stored centres and their metric."""
+        centers = self._centers.read()
+        first = centers.select("metric").first()
+        return Cells(centers, first.metric if first else EUCLIDEAN, self.dims)
+
     def refresh(self, changes: DataFrame, name: str | None = None) -> "VectorIndex":
         """File only the changed rows; a row whose new vector is unusable leaves the index."""
         latest = latest_changes(changes.select("id", "embedding", *STAMP))
-        stays = ~F.col("deleted") & is_usable("embedding", self.dims)
-        filed = self._locate(latest.where(stays), "id").drop("probe_no")
-        removed = latest.where(~stays).drop("embedding").withColumn("deleted", F.lit(True))
-        self.table.merge(filed.unionByName(removed, allowMissingColumns=True), name)
+        filed = self.cells.probe(latest, "id", 1).select(*latest.columns, F.inline_outer("cells"))
+        leaves = F.col("deleted") | F.col("cell_id").isNull()
+        self.table.merge(filed.withColumn("deleted", leaves), name)
         return self
 
-    def centers(self) -> DataFrame:
-        """``cell_id, center, metric`` for every cell."""
-        return self._centers.read()
-
     def search(
         self,
         questions: DataFrame,
@@ -159,22 +163,17 @@ class VectorIndex:
         Cells are chosen by the index's metric, and rows by ``metric`` if another is given. With
         ``n_probe=None`` all cells are searched, which is exact, and ``cell_id`` is not reported.
         """
-        metric = metric or self._metric()
+        metric = metric or self.cells.metric
         if n_probe is None:
             return semantic_search(self.table.read(), questions, k, metric, dims=self.dims)
-        asked = questions.select("query_id", "embedding").where(is_usable("embedding", self.dims))
-        probes = materialize(self._locate(asked, "query_id", n_probe).drop("probe_no", "distance"))
-        vectors = _only(self.table.read().drop("distance"), probes.select("cell_id"))
-        hits = nearest(vectors, probes, k, metric, within="cell_id")
-        ranked = with_rank(hits, F.col("distance"), "semantic_rank")
-        return ranked.select("query_id", "id", "cell_id", "distance", "semantic_rank")
-
-    def _locate(self, rows: DataFrame, key: str, n: int = 1) -> DataFrame:
-        return nearest_cells(rows, key, self.centers(), n, self._metric())
-
-    def _metric(self) -> str:
-        first = self.centers().select("metric").first()
-        return first.metric if first else EUCLIDEAN
+        probes = materialize(
+            self.cells.probe(questions, "query_id", n_probe).select(
+                "query_id", "embedding", F.col("cells.cell_id").alias("cell_ids")
+            )
+        )
+        vectors = _only(self.table.read(), probes.select(F.explode("cell_ids").alias("cell_id")))
+        hits = nearest(vectors, probes, k, metric, dims=self.dims, by_cell=True)
+        return with_rank(hits, F.col("distance"), "semantic_rank")
 
 
 class EmbeddingTable:

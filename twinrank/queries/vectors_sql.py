@@ -11,8 +11,9 @@ from twinrank.queries.shared_sql import (
     semantic_list,
 )
 
-_ATTACHED = """(SELECT DISTINCT ask_id, car_id FROM ask_sources)
-    JOIN asked_vectors q ON query_id = ask_id JOIN car_vectors c ON id = car_id"""
+_ATTACHED = """(SELECT DISTINCT ask_id, ask_id AS query_id, car_id AS id FROM ask_sources)
+    SEMI JOIN asked USING (query_id) SEMI JOIN corpus USING (id)
+    LEFT JOIN asked_vectors q USING (query_id) LEFT JOIN car_vectors c USING (id)"""
 
 VECTOR_TOPK = f"WITH {STANDING}, {VECTORS}, {semantic_list()} FROM semantic"
 
