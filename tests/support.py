@@ -3,12 +3,14 @@
 import contextlib
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from twinrank.queries.dataset import SCHEMAS
 from twinrank.runtime import BLOCK_ROWS, BROADCAST_BYTES
@@ -23,6 +25,29 @@ AS_IF_LARGE = {
 }
 
 
+def local_session(folder: Path) -> SparkSession:
+    """A small local session that keeps its warehouse in ``folder``."""
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.warehouse.dir", str(folder))
+        .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of literal rows."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def data_folder(size: str) -> str:
     """The folder with the catalogue's tables at one size."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)

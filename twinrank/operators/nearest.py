@@ -69,11 +69,16 @@ def nearest(
     key_type = asked.schema["query_id"].dataType.simpleString()
     schema = f"query_id {key_type}, length int, id bigint, cell_id bigint, distance double"
 
-    compare = _compare_in_place if fits_broadcast(asked) else _compare_in_tiles
-    unasked = ["length"] * (not lengths) + ["cell_id"] * (not by_cell)
-    candidates = compare(vectors, asked, search, schema).drop(*unasked)
-    lists = ["query_id", "length"] if lengths else ["query_id"]
-    return top_k(candidates, lists, ["distance", "id"], k)
+    if fits_broadcast(asked):
+        candidates = _compare_in_place(vectors, asked, search, schema)
+    else:
+        with_grid = _with_cell_grids if by_cell else _with_one_grid
+        candidates = _compare_in_tiles(*with_grid(vectors, asked), search, schema)
+    if not by_cell:
+        candidates = candidates.drop("cell_id")
+    if lengths:
+        return top_k(candidates, ["query_id", "length"], ["distance", "id"], k)
+    return top_k(candidates.drop("length"), ["query_id"], ["distance", "id"], k)
 
 
 @dataclass(frozen=True)
@@ -124,28 +129,37 @@ def _compare_in_place(vectors: DataFrame, asked: DataFrame, search: _Search, sch
     return vectors.mapInArrow(nearest_in_partition, schema)
 
 
-def _compare_in_tiles(vectors: DataFrame, asked: DataFrame, search: _Search, schema: str) -> DataFrame:
-    """Deal both sides of each cell into blocks of bounded size, and let the blocks meet."""
-    spark = vectors.sparkSession
-    probes = asked.withColumn("cell_id", F.explode("cell_ids")).withColumn(
-        "cell_ids", F.array("cell_id")
-    )
+def _with_one_grid(vectors: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tell every row how many blocks of questions (``down``) and vectors (``across``) there are."""
+    size = block_rows(vectors.sparkSession)
+    grid = {"down": F.lit(asked.count() // size + 1), "across": F.lit(vectors.count() // size + 1)}
+    return vectors.withColumns(grid), asked.withColumns(grid)
+
 
-    def count_blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell_id").agg(F.ceil(F.count("*") / block_rows(spark)).alias(name))
+def _with_cell_grids(vectors: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As ``_with_one_grid`` within each cell, with a question repeated for each of its cells."""
+    n_blocks = F.ceil(F.count("*") / block_rows(vectors.sparkSession))
+    probes = asked.withColumn("cell_id", F.explode("cell_ids"))
+    probes = probes.withColumn("cell_ids", F.array("cell_id"))
+    down = probes.groupBy("cell_id").agg(n_blocks.alias("down"))
+    across = vectors.groupBy("cell_id").agg(n_blocks.alias("across"))
+    grids = broadcast_if_small(materialize(down.join(across, "cell_id")))
+    return vectors.join(grids, "cell_id"), probes.join(grids, "cell_id")
 
-    grid = count_blocks(probes, "down").join(count_blocks(vectors, "across"), "cell_id")
-    grid = broadcast_if_small(materialize(grid))
+
+def _compare_in_tiles(
+    vectors: DataFrame, asked: DataFrame, search: _Search, schema: str
+) -> DataFrame:
+    """Deal both sides into blocks of bounded size, and let each pair of blocks meet in a task."""
+    tile = {f"tile_{name}": F.col(name) for name in ("cell_id", "down", "across")}
 
     def tiles(rows: DataFrame, key: str, own: str, opposite: str) -> GroupedData:
-        tile = {f"tile_{name}": F.col(name) for name in ("cell_id", "down", "across")}
         return (
-            rows.join(grid, "cell_id")
-            .withColumn(own, F.pmod(F.xxhash64(key), F.col(own)))
-            .withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite) - 1)))
+            rows.withColumn(own, F.pmod(F.xxhash64(key), F.col(own)))
+            .withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(opposite).cast("long") - 1)))
             .withColumns(tile)
             .drop(own, opposite)
-            .repartition(parallelism(spark), *tile)
+            .repartition(parallelism(rows.sparkSession), *tile)
             .groupBy(*tile)
         )
 
@@ -153,7 +167,7 @@ def _compare_in_tiles(vectors: DataFrame, asked: DataFrame, search: _Search, sch
         return search.run(question_block, [vector_block])
 
     return (
-        tiles(probes, "query_id", "down", "across")
+        tiles(asked, "query_id", "down", "across")
         .cogroup(tiles(vectors, "id", "across", "down"))
         .applyInArrow(nearest_in_tile, schema)
     )

@@ -78,6 +78,7 @@ def load_csv(
 def append_csv(records: DataFrame, table: str, journal: BatchTable) -> None:
     """Add an export to ``table``, continuing its ids and leaving ``embedding`` null.
 
+    The header must name the table's columns; an export without one is taken to be in their order.
     New files are numbered into the table's ``journal`` first, in one commit. The table then takes
     whichever of those rows it lacks, so a rerun after a stop adds no file twice.
     """
@@ -86,6 +87,8 @@ def append_csv(records: DataFrame, table: str, journal: BatchTable) -> None:
     target = spark.table(table)
     types = {name: kind for name, kind in target.dtypes if name not in ("id", "embedding")}
     header = first_header(records)
+    if not header.cells:
+        header = Header(list(types), list(types))
     places = _places(header)
     catalog.require_columns(table, types, places)
 

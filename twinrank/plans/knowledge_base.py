@@ -68,6 +68,8 @@ def load_and_answer(
     """
     spark = questions.sparkSession
     if load:
+        if csv_path is None:
+            raise ValueError("Loading needs the path of a CSV export.")
         searched = {settings.title: "string", settings.body: "string"}
         embedding = Embedding(settings.body, embedder, settings.dims)
         load_csv(read_records(spark, csv_path), table, embedding, searched)

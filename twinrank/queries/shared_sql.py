@@ -95,7 +95,7 @@ step2 AS MATERIALIZED (
         WHEN s2 = 'ator' THEN left(w2, -2) || 'e'
         WHEN s2 = 'biliti' THEN left(w2, -5) || 'le'
         WHEN s2 = 'izer' THEN left(w2, -1)
-        WHEN s2 = 'aliti' THEN left(w2, -3)
+        WHEN s2 IN ('alism', 'aliti') THEN left(w2, -3)
         WHEN s2 LIKE '%ness' THEN left(w2, -4)
         ELSE left(w2, -2) END AS w3
     FROM step1c),

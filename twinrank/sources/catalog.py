@@ -4,10 +4,11 @@ Table names are bound as identifiers, never spliced into SQL. ``batch_rows`` set
 that go into one file; by default each task writes all of its rows at once.
 """
 
+import contextlib
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -62,7 +63,8 @@ def drop_table(spark: SparkSession, table: str) -> None:
 
 def append(rows: DataFrame, table: str, batch_rows: int | None = None) -> None:
     """Append by column name, creating the table if it is missing."""
-    _writer(rows, batch_rows).mode("append").saveAsTable(table)
+    with _files_of(rows.sparkSession, batch_rows):
+        rows.write.format("parquet").mode("append").saveAsTable(table)
 
 
 def require_columns(table: str, expected: Iterable[str], offered: Iterable[str]) -> None:
@@ -80,7 +82,8 @@ def append_checked(rows: DataFrame, table: str, batch_rows: int | None = None) -
 
 def insert_positional(rows: DataFrame, table: str, batch_rows: int | None = None) -> None:
     """Insert into an existing table by column position, ignoring names."""
-    _writer(rows, batch_rows).insertInto(table)
+    with _files_of(rows.sparkSession, batch_rows):
+        rows.write.insertInto(table)
 
 
 def replace(rows: DataFrame, table: str, batch_rows: int | None = None) -> None:
@@ -155,9 +158,16 @@ def delete_and_update(
     republish(spark, table, corrected)
 
 
-def _writer(rows: DataFrame, batch_rows: int | None) -> DataFrameWriter:
-    writer = rows.write.format("parquet")
-    return writer.option("maxRecordsPerFile", batch_rows) if batch_rows else writer
+@contextlib.contextmanager
+def _files_of(spark: SparkSession, batch_rows: int | None) -> Iterator[None]:
+    """Limit rows per file through the session, as writes to an existing table ignore options."""
+    setting = "spark.sql.files.maxRecordsPerFile"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, batch_rows or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def _rename(spark: SparkSession, table: str, new_name: str) -> None:
