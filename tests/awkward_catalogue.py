@@ -115,7 +115,9 @@ def write_awkward_catalogue(folder: Path, seed: int = 7) -> str:
 
     def csv_file(file_id: int, header: str | None, size: int) -> list[tuple]:
         lines = [header, *chance.choices(RECORDS, k=size)]
-        return [(file_id, 2 * number, line) for number, line in enumerate(lines) if line is not None]
+        return [
+            (file_id, 2 * number, line) for number, line in enumerate(lines) if line is not None
+        ]
 
     car_ids = [-5, 0, *range(1, 150), 2**40, 2**40 + 1]
 
@@ -136,7 +138,9 @@ def write_awkward_catalogue(folder: Path, seed: int = 7) -> str:
         {
             "cars": [(number, *car()) for number in car_ids],
             "car_changes": changes + chance.choices(changes, k=20),
-            "csv_lines": csv_file(2**33, HEADER, 150) + csv_file(-1, HEADER, 9) + csv_file(3, None, 9),
+            "csv_lines": csv_file(
+                2**33, HEADER, 150
+            ) + csv_file(-1, HEADER, 9) + csv_file(3, None, 9),
             "upload_lines": [
                 line
                 for file_id, header in enumerate(UPLOAD_HEADERS)

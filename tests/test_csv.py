@@ -1,9 +1,10 @@
-"""Reading CSV files, and loading them into tables. The damaged records are made up for the tests."""
+"""Reading and loading CSV files. The damaged records are made up for the tests."""
 
 import csv
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import frame, rows, settings
 from twinrank.models import hashing_embedder
@@ -26,13 +27,16 @@ def table(spark):
 
 
 @pytest.mark.parametrize(("ending", "split_bytes"), [("\n", 61), ("\r\n", 150), ("\n", 10**6)])
-def test_files_split_at_any_byte_give_the_records_that_were_written(spark, tmp_path, ending, split_bytes):
+def test_files_split_at_any_byte_give_the_records_that_were_written(
+    spark, tmp_path, ending, split_bytes
+):
     chance = random.Random(split_bytes)
     pieces = ["a", "é🚗", " ", ",", '"', '"', "\n", "\n", "\r\n", "\\"]
-    written = [
-        ["".join(chance.choices(pieces, k=chance.randint(0, 5))) for _ in range(chance.randint(1, 3))]
-        for _ in range(150)
-    ]
+
+    def cell():
+        return "".join(chance.choices(pieces, k=chance.randint(0, 5)))
+
+    written = [[cell() for _ in range(chance.randint(1, 3))] for _ in range(150)]
     written[70] = ["many\n" * 80, "lines"]
     with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator=ending).writerows([["header"], *written])
@@ -51,10 +55,21 @@ def test_a_stray_quote_spoils_one_record_and_not_the_file(spark, tmp_path):
     assert cells == [None, ["sound"], None, ["last"], None, ["next file"]]
 
 
+def test_a_quote_that_never_closes_is_reported_rather_than_gathered(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('h\nsound\n"open\n' + "swallowed\n" * 100)
+    with (
+        settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}),
+        pytest.raises(SparkRuntimeException, match=r"Record 2 of .*a\.csv never ends"),
+    ):
+        read_records(spark, str(tmp_path), max_record_bytes=500)
+
+
 def test_very_long_cells_are_split_whole(spark):
     cell = 'say "hi", ' * 50_000
     line = '"' + cell.replace('"', '""') + '"' + ",x" * 5000
-    assert rows(data_records(records_of(spark, ["h", line])).select("cells")) == [([cell] + ["x"] * 5000,)]
+    assert rows(data_records(records_of(spark, ["h", line])).select("cells")) == [
+        ([cell] + ["x"] * 5000,)
+    ]
 
 
 def test_types_are_inferred_strictly_and_nulls_never_change_them(spark):
@@ -71,7 +86,9 @@ def test_types_are_inferred_strictly_and_nulls_never_change_them(spark):
         ("null",): "string",
     }
     schemas = infer_file_schemas(records_of(spark, *(["h", *cells] for cells in columns)))
-    assert [kind for _, kind in rows(schemas.select("file_id", "data_type"))] == list(columns.values())
+    assert [
+        kind for _, kind in rows(schemas.select("file_id", "data_type"))
+    ] == list(columns.values())
 
 
 def test_a_load_numbers_names_and_types_the_records(spark, table):
@@ -107,7 +124,9 @@ def test_a_column_expected_as_text_keeps_its_digits_and_is_embedded(spark, table
 
 
 def start_corpus(spark, table):
-    catalog.append(frame(spark, "id bigint, make string, embedding array<float>", [(40, "a", [1.0])]), table)
+    catalog.append(
+        frame(spark, "id bigint, make string, embedding array<float>", [(40, "a", [1.0])]), table
+    )
     return BatchTable.scratch(spark, "journal")
 
 
@@ -116,7 +135,12 @@ def test_an_append_continues_the_ids_and_takes_each_file_once(spark, table):
     first, second = ["Make", "b", '"cut', "b"], ["Make", "c"]
     for files in ([first], [first, second], [first, second]):
         append_csv(records_of(spark, *files), table, journal)
-    assert rows(spark.table(table)) == [(40, "a", [1.0]), (41, "b", None), (42, "b", None), (43, "c", None)]
+    assert rows(spark.table(table)) == [
+        (40, "a", [1.0]),
+        (41, "b", None),
+        (42, "b", None),
+        (43, "c", None),
+    ]
     assert spark.table(quarantine_of(table)).count() == 1
 
 
@@ -142,7 +166,9 @@ def test_an_append_refuses_other_columns(spark, table):
 
 def test_uploads_load_by_name_and_refused_files_are_reported(spark, table):
     catalog.create_table(spark, table, {"make": "string", "doors": "int"})
-    uploads = records_of(spark, ["DOORS, Make", "4,a", "4D,b", "1,2,3"], ["make,make,seats", "c,c,2"])
+    uploads = records_of(
+        spark, ["DOORS, Make", "4,a", "4D,b", "1,2,3"], ["make,make,seats", "c,c,2"]
+    )
     assert rows(load_uploads(uploads, table)) == [(1, ["doors"], ["seats"], ["make"])]
     assert rows(spark.table(table)) == [("a", 4), ("b", None)]
     assert rows(spark.table(quarantine_of(table))) == [("0", 3, "1,2,3", "too many fields")]

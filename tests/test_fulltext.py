@@ -23,7 +23,9 @@ def questions_of(spark, texts):
 
 def all_matches(spark, texts, questions):
     docs = fulltext.documents(corpus_of(spark, texts), "text", ANALYZER)
-    return rows(fulltext.matches(docs, fulltext.term_sets(questions_of(spark, questions), ANALYZER)))
+    return rows(
+        fulltext.matches(docs, fulltext.term_sets(questions_of(spark, questions), ANALYZER))
+    )
 
 
 def test_closer_and_more_frequent_terms_score_higher(spark):
@@ -47,7 +49,9 @@ def test_cover_density_equals_trying_every_span(spark, either_plan):
     expected = [
         (query_id, row_id, n_covers, pytest.approx(score))
         for query_id, terms in enumerate(asked)
-        for row_id, (n_covers, score) in enumerate(brute_force.covers(text, terms) for text in texts)
+        for row_id, (n_covers, score) in enumerate(
+            brute_force.covers(text, terms) for text in texts
+        )
         if n_covers
     ]
     assert all_matches(spark, map(" ".join, texts), map(" ".join, asked)) == expected
@@ -60,7 +64,9 @@ def test_a_document_with_thousands_of_lexemes_matches_on_its_last(spark, either_
 
 def test_ties_share_a_rank_and_the_cut_favours_lower_ids(spark):
     corpus = corpus_of(spark, ["gear", "gear gear", "gear", "gear gear", "gear"])
-    hits = fulltext.keyword_search(corpus, questions_of(spark, ["gear"]), F.col("text"), ANALYZER, 3)
+    hits = fulltext.keyword_search(
+        corpus, questions_of(spark, ["gear"]), F.col("text"), ANALYZER, 3
+    )
     assert rows(hits.select("id", "keyword_rank")) == [(0, 3), (1, 1), (3, 1)]
 
 

@@ -66,7 +66,10 @@ def test_numbering_nothing_gives_nothing(spark):
 
 
 def test_null_and_repeated_keys_are_reported(spark):
-    assert rows(key_violations(skewed(spark), "key")) == [(None, "null", 100), (0, "repeated", 2000)]
+    assert rows(key_violations(skewed(spark), "key")) == [
+        (None, "null", 100),
+        (0, "repeated", 2000),
+    ]
     require_key(skewed(spark), "id")
     with pytest.raises(KeyViolationError):
         require_key(skewed(spark), "key")

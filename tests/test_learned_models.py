@@ -12,7 +12,8 @@ from twinrank.operators.linear_embedder import LinearEmbedder
 from twinrank.operators.relevance_model import FEATURES, RelevanceModel
 from twinrank.queries.dataset import Dataset, by_ask
 from twinrank.queries.embeddings import embedding_model_fit
-from twinrank.queries.quality import TRAINING_ENDS, relevance_model_fit
+from twinrank.queries.hybrid import fused_scores
+from twinrank.queries.quality import TRAINING_ENDS, hybrid_search_reranked, relevance_model_fit
 
 
 def cosine(left, right):
@@ -57,16 +58,36 @@ def test_relevance_is_predicted_better_than_by_cosine_alone(spark, size, margin)
     folder = data_folder(size)
     questions = brute_force.usable_vectors(folder, "questions", "query_id")
     cars = brute_force.usable_vectors(folder, "cars", "id")
-    held_out, predicted = later_grades(Dataset(spark, folder)), rows(relevance_model_fit(spark, folder))
+    held_out, predicted = later_grades(Dataset(spark, folder)), rows(
+        relevance_model_fit(spark, folder)
+    )
     assert [pair[:2] for pair in predicted] == [pair[:2] for pair in held_out]
 
     relevant = np.array([grade > 0 for *_, grade in held_out])
-    by_cosine = np.array([cosine(questions.get(query), cars.get(car)) for query, car, _ in held_out])
+    by_cosine = np.array(
+        [cosine(questions.get(query), cars.get(car)) for query, car, _ in held_out]
+    )
     by_model = np.array([relevance for *_, relevance in predicted])
     baseline = brute_force.area_under_curve(by_cosine, relevant)
     assert brute_force.area_under_curve(by_model, relevant) >= baseline + margin
 
 
+def test_reranking_orders_later_judged_hits_better_than_fusion(spark):
+    folder = data_folder("sf0.01")
+    fused = {(query, car): score for query, car, _, _, score in rows(fused_scores(spark, folder))}
+    learnt = {(query, car): p for query, car, p, _ in rows(hybrid_search_reranked(spark, folder))}
+    assert learnt.keys() <= fused.keys()
+
+    grades = {(query, car): grade for query, car, grade in later_grades(Dataset(spark, folder))}
+    judged = sorted(grades.keys() & learnt.keys())
+    relevant = np.array([grades[pair] > 0 for pair in judged])
+    by_model, by_fusion = (
+        brute_force.area_under_curve(np.array([scores[pair] for pair in judged]), relevant)
+        for scores in (learnt, fused)
+    )
+    assert by_model > by_fusion
+
+
 def test_pairs_without_text_or_vectors_still_get_a_probability(spark, awkward, either_plan):
     predicted = rows(relevance_model_fit(spark, awkward))
     assert len(predicted) == len(later_grades(Dataset(spark, awkward)))

@@ -11,10 +11,10 @@ from twinrank.models import LanguageModel, quoting_chat
 from twinrank.operators.embedding import with_embedding
 from twinrank.operators.generation import TOO_LONG
 from twinrank.operators.match_tables import TABLE_INSTRUCTIONS, MatchTables
-from twinrank.operators.prompts import CITING_INSTRUCTIONS, cited_prompts
+from twinrank.operators.prompts import CITING_INSTRUCTIONS, cited_prompts, section_contexts
 from twinrank.plans.answers import answer_by_any_word, answer_by_pages
 from twinrank.plans.indexes import EmbeddingTable
-from twinrank.plans.inference import answer_into, embed_into
+from twinrank.plans.inference import answer_into, embed_into, forget_failures
 from twinrank.sources.batch_table import BatchTable
 
 
@@ -131,23 +131,34 @@ def prompts_with_one_source(pending):
     spark = pending.sparkSession
     sources = frame(spark, "query_id bigint, slot int, id bigint", [(0, 1, 5)])
     corpus = frame(spark, "id bigint, name string, notes string", [(5, "Avel", None)])
-    return cited_prompts(pending, sources, corpus, "name", "notes")
+    return cited_prompts(pending, section_contexts(sources, corpus, "name", "notes"))
 
 
 def test_the_model_gets_two_messages_and_failures_are_recorded(spark, store, calls):
     model = LanguageModel(calls.chat(), concurrency=2, attempts=2)
-    outcomes = rows(answer_into(store, questions_of(spark, ["why", "fail"]), prompts_with_one_source, model))
+    outcomes = rows(
+        answer_into(store, questions_of(spark, ["why", "fail"]), prompts_with_one_source, model)
+    )
     messages = [
         {"role": "system", "content": CITING_INSTRUCTIONS},
         {"role": "user", "content": "why\n\nSources:\n\n## Avel\n\n\n"},
     ]
-    assert outcomes == [(0, json.dumps([messages, 0.3, 1000]), None), (1, None, "TimeoutError: no reply")]
+    assert outcomes == [
+        (0, json.dumps([messages, 0.3, 1000]), None),
+        (1, None, "TimeoutError: no reply"),
+    ]
     assert calls.new_inputs() == ["fail", "fail", "why"]
 
 
 def test_answering_resumes_without_resending_stored_prompts(spark, store, calls):
     texts = [f"question {number:02}" for number in range(20)]
-    arguments = (questions_of(spark, texts), prompts_with_one_source, LanguageModel(calls.chat()), (), 8)
+    arguments = (
+        questions_of(spark, texts),
+        prompts_with_one_source,
+        LanguageModel(calls.chat()),
+        (),
+        8,
+    )
     with pytest.raises(InterruptedError):
         answer_into(StoppingTable(spark, store.path), *arguments)
     for _ in range(2):
@@ -155,6 +166,15 @@ def test_answering_resumes_without_resending_stored_prompts(spark, store, calls)
     assert calls.new_inputs() == texts
 
 
+def test_only_forgotten_failures_are_sent_again(spark, store, calls):
+    questions = questions_of(spark, ["why", "fail"])
+    arguments = (store, questions, prompts_with_one_source, LanguageModel(calls.chat()))
+    answer_into(*arguments)
+    forget_failures(store)
+    assert answer_into(*arguments).count() == 2
+    assert calls.new_inputs() == ["fail", "fail", "why"]
+
+
 def test_a_prompt_beyond_the_limit_is_an_error_and_is_not_sent(spark, store, calls):
     export = export_of(spark, ["a,b", "red,🚗", "red,", "blue,3"])
     fitting = "blue\nSources: a | b\n ---  |  --- \nblue | 3"
@@ -163,14 +183,31 @@ def test_a_prompt_beyond_the_limit_is_an_error_and_is_not_sent(spark, store, cal
         answer_by_any_word(store, export, questions_of(spark, ["red", "blue"]), model, len(fitting))
     )
     assert red == (0, 2, len("red\nSources: a | b\n ---  |  --- \nred | 🚗\nred | "), None, TOO_LONG)
-    assert [message["content"] for message in json.loads(blue[3])[0]] == [TABLE_INSTRUCTIONS, fitting]
+    assert [message["content"] for message in json.loads(blue[3])[0]] == [
+        TABLE_INSTRUCTIONS,
+        fitting,
+    ]
     assert calls.new_inputs() == ["blue"]
 
 
+def test_an_oversized_context_is_counted_but_never_folded(spark, either_plan):
+    listed = [(0, 1, 1), *((1, number, number) for number in range(50))]
+    sources = frame(spark, "query_id bigint, slot int, id bigint", listed)
+    contexts = section_contexts(sources, texts_of(spark, ["x"] * 50), "text", "text", max_chars=100)
+    prompts = cited_prompts(questions_of(spark, ["a", "b", None]), contexts)
+    assert rows(prompts.select("query_id", "n_sources", "source_ids", "user_message")) == [
+        (0, 1, [1], "a\n\nSources:\n\n## x\n\nx\n"),
+        (1, 50, None, None),
+        (2, 0, [], "\n\nSources:\n\n"),
+    ]
+
+
 def test_stored_segments_join_up_to_the_whole_table(spark, either_plan):
     export = export_of(spark, ["a,b", *(f"red,{number}" for number in range(2500))])
     texts = {0: "", 1: ""}
-    for query_id, _, text in rows(MatchTables(export, questions_of(spark, ["red", None])).segments()):
+    for query_id, _, text in rows(
+        MatchTables(export, questions_of(spark, ["red", None])).segments()
+    ):
         texts[query_id] += text
     head = "a | b\n ---  |  --- \n"
     assert texts == {0: head + "\n".join(f"red | {number}" for number in range(2500)), 1: head}
@@ -195,4 +232,6 @@ def test_merging_pages_loses_no_match_and_keeps_their_order(spark):
 
 def test_a_merge_needs_two_answers(spark):
     with pytest.raises(ValueError, match="two answers"):
-        answer_by_pages(export_of(spark, []), questions_of(spark, []), LanguageModel(quoting_chat), 2, 1)
+        answer_by_pages(
+            export_of(spark, []), questions_of(spark, []), LanguageModel(quoting_chat), 2, 1
+        )

@@ -53,7 +53,9 @@ def test_beyond_the_budget_only_the_bounded_list_of_hot_keys_is_broadcast(spark,
 
 
 def test_any_word_matches_are_never_shuffled(plan_of):
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(any_word.keyword_any_filter)) == ["id"]
+    assert re.findall(
+        r"Exchange hashpartitioning\((\w+)", plan_of(any_word.keyword_any_filter)
+    ) == ["id"]
 
 
 def test_index_searches_skip_unwanted_cells_and_lexemes(plan_of):

@@ -22,8 +22,12 @@ def test_top_k_refuses_an_empty_list(spark):
 
 
 def test_fusion_adds_both_lists_and_cuts_ties_by_id(spark):
-    semantic = frame(spark, "query_id int, id int, semantic_rank int", [(1, 1, 1), (1, 2, 1), (1, 3, 3)])
-    keyword = frame(spark, "query_id int, id int, keyword_rank int", [(1, 3, 1), (1, 4, 2), (2, 4, 1)])
+    semantic = frame(
+        spark, "query_id int, id int, semantic_rank int", [(1, 1, 1), (1, 2, 1), (1, 3, 3)]
+    )
+    keyword = frame(
+        spark, "query_id int, id int, keyword_rank int", [(1, 3, 1), (1, 4, 2), (2, 4, 1)]
+    )
     assert rows(fuse(semantic, keyword, k=2)) == [
         (1, 1, 1, None, 1 / 61),
         (1, 3, 3, 1, 1 / 63 + 1 / 61),
@@ -57,5 +61,7 @@ def test_columns_list_sizes_and_constant_come_from_the_caller(spark):
 def test_a_question_gets_the_same_hits_alone_as_in_a_table(spark, awkward):
     data = Dataset(spark, awkward)
     together = hybrid_search(data.cars, data.questions, data.settings).where("query_id = 2")
-    alone = hybrid_search(data.cars.repartition(7), data.questions.where("query_id = 2"), data.settings)
+    alone = hybrid_search(
+        data.cars.repartition(7), data.questions.where("query_id = 2"), data.settings
+    )
     assert_same(alone, together)

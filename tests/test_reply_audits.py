@@ -12,7 +12,12 @@ ANSWERABLE, OFF_TOPIC, WITHOUT_SOURCES, UNKNOWN = 1, 2, 3, 4
 CASES = [
     (ANSWERABLE, "The [Avel] offers seat heating.", "grounded", []),
     (ANSWERABLE, "It has warm heated seats.", "grounded", ["warm"]),
-    (ANSWERABLE, "Heated seats and roof rails.\nAlso a jet engine.", "ungrounded", ["engin", "jet"]),
+    (
+        ANSWERABLE,
+        "Heated seats and roof rails.\nAlso a jet engine.",
+        "ungrounded",
+        ["engin", "jet"],
+    ),
     (ANSWERABLE, "I don't know.", "admitted", []),
     (ANSWERABLE, "I do not know. It flies.", "ungrounded", ["fli"]),
     (ANSWERABLE, " \n", "empty", []),
@@ -50,4 +55,6 @@ def test_verdicts(spark, either_plan):
 
 def test_every_logged_reply_gets_one_verdict(spark, awkward):
     checked = answer_grounding_check(spark, awkward).dropna()
-    assert rows(checked.select("reply_id")) == rows(Dataset(spark, awkward).replies.select("reply_id"))
+    assert rows(checked.select("reply_id")) == rows(
+        Dataset(spark, awkward).replies.select("reply_id")
+    )

@@ -27,7 +27,7 @@ def changes(spark, *made):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return BatchTable(spark, str(tmp_path / "a table"))
+    return BatchTable(spark, str(tmp_path / "a [table]"))
 
 
 def test_a_named_batch_is_written_once(spark, store):
@@ -83,7 +83,9 @@ def test_a_corpus_needs_a_sound_key(spark, tmp_path):
 
 def session_on(master, configured):
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf=configured), chosen
 
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, rows, run_sql
 from twinrank.models import hashing_embedder
 from twinrank.plans.ingest import Embedding
 from twinrank.queries import changes_sql, streams_sql
@@ -17,7 +17,13 @@ from twinrank.queries.dataset import BODY, CAR_TYPES, SCHEMAS, Dataset, car_text
 from twinrank.queries.fulltext import build_text_index
 from twinrank.queries.vectors import build_vector_index
 from twinrank.sources.batch_table import BatchTable
-from twinrank.streaming.corpus import alert_on_matches, embed_changes, keep_current, load_records
+from twinrank.streaming.corpus import (
+    alert_on_matches,
+    embed_changes,
+    keep_current,
+    load_files,
+    load_records,
+)
 from twinrank.streaming.micro_batches import Schedule
 from twinrank.streaming.questions import TermTrends, answer_questions, search_arrivals
 
@@ -34,7 +40,7 @@ def table(spark):
 
 @pytest.fixture
 def run_with_a_stop(spark, awkward, tmp_path, monkeypatch):
-    """Feed a shuffled table to a job in three batches, stopping it right after one of its writes."""
+    """Feed a shuffled table to a job in three batches, stopping it after one of its writes."""
 
     def run(name, job, *arguments, stop_after_write=2):
         source, feed = pq.read_table(f"{awkward}/{name}.parquet"), tmp_path / "feed"
@@ -43,7 +49,9 @@ def run_with_a_stop(spark, awkward, tmp_path, monkeypatch):
         for number, part in enumerate(np.array_split(shuffled, 3)):
             pq.write_table(source.take(part), feed / f"{number}.parquet")
         reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", 1)
-        stream = reader.parquet(str(feed)).withColumnsRenamed({"car_id": "id", "ask_id": "query_id"})
+        stream = reader.parquet(str(feed)).withColumnsRenamed(
+            {"car_id": "id", "ask_id": "query_id"}
+        )
         schedule = Schedule(str(tmp_path / "progress"), compact_every=2)
         write, count = BatchTable._write, itertools.count(1)
 
@@ -69,6 +77,21 @@ def test_records_load_once_and_rejects_are_quarantined_once(spark, data, table,
     assert table.read().count() + quarantine.read().count() == n_records
 
 
+def test_arriving_files_load_once(spark, table, tmp_path):
+    inbox, quarantine = tmp_path / "inbox", BatchTable.scratch(spark, "quarantine")
+    inbox.mkdir()
+    schedule = Schedule(str(tmp_path / "progress"))
+    for name, text in [
+        ("a [1].csv", 'Note,Doors\n"two\nlines",4\n'),
+        ("b.csv", "N,D\nx,NA\n1,2,3"),
+    ]:
+        (inbox / name).write_text(text)
+        types = {"note": "string", "doors": "int"}
+        load_files(str(inbox), types, table, quarantine, schedule).awaitTermination()
+    assert rows(table.read().select("note", "doors")) == [("two\nlines", 4), ("x", None)]
+    assert rows(quarantine.read().select("raw_line")) == [("1,2,3",)]
+
+
 def test_the_corpus_follows_its_changes(data, run_with_a_stop):
     corpus = build_corpus_table(data)
     run_with_a_stop("car_changes", keep_current, corpus)
@@ -95,7 +118,9 @@ def test_repeated_changes_are_embedded_once(data, table, run_with_a_stop):
 
 
 def test_repeated_changes_alert_once(data, table, run_with_a_stop):
-    run_with_a_stop("car_changes", alert_on_matches, data.questions, car_text(), data.analyzer, table)
+    run_with_a_stop(
+        "car_changes", alert_on_matches, data.questions, car_text(), data.analyzer, table
+    )
     alerts = table.read().withColumnRenamed("id", "car_id")
     assert_same(alerts, run_sql(streams_sql.STREAM_MATCH_ALERTS, data.folder))
 
@@ -110,13 +135,17 @@ def test_questions_are_answered_once_from_one_index(spark, data, table, run_with
 
 def test_standing_searches_rank_over_all_batches(spark, data, table, run_with_a_stop):
     lists = BatchTable.scratch(spark, "lists")
-    run_with_a_stop("cars", search_arrivals, data.questions, data.settings, lists, table, stop_after_write=3)
+    run_with_a_stop(
+        "cars", search_arrivals, data.questions, data.settings, lists, table, stop_after_write=3
+    )
     assert_same(table.read(), run_sql(streams_sql.STREAM_STANDING_SEARCH, data.folder))
     assert len(table.batches()) == 3
 
 
 @pytest.mark.parametrize("stop_after_write", [3, 4, 5])
-def test_late_and_repeated_questions_count_once(spark, data, table, run_with_a_stop, stop_after_write):
+def test_late_and_repeated_questions_count_once(
+    spark, data, table, run_with_a_stop, stop_after_write
+):
     trends = TermTrends(table, BatchTable.scratch(spark, "seen"), data.analyzer)
     run_with_a_stop("question_log", trends.follow, stop_after_write=stop_after_write)
     assert_same(trends.read(), run_sql(streams_sql.STREAM_QUESTION_TRENDS, data.folder))

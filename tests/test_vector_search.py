@@ -46,7 +46,9 @@ def test_usable_vectors(spark):
     ],
 )
 def test_ties_share_a_rank_and_unusable_vectors_are_left_out(spark, either_plan, metric, expected):
-    corpus, questions = corpus_of(spark, USABLE + UNUSABLE), questions_of(spark, USABLE[:1] + UNUSABLE)
+    corpus, questions = corpus_of(spark, USABLE + UNUSABLE), questions_of(
+        spark, USABLE[:1] + UNUSABLE
+    )
     hits = semantic_search(corpus, questions, metric=metric, dims=2)
     assert rows(hits) == [(0, *hit) for hit in expected]
 
@@ -59,13 +61,17 @@ def test_the_cut_keeps_the_lowest_ids_among_many_copies(spark, either_plan):
 
 def test_limits_apply_before_the_cut(spark, either_plan):
     prices = [None, NAN, 9.0, 5.0, 1.0]
-    corpus = frame(spark, "id bigint, embedding array<float>, price double", zip(range(5), USABLE, prices))
+    corpus = frame(
+        spark, "id bigint, embedding array<float>, price double", zip(range(5), USABLE, prices)
+    )
     questions = frame(
         spark,
         "query_id bigint, embedding array<float>, most int",
         [(0, USABLE[0], None), (1, USABLE[0], 5), (2, USABLE[0], 0)],
     )
-    hits = semantic_search(corpus, questions, 1, dims=2, limits=[Limit("price", operator.le, "most")])
+    hits = semantic_search(
+        corpus, questions, 1, dims=2, limits=[Limit("price", operator.le, "most")]
+    )
     assert rows(hits.select("query_id", "id")) == [(0, 0), (1, 3)]
 
 

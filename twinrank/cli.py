@@ -2,26 +2,32 @@
 
 import argparse
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from twinrank.models import LanguageModel
+from twinrank.models import Chat, LanguageModel, citing_chat, hashing_embedder, quoting_chat
 from twinrank.plans.answers import MAX_PROMPT_CHARS, answer_by_any_word
 from twinrank.plans.hybrid import SearchSettings
+from twinrank.plans.inference import forget_failures
 from twinrank.plans.knowledge_base import load_and_answer
 from twinrank.sources.batch_table import BatchTable
 from twinrank.sources.csv_files import read_records
 
 _ANSWERS_SHOWN = 20
+_LOADER = {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show the first of the answers it stored."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.builder.appName("twinrank").getOrCreate()
-    answers = options.run(options, _questions(spark, options), BatchTable(spark, options.answers))
+    questions, store = _questions(spark, options), BatchTable(spark, options.answers)
+    if options.retry_failed:
+        forget_failures(store)
+    stored = options.run(options, questions, store)
+    answers = questions.select("query_id", "question").join(stored, "query_id")
     answers.orderBy("query_id").show(_ANSWERS_SHOWN, truncate=False, vertical=True)
 
 
@@ -57,40 +63,35 @@ def _questions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="twinrank", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    loader = {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
-
-    def command(name: str, purpose: str, chat: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose)
-        asked = added.add_mutually_exclusive_group(required=True)
-        asked.add_argument("--ask", action="append", help="a question; may be repeated")
-        asked.add_argument("--questions", help="Parquet with the columns query_id and question")
-        added.add_argument("--answers", required=True, help="the folder that collects the answers")
-        added.add_argument("--chat", default=chat, help="the language model's loader", **loader)
-        added.add_argument("--concurrency", type=int, default=1, help="model calls at once per task")
-        return added
-
-    hybrid = command("hybrid", "answer from fused vector and text search", "twinrank.models:citing_chat")
-    hybrid.add_argument("--csv", help="the export's file, folder or pattern")
-    hybrid.add_argument("--table", required=True, help="the catalog table that holds the corpus")
-    hybrid.add_argument("--title", required=True, help="the column that answers cite")
-    hybrid.add_argument("--body", required=True, help="the column that is embedded")
-    hybrid.add_argument("--index", required=True, help="the folder that holds the indexes")
-    hybrid.add_argument(
-        "--load",
-        action=argparse.BooleanOptionalAction,
-        default=True,
-        help="replace the table with the export, or reuse it",
-    )
-    hybrid.add_argument("--probes", type=int, help="cells searched per question; all by default")
-    hybrid.add_argument(
-        "--embedder", default="twinrank.models:hashing_embedder", help="the embedder's loader", **loader
-    )
-    hybrid.set_defaults(run=_hybrid)
 
-    any_word = command("any-word", "answer from records that share a word", "twinrank.models:quoting_chat")
-    any_word.add_argument("--csv", required=True, help="the export's file, folder or pattern")
-    any_word.add_argument(
-        "--max-prompt-chars", type=int, default=MAX_PROMPT_CHARS, help="the model's input limit"
-    )
+    hybrid = commands.add_parser("hybrid", help="answer from fused vector and text search")
+    hybrid.set_defaults(run=_hybrid)
+    add = hybrid.add_argument
+    add("--csv", help="the export's file, folder or pattern")
+    add("--table", required=True, help="the catalog table that holds the corpus")
+    add("--title", required=True, help="the column that answers cite")
+    add("--body", required=True, help="the column that is embedded")
+    add("--index", required=True, help="the folder that holds the indexes")
+    add("--no-load", dest="load", action="store_false", help="reuse the table and its indexes")
+    add("--probes", type=int, help="cells searched per question; all by default")
+    add("--embedder", default=hashing_embedder, help="the embedder's loader", **_LOADER)
+    _add_answering_options(hybrid, citing_chat)
+
+    any_word = commands.add_parser("any-word", help="answer from records that share a word")
     any_word.set_defaults(run=_any_word)
+    add = any_word.add_argument
+    add("--csv", required=True, help="the export's file, folder or pattern")
+    add("--max-prompt-chars", type=int, default=MAX_PROMPT_CHARS, help="the model's input limit")
+    _add_answering_options(any_word, quoting_chat)
     return parser
+
+
+def _add_answering_options(command: argparse.ArgumentParser, chat: Callable[[], Chat]) -> None:
+    asked = command.add_mutually_exclusive_group(required=True)
+    asked.add_argument("--ask", action="append", help="a question; may be repeated")
+    asked.add_argument("--questions", help="Parquet with the columns query_id and question")
+    add = command.add_argument
+    add("--answers", required=True, help="the folder that collects the answers")
+    add("--chat", default=chat, help="the language model's loader", **_LOADER)
+    add("--concurrency", type=int, default=1, help="model calls in flight per task")
+    add("--retry-failed", action="store_true", help="ask again where an earlier call failed")

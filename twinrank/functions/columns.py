@@ -16,6 +16,11 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def quotient(number: Column, divisor: int) -> Column:
+    """Whole-number division, exact for all 64-bit values."""
+    return F.call_function("div", number, F.lit(divisor))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``; an array lambda would redo it for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

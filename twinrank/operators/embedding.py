@@ -11,6 +11,7 @@ from twinrank.functions.columns import named
 from twinrank.functions.matrices import as_lists
 from twinrank.functions.vectors import DIMENSIONS, is_usable, truncate
 from twinrank.models import EmbedderLoader
+from twinrank.operators.joins import salted_repartition
 from twinrank.operators.ranking import top_k
 
 TEXTS_PER_CALL = 256
@@ -50,11 +51,12 @@ def with_embedding(
 def group_equal_texts(rows: DataFrame, column: str, key: str) -> DataFrame:
     """Bring equal texts into the same batches, so that each costs about one model call.
 
-    This moves texts rather than the far larger vectors, and ranges over ``key`` split a text
-    that fills much of the table.
+    This moves texts rather than the far larger vectors. A text that fills much of the table is
+    split by ``key``.
     """
-    text_hash = F.xxhash64(named(column))
-    return rows.repartitionByRange(text_hash, key).sortWithinPartitions(text_hash)
+    hashed = rows.withColumn("_text_hash", F.xxhash64(named(column)))
+    grouped = salted_repartition(hashed, "_text_hash", key)
+    return grouped.sortWithinPartitions("_text_hash").drop("_text_hash")
 
 
 def backfill(corpus: DataFrame, calls: DataFrame, dims: int = DIMENSIONS) -> DataFrame:

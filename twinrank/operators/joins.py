@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from twinrank.functions.columns import named
-from twinrank.runtime import block_rows, broadcast_bytes, materialize, parallelism
+from twinrank.runtime import block_rows, broadcast_bytes, parallelism
 
 # A key outside the most frequent ten thousand holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
@@ -39,27 +39,21 @@ def salted_join(
     ``spread_by`` column, and only that key's rows of ``other`` are repeated for each share.
     ``how`` is an inner or any left join.
     """
-    spark = rows.sparkSession
     keys = [on] if isinstance(on, str) else list(on)
-    n_shares = F.least(F.ceil(F.count("*") / block_rows(spark)), F.lit(4 * parallelism(spark)))
-    hot_keys = (
-        rows.groupBy(*keys)
-        .agg(n_shares.alias("_shares"), F.count("*").alias("_rows"))
-        .where(F.col("_shares") > 1)
-        .orderBy(F.desc("_rows"))
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
-    )
-    if hot_keys.num_rows == 0:
+    hot = _hot_keys(rows, keys)
+    if hot is None:
         return rows.join(other, keys, how)
+    every_share = F.explode(F.sequence(F.lit(0), F.coalesce("_shares", F.lit(1)) - 1))
+    repeated = other.join(hot, keys, "left").withColumn("_salt", every_share).drop("_shares")
+    return _dealt(rows, hot, keys, spread_by).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
-    hot = F.broadcast(spark.createDataFrame(hot_keys).drop("_rows"))
-    shares = F.coalesce("_shares", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), shares))
-    repeated = other.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), shares - 1))
-    )
-    return dealt.drop("_shares").join(repeated.drop("_shares"), [*keys, "_salt"], how).drop("_salt")
+
+def salted_repartition(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Bring each key's rows into one partition, or into several if the key is hot."""
+    n_partitions, hot = parallelism(rows.sparkSession), _hot_keys(rows, [key])
+    if hot is None:
+        return rows.repartition(n_partitions, key)
+    return _dealt(rows, hot, [key], spread_by).repartition(n_partitions, key, "_salt").drop("_salt")
 
 
 def join_details(
@@ -87,16 +81,37 @@ def share_results(askers: DataFrame, results: DataFrame) -> DataFrame:
     """Hand the few ``results`` of each distinct question to everyone who asked it.
 
     ``askers`` maps ``query_id`` to ``shared_id``, under which ``results`` lists its ``query_id``.
+    It is read twice, so materialise it if it is costly.
     """
     payload = F.struct(*(name for name in results.columns if name != "query_id"))
     packed = results.groupBy(F.col("query_id").alias("shared_id")).agg(
         F.collect_list(payload).alias("results")
     )
-    askers = materialize(askers.select("query_id", "shared_id"))
-    shared = salted_join(askers, packed, "shared_id", "query_id")
+    shared = salted_join(askers.select("query_id", "shared_id"), packed, "shared_id", "query_id")
     return shared.select("query_id", F.inline("results"))
 
 
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys with more than a block of rows, and into how many ``_shares`` to deal each."""
+    spark = rows.sparkSession
+    n_shares = F.least(F.ceil(F.col("_rows") / block_rows(spark)), F.lit(4 * parallelism(spark)))
+    found = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"))
+        .where(n_shares > 1)
+        .orderBy(F.desc("_rows"))
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, n_shares.alias("_shares"))
+        .toArrow()
+    )
+    return F.broadcast(spark.createDataFrame(found)) if found.num_rows else None
+
+
+def _dealt(rows: DataFrame, hot: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    share = F.pmod(F.xxhash64(spread_by), F.coalesce("_shares", F.lit(1)))
+    return rows.join(hot, keys, "left").withColumn("_salt", share).drop("_shares")
+
+
 def _bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, (StringType, BinaryType)):
         size = F.octet_length(value)

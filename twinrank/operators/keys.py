@@ -17,7 +17,9 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
         rows.groupBy(named(key))
         .agg(F.count("*").alias("n_rows"))
         .where(is_null | (F.col("n_rows") > 1))
-        .select(named(key), F.when(is_null, "null").otherwise("repeated").alias("problem"), "n_rows")
+        .select(
+            named(key), F.when(is_null, "null").otherwise("repeated").alias("problem"), "n_rows"
+        )
     )
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinrank.functions.columns import quotient
 from twinrank.functions.text import or_empty
 from twinrank.operators.any_word import any_word_matches
 from twinrank.operators.joins import broadcast_if_small, join_details
@@ -41,18 +42,19 @@ class MatchTables:
         instructions: str = TABLE_INSTRUCTIONS,
     ):
         header = first_header(records).cells
-        self._head_lines = [CELL_SEPARATOR.join(header), CELL_SEPARATOR.join([RULE_CELL] * len(header))]
+        self._head_lines = [
+            CELL_SEPARATOR.join(header),
+            CELL_SEPARATOR.join([RULE_CELL] * len(header)),
+        ]
         self._head = "".join(line + "\n" for line in self._head_lines)
         self._instructions = instructions
         self._questions = questions.select("query_id", "question")
         self._numbered: DataFrame | None = None
 
         searched = F.concat_ws(" ", *(F.get("cells", place) for place in searched_cells))
+        ranges = records.repartitionByRange(parallelism(records.sparkSession), *ORIGIN)
         lines = materialize(
-            well_formed_records(records)
-            .repartitionByRange(parallelism(records.sparkSession), *ORIGIN)
-            .sortWithinPartitions(*ORIGIN)
-            .select(
+            well_formed_records(ranges.sortWithinPartitions(*ORIGIN)).select(
                 # Ids over sorted ranges rise in file order, which is all that is needed of them.
                 F.monotonically_increasing_id().alias("id"),
                 F.array_join("cells", CELL_SEPARATOR).alias("line_text"),
@@ -78,7 +80,7 @@ class MatchTables:
         )
 
     def paged_prompts(self, page_rows: int = PAGE_ROWS) -> DataFrame:
-        """A complete prompt for every ``page_rows`` matches, under ``query_id, page_no, n_rows``."""
+        """A complete prompt per ``page_rows`` matches, under ``query_id, page_no, n_rows``."""
         return self._pages(page_rows).select("query_id", "page_no", "n_rows", *self._prompt())
 
     def whole_prompts(self, max_chars: int) -> DataFrame:
@@ -120,7 +122,7 @@ class MatchTables:
         return self._numbered
 
     def _pages(self, page_rows: int) -> DataFrame:
-        page_no = F.call_function("div", F.col("match_no"), F.lit(page_rows)) + 1
+        page_no = quotient(F.col("match_no"), page_rows) + 1
         first_pages = self._questions.select("query_id", F.lit(1).alias("page_no"))
         pages = (
             self._numbered_lines()

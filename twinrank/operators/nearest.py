@@ -98,17 +98,14 @@ class _Search:
         askers = split_by(probes.flatten().to_numpy(), pc.list_parent_indices(probes).to_numpy())
         best = {length: Shortlists(len(questions), self.k) for length in self.lengths}
 
-        for table in vector_tables:
-            usable, matrix = usable_rows(table["embedding"], self.dims)
-            rows = table.drop_columns(["embedding"]).take(usable)
-            for cell, members in split_by(rows["cell_id"].to_numpy(), np.arange(len(rows))).items():
-                for length in self.lengths if cell in askers else ():
-                    part = rows.take(members)
-                    block = VectorBlock(part["id"].to_numpy(), matrix[members, :length], self.metric)
-                    for step in row_steps(len(askers[cell]), len(members)):
-                        asking = askers[cell][step]
-                        allowed = admitted_pairs(self.limits, bounds, asking, part)
-                        best[length].offer(block, cell, asking, queries[asking, :length], allowed)
+        for cell, rows, matrix in self._cells(vector_tables):
+            members = askers.get(cell, ())
+            for length, shortlists in best.items():
+                block = VectorBlock(rows["id"].to_numpy(), matrix[:, :length], self.metric)
+                for step in row_steps(len(members), len(rows)):
+                    asking = members[step]
+                    allowed = admitted_pairs(self.limits, bounds, asking, rows)
+                    shortlists.offer(block, cell, asking, queries[asking, :length], allowed)
 
         found = []
         for length, shortlists in best.items():
@@ -118,8 +115,18 @@ class _Search:
             found.append(pa.table([*columns, ids, cells, distances], names))
         return pa.concat_tables(found)
 
+    def _cells(self, tables: Iterable[pa.Table]) -> Iterator[tuple[int, pa.Table, np.ndarray]]:
+        """The usable rows of each table, cell by cell, with their vectors as a matrix."""
+        for table in tables:
+            usable, matrix = usable_rows(table["embedding"], self.dims)
+            rows = table.drop_columns(["embedding"]).take(usable)
+            for cell, members in split_by(rows["cell_id"].to_numpy(), np.arange(len(rows))).items():
+                yield cell, rows.take(members), matrix[members]
+
 
-def _compare_in_place(vectors: DataFrame, asked: DataFrame, search: _Search, schema: str) -> DataFrame:
+def _compare_in_place(
+    vectors: DataFrame, asked: DataFrame, search: _Search, schema: str
+) -> DataFrame:
     """Send the questions to every partition of the vectors, which do not move."""
     shipped = vectors.sparkSession.sparkContext.broadcast(asked.toArrow())
 
@@ -133,7 +140,7 @@ def _with_one_grid(vectors: DataFrame, asked: DataFrame) -> tuple[DataFrame, Dat
     """Tell every row how many blocks of questions (``down``) and vectors (``across``) there are."""
     size = block_rows(vectors.sparkSession)
     grid = {"down": F.lit(asked.count() // size + 1), "across": F.lit(vectors.count() // size + 1)}
-    return vectors.withColumns(grid), asked.withColumns(grid)
+    return vectors.withColumns(grid), asked.withColumns({**grid, "cell_id": F.get("cell_ids", 0)})
 
 
 def _with_cell_grids(vectors: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:

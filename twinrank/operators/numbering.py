@@ -1,9 +1,8 @@
 """Gapless row numbers in a given order, without passing the rows through one task."""
 
-import itertools
 from collections.abc import Sequence
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,17 +29,13 @@ def with_position(
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
         .drop("_source")
     )
-    ranges = sorted(placed.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
-    firsts = itertools.accumulate((size for _, _, size in ranges), initial=start)
-    shifts = pa.table(
-        {
-            "_range": pa.array([number for number, _, _ in ranges], pa.int32()),
-            "_shift": pa.array([first - row[1] for row, first in zip(ranges, firsts)], pa.int64()),
-        }
-    )
-    return placed.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_range").select(
-        (F.col("_serial") + F.col("_shift")).alias(name), *map(named, rows.columns)
-    )
+    ranges = placed.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
+    shifts = np.zeros(max((number for number, _, _ in ranges), default=0) + 1, np.int64)
+    for number, first_serial, size in sorted(ranges):
+        shifts[number] = start - first_serial
+        start += size
+    position = F.col("_serial") + F.lit(shifts)[F.col("_range")]
+    return placed.select(position.alias(name), *map(named, rows.columns))
 
 
 def with_position_in_group(

@@ -89,7 +89,9 @@ def split_rejects(parsed: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     return judged.where(~is_rejected).drop("raw_line", "reason"), rejects.hint("rebalance")
 
 
-def typed_cells(types: Mapping[str, str], places: Mapping[str, Column | int] | None = None) -> list[Column]:
+def typed_cells(
+    types: Mapping[str, str], places: Mapping[str, Column | int] | None = None
+) -> list[Column]:
     """One typed column per entry of ``types``, from the cell at its 0-based place.
 
     Without ``places``, cells are taken in order. Missing trailing cells are null.
@@ -159,17 +161,14 @@ def check_headers(records: DataFrame, target: Sequence[str]) -> DataFrame:
 
 def check_files(records: DataFrame, target: Sequence[str]) -> DataFrame:
     """``check_headers`` with each file's ``n_records`` and, among those, ``n_bad``."""
-    by_width = data_records(records).groupBy("file_id", F.array_size("cells").alias("width")).count()
-    sizes = by_width.groupBy("file_id").agg(F.collect_list(F.struct("width", "count")).alias("sizes"))
-
-    def total(groups: Column) -> Column:
-        zero = F.lit(0).cast("bigint")
-        return F.coalesce(F.aggregate(groups, zero, lambda sum_, group: sum_ + group["count"]), zero)
-
-    bad = F.filter("sizes", lambda group: group["width"].isNull() | (group["width"] > F.size("names")))
+    files = check_headers(records, target)
+    shapes = data_records(records).groupBy("file_id", F.array_size("cells").alias("width")).count()
+    is_bad = F.col("width").isNull() | (F.col("width") > F.size("names"))
     return (
-        check_headers(records, target)
-        .join(sizes, "file_id", "left")
-        .withColumns({"n_records": total(F.col("sizes")), "n_bad": total(bad)})
-        .drop("names", "sizes")
+        files.join(shapes, "file_id", "left")
+        .groupBy(*files.drop("names").columns)
+        .agg(
+            F.sum("count").alias("n_records"), F.sum(F.when(is_bad, F.col("count"))).alias("n_bad")
+        )
+        .fillna({"n_records": 0, "n_bad": 0})
     )

@@ -64,11 +64,15 @@ def with_evidence(
     joined = join_details(analysed, asked, "query_id", "id").withColumns(
         {
             "_cosine": 1 - cosine_distance("_vector", "_asked_vector", dims),
-            "_held": F.filter("_entries", lambda entry: F.array_contains("_terms", entry["lexeme"])),
+            "_held": F.filter(
+                "_entries", lambda entry: F.array_contains("_terms", entry["lexeme"])
+            ),
         }
     )
     values = _feature_values()
-    features = [F.coalesce(values[name].cast("double"), F.lit(0.0)).alias(name) for name in FEATURES]
+    features = [
+        F.coalesce(values[name].cast("double"), F.lit(0.0)).alias(name) for name in FEATURES
+    ]
     return joined.select(*pairs.columns, *features)
 
 
@@ -109,7 +113,9 @@ class RelevanceModel:
                 relevant.cast("double").alias("label"),
             )
         )
-        [(n_rows, n_relevant)] = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).collect()
+        [(n_rows, n_relevant)] = examples.agg(
+            F.count("*"), F.count_if(F.col("label") > 0)
+        ).collect()
         if n_relevant in (0, n_rows):
             return cls({_INTERCEPT: math.log((n_relevant + 1) / (n_rows - n_relevant + 1))})
         fitted = LogisticRegression(regParam=penalty / n_rows, tol=1e-4).fit(examples)

@@ -98,24 +98,7 @@ def check_grounding(
         .distinct()
     )
     terms = materialize(_statement_terms(replies, analyzer))
-    unsupported = F.when(F.col("supported").isNull() & (F.col("lexeme") != ""), F.col("lexeme"))
-    reply = ["reply_id", "query_id", "is_empty", "admits_not_knowing"]
-    n_supported = F.col("n_terms") - F.size("lacking")
-    judged = materialize(
-        salted_join(terms, support, ["query_id", "lexeme"], "reply_id", "left")
-        .repartition("reply_id")
-        .groupBy(*reply, "statement_no")
-        .agg(
-            F.count_if(F.col("lexeme") != "").alias("n_terms"),
-            F.collect_list(unsupported).alias("lacking"),
-        )
-        .groupBy(*reply)
-        .agg(
-            F.count_if(F.col("n_terms") > 0).alias("n_statements"),
-            F.count_if(n_supported < F.col("n_terms") * min_support).alias("n_ungrounded"),
-            F.flatten(F.collect_list("lacking")).alias("lacking"),
-        )
-    )
+    judged = materialize(_count_ungrounded(terms, support, min_support))
     verdict = (
         F.when(F.col("is_empty"), "empty")
         .when(~F.col("answerable") & ~F.col("admits_not_knowing"), "missed_admission")
@@ -140,6 +123,26 @@ def check_grounding(
     )
 
 
+def _count_ungrounded(terms: DataFrame, support: DataFrame, min_support: float) -> DataFrame:
+    """Per reply: its statements, the ungrounded ones, and the lexemes that its sources lack."""
+    reply = ["reply_id", "query_id", "is_empty", "admits_not_knowing"]
+    is_term = F.col("lexeme") != ""
+    unsupported = F.when(is_term & F.col("supported").isNull(), F.col("lexeme"))
+    n_supported = F.col("n_terms") - F.size("lacking")
+    return (
+        salted_join(terms, support, ["query_id", "lexeme"], "reply_id", "left")
+        .repartition("reply_id")
+        .groupBy(*reply, "statement_no")
+        .agg(F.count_if(is_term).alias("n_terms"), F.collect_list(unsupported).alias("lacking"))
+        .groupBy(*reply)
+        .agg(
+            F.count_if(F.col("n_terms") > 0).alias("n_statements"),
+            F.count_if(n_supported < F.col("n_terms") * min_support).alias("n_ungrounded"),
+            F.flatten(F.collect_list("lacking")).alias("lacking"),
+        )
+    )
+
+
 def _statement_terms(replies: DataFrame, analyzer: Analyzer) -> DataFrame:
     """A row per lexeme of each statement, or one with an empty lexeme if it has none."""
     facts = replace(analyzer, stop_words=analyzer.stop_words | FRAMING_WORDS)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinrank.functions.columns import quotient
 from twinrank.functions.scoring import comparable
 from twinrank.functions.text import or_empty
 from twinrank.models import LanguageModel
 from twinrank.operators.generation import generate
 from twinrank.operators.match_tables import PAGE_ROWS, MatchTables
-from twinrank.operators.prompts import cited_prompts
+from twinrank.operators.prompts import cited_prompts, section_contexts
 from twinrank.plans.hybrid import SearchSettings, hybrid_search
 from twinrank.plans.inference import answer_into
 from twinrank.runtime import materialize
@@ -29,7 +30,8 @@ def prompts_from_hits(
 ) -> DataFrame:
     """A citing prompt for every question, with its fused hits as sources, best first."""
     sources = hits.select("query_id", "id", (-comparable("score")).alias("slot"))
-    return cited_prompts(questions, sources, corpus, settings.title, settings.body)
+    contexts = section_contexts(sources, corpus, settings.title, settings.body, max_chars=None)
+    return cited_prompts(questions, contexts)
 
 
 def answer_by_hybrid_search(
@@ -42,7 +44,9 @@ def answer_by_hybrid_search(
     """Store and return ``query_id, source_ids, user_message, answer, error`` per question."""
 
     def prompts(pending: DataFrame) -> DataFrame:
-        return prompts_from_hits(pending, hybrid_search(corpus, pending, settings), corpus, settings)
+        return prompts_from_hits(
+            pending, hybrid_search(corpus, pending, settings), corpus, settings
+        )
 
     return answer_into(store, questions, prompts, model, ["source_ids", "user_message"])
 
@@ -84,7 +88,7 @@ def answer_by_pages(
     pages = MatchTables(records, questions).paged_prompts(page_rows)
     prompts = pages.withColumns(
         {
-            "part": F.col("page_no") - 1,
+            "part": F.col("page_no"),
             "n_matches": F.col("n_rows").cast("bigint"),
             "n_pages": F.lit(1).cast("bigint"),
             "n_levels": F.lit(1),
@@ -92,15 +96,15 @@ def answer_by_pages(
     )
     parts = materialize(generate(prompts, model, _PART_KEY, _PART_FACTS))
     [(last_part,)] = parts.agg(F.max("part")).collect()
-    while last_part:
+    while (last_part or 0) > 1:
         parts = materialize(_merge_level(parts, model, answers_per_merge))
-        last_part //= answers_per_merge
+        last_part = (last_part - 1) // answers_per_merge + 1
     return parts.drop("part", "question")
 
 
 def _merge_level(parts: DataFrame, model: LanguageModel, answers_per_merge: int) -> DataFrame:
     """Merge neighbouring partial answers; lone and failed ones move up without a call."""
-    parent = F.call_function("div", F.col("part"), F.lit(answers_per_merge))
+    parent = quotient(F.col("part") - 1, answers_per_merge) + 1
     groups = (
         parts.groupBy("query_id", "question", parent.alias("parent"))
         .agg(

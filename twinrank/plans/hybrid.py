@@ -8,11 +8,12 @@ from twinrank.functions.analysis import Analyzer
 from twinrank.functions.columns import named
 from twinrank.functions.text import search_text
 from twinrank.functions.vectors import DIMENSIONS
-from twinrank.operators.approximate import approximate_search
+from twinrank.operators.approximate import DEFAULT_ACCURACY, Accuracy, approximate_search
 from twinrank.operators.fulltext import bulk_keyword_search, keyword_search
 from twinrank.operators.limits import Limit
 from twinrank.operators.nearest import semantic_search
 from twinrank.operators.ranking import FUSION_CONSTANT, LIST_SIZE, fuse
+from twinrank.runtime import side_by_side
 
 
 @dataclass(frozen=True)
@@ -45,13 +46,12 @@ def ranked_lists(
     limits: tuple[Limit, ...] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """The exact semantic and keyword lists of every question."""
-    semantic = semantic_search(
-        corpus, questions, settings.semantic_k, dims=settings.dims, limits=limits
+    text, analyzer, dims = settings.text, settings.analyzer, settings.dims
+    return side_by_side(
+        corpus.sparkSession,
+        lambda: semantic_search(corpus, questions, settings.semantic_k, dims=dims, limits=limits),
+        lambda: keyword_search(corpus, questions, text, analyzer, settings.keyword_k, limits),
     )
-    keyword = keyword_search(
-        corpus, questions, settings.text, settings.analyzer, settings.keyword_k, limits
-    )
-    return semantic, keyword
 
 
 def hybrid_search(
@@ -70,11 +70,18 @@ def hybrid_search(
 
 
 def bulk_hybrid_search(
-    corpus: DataFrame, questions: DataFrame, settings: SearchSettings
+    corpus: DataFrame,
+    questions: DataFrame,
+    settings: SearchSettings,
+    accuracy: Accuracy = DEFAULT_ACCURACY,
 ) -> DataFrame:
     """Hybrid search for a whole question log: exact keyword lists, approximate semantic ones."""
-    semantic = approximate_search(corpus, questions, settings.semantic_k, dims=settings.dims)
-    keyword = bulk_keyword_search(
-        corpus, questions, settings.text, settings.analyzer, settings.keyword_k
+    text, analyzer = settings.text, settings.analyzer
+    semantic, keyword = side_by_side(
+        corpus.sparkSession,
+        lambda: approximate_search(
+            corpus, questions, settings.semantic_k, dims=settings.dims, accuracy=accuracy
+        ),
+        lambda: bulk_keyword_search(corpus, questions, text, analyzer, settings.keyword_k),
     )
     return settings.fuse(semantic, keyword)

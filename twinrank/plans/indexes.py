@@ -14,7 +14,7 @@ from twinrank.functions.columns import named
 from twinrank.functions.vectors import DIMENSIONS, EUCLIDEAN
 from twinrank.models import EmbedderLoader
 from twinrank.operators import fulltext
-from twinrank.operators.cells import Cells
+from twinrank.operators.cells import Cells, by_cell
 from twinrank.operators.changes import STAMP, latest_changes
 from twinrank.operators.embedding import embedding_of, group_equal_texts
 from twinrank.operators.joins import broadcast_if_small, join_details
@@ -117,11 +117,7 @@ class VectorIndex:
             f"id bigint, embedding array<float>, distance double, {BOOKKEEPING_SCHEMA}, "
             "cell_id bigint"
         )
-        # Rebalancing, unlike repartitioning, splits an oversized cell over several writers.
-        self.table = MergedTable(
-            BatchTable(spark, f"{path}/cells", schema, "cell_id"),
-            lambda rows: rows.hint("rebalance", "cell_id").sortWithinPartitions("cell_id"),
-        )
+        self.table = MergedTable(BatchTable(spark, f"{path}/cells", schema, "cell_id"), by_cell)
 
     def build(
         self, corpus: DataFrame, centers: DataFrame | None = None, metric: str = EUCLIDEAN

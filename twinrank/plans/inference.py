@@ -66,6 +66,12 @@ def answer_into(
     return store.read()
 
 
+def forget_failures(store: BatchTable) -> None:
+    """Take failed calls out of stored outcomes, so that the next run tries them again."""
+    if store.exists():
+        store.replace(store.read().where(F.col("error").isNull()))
+
+
 def _commit_in_waves(
     store: BatchTable,
     rows: DataFrame,

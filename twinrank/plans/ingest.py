@@ -27,7 +27,7 @@ from twinrank.operators.records import (
     split_rejects,
     typed_cells,
 )
-from twinrank.runtime import materialize
+from twinrank.runtime import materialize, side_by_side
 from twinrank.sources import catalog
 from twinrank.sources.batch_table import BatchTable
 
@@ -62,16 +62,17 @@ def load_csv(
     places = _places(header)
     loadable, rejects = split_rejects(data_records(records), len(header.cells))
     numbered = with_position(loadable, ORIGIN, "id", start=1)
-    expected = expected_types or {}
-    types = {
-        name: inferred if expected.get(name, inferred) == inferred else "string"
-        for name, inferred in infer_types(numbered, places).items()
-    }
+    inferred, *_ = side_by_side(
+        records.sparkSession,
+        lambda: infer_types(numbered, places),
+        lambda: require_key(numbered, "id"),
+        lambda: catalog.replace(rejects, quarantine_of(table)),
+    )
+    expected = inferred | dict(expected_types or {})
+    types = {name: kind if kind == expected[name] else "string" for name, kind in inferred.items()}
     rows = numbered.select("id", *typed_cells(types, places))
-    require_key(rows, "id")
     if embedding:
         rows = with_embedding(rows, embedding.column, embedding.model, embedding.dims)
-    catalog.replace(rejects, quarantine_of(table))
     catalog.replace(rows, table)
 
 
@@ -148,7 +149,7 @@ def _apply_journal(journal: BatchTable, table: str) -> None:
     if not batches or batches[-1].name.startswith("applied"):
         return
     spark, last = journal.spark, batches[-1]
-    entry, target = spark.read.parquet(last.folder), spark.table(table)
+    entry, target = journal.read_batch(last), spark.table(table)
     rows = entry.select("row.*")
     [(first_id,)] = rows.agg(F.min("id")).collect()
     present = target.select("id").where(F.col("id") >= F.lit(first_id))

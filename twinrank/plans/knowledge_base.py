@@ -10,7 +10,7 @@ from twinrank.plans.hybrid import SearchSettings
 from twinrank.plans.indexes import TextIndex, VectorIndex
 from twinrank.plans.inference import answer_into
 from twinrank.plans.ingest import Embedding, load_csv
-from twinrank.runtime import materialize
+from twinrank.runtime import materialize, side_by_side
 from twinrank.sources.batch_table import BatchTable
 from twinrank.sources.csv_files import read_records
 
@@ -19,6 +19,7 @@ class HybridIndex:
     """A text index and a vector index of one corpus, stored under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, settings: SearchSettings):
+        self.spark = spark
         self.settings = settings
         self.text = TextIndex(spark, f"{path}/text", settings.text, settings.analyzer)
         self.vectors = VectorIndex(spark, f"{path}/vectors", settings.dims)
@@ -31,8 +32,11 @@ class HybridIndex:
         self, corpus: DataFrame, centers: DataFrame | None = None, metric: str = EUCLIDEAN
     ) -> "HybridIndex":
         """Build both indexes; ``centers`` and ``metric`` define the vector index's cells."""
-        self.text.build(corpus)
-        self.vectors.build(corpus, centers, metric)
+        side_by_side(
+            self.spark,
+            lambda: self.text.build(corpus),
+            lambda: self.vectors.build(corpus, centers, metric),
+        )
         return self
 
     def refresh(self, changes: DataFrame, name: str | None = None) -> "HybridIndex":
@@ -43,8 +47,12 @@ class HybridIndex:
 
     def search(self, questions: DataFrame, n_probe: int | None = None) -> DataFrame:
         """Hybrid search from the indexes alone; exact unless ``n_probe`` limits the cells."""
-        semantic = self.vectors.search(questions, self.settings.semantic_k, n_probe, COSINE)
-        return self.settings.fuse(semantic, self.text.search(questions, self.settings.keyword_k))
+        semantic, keyword = side_by_side(
+            self.spark,
+            lambda: self.vectors.search(questions, self.settings.semantic_k, n_probe, COSINE),
+            lambda: self.text.search(questions, self.settings.keyword_k),
+        )
+        return self.settings.fuse(semantic, keyword)
 
 
 def load_and_answer(

@@ -23,24 +23,21 @@ def fetch_by_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def markdown_section_context(spark: SparkSession, folder: str) -> DataFrame:
     """The cars attached to a logged question, as one markdown section each."""
-    data = Dataset(spark, folder)
-    contexts = section_contexts(data.attachments, data.cars, TITLE, BODY)
+    contexts = _attached_contexts(Dataset(spark, folder))
     return by_ask(contexts).select("ask_id", "source_ids", "context")
 
 
 def prompt_cited(spark: SparkSession, folder: str) -> DataFrame:
     """Store a citing prompt for every logged question as chat messages, and return them."""
     data = Dataset(spark, folder)
-    prompts = cited_prompts(data.asks("question"), data.attachments, data.cars, TITLE, BODY)
-    chats = by_ask(prompts).select(
-        "ask_id",
-        F.size("source_ids").cast("bigint").alias("n_sources"),
-        chat_messages().alias("messages"),
-    )
+    prompts = by_ask(cited_prompts(data.asks("question"), _attached_contexts(data)))
+    chats = prompts.select("ask_id", "n_sources", chat_messages().alias("messages"))
     stored = BatchTable.scratch(spark, "prompts").replace(chats).read()
     contents = F.col("messages.content")
     return stored.select(
-        "ask_id", "n_sources", contents[0].alias("system_message"), contents[1].alias("user_message")
+        "ask_id", "n_sources", contents[0].alias(
+            "system_message"
+        ), contents[1].alias("user_message")
     )
 
 
@@ -51,7 +48,7 @@ def generate_answers(
     data = Dataset(spark, folder)
 
     def prompts(pending: DataFrame) -> DataFrame:
-        return cited_prompts(pending, data.attachments, data.cars, TITLE, BODY)
+        return cited_prompts(pending, _attached_contexts(data))
 
     store = BatchTable.scratch(spark, "answers")
     return by_ask(answer_into(store, data.asks("question"), prompts, model))
@@ -73,3 +70,7 @@ def keyword_answer_reduce(
     data = Dataset(spark, folder)
     answers = answer_by_pages(data.table("csv_lines"), data.questions, model)
     return BatchTable.scratch(spark, "answers").replace(answers).read()
+
+
+def _attached_contexts(data: Dataset) -> DataFrame:
+    return section_contexts(data.attachments, data.cars, TITLE, BODY)

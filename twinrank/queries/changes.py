@@ -10,7 +10,7 @@ from twinrank.plans.indexes import CorpusTable, EmbeddingTable
 from twinrank.queries.dataset import BODY, Dataset
 from twinrank.queries.fulltext import build_text_index
 from twinrank.queries.vectors import build_vector_index
-from twinrank.runtime import scratch_path
+from twinrank.runtime import scratch_path, side_by_side
 
 
 def build_corpus_table(data: Dataset) -> CorpusTable:
@@ -49,6 +49,10 @@ def vector_index_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def search_result_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Which cars enter, leave or stay in each question's hybrid hits once the changes apply."""
     data = Dataset(spark, folder)
-    before = hybrid_search(data.cars, data.questions, data.settings)
-    after = hybrid_search(apply_changes(data.cars, data.changes), data.questions, data.settings)
+    cars, questions, settings = data.cars, data.questions, data.settings
+    before, after = side_by_side(
+        spark,
+        lambda: hybrid_search(cars, questions, settings),
+        lambda: hybrid_search(apply_changes(cars, data.changes), questions, settings),
+    )
     return result_drift(before, after)

@@ -32,7 +32,8 @@ column_values AS (
     FROM header_cells h LEFT JOIN records r ON r.file_id = h.file_id AND len(cells) <= width)
 SELECT file_id, column_no, name,
     CASE WHEN count(v) = 0 THEN 'string'
-        WHEN bool_and(v SIMILAR TO {WHOLE_NUMBER}) AND count(try_cast(v AS BIGINT)) = count(v) THEN 'bigint'
+        WHEN bool_and(v SIMILAR TO {WHOLE_NUMBER})
+            AND count(try_cast(v AS BIGINT)) = count(v) THEN 'bigint'
         WHEN bool_and(v SIMILAR TO {DECIMAL_NUMBER}) THEN 'double'
         WHEN bool_and(lower(v) IN ('true', 'false')) THEN 'boolean'
         ELSE 'string' END AS data_type,

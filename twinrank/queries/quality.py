@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from twinrank.functions.analysis import Analyzer
 from twinrank.operators import corpus_audits, evaluation, reply_audits
+from twinrank.operators.ranking import LIST_SIZE, best_first, top_k
 from twinrank.operators.relevance_model import RelevanceModel, with_evidence
 from twinrank.queries.any_word import keyword_any_filter
 from twinrank.queries.dataset import BODY, TITLE, Dataset, by_ask, car_text
 from twinrank.queries.hybrid import aligned_ranks
-from twinrank.runtime import materialize
+from twinrank.runtime import materialize, side_by_side
 from twinrank.sources.batch_table import BatchTable
 
 TRAINING_ENDS = datetime(2025, 3, 22, tzinfo=UTC)
@@ -62,6 +63,25 @@ def relevance_model_fit(
     return evidence.where(~is_earlier).select("query_id", "id", relevance.alias("relevance"))
 
 
+def hybrid_search_reranked(
+    spark: SparkSession, folder: str, training_ends: datetime = TRAINING_ENDS
+) -> DataFrame:
+    """Each question's 20 best candidates by a model of the earlier grades, instead of by fusion."""
+    data = Dataset(spark, folder)
+
+    def evidence(pairs: DataFrame) -> DataFrame:
+        return with_evidence(pairs, data.questions, data.cars, TITLE, BODY, data.analyzer)
+
+    earlier = _grades(data).where(F.col("judged_at") < F.lit(training_ends))
+    model, candidates = side_by_side(
+        spark,
+        lambda: RelevanceModel.fit(evidence(earlier), F.col("grade") > 0),
+        lambda: evidence(aligned_ranks(spark, folder)),
+    )
+    scored = candidates.select("query_id", "id", model.relevance().alias("relevance"))
+    return top_k(scored, ["query_id"], best_first("relevance"), LIST_SIZE, "place")
+
+
 def corpus_search_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per make, the cars that full-text search, vector search or both can never find."""
     data = Dataset(spark, folder)

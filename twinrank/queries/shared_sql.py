@@ -58,7 +58,8 @@ QUESTION_WORDS = words("translate(replace(question, '?', ''), '()', '  ')")
 _SHORT_SYLLABLE = "'(^[aeiouy][^aeiouy]|[^aeiouy][aeiouy][^aeiouywxY])$'"
 # English Snowball stemming of every ``token`` in ``tokens``, one expression per step.
 _STEMS = rf"""
-marked AS (SELECT DISTINCT token, regexp_replace(token, '(^|[aeiouy])y', '\1Y', 'g') AS w FROM tokens),
+marked AS (
+    SELECT DISTINCT token, regexp_replace(token, '(^|[aeiouy])y', '\1Y', 'g') AS w FROM tokens),
 regions AS (
     SELECT *,
         length(regexp_extract(w, '^(gener|commun|arsen|.*?[aeiouy][^aeiouy]|.*)')) AS r1,
@@ -67,7 +68,8 @@ regions AS (
 step1a AS MATERIALIZED (
     SELECT token, r1, r2, CASE
         WHEN w LIKE '%sses' OR w SIMILAR TO '..+ie[ds]' THEN left(w, -2)
-        WHEN w SIMILAR TO '.*ie[ds]' OR (w SIMILAR TO '.*[aeiouy].+s' AND w NOT SIMILAR TO '.*[us]s') THEN left(w, -1)
+        WHEN w SIMILAR TO '.*ie[ds]'
+            OR (w SIMILAR TO '.*[aeiouy].+s' AND w NOT SIMILAR TO '.*[us]s') THEN left(w, -1)
         ELSE w END AS singular
     FROM regions),
 step1b AS MATERIALIZED (
@@ -114,7 +116,8 @@ step4 AS MATERIALIZED (
     FROM step3),
 stems AS MATERIALIZED (
     SELECT token, CASE
-        WHEN length(token) <= 2 OR token SIMILAR TO 'sky|news|howe|atlas|cosmos|bias|andes' THEN token
+        WHEN length(token) <= 2 THEN token
+        WHEN token SIMILAR TO 'sky|news|howe|atlas|cosmos|bias|andes' THEN token
         WHEN token = 'skis' THEN 'ski'
         WHEN token = 'skies' THEN 'sky'
         WHEN token SIMILAR TO '[dlt]ying' THEN token[1] || 'ie'
@@ -140,7 +143,8 @@ tokens AS MATERIALIZED (
 lexemes AS (FROM tokens JOIN stems USING (token) WHERE token NOT IN (FROM stop_words)),
 occurrences AS MATERIALIZED (SELECT owner AS id, pos, lexeme FROM lexemes WHERE in_corpus),
 terms AS MATERIALIZED (SELECT DISTINCT owner AS query_id, lexeme FROM lexemes WHERE NOT in_corpus),
-postings AS (SELECT id, lexeme, list(pos ORDER BY pos) AS positions FROM occurrences GROUP BY ALL)"""
+postings AS (
+    SELECT id, lexeme, list(pos ORDER BY pos) AS positions FROM occurrences GROUP BY ALL)"""
 
 
 def keyword_list(terms: str = "terms", eligible: str = "true") -> str:
@@ -246,9 +250,9 @@ def parsed(table: str) -> str:
     """``heads`` and ``records`` of CSV lines; ``cells`` is null for a malformed record."""
     return f"""
     parsed AS MATERIALIZED (
-        SELECT file_id, line_no, CASE WHEN raw_line SIMILAR TO '{_FIELD}(,{_FIELD})*' THEN list_transform(
-            regexp_extract_all(',' || raw_line, ',{_FIELD}', 1),
-            lambda f: if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)) END AS cells
+        SELECT file_id, line_no, CASE WHEN raw_line SIMILAR TO '{_FIELD}(,{_FIELD})*'
+            THEN list_transform(regexp_extract_all(',' || raw_line, ',{_FIELD}', 1),
+                lambda f: if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)) END AS cells
         FROM {table} WHERE raw_line <> ''),
     heads AS (
         SELECT file_id, cells AS header,
@@ -279,7 +283,8 @@ MATCH_TABLES = rf"""
 {parsed("csv_lines")},
 table_head AS (
     SELECT coalesce(array_to_string(header, ' | '), '') AS header_line,
-        coalesce(array_to_string(list_transform(header, lambda c: ' --- '), ' | '), '') AS rule_line,
+        coalesce(array_to_string(list_transform(header, lambda c: ' --- '), ' | '), '')
+            AS rule_line,
         header_line || E'\n' || rule_line || E'\n' AS head
     FROM (SELECT arg_min(header, file_id) AS header FROM heads)),
 table_lines AS (

@@ -11,6 +11,7 @@ from twinrank.queries.answers import CITING_MODEL
 from twinrank.queries.changes import build_corpus_table
 from twinrank.queries.dataset import BODY, CAR_TYPES, Dataset, car_text
 from twinrank.queries.fulltext import build_text_index
+from twinrank.queries.vectors import build_vector_index
 from twinrank.runtime import scratch_path
 from twinrank.sources.batch_table import BatchTable
 from twinrank.streaming.corpus import alert_on_matches, embed_changes, keep_current, load_records
@@ -42,6 +43,14 @@ def stream_text_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.table.read()
 
 
+def stream_vector_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the stored vector index current, and return each car's cell."""
+    data = Dataset(spark, folder)
+    index = build_vector_index(data)
+    _drain(keep_current, _changes(data), index)
+    return index.table.read().select("id", "cell_id", "distance")
+
+
 def stream_embed_changes(
     spark: SparkSession, folder: str, model: EmbedderLoader = hashing_embedder
 ) -> DataFrame:

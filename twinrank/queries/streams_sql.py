@@ -1,7 +1,7 @@
 """What the streaming queries hold once their feeds are exhausted, in DuckDB SQL."""
 
 from twinrank.queries.answers_sql import HYBRID_ANSWER
-from twinrank.queries.changes_sql import AFTER_CHANGES
+from twinrank.queries.changes_sql import AFTER_CHANGES, VECTOR_INDEX_REFRESH
 from twinrank.queries.hybrid_sql import HYBRID_SEARCH
 from twinrank.queries.shared_sql import (
     CHANGED_CARS,
@@ -22,6 +22,8 @@ STREAM_CORPUS_UPSERT = f"WITH {CHANGED_CARS} SELECT * EXCLUDE embedding FROM cha
 
 STREAM_TEXT_INDEX = f"WITH {AFTER_CHANGES}, {LEXEMES} FROM postings"
 
+STREAM_VECTOR_INDEX = VECTOR_INDEX_REFRESH
+
 STREAM_EMBED_CHANGES = f"""
 SELECT change_id, car_id, {hashed_embedding("trim_description")} AS embedding FROM ({_WRITES})"""
 

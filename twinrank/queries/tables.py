@@ -147,7 +147,9 @@ def table_republish(spark: SparkSession, folder: str, batch_rows: int = BATCH_RO
 
     def narrowed(changes: DataFrame) -> DataFrame:
         details = ["changed_at", "make", "trim_description", "base_msrp", "hybrid"]
-        return _not_deleted(changes).select("change_id", F.col("car_id").alias("object_id"), *details)
+        return _not_deleted(changes).select(
+            "change_id", F.col("car_id").alias("object_id"), *details
+        )
 
     table = _stored(Dataset(spark, folder).table("car_changes"), "changes")
     catalog.republish(spark, table, narrowed, batch_rows)

@@ -3,7 +3,11 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -22,8 +26,12 @@ def block_rows(spark: SparkSession) -> int:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Partition count for stages whose work is far larger than their input."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Partition count for stages whose work far exceeds their input bytes.
+
+    Adaptive execution sizes partitions by bytes, and would merge those into a few slow tasks.
+    """
+    unless_set = "1" if _is_local(spark) else "200"
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", unless_set))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
@@ -32,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="twinrank-")
     if context.getCheckpointDir() is None:
@@ -45,7 +53,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/twinrank/{label}-{uuid.uuid4().hex}"
 
 
+def literal_path(path: str) -> str:
+    """Escape a path so that Spark and Hadoop do not read it as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
+    """Run independent steps at once, so that the small jobs of one fill the gaps of another."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return tuple(step.result() for step in running)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from twinrank.runtime import scratch_path
+from twinrank.runtime import literal_path, scratch_path
 
 _BATCH_NAME = r"[\w.-]+"
 _FOLDER = re.compile(rf"(\d+)-(append|snapshot)-({_BATCH_NAME})-[0-9a-f]{{12}}")
@@ -56,6 +56,10 @@ class BatchTable:
         """Make ``rows``, which may read this table, its whole content."""
         return self._write(rows, "snapshot", name)
 
+    def compact(self) -> "BatchTable":
+        """Rewrite many small batches as one."""
+        return self.replace(self.read())
+
     def exists(self) -> bool:
         """Whether any batch has been written."""
         return bool(self.batches())
@@ -80,6 +84,10 @@ class BatchTable:
         appended = [batch.folder for batch in live if not batch.is_snapshot]
         return self._scan(snapshot), self._scan(appended)
 
+    def read_batch(self, batch: Batch) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._scan([batch.folder])
+
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """Those of ``rows`` whose key the table does not hold yet.
 
@@ -99,8 +107,7 @@ class BatchTable:
     def batches(self) -> list[Batch]:
         """Every finished batch, oldest first."""
         context = self.spark.sparkContext
-        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        markers = context._jvm.org.apache.hadoop.fs.Path(f"{literal_path}/*/_SUCCESS")
+        markers = context._jvm.org.apache.hadoop.fs.Path(f"{literal_path(self.path)}/*/_SUCCESS")
         found = markers.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(markers)
         batches = []
         for status in found or ():
@@ -116,7 +123,7 @@ class BatchTable:
 
     def _scan(self, folders: list[str]) -> DataFrame | None:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*folders) if folders else None
+        return reader.parquet(*map(literal_path, folders)) if folders else None
 
     def _write(self, rows: DataFrame, kind: str, name: str | None) -> "BatchTable":
         if name is not None and not re.fullmatch(_BATCH_NAME, name):

@@ -14,14 +14,18 @@ from twinrank.runtime import materialize
 
 # The two states in which a line or a split can begin, and whether that is within quotes.
 _ENTRIES = {"outside": False, "inside": True}
+MAX_RECORD_BYTES = 1 << 29
 
 
-def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str | list[str], max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """One row per record of the UTF-8 files at ``path``: ``file_id, line_no, raw_line``.
 
     ``file_id`` is the file's path and ``line_no`` counts its records from 0, the header. Lines
     end in LF or CRLF. A record ends with the first line that proves it malformed, so a stray
-    quote spoils one record rather than the rest of the file.
+    quote spoils one record rather than the rest of the file. A quote that stays open through
+    splits of over ``max_record_bytes`` together is an error.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = materialize(_numbered_both_ways(text))
@@ -29,7 +33,8 @@ def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     def settled(name: str) -> Column:
         return _by_entry(F.col("entered_inside"), name)
 
-    pieces = lines.join(broadcast_if_small(_split_entries(lines)), ["file_id", "split"]).select(
+    entries = _split_entries(lines, max_record_bytes)
+    pieces = lines.join(broadcast_if_small(entries), ["file_id", "split"]).select(
         "file_id",
         (F.col("records_before") + settled("ends_before")).alias("line_no"),
         F.struct("split", "sequence", "value").alias("piece"),
@@ -44,7 +49,9 @@ def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     without_ending = F.when(
         F.col("value").endswith("\r"), F.left("value", F.length("value") - 1)
     ).otherwise(F.col("value"))
-    return whole.unionByName(rejoined).select("file_id", "line_no", without_ending.alias("raw_line"))
+    return whole.unionByName(rejoined).select(
+        "file_id", "line_no", without_ending.alias("raw_line")
+    )
 
 
 def _numbered_both_ways(text: DataFrame) -> DataFrame:
@@ -70,22 +77,29 @@ def _numbered_both_ways(text: DataFrame) -> DataFrame:
     return lines.withColumns(after).withColumns(before)
 
 
-def _split_entries(lines: DataFrame) -> DataFrame:
+def _split_entries(lines: DataFrame, max_record_bytes: int) -> DataFrame:
     """For each split, whether it begins inside quotes and how many records end before it."""
-    summary = []
+    summary = [F.sum(F.octet_length("value") + 1).alias("bytes")]
     for entry in _ENTRIES:
         open_after = F.col(f"open_after_{entry}")
         summary.append(F.max_by(open_after, "sequence").alias(f"leaves_open_{entry}"))
         summary.append(F.count_if(~open_after).alias(f"ends_{entry}"))
     in_file = Window.partitionBy("file_id").orderBy("split")
-    ends = F.sum(_by_entry(F.col("entered_inside"), "ends"))
-    records_before = ends.over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    ends = _by_entry(F.col("entered_inside"), "ends")
+    records_before = F.sum(ends).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    in_record = Window.partitionBy("file_id", "records_before")
+    swallowed = F.sum(F.when(ends == 0, F.col("bytes")).otherwise(0)).over(in_record)
+    runaway = F.format_string("Record %d of %s never ends.", "records_before", "file_id")
     return materialize(
         lines.groupBy("file_id", "split")
         .agg(*summary)
         .withColumn("open_after", _open_after(in_file, False))
         .withColumn("entered_inside", F.lag("open_after", 1, False).over(in_file))
         .withColumn("records_before", F.coalesce(records_before, F.lit(0)))
+        .withColumn("swallowed", swallowed)
+        .where(
+            F.when(F.col("swallowed") <= max_record_bytes, True).otherwise(F.raise_error(runaway))
+        )
         .select("file_id", "split", "entered_inside", "records_before")
     )
 

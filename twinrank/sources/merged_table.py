@@ -37,7 +37,9 @@ class MergedTable:
 
     def merge(self, changes: DataFrame, name: str | None = None) -> "MergedTable":
         """Merge rows that carry ``changed_at, change_id, deleted``, one change for each id."""
-        self.store.append(self._arrange(changes.withColumn("merge_id", F.lit(uuid.uuid4().hex))), name)
+        self.store.append(
+            self._arrange(changes.withColumn("merge_id", F.lit(uuid.uuid4().hex))), name
+        )
         return self
 
     def read(self, *stamps: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from twinrank.functions.columns import quotient
 from twinrank.operators.numbering import with_position
 
 CHUNK_ROWS = 1_000_000
@@ -58,7 +59,7 @@ def export_chunks(
     """Write ``rows`` in ``order`` to a new folder, as consecutive chunks of ``chunk_rows``."""
     chunked = (
         with_position(rows, order, "_number")
-        .withColumn("chunk", F.call_function("div", F.col("_number"), F.lit(chunk_rows)))
+        .withColumn("chunk", quotient(F.col("_number"), chunk_rows))
         .withColumn("row_in_chunk", F.col("_number") - F.col("chunk") * chunk_rows)
         .drop("_number")
     )

@@ -18,9 +18,14 @@ from twinrank.operators.embedding import with_embedding
 from twinrank.operators.records import ORIGIN, data_records, split_rejects, typed_cells
 from twinrank.plans.indexes import CorpusTable, EmbeddingTable, TextIndex, VectorIndex
 from twinrank.plans.ingest import Embedding
+from twinrank.runtime import literal_path
 from twinrank.sources.batch_table import BatchTable
+from twinrank.sources.csv_files import read_records
 from twinrank.streaming.micro_batches import Schedule
 
+_FILES_PER_BATCH = 1000
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def load_records(
     records: DataFrame,
@@ -30,13 +35,28 @@ def load_records(
     schedule: Schedule,
 ) -> StreamingQuery:
     """Append CSV records to ``table`` in the declared ``types``, under their origin."""
+    return schedule.start(records, lambda batch, name: _load(batch, types, table, quarantine, name))
+
+
+def load_files(
+    folder: str,
+    types: Mapping[str, str],
+    table: BatchTable,
+    quarantine: BatchTable,
+    schedule: Schedule,
+) -> StreamingQuery:
+    """As ``load_records``, for complete CSV files that are moved into ``folder``.
+
+    The stream carries only the names of new files; each batch then reads those in parallel.
+    """
+    spark = table.spark
+    arrivals = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", _FILES_PER_BATCH)
 
     def load(batch: DataFrame, name: str) -> None:
-        loadable, rejects = split_rejects(data_records(batch), len(types))
-        quarantine.append(rejects, name)
-        table.append(loadable.select(*ORIGIN, *typed_cells(types)), name)
+        if paths := [literal_path(row.path) for row in batch.select("path").collect()]:
+            _load(read_records(spark, paths), types, table, quarantine, name)
 
-    return schedule.start(records, load)
+    return schedule.start(arrivals.schema(_FILE_SCHEMA).load(folder), load)
 
 
 def keep_current(
@@ -79,13 +99,27 @@ def alert_on_matches(
             analyzer.entries("text").alias("entries"),
         )
         alerts = fulltext.matches(docs, sets).select(
-            F.col("id").alias("change_id"), "query_id", F.col("changed_id").alias("id"), "text_score"
+            F.col("id").alias("change_id"), "query_id", F.col(
+                "changed_id"
+            ).alias("id"), "text_score"
         )
         table.append(alerts, name)
 
     return schedule.start(changes, alert)
 
 
+def _load(
+    records: DataFrame,
+    types: Mapping[str, str],
+    table: BatchTable,
+    quarantine: BatchTable,
+    name: str,
+) -> None:
+    loadable, rejects = split_rejects(data_records(records), len(types))
+    quarantine.append(rejects, name)
+    table.append(loadable.select(*ORIGIN, *typed_cells(types)), name)
+
+
 def _new_changes(batch: DataFrame, table: BatchTable, text: Column) -> DataFrame:
     """``change_id, id, text`` of the batch's inserts and updates that left no row in ``table``."""
     written = written_rows(batch).select("change_id", "id", text.alias("text"))

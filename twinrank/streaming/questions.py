@@ -90,11 +90,17 @@ class TermTrends:
 
     def follow(self, log: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Count a stream of ``query_id, asked_at, question`` in which rows may repeat."""
-        return schedule.start(log, self._count, lambda: self._counts.replace(self.read()))
+        return schedule.start(log, self._count, self._compact)
 
     def read(self) -> DataFrame:
         """``ask_date, lexeme, n_asks`` so far."""
-        return self._counts.read().groupBy("ask_date", "lexeme").agg(F.sum("n_asks").alias("n_asks"))
+        return self._counts.read().groupBy("ask_date", "lexeme").agg(
+            F.sum("n_asks").alias("n_asks")
+        )
+
+    def _compact(self) -> None:
+        self._counts.replace(self.read())
+        self._seen.compact()
 
     def _count(self, batch: DataFrame, name: str) -> None:
         asks = batch.select("query_id", "asked_at", "question").dropDuplicates(["query_id"])
@@ -132,4 +138,6 @@ def _with_earlier(
     keyword = top_k(
         keyword.unionByName(earlier_keyword), ["query_id"], [densest, "id"], settings.keyword_k
     )
-    return with_rank(semantic, nearest, "semantic_rank"), with_rank(keyword, densest, "keyword_rank")
+    return with_rank(semantic, nearest, "semantic_rank"), with_rank(
+        keyword, densest, "keyword_rank"
+    )
