@@ -68,7 +68,9 @@ class LinearEmbedder:
                 totals[:, size:] += features.T @ targets[step].astype(np.float32)
 
         totals = sum_matrices(examples, (size, size + dims), add_batch)
-        vectors = np.linalg.solve(totals[:, :size] + penalty * np.eye(size), totals[:, size:])
+        # Not ``linalg.solve``: its threaded LU can deadlock in a process that has forked a JVM.
+        spectrum, basis = np.linalg.eigh(totals[:, :size])
+        vectors = (basis / (np.maximum(spectrum, 0) + penalty)) @ (basis.T @ totals[:, size:])
         return cls(lexemes, vectors.astype(np.float32))
 
     def __call__(self) -> Embedder:
