@@ -22,7 +22,8 @@ _LOADER = {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show the first of the answers it stored."""
     options = _parser().parse_args(arguments)
-    spark = SparkSession.builder.appName("twinrank").getOrCreate()
+    # The default catalog would forget the corpus table between runs.
+    spark = SparkSession.builder.appName("twinrank").enableHiveSupport().getOrCreate()
     questions, store = _questions(spark, options), BatchTable(spark, options.answers)
     if options.retry_failed:
         forget_failures(store)
