@@ -116,6 +116,11 @@ def test_a_load_refuses_colliding_or_absent_names(spark, table, header):
     assert not catalog.table_exists(spark, table)
 
 
+def test_a_blank_header_cell_gets_a_name(spark, table):
+    load_csv(records_of(spark, [",Make,", "0,a,"]), table)
+    assert spark.table(table).columns == ["id", "unnamed_0", "make", "unnamed_2"]
+
+
 def test_a_column_expected_as_text_keeps_its_digits_and_is_embedded(spark, table):
     export = records_of(spark, ["Code", "007", "NA"])
     load_csv(export, table, Embedding("code", hashing_embedder), {"code": "string"})

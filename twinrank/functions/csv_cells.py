@@ -23,9 +23,10 @@ _OPEN_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:{_OPEN_QUOTED}"|[^",\r\n]*+)'
 
 
-def is_well_formed(record: Column) -> Column:
-    """Whether a record's quoting follows RFC 4180."""
-    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+def is_well_formed(record: Column, max_fields: int | None = None) -> Column:
+    """Whether a record's quoting follows RFC 4180, and it has no more than ``max_fields``."""
+    further = "*" if max_fields is None else f"{{0,{max_fields - 1}}}"
+    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){further}+\z")
 
 
 def ends_inside_quotes(text: Column) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from twinrank.functions.columns import fingerprint
 from twinrank.functions.text import normalize_question, words
-from twinrank.operators.joins import broadcast_if_small, join_details, salted_join
-from twinrank.runtime import parallelism
+from twinrank.operators.joins import join_details, salted_join
+from twinrank.runtime import materialize, parallelism
 
 # 2^13 registers per sketch give a standard error of about 1.2%.
 _SKETCH_PRECISION = 13
@@ -62,18 +62,20 @@ def estimate_matches(
     Each asked word gets a HyperLogLog sketch of the rows that hold it, and each distinct set of
     words unions its sketches. The work grows with rows plus questions, not with their product.
     """
-    askers = questions.select("query_id", F.sort_array(question_words()).alias("words")).withColumn(
-        "shared_id", fingerprint("words")
-    )
-    asked = askers.select("shared_id", F.explode_outer("words").alias("word")).distinct()
-    sketches = (
-        rows.select("id", F.explode(row_words(columns)).alias("word"))
-        .join(broadcast_if_small(asked.select("word").distinct()), "word", "left_semi")
+    worded = questions.select("query_id", F.sort_array(question_words()).alias("words"))
+    askers = materialize(worded.withColumn("shared_id", fingerprint("words")))
+    word_sets = askers.drop("query_id").dropDuplicates(["shared_id"])
+    asked = word_sets.select("shared_id", F.explode("words").alias("word"))
+    vocabulary = askers.select(F.explode("words").alias("word")).distinct()
+
+    held = rows.select("id", F.explode(row_words(columns)).alias("word"))
+    sketches = materialize(
+        join_details(held, vocabulary, "word", "id", "left_semi")
         .groupBy("word")
         .agg(F.hll_sketch_agg("id", _SKETCH_PRECISION).alias("sketch"))
     )
     estimates = (
-        salted_join(asked, sketches, "word", "shared_id")
+        join_details(asked, sketches, "word", "shared_id")
         .groupBy("shared_id")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_matches"))
     )

@@ -13,9 +13,9 @@ from twinrank.functions.columns import quotient
 from twinrank.functions.text import or_empty
 from twinrank.operators.any_word import any_word_matches
 from twinrank.operators.joins import broadcast_if_small, join_details
-from twinrank.operators.numbering import with_position_in_group
-from twinrank.operators.records import ORIGIN, first_header, well_formed_records
-from twinrank.runtime import materialize, parallelism
+from twinrank.operators.numbering import sorted_ranges, with_position_in_group
+from twinrank.operators.records import ORIGIN, first_header, sound_records
+from twinrank.runtime import materialize
 
 TABLE_INSTRUCTIONS = (
     "Answer the question using only the data supplied in the table after it. "
@@ -52,9 +52,8 @@ class MatchTables:
         self._numbered: DataFrame | None = None
 
         searched = F.concat_ws(" ", *(F.get("cells", place) for place in searched_cells))
-        ranges = records.repartitionByRange(parallelism(records.sparkSession), *ORIGIN)
         lines = materialize(
-            well_formed_records(ranges.sortWithinPartitions(*ORIGIN)).select(
+            sound_records(sorted_ranges(records, ORIGIN)).select(
                 # Ids over sorted ranges rise in file order, which is all that is needed of them.
                 F.monotonically_increasing_id().alias("id"),
                 F.array_join("cells", CELL_SEPARATOR).alias("line_text"),

@@ -8,34 +8,14 @@ from pyspark.sql import functions as F
 
 from twinrank.functions.columns import named
 from twinrank.operators.joins import join_details
-from twinrank.runtime import materialize
+from twinrank.runtime import materialize, parallelism
 
 
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
 ) -> DataFrame:
-    """Put a column first that numbers the rows from ``start`` in ``order``.
-
-    Rows are sorted into ranges and stored, so that a retried task sees the same ranges. Each
-    range then counts on from the sizes of those before it.
-    """
-    if name in rows.columns:
-        raise ValueError(f"The rows already have a column named {name!r}.")
-    placed = materialize(
-        # The source partition breaks ties, so a huge run of equal rows spreads over many ranges.
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*order, "_source")
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-        .drop("_source")
-    )
-    ranges = placed.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
-    shifts = np.zeros(max((number for number, _, _ in ranges), default=0) + 1, np.int64)
-    for number, first_serial, size in sorted(ranges):
-        shifts[number] = start - first_serial
-        start += size
-    position = F.col("_serial") + F.lit(shifts)[F.col("_range")]
-    return placed.select(position.alias(name), *map(named, rows.columns))
+    """Put a column first that numbers the rows from ``start`` in ``order``."""
+    return number_ranges(sorted_ranges(rows, order), name, start)
 
 
 def with_position_in_group(
@@ -49,3 +29,35 @@ def with_position_in_group(
         .withColumn(name, F.col(name) - F.col("_first"))
         .drop("_first")
     )
+
+
+def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort rows into partitions of about equal size.
+
+    The source partition breaks ties, so even a huge run of equal rows spreads over many of them.
+    """
+    return (
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(parallelism(rows.sparkSession), *order, "_source")
+        .sortWithinPartitions(*order)
+        .drop("_source")
+    )
+
+
+def number_ranges(ranges: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Number the rows of ``sorted_ranges``, which may have been filtered or extended since.
+
+    The ranges are stored, so that a retried task sees the same ones. Each then counts on from
+    the sizes of those before it.
+    """
+    if name in ranges.columns:
+        raise ValueError(f"The rows already have a column named {name!r}.")
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    placed = materialize(ranges.withColumns(places))
+    sizes = placed.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
+    shifts = np.zeros(max((number for number, _, _ in sizes), default=0) + 1, np.int64)
+    for number, first_serial, size in sorted(sizes):
+        shifts[number] = start - first_serial
+        start += size
+    position = F.col("_serial") + F.lit(shifts)[F.col("_range")]
+    return placed.select(position.alias(name), *map(named, ranges.columns))

@@ -75,7 +75,7 @@ def section_contexts(
 def cited_prompts(
     questions: DataFrame, contexts: DataFrame, instructions: str = CITING_INSTRUCTIONS
 ) -> DataFrame:
-    """A prompt for every question, even without sources, with ``query_id, n_sources, source_ids``."""
+    """A prompt per question, even without sources, with ``query_id, n_sources, source_ids``."""
     has_sources = F.col("n_sources").isNotNull()
     context = F.when(has_sources, F.col("context")).otherwise("")
     return (

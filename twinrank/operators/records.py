@@ -18,7 +18,7 @@ from twinrank.functions.csv_cells import (
     split_record,
 )
 from twinrank.operators.joins import join_details
-from twinrank.runtime import materialize
+from twinrank.operators.numbering import number_ranges, sorted_ranges
 
 ORIGIN = ("file_id", "line_no")
 
@@ -33,15 +33,31 @@ class Header(NamedTuple):
 def data_records(records: DataFrame) -> DataFrame:
     """Every non-empty record below a header, with its ``cells``; these are null if malformed."""
     line = F.col("raw_line")
-    filled = records.where((F.col("line_no") != 0) & (line != ""))
-    return filled.withColumn("cells", F.when(is_well_formed(line), split_record(line)))
+    cells = F.when(is_well_formed(line), split_record(line))
+    return records.where(_is_data()).withColumn("cells", cells).drop("raw_line")
 
 
-def well_formed_records(records: DataFrame) -> DataFrame:
-    """As ``data_records``, without the malformed ones."""
+def sound_records(records: DataFrame, width: int | None = None) -> DataFrame:
+    """The data records that are well formed and no wider than ``width``, with their ``cells``."""
     line = F.col("raw_line")
-    sound = records.where((F.col("line_no") != 0) & (line != "") & is_well_formed(line))
-    return sound.withColumn("cells", split_record(line))
+    sound = records.where(_is_data() & is_well_formed(line, width))
+    return sound.withColumn("cells", split_record(line)).drop("raw_line")
+
+
+def rejected_records(records: DataFrame, width: int) -> DataFrame:
+    """The other data records, with their origin and the ``reason``, to be quarantined."""
+    line = F.col("raw_line")
+    reason = F.when(is_well_formed(line), "too many fields").otherwise("malformed")
+    return (
+        records.where(_is_data() & ~is_well_formed(line, width))
+        .select(F.col("file_id").cast("string"), "line_no", "raw_line", reason.alias("reason"))
+        .hint("rebalance")
+    )
+
+
+def numbered_records(records: DataFrame, width: int, first_id: int = 1) -> DataFrame:
+    """The sound records with an ``id`` that runs without gaps in file order, stored."""
+    return number_ranges(sound_records(sorted_ranges(records, ORIGIN), width), "id", first_id)
 
 
 def headers(records: DataFrame) -> DataFrame:
@@ -67,28 +83,6 @@ def require_distinct(names: Sequence[str]) -> None:
         raise ValueError(f"Column names collide after normalising: {repeated}")
 
 
-def defect(width: Column | int) -> Column:
-    """Why a data record cannot be loaded under a header of ``width`` cells; null if it can."""
-    return F.when(F.col("cells").isNull(), "malformed").when(
-        F.size("cells") > width, "too many fields"
-    )
-
-
-def split_rejects(parsed: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """Part data records into the loadable ones and those to quarantine, with their ``reason``."""
-    is_rejected = F.col("reason").isNotNull()
-    # Stored once, as each later filter on the cells would otherwise split every record again.
-    judged = materialize(
-        parsed.withColumn("reason", defect(width)).withColumn(
-            "raw_line", F.when(is_rejected, F.col("raw_line"))
-        )
-    )
-    rejects = judged.where(is_rejected).select(
-        F.col("file_id").cast("string"), "line_no", "raw_line", "reason"
-    )
-    return judged.where(~is_rejected).drop("raw_line", "reason"), rejects.hint("rebalance")
-
-
 def typed_cells(
     types: Mapping[str, str], places: Mapping[str, Column | int] | None = None
 ) -> list[Column]:
@@ -118,9 +112,9 @@ def infer_file_schemas(records: DataFrame) -> DataFrame:
     """Each file's own columns: ``file_id, column_no, name, data_type, n_values``."""
     heads = headers(records)
     widths = heads.select("file_id", F.size("names").alias("width"))
-    loadable_cells = F.when(defect(F.col("width")).isNull(), F.col("cells"))
+    loadable_cells = F.when(F.size("cells") <= F.col("width"), F.col("cells"))
     profiles = (
-        join_details(data_records(records).drop("raw_line"), widths, "file_id", "line_no")
+        join_details(data_records(records), widths, "file_id", "line_no")
         .select("file_id", F.posexplode(loadable_cells).alias("place", "cell"))
         .groupBy("file_id", "place")
         .agg(
@@ -172,3 +166,7 @@ def check_files(records: DataFrame, target: Sequence[str]) -> DataFrame:
         )
         .fillna({"n_records": 0, "n_bad": 0})
     )
+
+
+def _is_data() -> Column:
+    return (F.col("line_no") != 0) & (F.col("raw_line") != "")

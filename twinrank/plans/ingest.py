@@ -15,16 +15,16 @@ from twinrank.models import EmbedderLoader
 from twinrank.operators.embedding import with_embedding
 from twinrank.operators.joins import join_details
 from twinrank.operators.keys import require_key
-from twinrank.operators.numbering import with_position
 from twinrank.operators.records import (
     ORIGIN,
     Header,
     check_headers,
-    data_records,
     first_header,
     infer_types,
+    numbered_records,
+    rejected_records,
     require_distinct,
-    split_rejects,
+    sound_records,
     typed_cells,
 )
 from twinrank.runtime import materialize, side_by_side
@@ -60,8 +60,8 @@ def load_csv(
     """
     header = first_header(records)
     places = _places(header)
-    loadable, rejects = split_rejects(data_records(records), len(header.cells))
-    numbered = with_position(loadable, ORIGIN, "id", start=1)
+    numbered = numbered_records(records, len(header.cells))
+    rejects = rejected_records(records, len(header.cells))
     inferred, *_ = side_by_side(
         records.sparkSession,
         lambda: infer_types(numbered, places),
@@ -93,14 +93,12 @@ def append_csv(records: DataFrame, table: str, journal: BatchTable) -> None:
     places = _places(header)
     catalog.require_columns(table, types, places)
 
-    parsed = data_records(records)
     if journal.exists():
-        loaded_files = journal.read().select("file_id").distinct()
-        parsed = join_details(parsed, loaded_files, "file_id", "line_no", "left_anti")
-    loadable, rejects = split_rejects(parsed, len(header.cells))
+        loaded_files = materialize(journal.read().select("file_id").distinct())
+        records = join_details(records, loaded_files, "file_id", "line_no", "left_anti")
     [(last_id,)] = target.agg(F.max("id")).collect()
-    numbered = with_position(loadable, ORIGIN, "id", start=(last_id or 0) + 1)
-    _quarantine(rejects, table)
+    numbered = numbered_records(records, len(header.cells), first_id=(last_id or 0) + 1)
+    _quarantine(rejected_records(records, len(header.cells)), table)
     row = F.struct("id", *typed_cells(types, places))
     journal.append(numbered.select("file_id", row.alias("row")))
     _apply_journal(journal, table)
@@ -118,11 +116,11 @@ def load_uploads(records: DataFrame, table: str) -> DataFrame:
     layout = F.array(*(F.array_position("names", name).cast("int") - 1 for name in types))
     accepted = files.where("accepted").select("file_id", layout.alias("layout"))
 
-    parsed = join_details(data_records(records), accepted, "file_id", "line_no")
-    loadable, rejects = split_rejects(parsed, len(types))
+    offered = join_details(records, accepted, "file_id", "line_no")
+    _quarantine(rejected_records(offered, len(types)), table)
+    loadable = sound_records(offered, len(types))
     places = {name: F.col("layout")[number] for number, name in enumerate(types)}
     origin = [name for name in ORIGIN if name in target.columns]
-    _quarantine(rejects, table)
     catalog.append_checked(loadable.select(*origin, *typed_cells(types, places)), table)
     return files.where(~F.col("accepted")).select("file_id", "missing", "extra", "repeated")
 
@@ -131,7 +129,11 @@ def _places(header: Header) -> dict[str, int]:
     """Where each column of the table stands in a record."""
     if not header.cells:
         raise ValueError("No file of the export has a well-formed header.")
-    kept = [(name, place) for place, name in enumerate(header.names) if header.cells[place] != "id"]
+    kept = [
+        (name or f"unnamed_{place}", place)
+        for place, name in enumerate(header.names)
+        if header.cells[place] != "id"
+    ]
     require_distinct(["id", *(name for name, _ in kept)])
     return dict(kept)
 

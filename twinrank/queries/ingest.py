@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from twinrank.operators import records
 from twinrank.operators.keys import key_first, key_violations
-from twinrank.operators.numbering import with_position
 from twinrank.operators.records import ORIGIN
 from twinrank.plans.ingest import append_csv, load_uploads
 from twinrank.queries.dataset import CAR_TYPES, Dataset
@@ -16,7 +15,7 @@ from twinrank.sources.batch_table import BatchTable
 def csv_scan_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The export's well-formed records as plain string cells."""
     export = Dataset(spark, folder).table("csv_lines")
-    return records.well_formed_records(export).select(*ORIGIN, "cells")
+    return records.sound_records(export).select(*ORIGIN, "cells")
 
 
 def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,12 +36,14 @@ def normalize_column_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_row_id(spark: SparkSession, folder: str) -> DataFrame:
     """The id that a load gives each record, to trace a table row back to its file."""
-    return with_position(_loadable(spark, folder).select(*ORIGIN), ORIGIN, "id", start=1)
+    export = Dataset(spark, folder).table("csv_lines")
+    return records.numbered_records(export, len(CAR_TYPES)).select("id", *ORIGIN)
 
 
 def map_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """The export's loadable records in the catalogue's column types."""
-    return _loadable(spark, folder).select(*ORIGIN, *records.typed_cells(CAR_TYPES))
+    loadable = records.sound_records(Dataset(spark, folder).table("csv_lines"), len(CAR_TYPES))
+    return loadable.select(*ORIGIN, *records.typed_cells(CAR_TYPES))
 
 
 def key_column_first(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,8 +77,3 @@ def ingest_csv_append(spark: SparkSession, folder: str) -> DataFrame:
     catalog.append(data.cars, table)
     append_csv(data.table("csv_lines"), table, BatchTable.scratch(spark, "journal"))
     return spark.table(table).drop("embedding")
-
-
-def _loadable(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = records.data_records(Dataset(spark, folder).table("csv_lines"))
-    return records.split_rejects(parsed, len(CAR_TYPES))[0]

@@ -1,20 +1,28 @@
 """Read CSV files into records, in parallel even when quoted fields hold line breaks.
 
 Spark's ``multiLine`` mode reads each file in one task. Here files are read as splittable text.
-A split cannot know whether it begins inside a quoted field, so windows number its lines for both
-cases; a second, small window over each file's splits then settles which case holds.
+A task cannot know whether its split begins inside a quoted field, so it numbers the lines for both
+cases; a small window over each file's splits then settles which case holds. Only the lines of
+records that span several lines are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinrank.functions.csv_cells import ends_inside_quotes
 from twinrank.operators.joins import broadcast_if_small
 from twinrank.runtime import materialize
 
+MAX_RECORD_BYTES = 1 << 29
 # The two states in which a line or a split can begin, and whether that is within quotes.
 _ENTRIES = {"outside": False, "inside": True}
-MAX_RECORD_BYTES = 1 << 29
+_LINE_COLUMNS = {"file_id": "string", "split": "bigint", "sequence": "bigint", "value": "string"}
+_STATE_COLUMNS = {"open_before": "boolean", "open_after": "boolean", "ends_before": "bigint"}
 
 
 def read_records(
@@ -29,16 +37,12 @@ def read_records(
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     lines = materialize(_numbered_both_ways(text))
-
-    def settled(name: str) -> Column:
-        return _by_entry(F.col("entered_inside"), name)
-
-    entries = _split_entries(lines, max_record_bytes)
+    entries = materialize(_split_entries(lines, max_record_bytes))
     pieces = lines.join(broadcast_if_small(entries), ["file_id", "split"]).select(
         "file_id",
-        (F.col("records_before") + settled("ends_before")).alias("line_no"),
+        (F.col("records_before") + _settled("ends_before")).alias("line_no"),
         F.struct("split", "sequence", "value").alias("piece"),
-        (settled("open_before") | settled("open_after")).alias("partial"),
+        (_settled("open_before") | _settled("open_after")).alias("partial"),
     )
     whole = pieces.where(~F.col("partial")).select("file_id", "line_no", "piece.value")
     rejoined = (
@@ -46,12 +50,9 @@ def read_records(
         .groupBy("file_id", "line_no")
         .agg(F.array_join(F.sort_array(F.collect_list("piece"))["value"], "\n").alias("value"))
     )
-    without_ending = F.when(
-        F.col("value").endswith("\r"), F.left("value", F.length("value") - 1)
-    ).otherwise(F.col("value"))
-    return whole.unionByName(rejoined).select(
-        "file_id", "line_no", without_ending.alias("raw_line")
-    )
+    record = F.col("value")
+    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return whole.unionByName(rejoined).select("file_id", "line_no", bare.alias("raw_line"))
 
 
 def _numbered_both_ways(text: DataFrame) -> DataFrame:
@@ -63,18 +64,38 @@ def _numbered_both_ways(text: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("sequence"),
         "value",
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split_hash"),
         (has_quote & ends_inside_quotes(line)).alias("leaves_open_outside"),
         (~has_quote | ends_inside_quotes(F.concat(F.lit('"'), line))).alias("leaves_open_inside"),
     )
-    in_split = Window.partitionBy("file_id", "split").orderBy("sequence")
-    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    after, before = {}, {}
-    for entry, is_inside in _ENTRIES.items():
-        open_after = F.col(f"open_after_{entry}")
-        after[f"open_after_{entry}"] = _open_after(in_split, is_inside)
-        before[f"open_before_{entry}"] = F.lag(open_after, 1, is_inside).over(in_split)
-        before[f"ends_before_{entry}"] = F.count_if(~open_after).over(earlier)
-    return lines.withColumns(after).withColumns(before)
+    fields = [f"{name} {kind}" for name, kind in _LINE_COLUMNS.items()]
+    for entry in _ENTRIES:
+        fields += [f"{name}_{entry} {kind}" for name, kind in _STATE_COLUMNS.items()]
+    return lines.mapInArrow(_follow_quotes, ", ".join(fields))
+
+
+def _follow_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Carry both quote states through each split. A window could, but would shuffle the text."""
+    runs = (run for batch in batches for run in _runs_of_one_split(batch))
+    for _, split in itertools.groupby(runs, lambda run: run["split_hash"][0]):
+        carried = {entry: (is_inside, 0) for entry, is_inside in _ENTRIES.items()}
+        for run in split:
+            moves = list(zip(*(run[f"leaves_open_{entry}"].to_pylist() for entry in _ENTRIES)))
+            columns = {name: run[name] for name in _LINE_COLUMNS}
+            for entry, (is_open, n_ended) in carried.items():
+                walk = itertools.accumulate(moves, lambda state, move: move[state], initial=is_open)
+                states = np.fromiter(walk, bool)
+                ends = np.cumsum(np.append(n_ended, ~states[1:]))
+                columns[f"open_before_{entry}"] = states[:-1]
+                columns[f"open_after_{entry}"] = states[1:]
+                columns[f"ends_before_{entry}"] = ends[:-1]
+                carried[entry] = bool(states[-1]), ends[-1]
+            yield pa.record_batch(columns)
+
+
+def _runs_of_one_split(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    changes = np.flatnonzero(np.diff(batch["split_hash"].to_numpy())) + 1
+    return (batch[start:end] for start, end in itertools.pairwise([0, *changes, len(batch)]))
 
 
 def _split_entries(lines: DataFrame, max_record_bytes: int) -> DataFrame:
@@ -84,39 +105,34 @@ def _split_entries(lines: DataFrame, max_record_bytes: int) -> DataFrame:
         open_after = F.col(f"open_after_{entry}")
         summary.append(F.max_by(open_after, "sequence").alias(f"leaves_open_{entry}"))
         summary.append(F.count_if(~open_after).alias(f"ends_{entry}"))
-    in_file = Window.partitionBy("file_id").orderBy("split")
-    ends = _by_entry(F.col("entered_inside"), "ends")
-    records_before = F.sum(ends).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    in_record = Window.partitionBy("file_id", "records_before")
-    swallowed = F.sum(F.when(ends == 0, F.col("bytes")).otherwise(0)).over(in_record)
-    runaway = F.format_string("Record %d of %s never ends.", "records_before", "file_id")
-    return materialize(
+    earlier = Window.partitionBy("file_id").orderBy("split").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+
+    # A split that ends alike from both states decides the matter. Any other keeps or swaps the
+    # state, so the state is the last decision, inverted once for every swap since.
+    from_outside, from_inside = F.col("leaves_open_outside"), F.col("leaves_open_inside")
+    swapped = F.count_if(from_outside & ~from_inside).over(earlier).bitwiseAND(1) == 1
+    decision = F.when(from_outside == from_inside, from_outside != swapped)
+    decided = F.coalesce(F.last(decision, ignorenulls=True).over(earlier), F.lit(False))
+
+    without_end = F.when(_settled("ends") == 0, F.col("bytes")).otherwise(0)
+    swallowed = F.sum(without_end).over(Window.partitionBy("file_id", "records_before"))
+    runaway = F.raise_error(
+        F.format_string("Record %d of %s never ends.", "records_before", "file_id")
+    )
+    return (
         lines.groupBy("file_id", "split")
         .agg(*summary)
-        .withColumn("open_after", _open_after(in_file, False))
-        .withColumn("entered_inside", F.lag("open_after", 1, False).over(in_file))
-        .withColumn("records_before", F.coalesce(records_before, F.lit(0)))
+        .withColumn("entered_inside", decided != swapped)
+        .withColumn("records_before", F.coalesce(F.sum(_settled("ends")).over(earlier), F.lit(0)))
         .withColumn("swallowed", swallowed)
-        .where(
-            F.when(F.col("swallowed") <= max_record_bytes, True).otherwise(F.raise_error(runaway))
-        )
+        .where(F.when(F.col("swallowed") <= max_record_bytes, True).otherwise(runaway))
         .select("file_id", "split", "entered_inside", "records_before")
     )
 
 
-def _open_after(window: WindowSpec, entered_inside: bool) -> Column:
-    """Whether a quote is open after each row, given what every row does to either state.
-
-    A row that leaves both states alike decides the matter. Any other keeps or swaps the state,
-    so the state is the last decision, inverted once for every swap since.
-    """
-    from_outside, from_inside = F.col("leaves_open_outside"), F.col("leaves_open_inside")
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swapped = F.count_if(from_outside & ~from_inside).over(so_far).bitwiseAND(1) == 1
-    decision = F.when(from_outside == from_inside, from_outside != swapped)
-    decided = F.coalesce(F.last(decision, ignorenulls=True).over(so_far), F.lit(entered_inside))
-    return decided != swapped
-
-
-def _by_entry(entered_inside: Column, name: str) -> Column:
-    return F.when(entered_inside, F.col(f"{name}_inside")).otherwise(F.col(f"{name}_outside"))
+def _settled(name: str) -> Column:
+    """Whichever of a column's two variants matches how the split really begins."""
+    inside, outside = F.col(f"{name}_inside"), F.col(f"{name}_outside")
+    return F.when(F.col("entered_inside"), inside).otherwise(outside)

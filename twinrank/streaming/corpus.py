@@ -15,7 +15,7 @@ from twinrank.functions.columns import named
 from twinrank.operators import fulltext
 from twinrank.operators.changes import written_rows
 from twinrank.operators.embedding import with_embedding
-from twinrank.operators.records import ORIGIN, data_records, split_rejects, typed_cells
+from twinrank.operators.records import ORIGIN, rejected_records, sound_records, typed_cells
 from twinrank.plans.indexes import CorpusTable, EmbeddingTable, TextIndex, VectorIndex
 from twinrank.plans.ingest import Embedding
 from twinrank.runtime import literal_path
@@ -115,9 +115,8 @@ def _load(
     quarantine: BatchTable,
     name: str,
 ) -> None:
-    loadable, rejects = split_rejects(data_records(records), len(types))
-    quarantine.append(rejects, name)
-    table.append(loadable.select(*ORIGIN, *typed_cells(types)), name)
+    quarantine.append(rejected_records(records, len(types)), name)
+    table.append(sound_records(records, len(types)).select(*ORIGIN, *typed_cells(types)), name)
 
 
 def _new_changes(batch: DataFrame, table: BatchTable, text: Column) -> DataFrame:
