@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_LARGE, assert_same, frame, rows, settings
 from twinrank.operators.joins import fits_broadcast, salted_join
 from twinrank.operators.keys import KeyViolationError, key_violations, require_key
-from twinrank.operators.numbering import with_position, with_position_in_group
+from twinrank.operators.numbering import with_position, with_running_total
 from twinrank.runtime import BROADCAST_BYTES
 
 
@@ -55,10 +55,10 @@ def test_equal_rows_take_consecutive_numbers_in_several_tasks(spark):
         assert largest_partition(numbered) <= 1500
 
 
-def test_each_group_is_numbered_from_zero(spark, either_plan):
-    numbered = with_position_in_group(skewed(spark).dropna(), "key", ["id"], "n")
-    expected = [(row_id, row_id if row_id < 2000 else 0) for row_id in range(3900)]
-    assert rows(numbered.select("id", "n")) == expected
+def test_running_totals_start_anew_in_each_group(spark, either_plan):
+    totals = with_running_total(skewed(spark).dropna(), "key", "id", F.col("id"), "before")
+    expected = [(n, n * (n - 1) // 2 if n < 2000 else 0) for n in range(3900)]
+    assert rows(totals.select("id", "before")) == expected
 
 
 def test_numbering_nothing_gives_nothing(spark):

@@ -5,6 +5,7 @@ import uuid
 from datetime import UTC, datetime
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support import frame, rows
 from twinrank.models import LanguageModel, quoting_chat
@@ -150,6 +151,13 @@ def test_the_model_gets_two_messages_and_failures_are_recorded(spark, store, cal
     assert calls.new_inputs() == ["fail", "fail", "why"]
 
 
+def test_short_prompts_are_still_sent_from_many_tasks(spark, store):
+    model = LanguageModel(lambda: lambda request: str(TaskContext.get().partitionId()))
+    questions = questions_of(spark, ["why"] * 200).dropDuplicates(["query_id"])
+    answers = answer_into(store, questions, prompts_with_one_source, model)
+    assert answers.select("answer").distinct().count() >= 8
+
+
 def test_answering_resumes_without_resending_stored_prompts(spark, store, calls):
     texts = [f"question {number:02}" for number in range(20)]
     arguments = (

@@ -52,10 +52,10 @@ def test_beyond_the_budget_only_the_bounded_list_of_hot_keys_is_broadcast(spark,
     assert "FlatMapCoGroupsInArrow" in plan
 
 
-def test_any_word_matches_are_never_shuffled(plan_of):
-    assert re.findall(
-        r"Exchange hashpartitioning\((\w+)", plan_of(any_word.keyword_any_filter)
-    ) == ["id"]
+def test_any_word_matches_are_shuffled_only_as_merged_masks(plan_of):
+    plan = plan_of(any_word.keyword_any_filter)
+    [shuffled] = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
+    assert "partial_bit_or" in shuffled
 
 
 def test_index_searches_skip_unwanted_cells_and_lexemes(plan_of):

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from twinrank.functions.columns import fingerprint
 from twinrank.functions.text import normalize_question, words
 from twinrank.operators.joins import join_details, salted_join
-from twinrank.runtime import materialize, parallelism
+from twinrank.runtime import materialize, spread
 
+_CHUNK_BITS = 6
+CHUNK = 1 << _CHUNK_BITS
 # 2^13 registers per sketch give a standard error of about 1.2%.
 _SKETCH_PRECISION = 13
 
@@ -27,30 +29,50 @@ def row_words(columns: Sequence[Column | str]) -> Column:
     return F.array_distinct(words(F.concat_ws(" ", *columns)))
 
 
-def any_word_matches(
+def chunk_of(row_id: Column | str = "id") -> Column:
+    """The chunk of 64 consecutive ids that a row belongs to."""
+    return F.shiftright(row_id, _CHUNK_BITS)
+
+
+def match_masks(
     rows: DataFrame, questions: DataFrame, columns: Sequence[Column | str]
 ) -> DataFrame:
-    """``query_id, id``, once for each question and row that share a word in ``columns``.
+    """``query_id, chunk, mask``, where bit ``n`` says that the chunk's ``n``-th id matches.
 
-    Matches can outnumber rows many times over. Rows are therefore partitioned by id before the
-    join, after which repeated matches are dropped where they arise instead of being shuffled.
+    Matches can outnumber rows many times over. As bits they merge before the shuffle, and a row
+    that shares several words with a question sets the same bit each time.
     """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("id").bitwiseAND(CHUNK - 1))
     asked = questions.select("query_id", F.explode(question_words()).alias("word"))
-    held = (
-        rows.select("id", F.concat_ws(" ", *columns).alias("text"))
-        .repartition(parallelism(rows.sparkSession), "id")
-        .select("id", F.explode(row_words(["text"])).alias("word"))
+    held = rows.select("id", F.explode(row_words(columns)).alias("word"))
+    return (
+        join_details(held.withColumn("chunk", chunk_of()), asked, "word", "chunk")
+        .groupBy("query_id", "chunk")
+        .agg(F.bit_or(bit).alias("mask"))
+    )
+
+
+def any_word_matches(
+    rows: DataFrame, questions: DataFrame, columns: Sequence[Column | str]
+) -> DataFrame:
+    """``query_id, id``, once for each question and row that share a word in ``columns``."""
+    return (
+        match_masks(rows, questions, columns)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(CHUNK - 1))))
+        .where(F.getbit("mask", "place") == 1)
+        .select("query_id", (F.col("chunk") * CHUNK + F.col("place")).alias("id"))
     )
-    return join_details(held, asked, "word", "id").select("query_id", "id").distinct()
 
 
 def count_matches(
     rows: DataFrame, questions: DataFrame, columns: Sequence[Column | str]
 ) -> DataFrame:
     """``query_id, n_matches`` for every question, exactly."""
-    counts = any_word_matches(rows, questions, columns).groupBy("query_id").count()
-    return questions.join(counts, "query_id", "left").select(
-        "query_id", F.coalesce("count", F.lit(0)).alias("n_matches")
+    return (
+        match_masks(rows, questions, columns)
+        .unionByName(questions.select("query_id"), allowMissingColumns=True)
+        .groupBy("query_id")
+        .agg(F.coalesce(F.sum(F.bit_count("mask")), F.lit(0)).alias("n_matches"))
     )
 
 
@@ -64,7 +86,7 @@ def estimate_matches(
     """
     worded = questions.select("query_id", F.sort_array(question_words()).alias("words"))
     askers = materialize(worded.withColumn("shared_id", fingerprint("words")))
-    word_sets = askers.drop("query_id").dropDuplicates(["shared_id"])
+    word_sets = spread(askers.drop("query_id").dropDuplicates(["shared_id"]), "shared_id")
     asked = word_sets.select("shared_id", F.explode("words").alias("word"))
     vocabulary = askers.select(F.explode("words").alias("word")).distinct()
 

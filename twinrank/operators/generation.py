@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from twinrank.models import Chat, ChatRequest, LanguageModel
-from twinrank.runtime import parallelism
+from twinrank.runtime import spread
 
 PROMPT_COLUMNS = ["system_message", "user_message", "question", "first_source"]
 TOO_LONG = "The prompt is longer than the model accepts."
@@ -42,12 +42,8 @@ def generate(
                     "answer", answers
                 ).append_column("error", errors)
 
-    return (
-        prompts.select(*dict.fromkeys([*kept, *PROMPT_COLUMNS]))
-        # Model calls cost far more than their bytes suggest, so they are spread over every core.
-        .repartition(parallelism(prompts.sparkSession), *key)
-        .mapInArrow(answer_partition, schema)
-    )
+    needed = prompts.select(*dict.fromkeys([*kept, *PROMPT_COLUMNS]))
+    return spread(needed, *key).mapInArrow(answer_partition, schema)
 
 
 def _call(chat: Chat, model: LanguageModel, prompt: dict) -> tuple[str | None, str | None]:

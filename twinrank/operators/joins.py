@@ -13,16 +13,11 @@ from twinrank.runtime import block_rows, broadcast_bytes, parallelism
 MAX_HOT_KEYS = 10_000
 
 
-def measure(rows: DataFrame) -> tuple[int, int]:
-    """Count a frame's rows and about the bytes they take in memory, in one pass."""
-    size = sum(_bytes(named(field.name), field.dataType) for field in rows.schema)
-    [(n_rows, n_bytes)] = rows.agg(F.count("*"), F.sum(size + 8)).collect()
-    return n_rows, n_bytes or 0
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a frame against the session's broadcast budget."""
-    return measure(rows)[1] <= broadcast_bytes(rows.sparkSession)
+    """Add up about how many bytes the rows take in memory, and compare with the budget."""
+    row_bytes = 8 + sum(_bytes(named(field.name), field.dataType) for field in rows.schema)
+    [(total,)] = rows.agg(F.sum(row_bytes)).collect()
+    return (total or 0) <= broadcast_bytes(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

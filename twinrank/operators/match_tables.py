@@ -1,9 +1,11 @@
 """Render each question's any-word matches in a CSV export as a markdown table.
 
-One common word can match the whole export, so a table is kept as numbered lines. Lines are only
-ever folded into strings of bounded size: pages, or whole prompts already known to fit a model.
+One common word can match the whole export, so a table is kept in numbered pieces of at most 64
+lines. Those are only ever folded into strings of bounded size: pages, or whole prompts already
+known to fit a model.
 """
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +13,11 @@ from pyspark.sql import functions as F
 
 from twinrank.functions.columns import quotient
 from twinrank.functions.text import or_empty
-from twinrank.operators.any_word import any_word_matches
+from twinrank.operators.any_word import chunk_of, match_masks
 from twinrank.operators.joins import broadcast_if_small, join_details
-from twinrank.operators.numbering import sorted_ranges, with_position_in_group
+from twinrank.operators.numbering import sorted_ranges, with_running_total
 from twinrank.operators.records import ORIGIN, first_header, sound_records
-from twinrank.runtime import materialize
+from twinrank.runtime import materialize, parallelism
 
 TABLE_INSTRUCTIONS = (
     "Answer the question using only the data supplied in the table after it. "
@@ -28,7 +30,6 @@ SOURCES_LABEL = "\nSources: "
 SEARCHED_CELLS = (0, 3)
 
 PAGE_ROWS = 100
-_SEGMENT_ROWS = 1000
 
 
 class MatchTables:
@@ -49,38 +50,56 @@ class MatchTables:
         self._head = "".join(line + "\n" for line in self._head_lines)
         self._instructions = instructions
         self._questions = questions.select("query_id", "question")
-        self._numbered: DataFrame | None = None
 
         searched = F.concat_ws(" ", *(F.get("cells", place) for place in searched_cells))
-        lines = materialize(
+        self._records = materialize(
             sound_records(sorted_ranges(records, ORIGIN)).select(
-                # Ids over sorted ranges rise in file order, which is all that is needed of them.
+                # Over sorted ranges these ids rise in file order, and leave no gap within a chunk.
                 F.monotonically_increasing_id().alias("id"),
                 F.array_join("cells", CELL_SEPARATOR).alias("line_text"),
                 searched.alias("searched"),
             )
         )
-        self._texts = broadcast_if_small(lines.drop("searched"))
-        self._matches = materialize(any_word_matches(lines, self._questions, ["searched"]))
+        self._masks = materialize(match_masks(self._records, self._questions, ["searched"]))
 
     def lines(self) -> DataFrame:
         """``query_id, line_index, line_text``: the header, the rule, then the matches in order."""
-        heads = self._questions.select(
-            "query_id", F.posexplode(F.lit(self._head_lines)).alias("line_index", "line_text")
+        placed = self._table_pieces().select("*", F.posexplode_outer("lines").alias("at", "text"))
+        return placed.select(
+            "query_id",
+            (F.col("first_line") + F.col("at")).alias("line_index"),
+            F.col("text").alias("line_text"),
         )
-        line_index = (F.col("match_no") + len(self._head_lines)).alias("line_index")
-        return self._numbered_lines().select("query_id", line_index, "line_text").unionByName(heads)
 
     def segments(self) -> DataFrame:
-        """``query_id, segment_no, text``; a question's segments concatenate to its whole table."""
-        lead = F.when(F.col("page_no") == 1, self._head).otherwise("\n")
-        return self._pages(_SEGMENT_ROWS).select(
-            "query_id", F.col("page_no").alias("segment_no"), F.concat(lead, "body").alias("text")
+        """``query_id, first_line, text``, sorted; a question's texts join up to its whole table."""
+        first_line, lines = F.col("first_line"), F.array_join("lines", "\n")
+        text = (
+            F.when(first_line == 0, self._head)
+            .when(first_line == len(self._head_lines), lines)
+            .otherwise(F.concat(F.lit("\n"), lines))
         )
+        segments = self._table_pieces().select("query_id", "first_line", text.alias("text"))
+        return segments.orderBy("query_id", "first_line")
 
     def paged_prompts(self, page_rows: int = PAGE_ROWS) -> DataFrame:
         """A complete prompt per ``page_rows`` matches, under ``query_id, page_no, n_rows``."""
-        return self._pages(page_rows).select("query_id", "page_no", "n_rows", *self._prompt())
+        first, end = F.col("n_before"), F.col("n_before") + F.bit_count("mask")
+        pages_touched = F.sequence(quotient(first, page_rows) + 1, quotient(end - 1, page_rows) + 1)
+        start = F.greatest(first, (F.col("page_no") - 1) * page_rows)
+        stop = F.least(end, F.col("page_no") * page_rows)
+        on_page = F.slice("lines", (start - first + 1).cast("int"), (stop - start).cast("int"))
+        first_pages = self._questions.select("query_id", F.lit(1).alias("page_no"))
+        pages = (
+            self._numbered_pieces.withColumn("page_no", F.explode(pages_touched))
+            .withColumn("lines", on_page)
+            .unionByName(first_pages, allowMissingColumns=True)
+            .groupBy("query_id", "page_no")
+            .agg(_lines_in_order())
+        )
+        return join_details(pages, self._questions, "query_id", "page_no").select(
+            "query_id", "page_no", F.size("lines").alias("n_rows"), *self._prompt(F.lit(True))
+        )
 
     def whole_prompts(self, max_chars: int) -> DataFrame:
         """One prompt per question, under ``query_id, n_matches, prompt_chars``.
@@ -88,54 +107,55 @@ class MatchTables:
         Lengths are summed first. A message of over ``max_chars`` code points is neither built
         nor shortened: its ``user_message`` is null.
         """
-        lengths = self._texts.select("id", (F.length("line_text") + len("\n")).alias("chars"))
+        piece_chars = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda sum_, one: sum_ + one)
         totals = (
-            self._matches.join(lengths, "id")
+            self._pick(self._masks, F.length("line_text"), "lengths")
             .groupBy("query_id")
-            .agg(F.count("*").alias("n_matches"), (F.sum("chars") - len("\n")).alias("chars"))
+            .agg(F.sum(F.bit_count("mask")).alias("n_matches"), F.sum(piece_chars).alias("chars"))
         )
+        line_breaks = F.greatest(F.col("n_matches") - 1, F.lit(0))
         frame_chars = F.length(or_empty("question")) + len(SOURCES_LABEL + self._head)
         sized = materialize(
             self._questions.join(totals, "query_id", "left")
             .fillna({"n_matches": 0, "chars": 0})
-            .withColumn("prompt_chars", frame_chars + F.col("chars"))
+            .withColumn("prompt_chars", frame_chars + F.col("chars") + line_breaks)
         )
         fits = F.col("prompt_chars") <= max_chars
-        bodies = (
-            join_details(self._matches, sized.where(fits).select("query_id"), "query_id", "id")
-            .join(self._texts, "id")
-            .groupBy("query_id")
-            .agg(_lines_in_order("id").alias("lines"))
-        )
-        return (
-            sized.join(bodies, "query_id", "left")
-            .withColumn("body", F.when(fits, _body()))
-            .select("query_id", "n_matches", "prompt_chars", *self._prompt())
+        masks = join_details(self._masks, sized.where(fits).select("query_id"), "query_id", "chunk")
+        pieces = self._pick(masks, F.col("line_text"), "lines")
+        bodies = pieces.groupBy("query_id").agg(_lines_in_order())
+        return sized.join(bodies, "query_id", "left").select(
+            "query_id", "n_matches", "prompt_chars", *self._prompt(fits)
         )
 
-    def _numbered_lines(self) -> DataFrame:
-        """Matches numbered per question. Only keys are sorted; the text joins them afterwards."""
-        if self._numbered is None:
-            numbered = with_position_in_group(self._matches, "query_id", ["id"], "match_no")
-            self._numbered = numbered.join(self._texts, "id")
-        return self._numbered
-
-    def _pages(self, page_rows: int) -> DataFrame:
-        page_no = quotient(F.col("match_no"), page_rows) + 1
-        first_pages = self._questions.select("query_id", F.lit(1).alias("page_no"))
-        pages = (
-            self._numbered_lines()
-            .select("query_id", page_no.alias("page_no"), "match_no", "line_text")
-            .unionByName(first_pages, allowMissingColumns=True)
-            .groupBy("query_id", "page_no")
-            .agg(_lines_in_order("match_no").alias("lines"))
+    @functools.cached_property
+    def _numbered_pieces(self) -> DataFrame:
+        """The matched ``lines`` of each question and chunk, with ``n_before`` earlier matches."""
+        counted = with_running_total(
+            self._masks, "query_id", "chunk", F.bit_count("mask"), "n_before"
         )
-        return join_details(pages, self._questions, "query_id", "page_no").withColumns(
-            {"n_rows": F.size("lines"), "body": _body()}
+        return self._pick(materialize(counted), F.col("line_text"), "lines")
+
+    def _table_pieces(self) -> DataFrame:
+        first_line = (F.col("n_before") + len(self._head_lines)).alias("first_line")
+        heads = self._questions.select("query_id", F.lit(0), F.lit(self._head_lines))
+        return self._numbered_pieces.select("query_id", first_line, "lines").union(heads)
+
+    def _pick(self, masks: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add, as an array, the ``value`` of every record that a mask selects."""
+        in_order = F.sort_array(F.collect_list(F.struct("id", name)))[name]
+        chunks = (
+            self._records.select("id", chunk_of().alias("chunk"), value.alias(name))
+            .repartition(parallelism(masks.sparkSession), "chunk")
+            .groupBy("chunk")
+            .agg(in_order.alias(name))
         )
+        selected = F.filter(name, lambda _, place: F.getbit("mask", place) == 1)
+        return chunks.join(broadcast_if_small(masks), "chunk").withColumn(name, selected)
 
-    def _prompt(self) -> list[Column]:
-        user_message = F.concat(or_empty("question"), F.lit(SOURCES_LABEL + self._head), "body")
+    def _prompt(self, is_built: Column) -> list[Column]:
+        body = F.when(is_built, or_empty(F.array_join("lines", "\n")))
+        user_message = F.concat(or_empty("question"), F.lit(SOURCES_LABEL + self._head), body)
         return [
             F.col("question"),
             F.get("lines", 0).alias("first_source"),
@@ -144,10 +164,6 @@ class MatchTables:
         ]
 
 
-def _lines_in_order(order: str) -> Column:
-    line = F.when(F.col("line_text").isNotNull(), F.struct(order, "line_text"))
-    return F.sort_array(F.collect_list(line))["line_text"]
-
-
-def _body() -> Column:
-    return or_empty(F.array_join("lines", "\n"))
+def _lines_in_order() -> Column:
+    piece = F.when(F.col("chunk").isNotNull(), F.struct("chunk", "lines"))
+    return F.flatten(F.sort_array(F.collect_list(piece))["lines"]).alias("lines")

@@ -1,14 +1,13 @@
-"""Gapless row numbers in a given order, without passing the rows through one task."""
+"""Gapless row numbers and running totals, without passing the rows through one task."""
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinrank.functions.columns import named
-from twinrank.operators.joins import join_details
-from twinrank.runtime import materialize, parallelism
+from twinrank.functions.columns import named, quotient
+from twinrank.runtime import block_rows, materialize, parallelism
 
 
 def with_position(
@@ -18,16 +17,29 @@ def with_position(
     return number_ranges(sorted_ranges(rows, order), name, start)
 
 
-def with_position_in_group(
-    rows: DataFrame, group: str, order: Sequence[Column | str], name: str
+def with_running_total(
+    rows: DataFrame, group: str, order: str, amount: Column, name: str
 ) -> DataFrame:
-    """Number each group's rows from 0 in ``order``, however large a group is."""
-    numbered = with_position(rows, [group, *order], name)
-    firsts = materialize(numbered.groupBy(group).agg(F.min(name).alias("_first")))
+    """Add the sum of ``amount`` over the group's earlier rows, however large a group is.
+
+    ``order`` is a non-negative integer that is unique within a group. One window runs over
+    bounded stretches of it, and another over the totals of those stretches.
+    """
+
+    def earlier(value: Column, by: str, *within: str) -> Column:
+        window = Window.partitionBy(*within).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(window), F.lit(0))
+
+    rows = rows.withColumn("_stretch", quotient(F.col(order), block_rows(rows.sparkSession)))
+    carried = (
+        rows.groupBy(group, "_stretch")
+        .agg(F.sum(amount).alias("_total"))
+        .select(group, "_stretch", earlier(F.col("_total"), "_stretch", group).alias("_carried"))
+    )
     return (
-        join_details(numbered, firsts, group, name)
-        .withColumn(name, F.col(name) - F.col("_first"))
-        .drop("_first")
+        rows.join(carried, [group, "_stretch"])
+        .withColumn(name, F.col("_carried") + earlier(amount, order, group, "_stretch"))
+        .drop("_stretch", "_carried")
     )
 
 

@@ -12,7 +12,7 @@ from twinrank.functions.analysis import Analyzer
 from twinrank.functions.text import strip
 from twinrank.operators.joins import salted_join
 from twinrank.operators.prompts import fetch_sources
-from twinrank.runtime import materialize, parallelism
+from twinrank.runtime import materialize, spread
 
 _CITATION = r"\[([^\[\]]*+)\]"
 _STATEMENT_END = r"(?<=[.!?])\s+|[\r\n]+"
@@ -149,8 +149,7 @@ def _statement_terms(replies: DataFrame, analyzer: Analyzer) -> DataFrame:
     statements = F.split(F.regexp_replace("reply", _CITATION, " "), _STATEMENT_END)
     claim = F.when(~F.col("statement").rlike(_ADMISSION), F.col("statement"))
     return (
-        replies.fillna({"reply": ""})
-        .repartition(parallelism(replies.sparkSession), "reply_id")
+        spread(replies.fillna({"reply": ""}), "reply_id")
         .select(
             "reply_id",
             "query_id",

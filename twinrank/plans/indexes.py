@@ -21,7 +21,7 @@ from twinrank.operators.joins import broadcast_if_small, join_details
 from twinrank.operators.keys import require_key
 from twinrank.operators.nearest import nearest, semantic_search
 from twinrank.operators.ranking import LIST_SIZE, with_rank
-from twinrank.runtime import materialize
+from twinrank.runtime import materialize, spread
 from twinrank.sources.batch_table import BatchTable
 from twinrank.sources.merged_table import BOOKKEEPING_SCHEMA, MergedTable
 
@@ -213,7 +213,7 @@ class EmbeddingTable:
         is_stored = F.col("refreshed").isNotNull()
         stale = ~F.col("deleted") & ~(is_stored & F.col("text_digest").eqNullSafe(self._digest()))
         fresh = embedding_of(F.when(stale, named(self.column)), self.model, self.dims)
-        rows = latest.join(stored, "id", "left").select(
+        rows = spread(latest.join(stored, "id", "left"), "id").select(
             "id",
             self._digest().alias("text_digest"),
             stale.alias("refreshed"),

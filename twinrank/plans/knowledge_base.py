@@ -10,7 +10,7 @@ from twinrank.plans.hybrid import SearchSettings
 from twinrank.plans.indexes import TextIndex, VectorIndex
 from twinrank.plans.inference import answer_into
 from twinrank.plans.ingest import Embedding, load_csv
-from twinrank.runtime import materialize, side_by_side
+from twinrank.runtime import materialize, side_by_side, spread
 from twinrank.sources.batch_table import BatchTable
 from twinrank.sources.csv_files import read_records
 
@@ -87,8 +87,9 @@ def load_and_answer(
         index.build(corpus, metric=COSINE)
 
     def prompts(pending: DataFrame) -> DataFrame:
-        embedded = materialize(with_embedding(pending, "question", embedder, settings.dims))
-        return prompts_from_hits(pending, index.search(embedded, n_probe), corpus, settings)
+        embedded = with_embedding(spread(pending, "query_id"), "question", embedder, settings.dims)
+        hits = index.search(materialize(embedded), n_probe)
+        return prompts_from_hits(pending, hits, corpus, settings)
 
     asked = questions.select("query_id", "question")
     return answer_into(answers, asked, prompts, model, ["source_ids"])

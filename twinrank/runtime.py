@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.twinrank.broadcastBytes"
@@ -35,6 +36,15 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal rows evenly over every core, by a key that is about unique.
+
+    The key is hashed first. Spark would skip a repartition by the key that an earlier shuffle
+    used, and then merge that shuffle's partitions after all.
+    """
+    return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(*key))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach; only a local session may go without one."""
     context = spark.sparkContext

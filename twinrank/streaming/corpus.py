@@ -18,7 +18,7 @@ from twinrank.operators.embedding import with_embedding
 from twinrank.operators.records import ORIGIN, rejected_records, sound_records, typed_cells
 from twinrank.plans.indexes import CorpusTable, EmbeddingTable, TextIndex, VectorIndex
 from twinrank.plans.ingest import Embedding
-from twinrank.runtime import literal_path
+from twinrank.runtime import literal_path, spread
 from twinrank.sources.batch_table import BatchTable
 from twinrank.sources.csv_files import read_records
 from twinrank.streaming.micro_batches import Schedule
@@ -122,4 +122,4 @@ def _load(
 def _new_changes(batch: DataFrame, table: BatchTable, text: Column) -> DataFrame:
     """``change_id, id, text`` of the batch's inserts and updates that left no row in ``table``."""
     written = written_rows(batch).select("change_id", "id", text.alias("text"))
-    return table.unseen(written.dropDuplicates(["change_id"]), "change_id")
+    return spread(table.unseen(written.dropDuplicates(["change_id"]), "change_id"), "change_id")
