@@ -14,17 +14,18 @@ from twinrank.functions.analysis import ENGLISH_STOP_WORDS
 from twinrank.queries.dataset import SCHEMAS
 
 NAN, INFINITY = float("nan"), float("inf")
-MAKES = ["Avel", "avel ", "D'Arvenne", "Žor Vat", "", "The", "A\n\nB", None]
+CAR_IDS = [-5, 0, *range(1, 150), 2**40, 2**40 + 1]
+MAKES = ["Avel", "avel ", "D'Arvenne", "Žor\u00a0Vat", "", "The", "A\n\nB", None]
 WORDS = (
     "heated heating seats seat sedan Sedan, (2.4L 4cyl) 4cyl the of and COUPÉ coupé turbo "
     'roof rails 四輪 салон 🚗 a|b "quoted" back\\slash generously 𝐀 ﬁn'
 ).split()
-SPACES = [" ", " ", " ", "  ", "\t", "\n", " ", " ", "\u0085", "-"]
+SPACES = [" ", " ", " ", "  ", "\t", "\n", "\u00a0", "\u2003", "\u0085", "-"]
 HEADER = "Make,Model, Model Year ,Trim Description,Base MSRP,Doors,Hybrid,Release Date"
 UPLOAD_HEADERS = [
     HEADER,
     ",".join(reversed(HEADER.upper().split(","))),
-    HEADER + ",make ",
+    HEADER + ",make\u00a0",
     'id,Make,"Price, net",TÜREN,,',
     'Make,"Model',
     "",
@@ -53,9 +54,9 @@ REPLIES = [
     None,
     "",
     "I don't know.",
-    "The [Avel] has heated seats. [ AVEL ] [Nobody]",
+    "The [Avel] has heated seats. [ AVEL\u00a0] [Nobody]",
     "[[D'Arvenne]] [] [ ] [open",
-    "Turbo roof rails.\n[žor vat]",
+    "Turbo roof rails.\n[žor\u00a0vat]",
 ]
 _TYPES = {
     "bigint": pa.int64(),
@@ -78,93 +79,90 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
-def write_awkward_catalogue(folder: Path, seed: int = 7) -> str:
-    """Write the tables and return their folder."""
-    chance = random.Random(seed)
-    pick = chance.choice
-
-    def sound_vector(size: int = 256) -> list[float]:
-        return [chance.gauss(0, 1) for _ in range(size)]
-
-    common = sound_vector()
-    odd_vectors = [
-        None,
-        [],
-        common[:100],
-        [*common, 1.0],
-        [0.0] * 256,
-        *([flaw, *common[1:]] for flaw in (NAN, -INFINITY, None)),
-        [0.0] * 64 + common[64:],
-        [4 * component for component in common],
-    ]
-
-    def vector() -> list[float] | None:
-        return pick([common, common, pick(odd_vectors), *(sound_vector() for _ in range(3))])
-
-    def text(most_words: int) -> str | None:
-        prose = "".join(pick(WORDS) + pick(SPACES) for _ in range(chance.randint(0, most_words)))
-        return pick([None, *["heated seats sedan"] * 3, *[prose] * 6])
-
-    def moment() -> datetime:
-        return datetime(2025, 3, 19, tzinfo=UTC) + timedelta(hours=13 * chance.randint(0, 9))
-
-    def car() -> tuple:
-        price = pick([None, NAN, INFINITY, -1.0, 0.0, 20000.5, 60000.0])
-        year, flag = pick([None, 2004, 2018, 2024]), pick([None, True, False])
-        return pick(MAKES), pick(["", "X", None]), year, text(40), price, 4, flag, None, vector()
-
-    def csv_file(file_id: int, header: str | None, size: int) -> list[tuple]:
-        lines = [header, *chance.choices(RECORDS, k=size)]
+class _Inventor(random.Random):
+    """Draws awkward values, of which about a third are always the same one."""
+
+    def __init__(self, seed: int):
+        super().__init__(seed)
+        self.common = self.sound_vector()
+
+    def sound_vector(self, size: int = 256) -> list[float]:
+        return [self.gauss(0, 1) for _ in range(size)]
+
+    def vector(self) -> list[float] | None:
+        common = self.common
+        odd = [None, [], common[:100], [*common, 1.0], [0.0] * 256, [0.0] * 64 + common[64:]]
+        odd += [[flaw, *common[1:]] for flaw in (NAN, -INFINITY, None)]
+        odd.append([4 * component for component in common])
+        return self.choice([common, common, self.choice(odd), *[self.sound_vector()] * 3])
+
+    def text(self, most_words: int) -> str | None:
+        words = self.choices(WORDS, k=self.randint(0, most_words))
+        prose = "".join(word + self.choice(SPACES) for word in words)
+        return self.choice([None, *["heated seats sedan"] * 3, *[prose] * 6])
+
+    def moment(self) -> datetime:
+        return datetime(2025, 3, 19, tzinfo=UTC) + timedelta(hours=13 * self.randint(0, 9))
+
+    def car_id(self) -> int:
+        return self.choice([7, self.choice(CAR_IDS), self.choice([*CAR_IDS, *range(900, 990)])])
+
+    def car_id_or_null(self) -> int | None:
+        return self.car_id() if self.random() > 0.1 else None
+
+    def ask_id(self) -> int:
+        return self.choice([3, self.randint(-2, 50), self.randint(-2, 50)])
+
+    def car(self) -> tuple:
+        names = self.choice(MAKES), self.choice(["", "X", None])
+        price = self.choice([None, NAN, INFINITY, -1.0, 0.0, 20000.5, 60000.0])
+        year, hybrid = self.choice([None, 2004, 2018, 2024]), self.choice([None, True, False])
+        return *names, year, self.text(40), price, 4, hybrid, None, self.vector()
+
+    def change(self) -> tuple:
+        return self.car_id_or_null(), self.moment(), self.random() < 0.25, *self.car()
+
+    def call(self) -> tuple:
+        return self.car_id(), self.moment(), self.choice([self.sound_vector(384), self.vector()])
+
+    def question(self) -> tuple:
+        limits = [[None, None, "Avel", ""], [None, 2018], [None, None, 30000.0, NAN, INFINITY]]
+        text = self.choice([self.text(3), self.text(6), "(Turbo) se?dan"])
+        return text, self.vector(), *map(self.choice, limits)
+
+    def judgment(self) -> tuple:
+        query_id, grade = self.choice([1, self.randint(0, 30)]), self.choice([None, -1, 0, 1, 2, 3])
+        return query_id, self.car_id(), grade, self.moment()
+
+    def csv_files(self, *files: tuple[int, str | None, int]) -> list[tuple]:
+        """The lines of files given as id, header and number of records."""
         return [
-            (file_id, 2 * number, line) for number, line in enumerate(lines) if line is not None
+            (file_id, 2 * number, line)
+            for file_id, header, size in files
+            for number, line in enumerate([header, *self.choices(RECORDS, k=size)])
+            if line is not None
         ]
 
-    car_ids = [-5, 0, *range(1, 150), 2**40, 2**40 + 1]
-
-    def car_id() -> int:
-        return pick([7, pick(car_ids), pick([*car_ids, *range(900, 990)])])
-
-    def ask_id() -> int:
-        return pick([3, chance.randint(-2, 50), chance.randint(-2, 50)])
-
-    changes = [
-        (number, pick([None, *[car_id()] * 9]), moment(), chance.random() < 0.25, *car())
-        for number in range(90)
-    ]
-    asks = [(number, moment(), text(3), vector()) for number in range(-2, 45)]
-    wishes = [[None, None, "Avel", ""], [None, 2018], [None, None, 30000.0, NAN, INFINITY]]
-    return write_tables(
-        folder,
-        {
-            "cars": [(number, *car()) for number in car_ids],
-            "car_changes": changes + chance.choices(changes, k=20),
-            "csv_lines": csv_file(
-                2**33, HEADER, 150
-            ) + csv_file(-1, HEADER, 9) + csv_file(3, None, 9),
-            "upload_lines": [
-                line
-                for file_id, header in enumerate(UPLOAD_HEADERS)
-                for line in csv_file(file_id, header, [60, 20, 3, 3, 2, 2, 2, 0][file_id])
-            ],
-            "embedding_calls": [
-                (number, car_id(), moment(), pick([sound_vector(384), vector()]))
-                for number in range(120)
-            ],
-            "questions": [
-                (number, pick([text(3), text(6), "(Turbo) se?dan"]), vector(), *map(pick, wishes))
-                for number in [-1, *range(1, 24), 2**35]
-            ],
-            "question_log": asks + [asks[5]] * 25,
-            "ask_sources": [
-                (ask_id(), chance.randint(-1, 3), pick([None, *[car_id()] * 9])) for _ in range(150)
-            ],
-            "reply_log": [(number, ask_id(), pick(REPLIES)) for number in range(90)],
-            "judgments": [
-                (pick([1, chance.randint(0, 30)]), car_id(), pick([None, -1, 0, 1, 2, 3]), moment())
-                for _ in range(600)
-            ],
-            "cell_centers": [(9, common), (-3, common), (4, []), (2**34, sound_vector())]
-            + [(number, sound_vector()) for number in range(10, 22)],
-            "stop_words": [(word,) for word in sorted(ENGLISH_STOP_WORDS | {"rails"})],
-        },
-    )
+
+def write_awkward_catalogue(folder: Path, seed: int = 7) -> str:
+    """Write the tables and return their folder."""
+    new = _Inventor(seed)
+    changes = [(number, *new.change()) for number in range(90)]
+    asks = [(number, new.moment(), new.text(3), new.vector()) for number in range(-2, 45)]
+    sources = [(new.ask_id(), new.randint(-1, 3), new.car_id_or_null()) for _ in range(150)]
+    centers = [(number, new.sound_vector()) for number in (*range(10, 22), 2**34)]
+    tables = {
+        "cars": [(number, *new.car()) for number in CAR_IDS],
+        "car_changes": changes + new.choices(changes, k=20),
+        "csv_lines": new.csv_files((2**33, HEADER, 150), (-1, HEADER, 9), (3, None, 9)),
+        "upload_lines": new.csv_files(*zip(range(8), UPLOAD_HEADERS, [60, 20, 3, 3, 2, 2, 2, 0])),
+        "embedding_calls": [(number, *new.call()) for number in range(120)],
+        "questions": [(number, *new.question()) for number in (-1, *range(1, 24), 2**35)],
+        "question_log": asks + [asks[5]] * 25,
+        "ask_sources": sources,
+        "reply_log": [(number, new.ask_id(), new.choice(REPLIES)) for number in range(90)],
+        "judgments": [new.judgment() for _ in range(600)],
+        "cell_centers": [(9, new.common), (-3, new.common), (4, []), *centers],
+        "stop_words": [(word,) for word in sorted(ENGLISH_STOP_WORDS | {"rails"})],
+    }
+    return write_tables(folder, tables)

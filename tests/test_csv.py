@@ -47,7 +47,9 @@ def test_files_split_at_any_byte_give_the_records_that_were_written(
 
 
 def test_a_stray_quote_spoils_one_record_and_not_the_file(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('﻿h\n5" rim\nsound\n"open\nswallowed "x"\nlast\n"cut', "utf-8")
+    (tmp_path / "a.csv").write_text(
+        '\ufeffh\n5" rim\nsound\n"open\nswallowed "x"\nlast\n"cut', "utf-8"
+    )
     (tmp_path / "b.csv").write_text("h\nnext file\n")
     records = read_records(spark, str(tmp_path))
     assert [line for *_, line in rows(records.where("line_no = 0"))] == ["h", "h"]
@@ -86,9 +88,7 @@ def test_types_are_inferred_strictly_and_nulls_never_change_them(spark):
         ("null",): "string",
     }
     schemas = infer_file_schemas(records_of(spark, *(["h", *cells] for cells in columns)))
-    assert [
-        kind for _, kind in rows(schemas.select("file_id", "data_type"))
-    ] == list(columns.values())
+    assert rows(schemas.select("file_id", "data_type")) == list(enumerate(columns.values()))
 
 
 def test_a_load_numbers_names_and_types_the_records(spark, table):

@@ -58,9 +58,8 @@ def test_relevance_is_predicted_better_than_by_cosine_alone(spark, size, margin)
     folder = data_folder(size)
     questions = brute_force.usable_vectors(folder, "questions", "query_id")
     cars = brute_force.usable_vectors(folder, "cars", "id")
-    held_out, predicted = later_grades(Dataset(spark, folder)), rows(
-        relevance_model_fit(spark, folder)
-    )
+    held_out = later_grades(Dataset(spark, folder))
+    predicted = rows(relevance_model_fit(spark, folder))
     assert [pair[:2] for pair in predicted] == [pair[:2] for pair in held_out]
 
     relevant = np.array([grade > 0 for *_, grade in held_out])

@@ -81,6 +81,12 @@ def test_a_corpus_needs_a_sound_key(spark, tmp_path):
         CorpusTable(spark, str(tmp_path)).build(frame(spark, "id bigint", [(1,), (1,)]))
 
 
+def test_a_corpus_column_is_never_mistaken_for_bookkeeping(spark, tmp_path):
+    corpus = frame(spark, "id bigint, deleted string", [(1, "no")])
+    with pytest.raises(ValueError, match="deleted"):
+        CorpusTable(spark, str(tmp_path)).build(corpus)
+
+
 def session_on(master, configured):
     chosen = []
     context = SimpleNamespace(

@@ -46,9 +46,8 @@ def test_usable_vectors(spark):
     ],
 )
 def test_ties_share_a_rank_and_unusable_vectors_are_left_out(spark, either_plan, metric, expected):
-    corpus, questions = corpus_of(spark, USABLE + UNUSABLE), questions_of(
-        spark, USABLE[:1] + UNUSABLE
-    )
+    corpus = corpus_of(spark, USABLE + UNUSABLE)
+    questions = questions_of(spark, USABLE[:1] + UNUSABLE)
     hits = semantic_search(corpus, questions, metric=metric, dims=2)
     assert rows(hits) == [(0, *hit) for hit in expected]
 

@@ -1,5 +1,7 @@
 """Distances between the two vectors of each row."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -19,7 +21,7 @@ def euclidean_distance(left: Column | str, right: Column | str, dims: int = DIME
     return _distance(EUCLIDEAN, dims)(left, right)
 
 
-def _distance(metric: str, dims: int):
+def _distance(metric: str, dims: int) -> Callable[..., Column]:
     @F.arrow_udf("double")
     def vector_distance(left: pa.Array, right: pa.Array) -> pa.Array:
         left_rows, left_matrix = usable_rows(left, dims)

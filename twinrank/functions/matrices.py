@@ -14,6 +14,9 @@ from twinrank.functions.vectors import COSINE
 _MATRIX_CELLS = 1 << 20
 _PAIRS_PER_STEP = 128
 _TINY = 1e-300
+_TIE_MARGIN = 2 / SCORE_SCALE
+# A generous bound on the relative rounding error of a double-precision dot product.
+_PRODUCT_ERROR = 1e-12
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -95,33 +98,40 @@ class VectorBlock:
         rows[query[order], place] = row[order]
         return distances, rows
 
-    def _contenders(self, queries, k, allowed, ceiling) -> tuple[np.ndarray, np.ndarray]:
+    def _contenders(
+        self, queries: np.ndarray, k: int, allowed: np.ndarray | None, ceiling: np.ndarray | float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Screen by one matrix product, with a margin for its rounding error and for ties."""
         query_norms = _norms(queries)
-        if self.metric == COSINE:
-            cost = (queries / -np.maximum(query_norms, _TINY)[:, None]) @ self.vectors.T
-            cost /= np.maximum(self.norms, _TINY)
-            # A vector that was cut short may be all zero, and then has no cosine.
-            cost[query_norms == 0] = np.inf
-            cost[:, self.norms == 0] = np.inf
-        else:
-            cost = (queries * -2) @ self.vectors.T
-            cost += self.norms**2
+        cost = self._costs(queries, query_norms)
         if allowed is not None:
             cost[~allowed] = np.inf
         last = min(k, len(self.ids)) - 1
         kth = cost.min(axis=1) if last == 0 else np.partition(cost, last, axis=1)[:, last]
 
         if self.metric == COSINE:
-            cut = np.minimum(kth, ceiling - 1) + 2 / SCORE_SCALE
+            cut = np.minimum(kth, ceiling - 1) + _TIE_MARGIN
         else:
             reach = np.minimum(np.sqrt(np.maximum(kth + query_norms**2, 0)), ceiling)
-            error = 1e-12 * (query_norms + reach) ** 2
-            cut = (reach + 2 / SCORE_SCALE) ** 2 - query_norms**2 + error
+            error = _PRODUCT_ERROR * (query_norms + reach) ** 2
+            cut = (reach + _TIE_MARGIN) ** 2 - query_norms**2 + error
         cut = np.minimum(cut, np.finfo(np.float64).max)
         return np.divmod(np.flatnonzero(cost <= cut[:, None]), len(self.ids))
 
-    def _distances(self, queries, query, row) -> np.ndarray:
+    def _costs(self, queries: np.ndarray, query_norms: np.ndarray) -> np.ndarray:
+        """Minus the cosine, or the squared distance less the query's squared norm."""
+        if self.metric == COSINE:
+            cost = (queries / -np.maximum(query_norms, _TINY)[:, None]) @ self.vectors.T
+            cost /= np.maximum(self.norms, _TINY)
+            # A vector that was cut short may be all zero, and then has no cosine.
+            cost[query_norms == 0] = np.inf
+            cost[:, self.norms == 0] = np.inf
+        else:
+            cost = (queries * -2) @ self.vectors.T
+            cost += self.norms**2
+        return cost
+
+    def _distances(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
         """Pairwise distances computed directly, so that equal vectors always tie exactly."""
         values = np.empty(len(row))
         for start in range(0, len(row), _PAIRS_PER_STEP):
@@ -130,7 +140,9 @@ class VectorBlock:
             values[step] = paired_distances(left, right, self.metric)
         return np.floor(values * SCORE_SCALE + 0.5) / SCORE_SCALE
 
-    def _distances_once_per_copy(self, queries, query, row) -> np.ndarray:
+    def _distances_once_per_copy(
+        self, queries: np.ndarray, query: np.ndarray, row: np.ndarray
+    ) -> np.ndarray:
         """As ``_distances``, when many contenders are copies of one vector."""
         first_seen: dict[bytes, int] = {}
         original = np.arange(len(self.ids))

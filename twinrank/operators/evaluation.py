@@ -14,7 +14,7 @@ from twinrank.operators.cells import Cells
 from twinrank.operators.joins import broadcast_if_small, join_details, look_up
 from twinrank.operators.nearest import nearest
 from twinrank.operators.ranking import LIST_SIZE, best_first, top_k, with_fused_score
-from twinrank.runtime import materialize
+from twinrank.runtime import materialize, side_by_side
 
 PAIR = ["query_id", "id"]
 
@@ -118,13 +118,15 @@ def probe_recall(
     """Per question and ``n_probe``: the rows scanned, and the share of exact hits among them."""
     cells = Cells(centers, EUCLIDEAN, dims)
     asked = questions.where(is_usable("embedding", dims)).select("query_id", "embedding")
-    cell_of = materialize(cells.assign(corpus.select("id", "embedding")).select("id", "cell_id"))
-    exact = materialize(nearest(corpus, asked, k, EUCLIDEAN, dims=dims).select(*PAIR))
-
+    cell_of, exact = side_by_side(
+        corpus.sparkSession,
+        lambda: materialize(cells.assign(corpus.select("id", "embedding")).select("id", "cell_id")),
+        lambda: materialize(nearest(corpus, asked, k, EUCLIDEAN, dims=dims).select(*PAIR)),
+    )
     hits_per_cell = look_up(exact, cell_of, "id", "query_id").groupBy("query_id", "cell_id").count()
     sizes = cell_of.groupBy("cell_id").agg(F.count("*").alias("size"))
-    probes = cells.probe(asked, "query_id", max(probe_counts)).select(
-        "query_id", F.posexplode_outer("cells.cell_id").alias("probes_before", "cell_id")
+    probes = cells.probe(asked, max(probe_counts)).select(
+        "query_id", F.posexplode("cell_ids").alias("probes_before", "cell_id")
     )
     probed = join_details(probes, sizes, "cell_id", "query_id").join(
         hits_per_cell, ["query_id", "cell_id"], "left"

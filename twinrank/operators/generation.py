@@ -38,9 +38,7 @@ def generate(
                 outcomes = list(each(lambda prompt: _call(chat, model, prompt), rows))
                 answers = pa.array([answer for answer, _ in outcomes], pa.string())
                 errors = pa.array([error for _, error in outcomes], pa.string())
-                yield batch.select(kept).append_column(
-                    "answer", answers
-                ).append_column("error", errors)
+                yield pa.record_batch([*batch.select(kept).columns, answers, errors], schema.names)
 
     needed = prompts.select(*dict.fromkeys([*kept, *PROMPT_COLUMNS]))
     return spread(needed, *key).mapInArrow(answer_partition, schema)

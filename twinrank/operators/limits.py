@@ -44,9 +44,8 @@ def question_bounds(questions: DataFrame, limits: Sequence[Limit]) -> list[Colum
 def admitted(limits: Sequence[Limit]) -> Column:
     """The limits as a condition on joined question and corpus rows."""
     conditions = (
-        F.col(f"_open_{number}") | limit.compare(
-            F.col(f"_value_{number}"), F.col(f"_bound_{number}")
-        )
+        F.col(f"_open_{number}")
+        | limit.compare(F.col(f"_value_{number}"), F.col(f"_bound_{number}"))
         for number, limit in enumerate(limits)
     )
     return functools.reduce(operator.and_, conditions, F.lit(True))

@@ -105,7 +105,7 @@ class RelevanceModel:
     def fit(cls, evidence: DataFrame, relevant: Column, penalty: float = 2.0) -> "RelevanceModel":
         """Learn from labelled evidence. Without both outcomes, only their base rate is learnt.
 
-        ``penalty`` shrinks the weights as if that many uninformative rows had been added.
+        ``penalty`` is an L2 penalty on the summed loss, so it fades as the evidence grows.
         """
         examples = materialize(
             evidence.select(
@@ -113,9 +113,8 @@ class RelevanceModel:
                 relevant.cast("double").alias("label"),
             )
         )
-        [(n_rows, n_relevant)] = examples.agg(
-            F.count("*"), F.count_if(F.col("label") > 0)
-        ).collect()
+        counts = examples.agg(F.count("*"), F.count_if(F.col("label") > 0))
+        [(n_rows, n_relevant)] = counts.collect()
         if n_relevant in (0, n_rows):
             return cls({_INTERCEPT: math.log((n_relevant + 1) / (n_rows - n_relevant + 1))})
         fitted = LogisticRegression(regParam=penalty / n_rows, tol=1e-4).fit(examples)

@@ -44,9 +44,8 @@ def answer_by_hybrid_search(
     """Store and return ``query_id, source_ids, user_message, answer, error`` per question."""
 
     def prompts(pending: DataFrame) -> DataFrame:
-        return prompts_from_hits(
-            pending, hybrid_search(corpus, pending, settings), corpus, settings
-        )
+        hits = hybrid_search(corpus, pending, settings)
+        return prompts_from_hits(pending, hits, corpus, settings)
 
     return answer_into(store, questions, prompts, model, ["source_ids", "user_message"])
 
@@ -79,9 +78,9 @@ def answer_by_pages(
 ) -> DataFrame:
     """Answer from any number of matches: each page first, then a tree of merges.
 
-    Returns ``query_id, n_matches, n_pages, n_levels, answer, error``. No prompt
-    holds more than one page or ``answers_per_merge`` partial answers. A question with a failed
-    call gets that call's error, since an answer would silently leave out some of its matches.
+    Returns ``query_id, n_matches, n_pages, n_levels, answer, error``. No prompt holds more than
+    one page or ``answers_per_merge`` partial answers. A question with a failed call gets that
+    call's error, since an answer would silently leave out some of its matches.
     """
     if answers_per_merge < 2:
         raise ValueError("A merge must take at least two answers.")

@@ -16,12 +16,12 @@ from twinrank.models import EmbedderLoader
 from twinrank.operators import fulltext
 from twinrank.operators.cells import Cells, by_cell
 from twinrank.operators.changes import STAMP, latest_changes
-from twinrank.operators.embedding import embedding_of, group_equal_texts
+from twinrank.operators.embedding import embedding_of, group_equal_texts, with_embedding
 from twinrank.operators.joins import broadcast_if_small, join_details
 from twinrank.operators.keys import require_key
 from twinrank.operators.nearest import nearest, semantic_search
 from twinrank.operators.ranking import LIST_SIZE, with_rank
-from twinrank.runtime import materialize, spread
+from twinrank.runtime import spread
 from twinrank.sources.batch_table import BatchTable
 from twinrank.sources.merged_table import BOOKKEEPING_SCHEMA, MergedTable
 
@@ -49,7 +49,10 @@ class CorpusTable:
 
 
 class TextIndex:
-    """An inverted index, ``id, lexeme, positions``, with each file sorted by lexeme."""
+    """An inverted index, ``id, lexeme, positions``, with each file sorted by lexeme.
+
+    Reopen it only with the ``text`` and ``analyzer`` that it was built with.
+    """
 
     def __init__(self, spark: SparkSession, path: str, text: Column, analyzer: Analyzer):
         self.text = text
@@ -142,7 +145,7 @@ class VectorIndex:
     def refresh(self, changes: DataFrame, name: str | None = None) -> "VectorIndex":
         """File only the changed rows; a row whose new vector is unusable leaves the index."""
         latest = latest_changes(changes.select("id", "embedding", *STAMP))
-        filed = self.cells.probe(latest, "id", 1).select(*latest.columns, F.inline_outer("cells"))
+        filed = self.cells.assign(latest, keep_unusable=True)
         leaves = F.col("deleted") | F.col("cell_id").isNull()
         self.table.merge(filed.withColumn("deleted", leaves), name)
         return self
@@ -162,11 +165,7 @@ class VectorIndex:
         metric = metric or self.cells.metric
         if n_probe is None:
             return semantic_search(self.table.read(), questions, k, metric, dims=self.dims)
-        probes = materialize(
-            self.cells.probe(questions, "query_id", n_probe).select(
-                "query_id", "embedding", F.col("cells.cell_id").alias("cell_ids")
-            )
-        )
+        probes = self.cells.probe(questions, n_probe)
         vectors = _only(self.table.read(), probes.select(F.explode("cell_ids").alias("cell_id")))
         hits = nearest(vectors, probes, k, metric, dims=self.dims, by_cell=True)
         return with_rank(hits, F.col("distance"), "semantic_rank")
@@ -194,15 +193,13 @@ class EmbeddingTable:
 
     def build(self, corpus: DataFrame) -> "EmbeddingTable":
         """Embed the whole corpus."""
-        text = named(self.column)
-        self.table.create(
-            group_equal_texts(corpus.select("id", text), self.column, "id").select(
-                "id",
-                self._digest().alias("text_digest"),
-                F.lit(False).alias("refreshed"),
-                embedding_of(text, self.model, self.dims).alias("embedding"),
-            )
-        )
+        texts = group_equal_texts(corpus.select("id", named(self.column)), self.column, "id")
+        return self.adopt(with_embedding(texts, self.column, self.model, self.dims))
+
+    def adopt(self, embedded: DataFrame) -> "EmbeddingTable":
+        """Start from a corpus whose ``embedding`` this model has already made."""
+        digest, refreshed = self._digest().alias("text_digest"), F.lit(False).alias("refreshed")
+        self.table.create(embedded.select("id", digest, refreshed, "embedding"))
         return self
 
     def refresh(self, changes: DataFrame, name: str | None = None) -> "EmbeddingTable":

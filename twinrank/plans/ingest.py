@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from twinrank.functions.vectors import DIMENSIONS
 from twinrank.models import EmbedderLoader
 from twinrank.operators.embedding import with_embedding
-from twinrank.operators.joins import join_details
+from twinrank.operators.joins import broadcast_if_small, join_details
 from twinrank.operators.keys import require_key
 from twinrank.operators.records import (
     ORIGIN,
@@ -31,6 +31,9 @@ from twinrank.runtime import materialize, side_by_side
 from twinrank.sources import catalog
 from twinrank.sources.batch_table import BatchTable
 
+# Columns that jobs add to a corpus, and that an export therefore lacks.
+_NOT_EXPORTED = ("id", "embedding", "embedding_status")
+
 
 @dataclass(frozen=True)
 class Embedding:
@@ -54,9 +57,10 @@ def load_csv(
 ) -> None:
     """Rebuild ``table`` from an export, with ``id`` running 1..N in file order.
 
-    Names come from the first header and types from all records. An input column written ``id``
-    is overwritten. A column whose inferred type contradicts ``expected_types`` is stored as text,
-    so that nothing in it is lost. The old table stays readable until the new one is complete.
+    The first header names the fields of every file, and types come from all records. An input
+    column written ``id`` is overwritten. A column whose inferred type contradicts
+    ``expected_types`` is stored as text, so that nothing in it is lost. The old table stays
+    readable until the new one is complete, and is dropped then.
     """
     header = first_header(records)
     places = _places(header)
@@ -86,7 +90,7 @@ def append_csv(records: DataFrame, table: str, journal: BatchTable) -> None:
     spark = records.sparkSession
     _apply_journal(journal, table)
     target = spark.table(table)
-    types = {name: kind for name, kind in target.dtypes if name not in ("id", "embedding")}
+    types = {name: kind for name, kind in target.dtypes if name not in _NOT_EXPORTED}
     header = first_header(records)
     if not header.cells:
         header = Header(list(types), list(types))
@@ -154,6 +158,6 @@ def _apply_journal(journal: BatchTable, table: str) -> None:
     entry, target = journal.read_batch(last), spark.table(table)
     rows = entry.select("row.*")
     [(first_id,)] = rows.agg(F.min("id")).collect()
-    present = target.select("id").where(F.col("id") >= F.lit(first_id))
+    present = broadcast_if_small(target.select("id").where(F.col("id") >= F.lit(first_id)))
     catalog.append_checked(rows.join(present, "id", "left_anti").to(target.schema), table)
     journal.append(entry.where(F.lit(False)), f"applied-{last.number}")

@@ -35,9 +35,10 @@ def prompt_cited(spark: SparkSession, folder: str) -> DataFrame:
     stored = BatchTable.scratch(spark, "prompts").replace(chats).read()
     contents = F.col("messages.content")
     return stored.select(
-        "ask_id", "n_sources", contents[0].alias(
-            "system_message"
-        ), contents[1].alias("user_message")
+        "ask_id",
+        "n_sources",
+        contents[0].alias("system_message"),
+        contents[1].alias("user_message"),
     )
 
 

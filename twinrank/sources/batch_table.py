@@ -64,10 +64,6 @@ class BatchTable:
         """Whether any batch has been written."""
         return bool(self.batches())
 
-    def has(self, name: str) -> bool:
-        """Whether a batch of this name has been written."""
-        return any(batch.name == name for batch in self.batches())
-
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
         snapshot, appended = self.read_parts()

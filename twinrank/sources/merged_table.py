@@ -30,6 +30,8 @@ class MergedTable:
 
     def create(self, rows: DataFrame) -> "MergedTable":
         """Start the table afresh from rows that are older than any change."""
+        if taken := {*STAMP, "merge_id"}.intersection(rows.columns):
+            raise ValueError(f"The table keeps these column names for itself: {sorted(taken)}")
         unstamped = {name: F.lit(None).cast(data_type) for name, data_type in STAMP_TYPES.items()}
         rows = rows.withColumns({**unstamped, "deleted": F.lit(False), "merge_id": F.lit("")})
         self.store.replace(self._arrange(rows))
@@ -37,9 +39,8 @@ class MergedTable:
 
     def merge(self, changes: DataFrame, name: str | None = None) -> "MergedTable":
         """Merge rows that carry ``changed_at, change_id, deleted``, one change for each id."""
-        self.store.append(
-            self._arrange(changes.withColumn("merge_id", F.lit(uuid.uuid4().hex))), name
-        )
+        labelled = changes.withColumn("merge_id", F.lit(uuid.uuid4().hex))
+        self.store.append(self._arrange(labelled), name)
         return self
 
     def read(self, *stamps: str) -> DataFrame:

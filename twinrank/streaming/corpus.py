@@ -99,9 +99,10 @@ def alert_on_matches(
             analyzer.entries("text").alias("entries"),
         )
         alerts = fulltext.matches(docs, sets).select(
-            F.col("id").alias("change_id"), "query_id", F.col(
-                "changed_id"
-            ).alias("id"), "text_score"
+            F.col("id").alias("change_id"),
+            "query_id",
+            F.col("changed_id").alias("id"),
+            "text_score",
         )
         table.append(alerts, name)
 

@@ -61,7 +61,7 @@ def search_arrivals(
     """Publish each standing question's fused ``hits`` after every batch of new corpus rows.
 
     Both ranked lists are kept in ``lists``. The best of everything so far are among those and
-    the best of the batch, so no earlier row is searched again.
+    the best of the batch, so no earlier row is searched again. Each id may arrive only once.
     """
     sets = longest_first(term_sets(questions, settings.analyzer))
 
@@ -94,9 +94,8 @@ class TermTrends:
 
     def read(self) -> DataFrame:
         """``ask_date, lexeme, n_asks`` so far."""
-        return self._counts.read().groupBy("ask_date", "lexeme").agg(
-            F.sum("n_asks").alias("n_asks")
-        )
+        by_day = self._counts.read().groupBy("ask_date", "lexeme")
+        return by_day.agg(F.sum("n_asks").alias("n_asks"))
 
     def _compact(self) -> None:
         self._counts.replace(self.read())
@@ -138,6 +137,7 @@ def _with_earlier(
     keyword = top_k(
         keyword.unionByName(earlier_keyword), ["query_id"], [densest, "id"], settings.keyword_k
     )
-    return with_rank(semantic, nearest, "semantic_rank"), with_rank(
-        keyword, densest, "keyword_rank"
+    return (
+        with_rank(semantic, nearest, "semantic_rank"),
+        with_rank(keyword, densest, "keyword_rank"),
     )
