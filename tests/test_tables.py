@@ -87,6 +87,7 @@ def test_a_republish_stopped_mid_swap_can_be_rerun(spark, table, monkeypatch, re
 
 
 def test_values_bind_by_position_or_name_and_stay_data(spark):
+    # An injection attempt, made up for the test.
     hostile = "x' OR '1'='1"
     makes = frame(spark, "make string", [("x",), (hostile,)])
     by_position = statements.select(spark, "SELECT * FROM {t} WHERE make = ?", (hostile,), t=makes)

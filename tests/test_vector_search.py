@@ -11,7 +11,7 @@ from hypothesis.extra.numpy import arrays
 from tests import brute_force
 from tests.support import assert_same, data_folder, frame, rows
 from twinrank.functions.distances import cosine_distance, euclidean_distance
-from twinrank.functions.matrices import VectorBlock
+from twinrank.functions.matrices import Shortlists, VectorBlock
 from twinrank.functions.vectors import COSINE, EUCLIDEAN, is_usable
 from twinrank.operators.cells import Cells
 from twinrank.operators.limits import Limit
@@ -101,6 +101,20 @@ def test_screening_by_matrix_product_never_loses_a_neighbour(matrix, k):
         assert nearest_rows[: len(expected)].tolist() == expected.tolist()
 
 
+@given(
+    arrays(float, st.tuples(st.integers(3, 40), st.just(2)), elements=st.sampled_from([-2, 1, 3])),
+    st.integers(1, 5),
+    st.sampled_from([COSINE, EUCLIDEAN]),
+)
+def test_later_blocks_can_still_win_a_tie_by_their_lower_ids(matrix, k, metric):
+    ids, best = np.arange(len(matrix))[::-1], Shortlists(1, k)
+    for part in np.array_split(np.arange(len(matrix)), 3):
+        block = VectorBlock(ids[part], matrix[part], metric)
+        best.offer(block, 0, np.array([0]), matrix[:1], None)
+    expected = np.lexsort((ids, brute_force.distances(matrix[0], matrix, metric)))[:k]
+    assert best.entries()[1].tolist() == ids[expected].tolist()
+
+
 def test_cells_break_ties_towards_the_lower_cell(spark, either_plan):
     centers = [(7, [1.0, 0.0]), (3, [0.0, 1.0]), (1, [0.0, 0.0])]
     cells = Cells(frame(spark, "cell_id bigint, center array<float>", centers), dims=2)

@@ -148,7 +148,8 @@ def bulk_keyword_search(
     askers = term_sets(questions, analyzer).withColumn("shared_id", fingerprint("terms"))
     sets = askers.select(F.col("shared_id").alias("query_id"), "terms").distinct()
     docs = distinct_documents(corpus, text, analyzer, k)
-    return share_results(askers, best_matches(docs, _satisfiable(rarest_first(sets, docs)), k))
+    hits = best_matches(docs, _satisfiable(rarest_first(sets, docs)), k)
+    return share_results(askers, hits).select("query_id", F.inline("results"))
 
 
 def relaxed_search(

@@ -73,17 +73,18 @@ def look_up(requests: DataFrame, table: DataFrame, on: str, spread_by: str) -> D
 
 
 def share_results(askers: DataFrame, results: DataFrame) -> DataFrame:
-    """Hand the few ``results`` of each distinct question to everyone who asked it.
+    """Hand the few results of each distinct question to everyone who asked it.
 
     ``askers`` maps ``query_id`` to ``shared_id``, under which ``results`` lists its ``query_id``.
-    It is read twice, so materialise it if it is costly.
+    It is read twice, so materialise it if it is costly. Returns ``query_id`` with an array of
+    its ``results``.
     """
     payload = F.struct(*(name for name in results.columns if name != "query_id"))
     packed = results.groupBy(F.col("query_id").alias("shared_id")).agg(
         F.collect_list(payload).alias("results")
     )
     shared = salted_join(askers.select("query_id", "shared_id"), packed, "shared_id", "query_id")
-    return shared.select("query_id", F.inline("results"))
+    return shared.drop("shared_id")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:

@@ -56,7 +56,7 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = str(folder).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
         """One table, as stored."""
