@@ -221,7 +221,7 @@ def test_stored_segments_join_up_to_the_whole_table(spark, either_plan):
     assert texts == {0: head + "\n".join(f"red | {number}" for number in range(2500)), 1: head}
 
 
-def test_merging_pages_loses_no_match_and_keeps_their_order(spark):
+def test_merging_pages_loses_no_match_and_keeps_their_order(spark, store):
     def list_numbers(request):
         numbers = [word for word in request.messages[1]["content"].split() if word.isdigit()]
         if "99" in numbers:
@@ -231,15 +231,22 @@ def test_merging_pages_loses_no_match_and_keeps_their_order(spark):
     lines = [f"red,{number}" for number in range(19)] + ["blue,1", "blue,2", "blue,99"]
     questions = questions_of(spark, ["red", "green", "blue"])
     model = LanguageModel(lambda: list_numbers)
-    assert rows(answer_by_pages(export_of(spark, ["a,b", *lines]), questions, model, 2, 3)) == [
+    export = export_of(spark, ["a,b", *lines])
+    assert rows(answer_by_pages(store, export, questions, model, 2, 3)) == [
         (0, 19, 10, 4, " ".join(map(str, range(19))), None),
         (1, 0, 1, 1, "", None),
         (2, 3, 2, 1, None, "TimeoutError: no reply"),
     ]
 
 
-def test_a_merge_needs_two_answers(spark):
+def test_a_rerun_repeats_the_merges_but_not_the_pages(spark, store, calls):
+    export, questions = export_of(spark, ["a", *["red"] * 5]), questions_of(spark, ["red"])
+    for n_calls in (6, 1):
+        answer_by_pages(store, export, questions, LanguageModel(calls.chat()), page_rows=1)
+        assert len(calls.new_inputs()) == n_calls
+
+
+def test_a_merge_needs_two_answers(spark, store):
+    export, questions = export_of(spark, []), questions_of(spark, [])
     with pytest.raises(ValueError, match="two answers"):
-        answer_by_pages(
-            export_of(spark, []), questions_of(spark, []), LanguageModel(quoting_chat), 2, 1
-        )
+        answer_by_pages(store, export, questions, LanguageModel(quoting_chat), 2, 1)

@@ -1,5 +1,6 @@
 """Joins that broadcast only what they have measured and that split hot keys."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 from twinrank.functions.columns import named
 from twinrank.runtime import block_rows, broadcast_bytes, parallelism
 
+_log = logging.getLogger(__name__)
+
 # A key outside the most frequent ten thousand holds under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -17,7 +20,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Add up about how many bytes the rows take in memory, and compare with the budget."""
     row_bytes = 8 + sum(_bytes(named(field.name), field.dataType) for field in rows.schema)
     [(total,)] = rows.agg(F.sum(row_bytes)).collect()
-    return (total or 0) <= broadcast_bytes(rows.sparkSession)
+    fits = (total or 0) <= broadcast_bytes(rows.sparkSession)
+    if not fits:
+        _log.info("Not broadcasting %d bytes of %s.", total, rows.columns)
+    return fits
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -100,7 +106,10 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
         .select(*keys, n_shares.alias("_shares"))
         .toArrow()
     )
-    return F.broadcast(spark.createDataFrame(found)) if found.num_rows else None
+    if not found.num_rows:
+        return None
+    _log.info("Splitting %d hot values of %s.", found.num_rows, keys)
+    return F.broadcast(spark.createDataFrame(found))
 
 
 def _dealt(rows: DataFrame, hot: DataFrame, keys: list[str], spread_by: str) -> DataFrame:

@@ -17,7 +17,7 @@ from twinrank.operators.any_word import chunk_of, match_masks
 from twinrank.operators.joins import broadcast_if_small, join_details
 from twinrank.operators.numbering import sorted_ranges, with_running_total
 from twinrank.operators.records import ORIGIN, first_header, sound_records
-from twinrank.runtime import materialize, parallelism
+from twinrank.runtime import materialize, parallelism, side_by_side
 
 TABLE_INSTRUCTIONS = (
     "Answer the question using only the data supplied in the table after it. "
@@ -42,24 +42,16 @@ class MatchTables:
         searched_cells: Sequence[int] = SEARCHED_CELLS,
         instructions: str = TABLE_INSTRUCTIONS,
     ):
-        header = first_header(records).cells
-        self._head_lines = [
-            CELL_SEPARATOR.join(header),
-            CELL_SEPARATOR.join([RULE_CELL] * len(header)),
-        ]
+        header, self._records = side_by_side(
+            records.sparkSession,
+            lambda: first_header(records).cells,
+            lambda: _rendered(records, searched_cells),
+        )
+        rule = [RULE_CELL] * len(header)
+        self._head_lines = [CELL_SEPARATOR.join(header), CELL_SEPARATOR.join(rule)]
         self._head = "".join(line + "\n" for line in self._head_lines)
         self._instructions = instructions
         self._questions = questions.select("query_id", "question")
-
-        searched = F.concat_ws(" ", *(F.get("cells", place) for place in searched_cells))
-        self._records = materialize(
-            sound_records(sorted_ranges(records, ORIGIN)).select(
-                # Over sorted ranges these ids rise in file order, and leave no gap within a chunk.
-                F.monotonically_increasing_id().alias("id"),
-                F.array_join("cells", CELL_SEPARATOR).alias("line_text"),
-                searched.alias("searched"),
-            )
-        )
         self._masks = materialize(match_masks(self._records, self._questions, ["searched"]))
 
     def lines(self) -> DataFrame:
@@ -164,6 +156,19 @@ class MatchTables:
         ]
 
 
+def _rendered(records: DataFrame, searched_cells: Sequence[int]) -> DataFrame:
+    """``id, line_text, searched`` for each sound record, stored."""
+    searched = F.concat_ws(" ", *(F.get("cells", place) for place in searched_cells))
+    return materialize(
+        sound_records(sorted_ranges(records, ORIGIN)).select(
+            # Over sorted ranges these ids rise in file order, and leave no gap within a chunk.
+            F.monotonically_increasing_id().alias("id"),
+            F.array_join("cells", CELL_SEPARATOR).alias("line_text"),
+            searched.alias("searched"),
+        )
+    )
+
+
 def _lines_in_order() -> Column:
     piece = F.when(F.col("chunk").isNotNull(), F.struct("chunk", "lines"))
     return F.flatten(F.sort_array(F.collect_list(piece))["lines"]).alias("lines")

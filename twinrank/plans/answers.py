@@ -70,6 +70,7 @@ def answer_by_any_word(
 
 
 def answer_by_pages(
+    page_store: BatchTable,
     records: DataFrame,
     questions: DataFrame,
     model: LanguageModel,
@@ -80,20 +81,24 @@ def answer_by_pages(
 
     Returns ``query_id, n_matches, n_pages, n_levels, answer, error``. No prompt holds more than
     one page or ``answers_per_merge`` partial answers. A question with a failed call gets that
-    call's error, since an answer would silently leave out some of its matches.
+    call's error, since an answer would silently leave out some of its matches. The pages'
+    answers, which are nearly all of the calls, are kept in ``page_store`` for a rerun.
     """
     if answers_per_merge < 2:
         raise ValueError("A merge must take at least two answers.")
-    pages = MatchTables(records, questions).paged_prompts(page_rows)
-    prompts = pages.withColumns(
-        {
-            "part": F.col("page_no"),
-            "n_matches": F.col("n_rows").cast("bigint"),
-            "n_pages": F.lit(1).cast("bigint"),
-            "n_levels": F.lit(1),
-        }
-    )
-    parts = materialize(generate(prompts, model, _PART_KEY, _PART_FACTS))
+
+    def prompts(pending: DataFrame) -> DataFrame:
+        pages = MatchTables(records, pending).paged_prompts(page_rows)
+        return pages.withColumns(
+            {
+                "part": F.col("page_no"),
+                "n_matches": F.col("n_rows").cast("bigint"),
+                "n_pages": F.lit(1).cast("bigint"),
+                "n_levels": F.lit(1),
+            }
+        )
+
+    parts = answer_into(page_store, questions, prompts, model, _PART_FACTS, key=_PART_KEY)
     [(last_part,)] = parts.agg(F.max("part")).collect()
     while (last_part or 0) > 1:
         parts = materialize(_merge_level(parts, model, answers_per_merge))

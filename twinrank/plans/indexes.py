@@ -1,7 +1,7 @@
 """Stored, incrementally maintained views of a corpus: its rows, postings, cells and vectors.
 
-Each is built once from the corpus and then brought up to date by ``refresh``, whose cost follows
-the size of the changes and not of the corpus.
+Each is built once from the corpus and then brought up to date by ``refresh``, which analyses,
+embeds and writes only the changed rows.
 """
 
 import functools
@@ -66,6 +66,10 @@ class TextIndex:
         self.table.create(fulltext.postings(fulltext.documents(corpus, self.text, self.analyzer)))
         return self
 
+    def exists(self) -> bool:
+        """Whether the index has been built."""
+        return self.table.store.exists()
+
     def refresh(self, changes: DataFrame, name: str | None = None) -> "TextIndex":
         """Analyse only the changed rows and replace their postings."""
         entries = self.analyzer.entries(F.when(~F.col("deleted"), self.text))
@@ -131,10 +135,15 @@ class VectorIndex:
             self.cells = Cells.learn(vectors, metric, self.dims)
         else:
             self.cells = Cells(centers, metric, self.dims)
-        self._centers.replace(self.cells.centers.withColumn("metric", F.lit(metric)))
         self.table.create(self.cells.assign(vectors))
+        # Last, so that readers keep the old centres with the old cells while the long write runs.
+        self._centers.replace(self.cells.centers.withColumn("metric", F.lit(metric)))
         return self
 
+    def exists(self) -> bool:
+        """Whether the index has been built."""
+        return self._centers.exists()
+
     @functools.cached_property
     def cells(self) -> Cells:
         """The stored centres and their metric."""

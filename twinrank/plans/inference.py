@@ -48,10 +48,12 @@ def answer_into(
     model: LanguageModel,
     keep: Sequence[str] = (),
     rows_per_commit: int = PROMPTS_PER_COMMIT,
+    key: Sequence[str] = ("query_id",),
 ) -> DataFrame:
     """Prompt the model for each question that ``store`` lacks, and return all stored outcomes.
 
-    Outcomes are ``query_id``, the ``keep`` columns of the prompt, ``answer`` and ``error``.
+    Outcomes are a prompt's ``key`` and ``keep`` columns, ``answer`` and ``error``. If a question
+    has several prompts, their outcomes are committed together.
     """
     pending = store.unseen(questions, "query_id")
     n_pending = pending.count()
@@ -60,7 +62,7 @@ def answer_into(
             store,
             prompts_for(pending),
             "query_id",
-            lambda prompts: generate(prompts, model, ["query_id"], keep),
+            lambda prompts: generate(prompts, model, key, keep),
             math.ceil(n_pending / rows_per_commit),
         )
     return store.read()

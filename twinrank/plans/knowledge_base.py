@@ -26,7 +26,7 @@ class HybridIndex:
 
     def exists(self) -> bool:
         """Whether both indexes have been built."""
-        return self.text.table.store.exists() and self.vectors.table.store.exists()
+        return self.text.exists() and self.vectors.exists()
 
     def build(
         self, corpus: DataFrame, centers: DataFrame | None = None, metric: str = EUCLIDEAN

@@ -69,7 +69,8 @@ def keyword_answer_reduce(
 ) -> DataFrame:
     """Answer each question page by page from its matching CSV records, then merge the answers."""
     data = Dataset(spark, folder)
-    answers = answer_by_pages(data.table("csv_lines"), data.questions, model)
+    page_store = BatchTable.scratch(spark, "page-answers")
+    answers = answer_by_pages(page_store, data.table("csv_lines"), data.questions, model)
     return BatchTable.scratch(spark, "answers").replace(answers).read()
 
 

@@ -35,7 +35,7 @@ def answer_questions(
     The fixed corpus is analysed once, into a text index at ``index_path`` that restarts reuse.
     """
     index = TextIndex(corpus.sparkSession, index_path, settings.text, settings.analyzer)
-    if not index.table.store.exists():
+    if not index.exists():
         index.build(corpus)
 
     def prompts(pending: DataFrame) -> DataFrame:
