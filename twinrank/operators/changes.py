@@ -26,8 +26,14 @@ def written_rows(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("deleted") & F.col("id").isNotNull())
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """``rows`` after a feed of changes that are all newer than they are."""
-    touched = broadcast_if_small(changes.select("id").distinct())
-    replacements = written_rows(latest_changes(changes)).select(*map(named, rows.columns))
-    return replacements.unionByName(rows.join(touched, "id", "left_anti"))
+def before_and_after(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every row that exists before or after a feed of newer changes, listed once.
+
+    ``first_version`` and ``last_version`` span when it exists: 0 is before and 1 is after.
+    """
+    touched = changes.select("id", F.lit(0).alias("last_version")).distinct()
+    old = rows.join(broadcast_if_small(touched), "id", "left").fillna({"last_version": 1})
+    new = written_rows(latest_changes(changes)).select(*map(named, rows.columns))
+    return old.withColumn("first_version", F.lit(0)).unionByName(
+        new.withColumns({"first_version": F.lit(1), "last_version": F.lit(1)})
+    )

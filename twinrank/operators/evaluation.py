@@ -93,20 +93,6 @@ def retriever_overlap(
     return everyone.join(lists, "query_id", "left").join(by_word, "query_id", "left").fillna(0)
 
 
-def result_drift(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Compare two fused results: ``score_before, score_after, status`` per question and row."""
-    status = (
-        F.when(F.col("score_before").isNull(), "entered")
-        .when(F.col("score_after").isNull(), "left")
-        .otherwise("stayed")
-    )
-    return (
-        before.select(*PAIR, F.col("score").alias("score_before"))
-        .join(after.select(*PAIR, F.col("score").alias("score_after")), PAIR, "full")
-        .withColumn("status", status)
-    )
-
-
 def probe_recall(
     corpus: DataFrame,
     questions: DataFrame,

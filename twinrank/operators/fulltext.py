@@ -106,8 +106,7 @@ def matches(docs: DataFrame, sets: DataFrame, limits: Sequence[Limit] = ()) -> D
     )
     kept = ["query_id", *(name for name in docs.columns if name != "entries")]
     return (
-        _containing(docs, sets)
-        .where(admitted(limits))
+        _containing(docs, sets, limits)
         .select(*kept, cover_density(term_positions).alias("covers"))
         .select(*kept, "covers.*")
     )
@@ -204,24 +203,24 @@ def _satisfiable(ordered: DataFrame) -> DataFrame:
     return ordered.where(F.size("unknown") == 0).drop("unknown")
 
 
-def _containing(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Join sets to the documents that hold all their terms, screening by hash first."""
+def _containing(docs: DataFrame, sets: DataFrame, limits: Sequence[Limit] = ()) -> DataFrame:
+    """Join sets to the admitted documents that hold all their terms, screening by hash first."""
     probes = {
         f"_probe_{number}": F.hash(F.coalesce(F.get("terms", number), F.get("terms", 0)))
         for number in range(1, _SCREENED_TERMS + 1)
     }
-    screen = F.lit(True)
+    screen = admitted(limits)
     for probe in probes:
         screen &= F.coalesce(F.array_contains("_hashes", F.col(probe)), F.lit(True))
     holds_all = F.size(F.array_except("terms", "lexemes")) == 0
-    return _anchored(docs, sets.withColumns(probes), screen, holds_all)
+    return _anchored(docs, sets.withColumns(probes), screen, admitted(limits) & holds_all)
 
 
 def _anchored(docs: DataFrame, sets: DataFrame, screen: Column, condition: Column) -> DataFrame:
     """Join sets to the documents that hold their anchor and meet ``condition``.
 
-    ``screen`` is a cheap test of a document's ``_hashes`` that the condition implies. When the
-    join must shuffle, only the pairs that pass it go on to meet the document's positions.
+    ``screen`` is a cheap test that the condition implies, on a document's ``_hashes`` in place of
+    its lexemes. When the join must shuffle, only the pairs that pass go on to meet the positions.
     """
     docs = docs.withColumns(
         {"lexemes": F.col("entries.lexeme"), "positions": F.col("entries.positions")}
@@ -235,6 +234,6 @@ def _anchored(docs: DataFrame, sets: DataFrame, screen: Column, condition: Colum
         return held.join(F.broadcast(filed), "_anchor").where(F.when(screen, condition))
 
     short_hashes = F.when(F.size("lexemes") <= _MAX_SHUFFLED_HASHES, hashes)
-    held = docs.withColumn("_hashes", short_hashes).select("id", "_hashes", anchor)
-    pairs = salted_join(held, filed, "_anchor", "id").where(screen)
+    held = docs.withColumn("_hashes", short_hashes).select("*", anchor)
+    pairs = salted_join(held.drop("lexemes", "positions"), filed, "_anchor", "id").where(screen)
     return pairs.select(*sets.columns, "id").join(docs, "id").where(condition)

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from twinrank.functions.matrices import Shortlists, VectorBlock, row_steps, split_by, usable_rows
 from twinrank.functions.vectors import COSINE, DIMENSIONS, is_usable, require_metric
@@ -66,8 +67,8 @@ def nearest(
         (F.col("cell_ids") if by_cell else F.array(one_cell)).alias("cell_ids"),
         *question_bounds(questions, limits),
     )
-    key_type = asked.schema["query_id"].dataType.simpleString()
-    schema = f"query_id {key_type}, length int, id bigint, cell_id bigint, distance double"
+    hit = StructType.fromDDL("length int, id bigint, cell_id bigint, distance double")
+    schema = StructType([asked.schema["query_id"], *hit])
 
     if fits_broadcast(asked):
         candidates = _compare_in_place(vectors, asked, search, schema)
@@ -125,7 +126,7 @@ class _Search:
 
 
 def _compare_in_place(
-    vectors: DataFrame, asked: DataFrame, search: _Search, schema: str
+    vectors: DataFrame, asked: DataFrame, search: _Search, schema: StructType
 ) -> DataFrame:
     """Send the questions to every partition of the vectors, which do not move."""
     shipped = vectors.sparkSession.sparkContext.broadcast(asked.toArrow())
@@ -155,7 +156,7 @@ def _with_cell_grids(vectors: DataFrame, asked: DataFrame) -> tuple[DataFrame, D
 
 
 def _compare_in_tiles(
-    vectors: DataFrame, asked: DataFrame, search: _Search, schema: str
+    vectors: DataFrame, asked: DataFrame, search: _Search, schema: StructType
 ) -> DataFrame:
     """Deal both sides into blocks of bounded size, and let each pair of blocks meet in a task."""
     tile = {f"tile_{name}": F.col(name) for name in ("cell_id", "down", "across")}

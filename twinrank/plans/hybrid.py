@@ -1,14 +1,17 @@
 """Hybrid search: a cosine list and a full-text list per question, fused by reciprocal rank."""
 
+import operator
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from twinrank.functions.analysis import Analyzer
 from twinrank.functions.columns import named
 from twinrank.functions.text import search_text
 from twinrank.functions.vectors import DIMENSIONS
 from twinrank.operators.approximate import DEFAULT_ACCURACY, Accuracy, approximate_search
+from twinrank.operators.changes import before_and_after
 from twinrank.operators.fulltext import bulk_keyword_search, keyword_search
 from twinrank.operators.limits import Limit
 from twinrank.operators.nearest import semantic_search
@@ -63,8 +66,9 @@ def hybrid_search(
     """Each question's best rows: ``query_id, id, semantic_rank, keyword_rank, score``.
 
     ``corpus`` needs ``id``, ``embedding`` and the title and body; ``questions`` needs
-    ``query_id, question, embedding``. ``limits`` apply before either list is cut. While the
-    questions fit a broadcast, each corpus column is read once and no corpus row is shuffled.
+    ``query_id, question, embedding``. ``limits`` apply before either list is cut, and an id must
+    be unique among the rows that one question admits. While the questions fit a broadcast, each
+    corpus column is read once and no corpus row is shuffled.
     """
     return settings.fuse(*ranked_lists(corpus, questions, settings, limits))
 
@@ -85,3 +89,35 @@ def bulk_hybrid_search(
         lambda: bulk_keyword_search(corpus, questions, text, analyzer, settings.keyword_k),
     )
     return settings.fuse(semantic, keyword)
+
+
+def result_drift(
+    corpus: DataFrame, changes: DataFrame, questions: DataFrame, settings: SearchSettings
+) -> DataFrame:
+    """What changes do to the hits: ``query_id, id, score_before, score_after, status``.
+
+    Each question is asked once of either version within a single search, so rows that did not
+    change are read and analysed only once.
+    """
+    in_version = (
+        Limit("first_version", operator.le, "version"),
+        Limit("last_version", operator.ge, "version"),
+    )
+    twice = questions.withColumn("version", F.explode(F.lit([0, 1])))
+    twice = twice.withColumn("query_id", F.struct("query_id", "version"))
+    hits = hybrid_search(before_and_after(corpus, changes), twice, settings, in_version)
+
+    def score_in(version: int) -> Column:
+        return F.max(F.when(F.col("version") == version, F.col("score")))
+
+    status = (
+        F.when(F.col("score_before").isNull(), "entered")
+        .when(F.col("score_after").isNull(), "left")
+        .otherwise("stayed")
+    )
+    return (
+        hits.select("query_id.*", "id", "score")
+        .groupBy("query_id", "id")
+        .agg(score_in(0).alias("score_before"), score_in(1).alias("score_after"))
+        .withColumn("status", status)
+    )

@@ -82,13 +82,12 @@ class TextIndex:
         """Refresh, and list what differs: ``id, lexeme, old_positions, new_positions``."""
         touched = broadcast_if_small(changes.select("id").distinct())
 
-        def touched_postings(name: str) -> DataFrame:
-            postings = self.table.read().join(touched, "id", "left_semi")
-            return postings.withColumnRenamed("positions", name)
+        def of_touched(postings: DataFrame, name: str) -> DataFrame:
+            return postings.join(touched, "id", "left_semi").withColumnRenamed("positions", name)
 
-        before = touched_postings("old_positions")
-        self.refresh(changes)
-        both = before.join(touched_postings("new_positions"), ["id", "lexeme"], "full")
+        before = of_touched(self.table.read(), "old_positions")
+        after = of_touched(self.refresh(changes).table.read_merged(), "new_positions")
+        both = before.join(after, ["id", "lexeme"], "full")
         return both.where(~F.col("old_positions").eqNullSafe(F.col("new_positions")))
 
     def search(self, questions: DataFrame, k: int = LIST_SIZE) -> DataFrame:

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from twinrank.models import EmbedderLoader, hashing_embedder
-from twinrank.operators.changes import apply_changes
-from twinrank.operators.evaluation import result_drift
-from twinrank.plans.hybrid import hybrid_search
+from twinrank.plans.hybrid import result_drift
 from twinrank.plans.indexes import CorpusTable, EmbeddingTable
 from twinrank.queries.dataset import BODY, Dataset
 from twinrank.queries.fulltext import build_text_index
 from twinrank.queries.vectors import build_vector_index
-from twinrank.runtime import scratch_path, side_by_side
+from twinrank.runtime import scratch_path
 
 
 def build_corpus_table(data: Dataset) -> CorpusTable:
@@ -49,10 +47,4 @@ def vector_index_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def search_result_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Which cars enter, leave or stay in each question's hybrid hits once the changes apply."""
     data = Dataset(spark, folder)
-    cars, questions, settings = data.cars, data.questions, data.settings
-    before, after = side_by_side(
-        spark,
-        lambda: hybrid_search(cars, questions, settings),
-        lambda: hybrid_search(apply_changes(cars, data.changes), questions, settings),
-    )
-    return result_drift(before, after)
+    return result_drift(data.cars, data.changes, data.questions, data.settings)

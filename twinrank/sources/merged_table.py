@@ -6,7 +6,7 @@ revive a row. ``compact`` folds the merges into the bulk of the table.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,8 +45,11 @@ class MergedTable:
 
     def read(self, *stamps: str) -> DataFrame:
         """The current rows, with those of ``changed_at`` and ``change_id`` that are asked for."""
-        hidden = [name for name in (*STAMP, "merge_id") if name not in stamps]
-        return self._newest().where(~F.col("deleted")).drop(*hidden)
+        return _visible(self._newest(), stamps)
+
+    def read_merged(self) -> DataFrame:
+        """The current rows of only those ids that were merged since the last compaction."""
+        return _visible(self._untouched_and_merged()[1], ())
 
     def compact(self) -> "MergedTable":
         """Rewrite the table with its merges applied, which makes later reads a plain scan."""
@@ -54,16 +57,24 @@ class MergedTable:
         return self
 
     def _newest(self) -> DataFrame:
+        untouched, merged = self._untouched_and_merged()
+        return untouched.unionByName(merged)
+
+    def _untouched_and_merged(self) -> tuple[DataFrame, DataFrame]:
         bulk, merged = self.store.read_parts()
         if merged is None:
-            return bulk
+            return bulk, bulk.where(F.lit(False))
         if bulk is None:
-            return _newest_versions(merged)
+            return merged.where(F.lit(False)), _newest_versions(merged)
         touched = broadcast_if_small(merged.select("id").distinct())
         # A row without a stamp loses to any change, so only stamped ones need comparing.
         rivals = bulk.where(F.col("change_id").isNotNull()).join(touched, "id", "left_semi")
-        settled = bulk.join(touched, "id", "left_anti")
-        return settled.unionByName(_newest_versions(merged.unionByName(rivals)))
+        return bulk.join(touched, "id", "left_anti"), _newest_versions(rivals.unionByName(merged))
+
+
+def _visible(rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
+    hidden = [name for name in (*STAMP, "merge_id") if name not in stamps]
+    return rows.where(~F.col("deleted")).drop(*hidden)
 
 
 def _newest_versions(rows: DataFrame) -> DataFrame:
