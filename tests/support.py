@@ -27,10 +27,6 @@ AS_IF_LARGE = {
 
 def local_session(folder: Path) -> SparkSession:
     """A small local session that keeps its warehouse in ``folder``."""
-    # Tiny inputs finish before the JVM's optimising compiler pays off.
-    os.environ.setdefault(
-        "JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
-    )
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")

@@ -122,6 +122,11 @@ def test_cells_break_ties_towards_the_lower_cell(spark, either_plan):
     assert rows(filed.select("id", "cell_id", "distance")) == [(0, 3, 1.0), (1, 7, 1.0)]
 
 
+def test_learnt_cells_lose_no_row_when_vectors_cancel_out(spark):
+    corpus = corpus_of(spark, [[1.0, 2.0], [-1.0, -2.0], None])
+    assert rows(Cells.learn(corpus, COSINE, dims=2).assign(corpus).select("id")) == [(0,), (1,)]
+
+
 @pytest.mark.parametrize("source", ["sf0.01", "awkward"])
 def test_fitted_centres_equal_plain_lloyd_iterations(spark, awkward, source):
     folder = awkward if source == "awkward" else data_folder(source)
