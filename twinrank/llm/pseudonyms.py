@@ -56,22 +56,28 @@ def restore(docs: DataFrame, key: bytes) -> DataFrame:
 
 def rewrite_text(text: str, permutation: Permutation) -> tuple[str, list[tuple[str, int, int]]]:
     """One text with its values permuted, and the kind, start and end of each new value."""
-    found = [
-        (match, *replaced)
-        for pattern, replace in _FORMATS
-        for match in pattern.finditer(text)
-        if (replaced := replace(match, permutation))
-    ]
     parts, spans, read, written = [], [], 0, 0
-    for match, kind, pseudonym in sorted(found, key=lambda hit: (hit[0].start(), -hit[0].end())):
-        if match.start() >= read:
-            start = written + match.start() - read
-            parts += [text[read : match.start()], pseudonym]
-            read, written = match.end(), start + len(pseudonym)
-            spans.append((kind, start, written))
+    for start in _possible_starts(text):
+        readings = [
+            (match.end(), *replaced)
+            for pattern, replace in (_FORMATS if start >= read else ())
+            if (match := pattern.match(text, start)) and (replaced := replace(match, permutation))
+        ]
+        if readings:
+            end, kind, pseudonym = max(readings)
+            parts += [text[read:start], pseudonym]
+            read, written = end, written + start - read + len(pseudonym)
+            spans.append((kind, written - len(pseudonym), written))
     return "".join(parts) + text[read:], spans
 
 
+def _possible_starts(text: str) -> list[int]:
+    """Where a value could begin, from two quick scans rather than one for every format."""
+    signs = re.finditer("@", text)
+    names = (_NAME.search(text, max(0, at.start() - _LONGEST_NAME), at.end()) for at in signs)
+    return sorted({match.start() for match in (*_NUMBER_START.finditer(text), *names) if match})
+
+
 def _rewritten(docs: DataFrame, permutation: Permutation) -> DataFrame:
     if len(permutation.key) < MIN_KEY_BYTES:
         raise ValueError(f"The key needs at least {MIN_KEY_BYTES} bytes.")
@@ -188,11 +194,14 @@ def _alone(pattern: str, end: str = r"(?![0-9A-Za-z]|[.-][0-9])") -> re.Pattern:
 
 _YEAR, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<day>\d\d?)"
 _MONTH, _MONTH_NAME = r"(?P<month>\d\d?)", f"(?P<month>{'|'.join(_MONTHS)})"
-_MAILBOX = r"(?P<address>[\w.%+-]{1,254}+@[\w-]{1,63}(?:\.[\w-]{1,63}){0,8})"
+_LONGEST_NAME = 254
+_NAME = re.compile(rf"(?<![\w.%+-])[\w.%+-]{{1,{_LONGEST_NAME}}}+@")
+_DOMAIN = r"[\w-]{1,63}(?:\.[\w-]{1,63}){0,8}"
+_NUMBER_START = re.compile(r"[0-9]+|[+(](?=[0-9])|[A-Z](?=[A-Z][0-9]|[a-z]{2,8} [0-9])")
 
 # Where valid values overlap, the earliest wins, and then the longest.
 _FORMATS: tuple[tuple[re.Pattern, Callable[..., tuple[str, str] | None]], ...] = (
-    (re.compile(rf"(?<![\w.%+-]){_MAILBOX}(?P<suffix>\.[A-Za-z]{{2,24}})"), _email),
+    (re.compile(rf"(?P<address>{_NAME.pattern}{_DOMAIN})(?P<suffix>\.[A-Za-z]{{2,24}})"), _email),
     (_alone(r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"), _iban),
     (_alone(r"\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
     (_alone(r"\d{3}-\d\d-\d{4}"), _ssn),
