@@ -73,9 +73,8 @@ def rewrite_text(text: str, permutation: Permutation) -> tuple[str, list[tuple[s
 
 def _possible_starts(text: str) -> list[int]:
     """Where a value could begin, from two quick scans rather than one for every format."""
-    signs = re.finditer("@", text)
-    names = (_NAME.search(text, max(0, at.start() - _LONGEST_NAME), at.end()) for at in signs)
-    return sorted({match.start() for match in (*_NUMBER_START.finditer(text), *names) if match})
+    names = _NAME.finditer(text) if "@" in text else ()
+    return sorted({match.start() for match in (*_NUMBER_START.finditer(text), *names)})
 
 
 def _rewritten(docs: DataFrame, permutation: Permutation) -> DataFrame:
@@ -194,8 +193,7 @@ def _alone(pattern: str, end: str = r"(?![0-9A-Za-z]|[.-][0-9])") -> re.Pattern:
 
 _YEAR, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<day>\d\d?)"
 _MONTH, _MONTH_NAME = r"(?P<month>\d\d?)", f"(?P<month>{'|'.join(_MONTHS)})"
-_LONGEST_NAME = 254
-_NAME = re.compile(rf"(?<![\w.%+-])[\w.%+-]{{1,{_LONGEST_NAME}}}+@")
+_NAME = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,254}+@")
 _DOMAIN = r"[\w-]{1,63}(?:\.[\w-]{1,63}){0,8}"
 _NUMBER_START = re.compile(r"[0-9]+|[+(](?=[0-9])|[A-Z](?=[A-Z][0-9]|[a-z]{2,8} [0-9])")
 
