@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import smallest_reachable
 from tests.support import frame, rows
 from twinrank.llm.embedding_duplicates import GraphSettings, embedding_duplicates
-from twinrank.llm.proximity_graph import ProximityGraph, both_ways, pruned_neighbours
+from twinrank.llm.proximity_graph import ProximityGraph, pruned_neighbours
 from twinrank.llm.vector_shards import HOME, VISITOR, overlapping_shards
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
@@ -19,6 +19,12 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def graph_of(points: np.ndarray) -> ProximityGraph:
+    chosen = pruned_neighbours(points, 16, 1.2)
+    rank, source = np.nonzero(chosen.T >= 0)
+    return ProximityGraph.of_edges(points, source, chosen[source, rank], 32)
+
+
 def planted(dims: int) -> np.ndarray:
     """Scattered vectors, partners around the threshold, a dense cluster and exact copies."""
     draw = np.random.default_rng(0).normal
@@ -91,8 +97,13 @@ def test_a_search_from_the_medoid_alone_finds_partners():
     draw = np.random.default_rng(1).normal
     points = unit(draw(size=(2000, 64))).astype(np.float32)
     queries = unit(points[:500] + 0.04 * draw(size=(500, 64))).astype(np.float32)
-    chosen = pruned_neighbours(points, 16, 1.2)
-    source, rank = np.nonzero(chosen >= 0)
-    graph = ProximityGraph(points, both_ways(2000, source, chosen[source, rank], rank, 32))
-    query, point = graph.range_search(queries, np.full(500, -1), 0.9, 16)
+    query, point = graph_of(points).range_search(queries, np.full(500, -1), 0.9, 16)
     assert (query == point).all() and len(query) >= 0.95 * 500
+
+
+def test_the_search_reaches_every_copy_around_one_source():
+    draw = np.random.default_rng(2).normal
+    source = draw(size=(1, 64))
+    points = unit(np.vstack([source, source + 0.1 * draw(size=(500, 64))])).astype(np.float32)
+    query, _ = graph_of(points).range_search(points, np.full(501, -1), 0.9, 16)
+    assert len(query) == 501**2

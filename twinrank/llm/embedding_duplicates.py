@@ -19,12 +19,7 @@ from twinrank.llm.components import (
     local_roots,
     with_first_of_component,
 )
-from twinrank.llm.proximity_graph import (
-    ProximityGraph,
-    both_ways,
-    paired_cosines,
-    pruned_neighbours,
-)
+from twinrank.llm.proximity_graph import ProximityGraph, paired_cosines, pruned_neighbours
 from twinrank.llm.vector_shards import VISITOR, overlapping_shards, unit_rows
 from twinrank.operators.joins import join_details
 from twinrank.operators.numbering import with_position
@@ -247,7 +242,7 @@ def _verified_links(
     if not len(queries) or not len(members):
         return
     held, member_nodes = unit_rows(members["vector"]), members["node"].combine_chunks()
-    graph = ProximityGraph(held.astype(np.float32), _adjacency(members, 2 * settings.degree))
+    graph = ProximityGraph.of_edges(held.astype(np.float32), *_edges(members), 2 * settings.degree)
     min_cosine = 1 - _RANGE_SLACK * (1 - settings.threshold) - 1e-5
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         asking = queries[start : start + _QUERIES_AT_ONCE]
@@ -258,14 +253,15 @@ def _verified_links(
         yield query[verified], member[verified]
 
 
-def _adjacency(members: pa.Table, width: int) -> np.ndarray:
-    """The united edges that stay within a shard, each ranked by its place in its own list."""
+def _edges(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The united edges that stay within a shard, ordered by their place in their own lists."""
     lists = members["edges"].combine_chunks()
     sizes = pc.list_value_length(lists.flatten()).to_numpy()
     sources = np.repeat(pc.list_parent_indices(lists).to_numpy(), sizes)
     targets = _rows_in(lists.flatten().flatten(), members["node"].combine_chunks())
-    inside = targets >= 0
-    return both_ways(len(members), sources[inside], targets[inside], ranges(0, sizes)[inside], width)
+    order = np.argsort(ranges(0, sizes), kind="stable")
+    inside = order[targets[order] >= 0]
+    return sources[inside], targets[inside]
 
 
 def _counted_here(

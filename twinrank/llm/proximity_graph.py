@@ -1,13 +1,16 @@
 """A flat, robustly pruned neighbour graph over one shard of unit vectors, and its search.
 
 The pruning rule and the greedy search are Vamana's (Subramanya et al., 2019), applied to many
-nodes or queries at once. Adjacency is a matrix of row numbers, padded with -1.
+nodes or queries at once. Matrices of neighbours hold row numbers, and are padded with -1.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
+from twinrank.llm.batches import Ragged, ranges
+
 _ROWS_AT_ONCE = 256
 _PAIRS_AT_ONCE = 1 << 13
 
@@ -40,20 +43,6 @@ def pruned_neighbours(points: np.ndarray, degree: int, alpha: float) -> np.ndarr
     return neighbours
 
 
-def both_ways(
-    n_points: int, sources: np.ndarray, targets: np.ndarray, ranks: np.ndarray, width: int
-) -> np.ndarray:
-    """Adjacency of the given edges and their reverses; where a row is full, low ranks win."""
-    order = np.argsort(np.tile(ranks, 2), kind="stable")
-    edges = (np.append(sources, targets) * n_points + np.append(targets, sources))[order]
-    edges = edges[np.sort(np.unique(edges, return_index=True)[1])]
-    source, target = np.divmod(edges[np.argsort(edges // n_points, kind="stable")], n_points)
-    slot = np.arange(len(source)) - np.searchsorted(source, source)
-    adjacency = np.full((n_points, width), -1, np.int32)
-    adjacency[source[slot < width], slot[slot < width]] = target[slot < width]
-    return adjacency
-
-
 def paired_cosines(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The cosine of each pair of unit vectors ``left[a], right[b]``, in bounded memory."""
     cosines = np.empty(len(a), left.dtype)
@@ -65,10 +54,30 @@ def paired_cosines(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.nda
 
 @dataclass(frozen=True)
 class ProximityGraph:
-    """Unit vectors and their adjacency."""
+    """Unit vectors with all their ``neighbours``, and the best of those as ``routes`` to walk."""
 
     points: np.ndarray
-    adjacency: np.ndarray
+    neighbours: Ragged
+    routes: np.ndarray
+
+    @classmethod
+    def of_edges(
+        cls, points: np.ndarray, sources: np.ndarray, targets: np.ndarray, n_routes: int
+    ) -> Self:
+        """The graph of the given edges, best first, and of their reverses.
+
+        Pruning leaves the copies of one vector with an edge to that vector alone, so only its
+        whole list of reverse edges leads to all of them.
+        """
+        size = len(points)
+        edges = np.column_stack([sources * size + targets, targets * size + sources]).ravel()
+        edges = edges[np.sort(np.unique(edges, return_index=True)[1])]
+        source, target = np.divmod(edges[np.argsort(edges // size, kind="stable")], size)
+        neighbours = Ragged.of_sizes(target, np.bincount(source, minlength=size))
+        slot = ranges(0, neighbours.sizes)
+        routes = np.full((size, n_routes), -1, np.int32)
+        routes[source[slot < n_routes], slot[slot < n_routes]] = target[slot < n_routes]
+        return cls(points, neighbours, routes)
 
     def range_search(
         self, queries: np.ndarray, own_rows: np.ndarray, min_cosine: float, beam: int
@@ -79,7 +88,7 @@ class ProximityGraph:
         where ``own_rows`` is not -1. The search then expands over every point in range, however
         many more than the beam there are.
         """
-        # The extra column takes the padding of the adjacency, and counts as visited.
+        # The extra column takes the padding of the routes, and counts as visited.
         visited = np.zeros((len(queries), len(self.points) + 1), bool)
         visited[:, -1] = True
         in_range = np.zeros_like(visited)
@@ -101,7 +110,7 @@ class ProximityGraph:
         while len(walking):
             rows, slot = np.arange(len(walking)), np.where(unexpanded, closeness, -9).argmax(axis=1)
             unexpanded[rows, slot] = False
-            fresh = self.adjacency[best[rows, slot]]
+            fresh = self.routes[best[rows, slot]]
             cosines = visit(walking, fresh)
             top = np.argpartition(-np.hstack([closeness, cosines]), beam - 1)[:, :beam]
             best, closeness, unexpanded = (
@@ -115,8 +124,10 @@ class ProximityGraph:
         query, point = np.nonzero(in_range)
         while len(query):
             reached = np.zeros_like(visited)
-            for neighbours in self.adjacency.T:
-                reached[query, neighbours[point]] = True
+            for start in range(0, len(query), _PAIRS_AT_ONCE):
+                pairs = slice(start, start + _PAIRS_AT_ONCE)
+                onward = self.neighbours.take(point[pairs])
+                reached[np.repeat(query[pairs], onward.sizes), onward.values] = True
             query, point = np.nonzero(reached & ~visited)
             close = visit(query, point[:, None])[:, 0] >= min_cosine
             query, point = query[close], point[close]
