@@ -34,11 +34,12 @@ def planted(dims: int) -> np.ndarray:
     return np.vstack([scattered, partners, cluster, scattered[[0] * 30]]).astype(np.float32)
 
 
-def test_links_of_sharded_labels_match_all_pairs(spark):
+@pytest.mark.parametrize("shard_size", [256, 2048])
+def test_links_match_those_of_all_pairs(spark, shard_size):
     vectors = planted(32)
     labels = (np.arange(len(vectors)) % 10 == 0).astype(int)
     table = frame(spark, SCHEMA, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
-    found = rows(embedding_duplicates(table.repartition(3), GraphSettings(shard_size=256)))
+    found = rows(embedding_duplicates(table.repartition(3), GraphSettings(shard_size=shard_size)))
     ids, n_links, components, kept, recall = map(np.array, zip(*found))
 
     exact = unit(vectors.astype(float))

@@ -120,9 +120,9 @@ def _audited_search(points: DataFrame, settings: GraphSettings) -> tuple[DataFra
     for _ in range(settings.attempts):
         found = materialize(_search(_united_graph(points, settings), settings))
         counts = _counts_by_node(found.where(F.col("node") < settings.audit_size), len(expected))
-        shares = counts[expected > 0] / expected[expected > 0]
+        shares = np.minimum(counts[expected > 0] / expected[expected > 0], 1)
         # Large groups hold most links, so the mean over vectors has to pass as well.
-        recall = min(1.0, counts.sum() / expected.sum(), shares.mean()) if len(shares) else 1.0
+        recall = min(counts.sum() / expected.sum(), shares.mean()) if len(shares) else 1.0
         _log.info("Found %.4f of the links of %d audited vectors.", recall, len(shares))
         if recall >= settings.min_recall:
             return found, float(recall)
@@ -250,7 +250,7 @@ def _verified_links(
         pairs = graph.range_search(asked.astype(np.float32), own_rows, min_cosine, settings.beam)
         query, member = _counted_here(asking, members, *pairs)
         verified = paired_cosines(asked, held, query, member) >= settings.threshold
-        yield query[verified], member[verified]
+        yield start + query[verified], member[verified]
 
 
 def _edges(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
