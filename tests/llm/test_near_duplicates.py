@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -18,7 +19,7 @@ from twinrank.llm.near_duplicates import drop_near_duplicates, near_duplicate_cl
 
 
 def weights(text: str | None) -> Counter:
-    words = (text or "").lower().encode().split()
+    words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").lower())
     counts = Counter(tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4)))
     return Counter({shingle: 1 + math.log(count) for shingle, count in counts.items()})
 
@@ -27,7 +28,7 @@ def similarity(left: Counter, right: Counter) -> float:
     return (left & right).total() / (left | right).total()
 
 
-WORDS = st.sampled_from(["a", "A", "b", "é", "a\x00", "ninebytes", "ninebytez", " ", "\n"])
+WORDS = st.sampled_from(["a", "A", "b", "é", "a,", "7", "ninebytes", "ninebytez", " ", "\n"])
 TEXTS = st.lists(WORDS, max_size=25).map(" ".join)
 
 

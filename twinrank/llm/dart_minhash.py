@@ -29,7 +29,7 @@ class Shingles:
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> Self:
-        """Runs of ``width`` lowercased words, which ASCII white space separates.
+        """Runs of ``width`` lowercased words, which ASCII white space and punctuation separate.
 
         A shorter text, even an empty or null one, is a single shingle of all its words.
         """
@@ -136,7 +136,8 @@ class Shingles:
 def _word_hashes(texts: Ragged) -> Ragged:
     """A 64-bit hash of every word, summed over its eight-byte lanes."""
     data = texts.values
-    in_word = np.concatenate([[False], (data != 0x20) & ((data < 0x09) | (data > 0x0D)), [False]])
+    # Bytes wrap around below zero, so one comparison tests a range.
+    in_word = np.pad((data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80), 1)
     parts = in_word[1:] != in_word[:-1]
     parts[texts.offsets] = True
     starts, ends = np.flatnonzero(parts & in_word[1:]), np.flatnonzero(parts & in_word[:-1])

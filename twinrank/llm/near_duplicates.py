@@ -61,9 +61,9 @@ def near_duplicate_classes(
     still join two classes is then compared in bounded tiles, so no bucket is capped, and no link
     within one is lost.
 
-    Null, empty and blank texts are copies of each other. Exactly one row of a class is kept,
-    even if its id repeats. Null ids rank last. Other columns are ignored, and no documents give
-    no rows.
+    Texts without a word, null and empty ones too, are copies of each other. Exactly one row of a
+    class is kept, even if its id repeats. Null ids rank last. Other columns are ignored, and no
+    documents give no rows.
     """
     rows = materialize(
         docs.select(
