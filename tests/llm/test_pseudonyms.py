@@ -24,6 +24,7 @@ VALUES = {
     "DE89370400440532013000": "iban",
     "219-09-9999": "ssn",
     "192.0.2.55": "ip",
+    "192.000.002.055": "ip",
     "+1 (017) 555-0113": "phone",
     "202-555-0143": "phone",
     "+44 20 7946 0958": "phone",
@@ -37,7 +38,7 @@ def pseudonym(value: str) -> str:
 
 
 def shape(value: str) -> str:
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", value)))
+    return re.sub("[A-Z]", "A", re.sub("[a-zµß-ÿ]", "a", re.sub("[0-9]", "9", value)))
 
 
 @pytest.mark.parametrize("size", [2, 10, 97, 256, 1000])
@@ -64,6 +65,11 @@ def test_values_side_by_side_are_all_replaced(values):
     assert pseudonym(" ".join(values)) == " ".join(map(pseudonym, values))
 
 
+def test_a_name_in_another_script_is_hidden_too():
+    image = pseudonym("иванова@example.org")
+    assert "иванова" not in image and rewrite_text(image, BACK)[0] == "иванова@example.org"
+
+
 def test_equal_values_stay_linked_across_spellings():
     assert pseudonym("4111-1111-1111-1111").replace("-", "") == pseudonym("4111111111111111")
     assert pseudonym("ANN@EXAMPLE.ORG").lower() == pseudonym("ann@example.org")

@@ -1,7 +1,7 @@
 """Replace personal data by keyed pseudonyms of the same format."""
 
 import re
-import string
+import unicodedata
 from collections.abc import Callable, Iterable
 from datetime import date, timedelta
 
@@ -17,15 +17,12 @@ _FIRST_DAY, _END_DAY = date(1900, 1, 1), date(2100, 1, 1)
 _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
-_ALPHABETS = {
-    symbol: alphabet
-    for alphabet in (string.digits, string.ascii_lowercase, string.ascii_uppercase)
-    for symbol in alphabet
-}
 # The values of an IPv4 octet by its number of digits, and of the fields of a US social security
 # number.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SSN_FIELDS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
+# Filled as they are needed, by first code point and Unicode category.
+_ALPHABETS: dict[tuple[int, str], str] = {}
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
@@ -37,7 +34,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
       pseudonyms. Any other ``number`` as long as a card keeps failing the check.
     - A ``date`` is a calendar day from 1900 to 2099; with slashes, the month comes first if it can.
     - ``ssn``, ``ip`` and ``phone`` numbers keep their ranges, widths and punctuation.
-    - An ``email`` address keeps its shape and its top-level domain.
+    - An ``email`` address keeps its shape, its script and its top-level domain.
 
     Equal values get equal pseudonyms in every document, however they are punctuated, and no
     value is its own pseudonym. Spans are ``kind, start, end`` in code points of the new text.
@@ -104,10 +101,21 @@ def _refill(template: str, symbols: Iterable[str], slots: str = "[0-9]") -> str:
 
 
 def _shuffled(value: str, permutation: Permutation, tweak: str) -> str:
-    """Permute the ASCII letters and digits of a value together, each within its own class."""
-    symbols = [symbol for symbol in value if symbol in _ALPHABETS]
-    image = permutation.of_symbols(symbols, [_ALPHABETS[symbol] for symbol in symbols], tweak)
-    return _refill(value, image, "[0-9A-Za-z]")
+    """Permute the letters and digits of a value together, each within its own alphabet."""
+    symbols = [symbol for symbol in value if _alphabet(symbol)]
+    image = iter(permutation.of_symbols(symbols, list(map(_alphabet, symbols)), tweak))
+    return "".join(next(image) if _alphabet(symbol) else symbol for symbol in value)
+
+
+def _alphabet(symbol: str) -> str:
+    """The letters or digits of a symbol's case and script, taken as its block of 128 code points."""
+    if not symbol.isalnum():
+        return ""
+    start, category = kind = ord(symbol) & -128, unicodedata.category(symbol)
+    if kind not in _ALPHABETS:
+        block = map(chr, range(start, start + 128))
+        _ALPHABETS[kind] = "".join(one for one in block if unicodedata.category(one) == category)
+    return _ALPHABETS[kind]
 
 
 def _email(match: re.Match, permutation: Permutation) -> tuple[str, str] | None:
@@ -153,10 +161,11 @@ def _ssn(match: re.Match, permutation: Permutation) -> tuple[str, str] | None:
 
 def _ip(match: re.Match, permutation: Permutation) -> tuple[str, str] | None:
     written = match[0].split(".")
-    octets, widths = [int(octet) for octet in written], [_OCTETS[len(octet)] for octet in written]
-    if not all(octet in valid for octet, valid in zip(octets, widths)):
+    octets = list(map(int, written))
+    if max(octets) > 255:
         return None
-    return "ip", ".".join(map(str, permutation.of_symbols(octets, widths, "ip")))
+    image = permutation.of_symbols(octets, [_OCTETS[len(str(octet))] for octet in octets], "ip")
+    return "ip", ".".join(f"{new:0{len(old)}}" for old, new in zip(written, image))
 
 
 def _phone(match: re.Match, permutation: Permutation) -> tuple[str, str] | None:
