@@ -81,6 +81,16 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         assert checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], ID_TYPE))
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, tmp_path):
+    # The damaged text is made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'6361FF66C3' AS string) AS text, 'xx' AS lang")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    n_tokens = len(library_tokenizer().encode("ca\ufffdf\ufffd", add_special_tokens=False).ids)
+    assert rows(queries.token_round_trip(spark, str(tmp_path)).select("n_tokens")) == [(n_tokens,)]
+    assert rows(queries.secret_report(spark, str(tmp_path)).select("spans")) == [("",)]
+    assert rows(corpus_pipeline.run(spark, str(tmp_path)).select("length")) == [(n_tokens + 1,)]
+
+
 def test_the_pipeline_on_no_documents(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 18
 SLICE_ROWS = 1 << 12
+# A pattern is compiled once per slice and needs little memory, so scans take larger ones.
+SCAN_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from twinrank.llm.batches import Ragged, ranges, sliced_udf, slices
 from twinrank.llm.byte_bpe import ENCODE_BYTES, ID_TYPE, ByteBPE
-from twinrank.llm.documents import row_key
+from twinrank.llm.documents import row_key, text_or_empty
 from twinrank.operators.joins import salted_join
 from twinrank.runtime import broadcast_bytes, materialize
 
 _WINDOW_BYTES = 16
 _FILTER_BITS_PER_CHUNK = 64
 _NO_TOKEN = np.iinfo(ID_TYPE).max
+_LISTED = "row_key string, keys array<binary>"
 _ENCODED = "doc_id bigint, ids binary, reused_bytes bigint"
 
 
@@ -37,9 +38,11 @@ def encode_documents(docs: DataFrame, bpe: ByteBPE, chunk_bytes: int = 1024) ->
     A null text is empty and has no ids. Null ids and repeated rows are encoded like any other.
     Other columns are ignored, and no documents give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), row_key().alias("row_key"), "text")
+    texts = docs.select(
+        F.col("doc_id").cast("bigint"), row_key().alias("row_key"), text_or_empty().alias("text")
+    )
     chunker = _Chunker(chunk_bytes)
-    listed = materialize(texts.mapInArrow(chunker.list_chunks, "row_key string, keys array<binary>"))
+    listed = materialize(texts.mapInArrow(chunker.list_chunks, _LISTED))
     uses = listed.select("row_key", F.explode("keys").alias("key"))
     shared = materialize(uses.groupBy("key").count().where("count > 1").select("key"))
     chunker = _Chunker(chunk_bytes, _KeyFilter.of(shared))

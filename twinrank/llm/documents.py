@@ -9,8 +9,8 @@ from twinrank.runtime import materialize
 
 
 def text_or_empty() -> Column:
-    """A document's text, with null read as empty."""
-    return F.coalesce(F.col("text"), F.lit(""))
+    """A document's text, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
 def row_key() -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinrank.llm.batches import Ragged, sliced_udf, slices
-from twinrank.llm.documents import whole_row
+from twinrank.llm.documents import text_or_empty, whole_row
 from twinrank.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
 
 UNDETERMINED = "und"
@@ -22,6 +22,7 @@ _N_FEATURES = 1 << _FEATURE_BITS
 _LONGEST_NGRAM = 3
 _CALIBRATION_SHARE = 5
 _SLICE_BYTES = 1 << 17
+_WINDOW_CHARS = 1 << 19
 # A translation of UTF-8 bytes that turns ASCII digits, signs and controls into spaces.
 _LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 
@@ -45,7 +46,8 @@ class LanguageIdentifier:
         Each also gives a short excerpt, so that short texts are learnt too. A fifth of the sample
         is set aside to calibrate the scores. Without any such row the model knows no language.
         """
-        labelled = docs.where(F.isnotnull("lang") & _has_letter()).select("lang", "text")
+        labelled = docs.where(F.isnotnull("lang") & _has_letter())
+        labelled = labelled.select("lang", text_or_empty().alias("text"))
         counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
         if len(counts) > min(MAX_LANGUAGES, max_examples):
             raise ValueError("There are more languages than the model or its sample can hold.")
@@ -80,7 +82,7 @@ class LanguageIdentifier:
         guess = unknown
         if self.languages:
             predict = sliced_udf(self._predict, "lang string, score double", _SLICE_BYTES)
-            guess = F.when(_has_letter(), predict("text")).otherwise(unknown)
+            guess = F.when(_has_letter(), predict(text_or_empty())).otherwise(unknown)
         return docs.withColumn("lang_pred", guess).withColumns(
             {"lang_pred": F.col("lang_pred.lang"), "score": F.col("lang_pred.score")}
         )
@@ -119,17 +121,29 @@ def _ngram_counts(texts: pa.Array) -> SparseRows:
     stays = np.concatenate([[True], ~(blank[1:] & blank[:-1]) | (owners[1:] != owners[:-1])])
     points, owners = points[stays], owners[stays]
 
-    keys, hashes = [], np.zeros(len(points) + 1, np.uint32)
+    windows = [
+        _count_window(points[start:], owners[start:]) for start in range(0, len(points), _WINDOW_CHARS)
+    ]
+    keys, counts = map(np.concatenate, zip(*windows))
+    if len(windows) > 1:
+        keys, place = np.unique(keys, return_inverse=True)
+        counts = np.bincount(place, counts)
+    offsets = np.append(np.searchsorted(keys, row_bits), len(keys))
+    return SparseRows(Ragged(keys & (_N_FEATURES - 1), offsets), counts.astype(np.float32))
+
+
+def _count_window(points: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that start in the first window, which bounds the memory for long texts."""
+    keys, hashes = [], np.zeros(min(len(points), _WINDOW_CHARS), np.uint32)
     for extra in range(_LONGEST_NGRAM):
-        hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ points[extra:]) * np.uint32(0x9E3779B1)
-        within_text = owners[extra:] == owners[: len(hashes)]
-        keys.append((owners[extra:] | hashes >> (32 - _FEATURE_BITS))[within_text])
+        last = slice(extra, extra + _WINDOW_CHARS)
+        hashes = hashes[: len(points[last])]
+        hashes = (hashes ^ (hashes >> 15) ^ points[last]) * np.uint32(0x9E3779B1)
+        within_text = owners[last] == owners[: len(hashes)]
+        keys.append((owners[last] | hashes >> (32 - _FEATURE_BITS))[within_text])
     keys = np.sort(np.concatenate(keys))
     firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    distinct = keys[firsts]
-    offsets = np.append(np.searchsorted(distinct, row_bits), len(distinct))
-    counts = np.diff(firsts, append=len(keys)).astype(np.float32)
-    return SparseRows(Ragged(distinct & (_N_FEATURES - 1), offsets), counts)
+    return keys[firsts], np.diff(firsts, append=len(keys))
 
 
 def _tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:

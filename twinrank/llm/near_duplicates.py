@@ -17,7 +17,7 @@ from twinrank.llm.components import (
     with_first_of_component,
 )
 from twinrank.llm.dart_minhash import Shingles
-from twinrank.llm.documents import keep_documents, row_key
+from twinrank.llm.documents import keep_documents, row_key, text_or_empty
 from twinrank.operators.joins import broadcast_if_small, join_details, salted_join
 from twinrank.runtime import block_rows, materialize, parallelism
 
@@ -27,6 +27,7 @@ _ROUNDING = 1e-9
 # at least: by default about 130,000 shingles or 512 texts.
 _WEIGHT_PER_ROW, _LEAST_WEIGHT = 8, 256
 _MAX_BLOCK_WEIGHT = 1 << 18
+_SIGNING_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ def _signature(settings: NearDuplicateSettings) -> Column:
         values = Shingles.of(texts, settings.shingle_words).signatures(length).ravel()
         return Ragged.of_sizes(values, np.full(len(texts), length)).to_binary().cast(pa.binary())
 
-    return sliced_udf(sign_texts, "binary", 1 << 17)("text")
+    return sliced_udf(sign_texts, "binary", _SIGNING_BYTES)(text_or_empty())
 
 
 def _bucket_members(nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -140,7 +141,7 @@ def _texts_of(nodes: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
     """``node, text`` for the given nodes, so that only candidates' texts are ever moved."""
     wanted = rows.select("row_key", F.col("place").alias("node")).join(nodes, "node", "left_semi")
     return materialize(
-        docs.select(row_key().alias("row_key"), "text")
+        docs.select(row_key().alias("row_key"), text_or_empty().alias("text"))
         .join(broadcast_if_small(materialize(wanted)), "row_key")
         .dropDuplicates(["row_key"])
         .select("node", "text")

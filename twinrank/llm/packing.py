@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from twinrank.llm.batches import Ragged, ranges, slices
 from twinrank.llm.byte_bpe import ENCODE_BYTES, ByteBPE
-from twinrank.llm.documents import whole_row
+from twinrank.llm.documents import text_or_empty, whole_row
 from twinrank.runtime import block_rows, materialize
 
 
@@ -56,7 +56,8 @@ def cut_pieces(docs: DataFrame, bpe: ByteBPE, capacity: int, end_id: int) -> Dat
                 )
 
     returns = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, returns)
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    return texts.mapInArrow(cut, returns)
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

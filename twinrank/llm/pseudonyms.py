@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinrank.llm.batches import matching_rows, sliced_udf
+from twinrank.llm.batches import SCAN_BYTES, matching_rows, sliced_udf
+from twinrank.llm.documents import text_or_empty
 from twinrank.llm.feistel import Permutation
 
 MIN_KEY_BYTES = 16
@@ -89,7 +90,8 @@ def _rewritten(docs: DataFrame, permutation: Permutation) -> DataFrame:
         return pa.array(changes, pa.struct({"text": pa.string(), "spans": pa.list_(span)}))
 
     returns = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
-    return docs.withColumn("pii", sliced_udf(rewrite_texts, returns, 1 << 22)("text")).withColumns(
+    change = sliced_udf(rewrite_texts, returns, SCAN_BYTES)(text_or_empty())
+    return docs.withColumn("pii", change).withColumns(
         {"text": F.coalesce("pii.text", "text"), "pii": F.col("pii.spans")}
     )
 

@@ -7,7 +7,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from twinrank.llm.batches import matching_rows, sliced_udf
+from twinrank.llm.batches import SCAN_BYTES, matching_rows, sliced_udf
+from twinrank.llm.documents import text_or_empty
 from twinrank.llm.key_formats import decode_base64, private_key_format, token_format
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -53,7 +54,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     empty text has no findings. Other columns pass through; one named ``secrets`` is replaced.
     """
     returns = "array<struct<kind: string, start: bigint, end: bigint, format: string>>"
-    return docs.withColumn("secrets", sliced_udf(_scan_texts, returns, 1 << 22)("text"))
+    return docs.withColumn("secrets", sliced_udf(_scan_texts, returns, SCAN_BYTES)(text_or_empty()))
 
 
 def find_secrets(text: str) -> list[Finding]:
