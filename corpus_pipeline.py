@@ -37,7 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data. Only a changed text has ``n_chars`` recounted."""
-    rewritten = pseudonymize(docs.select("text", whole_row(docs).alias("row")), pseudonym_key(spark))
+    texts = docs.select("text", whole_row(docs).alias("row"))
+    rewritten = pseudonymize(texts, pseudonym_key(spark))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.size("pii") > 0, F.length("text")).otherwise(F.col("row.n_chars"))

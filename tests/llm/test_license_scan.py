@@ -65,7 +65,8 @@ def test_gating_and_nearby_suppression_change_nothing(spark):
     found = scan_licenses(documents(spark, enumerate(texts))).selectExpr(
         "doc_id", "inline(licenses.detections)"
     )
-    expected = [(n, *one) for n, text in enumerate(texts) for one in detections_by_brute_force(text)]
+    by_text = enumerate(map(detections_by_brute_force, texts))
+    expected = [(doc_id, *one) for doc_id, detections in by_text for one in detections]
     assert rows(found.drop("label", "priority", "confidence")) == expected
 
 

@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, library_tokenizer, prose
 from tests.support import frame, rows

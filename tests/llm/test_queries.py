@@ -53,7 +53,7 @@ def test_held_out_languages_are_recognised(spark, folder):
 
 def test_token_digests(spark, folder):
     library, expected = library_tokenizer(), []
-    for doc_id, text in rows(queries.read_table(spark, folder, "documents").select("doc_id", "text")):
+    for doc_id, text, *_ in rows(queries.read_table(spark, folder, "documents")):
         ids = np.array(library.encode(text, add_special_tokens=False).ids, ID_TYPE)
         digests = (hashlib.sha256(data).hexdigest() for data in (ids, text.encode()))
         expected.append((doc_id, len(ids), *digests))
@@ -65,7 +65,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     key, private = "made up for the test", f"{prose(3, 40)} ann@example.org"
     texts = {1: prose(1, 200), 2: prose(2, 2000), 3: private}
     dropped = {4: None, 5: "1234", 6: texts[1].replace(" ", "\n"), 7: edited(texts[1], 1, 0)}
-    table = [(n, text, None if n == 2 else "xx", None, None) for n, text in (texts | dropped).items()]
+    every = texts | dropped
+    table = [(n, text, None if n == 2 else "xx", None, None) for n, text in every.items()]
     clashing = {name: F.lit(0) for name in ("score", "row", "pii", "kept", "length")}
     docs = frame(spark, DOCUMENTS, [*table, table[0]]).withColumns(clashing)
     docs.write.parquet(str(tmp_path / "documents.parquet"))

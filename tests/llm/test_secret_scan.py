@@ -135,9 +135,8 @@ def test_damaged_keys_never_raise(key, place, damage):
 def test_whole_texts_are_scanned_and_odd_rows_kept(spark):
     long = f"{prose(1, 50_000)} {b64(RSA)}"
     docs = documents(spark, [*ODD_ROWS, (1, long), (2, "PASSWD:abcdef")])
-    found = rows(scan_secrets(docs.withColumn("secrets", F.lit(1))).selectExpr(
-        "doc_id", "inline_outer(secrets)"
-    ))
+    scanned = scan_secrets(docs.withColumn("secrets", F.lit(1)))
+    found = rows(scanned.selectExpr("doc_id", "inline_outer(secrets)"))
     assert [row for row in found if row[1]] == [
         (1, "private_key", len(long) - len(b64(RSA)), len(long), "pkcs1-rsa"),
         (2, "assign", 0, 13, None),

@@ -57,7 +57,9 @@ class GraphSettings:
             raise ValueError("The threshold must lie in (0, 1), and the graph not be trivial.")
 
 
-def embedding_duplicates(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
+def embedding_duplicates(
+    vectors: DataFrame, settings: GraphSettings = GraphSettings()
+) -> DataFrame:
     """Link rows of ``vec_id, embedding, label`` whose labels are equal and whose cosine is high.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (the other rows linked directly),
@@ -146,7 +148,8 @@ def _true_link_counts(points: DataFrame, settings: GraphSettings) -> np.ndarray:
             for group in by_group.keys() & pc.unique(batch["group"]).to_pylist():
                 (nodes, sample), others = by_group[group], batch.filter(pc.field("group") == group)
                 linked = sample @ unit_rows(others["vector"]).T >= settings.threshold
-                counts[nodes] += (linked & (nodes[:, None] != others["node"].to_numpy())).sum(axis=1)
+                linked &= nodes[:, None] != others["node"].to_numpy()
+                counts[nodes] += linked.sum(axis=1)
         yield pa.record_batch({"node": np.arange(len(counts)), "linked_points": counts})
 
     returns = "node bigint, linked_points bigint"
@@ -232,7 +235,8 @@ def _search_shard(queries: pa.Table, members: pa.Table, settings: GraphSettings)
         np.add.at(linked_rows, of_row[ends].ravel(), copies[ends[::-1]].ravel())
         roots = local_roots(len(nodes), *np.hstack([of_row[ends], [everyone, roots]]))
     names = ["node", "linked_points", "linked_rows", "root"]
-    return pa.table([nodes, linked_points, linked_rows, nodes[roots]], names).filter(linked_rows > 0)
+    counted = pa.table([nodes, linked_points, linked_rows, nodes[roots]], names)
+    return counted.filter(linked_rows > 0)
 
 
 def _verified_links(

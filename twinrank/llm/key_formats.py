@@ -136,9 +136,10 @@ def _openpgp(data: bytes) -> str | None:
     elif header == 0xC5:
         [size] = reader.take(1)
         if size == 255:
-            packet = reader.sized(4)
-        else:
-            packet = reader.take(size if size < 192 else (size - 192) * 256 + reader.take(1)[0] + 192)
+            size = int.from_bytes(reader.take(4))
+        elif size >= 192:
+            size = (size - 192) * 256 + reader.take(1)[0] + 192
+        packet = reader.take(size)
     else:
         return None
     known = len(packet) > 38 and packet[0] in (4, 5, 6) and packet[5] in (1, 17, 19, 22, 27, 28)

@@ -121,9 +121,8 @@ def _ngram_counts(texts: pa.Array) -> SparseRows:
     stays = np.concatenate([[True], ~(blank[1:] & blank[:-1]) | (owners[1:] != owners[:-1])])
     points, owners = points[stays], owners[stays]
 
-    windows = [
-        _count_window(points[start:], owners[start:]) for start in range(0, len(points), _WINDOW_CHARS)
-    ]
+    starts = range(0, len(points), _WINDOW_CHARS)
+    windows = [_count_window(points[start:], owners[start:]) for start in starts]
     keys, counts = map(np.concatenate, zip(*windows))
     if len(windows) > 1:
         keys, place = np.unique(keys, return_inverse=True)

@@ -110,7 +110,7 @@ def _shuffled(value: str, permutation: Permutation, tweak: str) -> str:
 
 
 def _alphabet(symbol: str) -> str:
-    """The letters or digits of a symbol's case and script, taken as its block of 128 code points."""
+    """The letters or digits of a symbol's case, within its block of 128 code points."""
     if not symbol.isalnum():
         return ""
     start, category = kind = ord(symbol) & -128, unicodedata.category(symbol)

@@ -133,7 +133,7 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the group of texts that equal it but for white space, and the one that stays."""
+    """Per document: the texts that equal it but for white space, and the one that stays."""
     return exact_duplicate_groups(read_table(spark, folder, "documents")).drop("row_key")
 
 

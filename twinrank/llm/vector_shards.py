@@ -40,7 +40,7 @@ def overlapping_shards(points: DataFrame, shard_size: int, reach: float) -> Data
     A vector visits the clusters whose border is within ``reach / sqrt(dimensions)`` of it: the
     part of a step of length ``reach`` that typically falls in any one direction.
     """
-    placed = points.select("node", "vector", F.col("group").alias("shard"), F.lit(HOME).alias("role"))
+    placed = points.selectExpr("node", "vector", "`group` AS shard", f"{HOME} AS role")
     settled = placed.limit(0)
     for depth in itertools.count():
         crowded = materialize(
