@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from twinrank.llm.batches import Ragged, ranges, slices
 from twinrank.llm.byte_bpe import ENCODE_BYTES, ByteBPE
 from twinrank.llm.documents import text_or_empty, whole_row
-from twinrank.runtime import block_rows, materialize
+from twinrank.runtime import block_rows, materialize, parallelism
 
 
 class Layout(NamedTuple):
@@ -76,7 +76,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     counts = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     slots = spark.createDataFrame(_slot_table(plan_layouts(counts, capacity)))
 
-    n_shares = np.array([counts.get(n, 0) // block_rows(spark) + 1 for n in range(capacity + 1)])
+    share_rows = min(block_rows(spark), sum(counts.values()) // parallelism(spark) + 1)
+    n_shares = np.array([counts.get(n, 0) // share_rows + 1 for n in range(capacity + 1)])
     share = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(n_shares)[F.col("length")])
     dealt = stored.withColumn("share", share)
     share_end = F.sum("count").over(Window.partitionBy("length").orderBy("share"))
