@@ -58,6 +58,23 @@ def test_batch_size_bounds_the_files(spark, table):
     catalog.replace(spark.range(0, 25, numPartitions=1), table, batch_rows=10)
     assert len(spark.table(table).inputFiles()) == 3
     assert rows(spark.table(table)) == [(n,) for n in range(25)]
+    for batch_rows, n_files in [(5, 8), (None, 9)]:
+        catalog.append(spark.range(0, 25, numPartitions=1), table, batch_rows)
+        assert len(spark.table(table).inputFiles()) == n_files
+
+
+def test_a_table_is_found_in_any_database(spark):
+    name = f"cars_{uuid.uuid4().hex}"
+    catalog.create_table(spark, catalog.scratch_table(spark, name), {"c": "int"})
+    [found] = catalog.find_tables(spark, name)
+    assert catalog.table_columns(spark, found) == ["c"]
+
+
+def test_corrections_can_be_sql_text_or_columns(spark, table, swapped):
+    catalog.append(swapped, table)
+    catalog.delete_and_update(spark, table, delete_where="a = 'p'", new_values={"b": "upper(a)"})
+    catalog.delete_and_update(spark, table, new_values={"a": F.lit("z")})
+    assert rows(spark.table(table)) == [("z", "X")]
 
 
 def test_a_failed_replace_keeps_the_old_table(spark, table):
@@ -86,13 +103,37 @@ def test_a_republish_stopped_mid_swap_can_be_rerun(spark, table, monkeypatch, re
     assert [found.name for found in spark.catalog.listTables(table.split(".")[0])] == ["pairs"]
 
 
+@pytest.mark.parametrize(("next_step", "n_rows"), [("double", 2), ("double again", 4)])
+def test_a_republish_stopped_after_its_swap_is_not_applied_twice(
+    spark, table, monkeypatch, next_step, n_rows
+):
+    drop = catalog.drop_table
+
+    def stop_at_the_old_table(session, name):
+        if catalog.table_exists(session, name):
+            raise InterruptedError
+        drop(session, name)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(catalog, "drop_table", stop_at_the_old_table)
+        catalog.republish(spark, table, lambda pairs: pairs.union(pairs), step="double")
+    catalog.republish(spark, table, lambda pairs: pairs.union(pairs), step=next_step)
+    assert spark.table(table).count() == n_rows
+
+
 def test_values_bind_by_position_or_name_and_stay_data(spark):
     # An injection attempt, made up for the test.
     hostile = "x' OR '1'='1"
     makes = frame(spark, "make string", [("x",), (hostile,)])
-    by_position = statements.select(spark, "SELECT * FROM {t} WHERE make = ?", (hostile,), t=makes)
-    by_name = statements.select(spark, "SELECT * FROM {t} WHERE make = :m", {"m": hostile}, t=makes)
-    assert rows(by_position) == rows(by_name) == [(hostile,)]
+    for markers, values in [("??", (makes, hostile)), ((":t", ":m"), {"t": makes, "m": hostile})]:
+        statement = "SELECT * FROM IDENTIFIER({}) WHERE make = {}".format(*markers)
+        assert rows(statements.select(spark, statement, values)) == [(hostile,)]
+
+
+def test_braces_in_a_statement_are_left_alone(spark):
+    days = frame(spark, "day string", [("2024-01",), ("24-01",)])
+    statement = "SELECT day, '{{a}}' FROM IDENTIFIER(:days) WHERE day RLIKE '^[0-9]{4}-'"
+    assert rows(statements.select(spark, statement, {"days": days})) == [("2024-01", "{{a}}")]
 
 
 def test_an_empty_result_keeps_its_columns(spark, table):

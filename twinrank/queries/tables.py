@@ -16,41 +16,42 @@ BATCH_ROWS = 1_000_000
 YEARLY_SUMMARY = """
     SELECT make, model_year, count(*) AS n_cars, count(DISTINCT model) AS n_models,
            count_if(hybrid) AS n_hybrid
-    FROM {cars} GROUP BY make, model_year
+    FROM IDENTIFIER(:cars) GROUP BY make, model_year
 """
 RECENT_CARS_OF_MAKE = """
     SELECT id, make, model, model_year, trim_description
-    FROM {cars} WHERE make = :make AND model_year >= :since
+    FROM IDENTIFIER(:cars) WHERE make = :make AND model_year >= :since
 """
-DESCRIPTIONS = "SELECT id, make, trim_description FROM {cars}"
+DESCRIPTIONS = "SELECT id, make, trim_description FROM IDENTIFIER(:cars)"
 SHORTLIST_SCRIPT = (
     "DROP TABLE IF EXISTS IDENTIFIER(:target)",
     """CREATE TABLE IDENTIFIER(:target)
        (id bigint, make string, model_year bigint, hybrid boolean) USING parquet""",
-    "INSERT INTO IDENTIFIER(:target) SELECT id, make, model_year, hybrid FROM {cars} WHERE hybrid",
     """INSERT INTO IDENTIFIER(:target)
-       SELECT id, make, model_year, hybrid FROM {cars} WHERE model_year >= 2024""",
+       SELECT id, make, model_year, hybrid FROM IDENTIFIER(:cars) WHERE hybrid""",
+    """INSERT INTO IDENTIFIER(:target)
+       SELECT id, make, model_year, hybrid FROM IDENTIFIER(:cars) WHERE model_year >= 2024""",
 )
 
 
 def sql_select(spark: SparkSession, folder: str, statement: str = YEARLY_SUMMARY) -> DataFrame:
     """Run a SELECT over the cars; by default, a summary per make and model year."""
-    return statements.select(spark, statement, cars=Dataset(spark, folder).cars)
+    return statements.select(spark, statement, {"cars": Dataset(spark, folder).cars})
 
 
 def sql_parameterized(
     spark: SparkSession, folder: str, make: str = "D'Arvenne", since: int = 2018
 ) -> DataFrame:
     """One make's recent cars, selected with bound values."""
-    values = {"make": make, "since": since}
-    return statements.select(spark, RECENT_CARS_OF_MAKE, values, cars=Dataset(spark, folder).cars)
+    values = {"cars": Dataset(spark, folder).cars, "make": make, "since": since}
+    return statements.select(spark, RECENT_CARS_OF_MAKE, values)
 
 
 def sql_select_chunked(
     spark: SparkSession, folder: str, chunk_rows: int = statements.CHUNK_ROWS
 ) -> DataFrame:
     """Export all descriptions, ordered by make and id, as consecutive chunks."""
-    rows = statements.select(spark, DESCRIPTIONS, cars=Dataset(spark, folder).cars)
+    rows = statements.select(spark, DESCRIPTIONS, {"cars": Dataset(spark, folder).cars})
     order = [F.asc_nulls_last("make"), "id"]
     return statements.export_chunks(rows, order, scratch_path(spark, "export"), chunk_rows).read()
 
@@ -58,7 +59,8 @@ def sql_select_chunked(
 def sql_execute(spark: SparkSession, folder: str) -> DataFrame:
     """Run a script that rebuilds a shortlist of hybrid cars and of recent cars."""
     table = catalog.scratch_table(spark, "shortlist")
-    statements.execute(spark, SHORTLIST_SCRIPT, {"target": table}, cars=Dataset(spark, folder).cars)
+    values = {"target": table, "cars": Dataset(spark, folder).cars}
+    statements.execute(spark, SHORTLIST_SCRIPT, values)
     return spark.table(table).select(*catalog.table_columns(spark, table))
 
 
@@ -162,9 +164,9 @@ def table_update_delete(spark: SparkSession, folder: str) -> DataFrame:
     catalog.delete_and_update(
         spark,
         table,
-        delete_where=F.col("model_year") < 2005,
-        update_where=F.col("base_msrp") <= 0,
-        new_values={"base_msrp": F.lit(None)},
+        delete_where="model_year < 2005",
+        update_where="base_msrp <= 0",
+        new_values={"base_msrp": "NULL"},
     )
     return spark.table(table).drop("embedding")
 

@@ -4,17 +4,22 @@ Table names are bound as identifiers, never spliced into SQL. ``batch_rows`` set
 that go into one file; by default each task writes all of its rows at once.
 """
 
-import contextlib
+import hashlib
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from twinrank.functions.columns import named
+from twinrank.functions.columns import named, quoted
 from twinrank.operators.numbering import with_position
 from twinrank.runtime import scratch_path
+from twinrank.sources import statements
+
+# The table property that tells which step of republishing made a table.
+_STEP = "twinrank.step"
 
 
 class ColumnMismatchError(ValueError):
@@ -43,6 +48,12 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def find_tables(spark: SparkSession, name: str) -> list[str]:
+    """The qualified names of the tables called ``name``, in whichever database they are."""
+    found = (f"{quoted(base.name)}.{quoted(name)}" for base in spark.catalog.listDatabases())
+    return [table for table in found if table_exists(spark, table)]
+
+
 def table_columns(spark: SparkSession, table: str) -> list[str]:
     """A table's column names in order; none if the table is missing."""
     return spark.table(table).columns if table_exists(spark, table) else []
@@ -63,13 +74,14 @@ def drop_table(spark: SparkSession, table: str) -> None:
 
 def append(rows: DataFrame, table: str, batch_rows: int | None = None) -> None:
     """Append by column name, creating the table if it is missing."""
-    with _files_of(rows.sparkSession, batch_rows):
-        rows.write.format("parquet").mode("append").saveAsTable(table)
+    if not table_exists(rows.sparkSession, table):
+        create_table(rows.sparkSession, table, rows.schema)
+    _insert(rows, table, batch_rows, "BY NAME")
 
 
 def require_columns(table: str, expected: Iterable[str], offered: Iterable[str]) -> None:
     """Raise ``ColumnMismatchError`` unless both hold the same names, in any order."""
-    expected, offered = set(expected), set(offered)
+    expected, offered = Counter(list(expected)), Counter(list(offered))
     if expected != offered:
         raise ColumnMismatchError(table, expected - offered, offered - expected)
 
@@ -82,8 +94,7 @@ def append_checked(rows: DataFrame, table: str, batch_rows: int | None = None) -
 
 def insert_positional(rows: DataFrame, table: str, batch_rows: int | None = None) -> None:
     """Insert into an existing table by column position, ignoring names."""
-    with _files_of(rows.sparkSession, batch_rows):
-        rows.write.insertInto(table)
+    _insert(rows, table, batch_rows)
 
 
 def replace(rows: DataFrame, table: str, batch_rows: int | None = None) -> None:
@@ -92,19 +103,11 @@ def replace(rows: DataFrame, table: str, batch_rows: int | None = None) -> None:
     The new table is filled beside the old one and swapped in by two renames, so a stop at any
     point leaves one of them whole.
     """
-    spark = rows.sparkSession
-    incoming, outgoing = sibling(table, "_incoming"), sibling(table, "_outgoing")
-    recover(spark, table)
-    create_table(spark, incoming, rows.schema)
-    append_checked(rows, incoming, batch_rows)
-    if table_exists(spark, table):
-        _rename(spark, table, outgoing)
-    _rename(spark, incoming, table)
-    drop_table(spark, outgoing)
+    _swap_in(rows, table, batch_rows, step="")
 
 
 def recover(spark: SparkSession, table: str) -> None:
-    """Tidy up after an interrupted ``replace``, putting the old table back if it was set aside."""
+    """Tidy up after an interrupted ``replace``: undo half a swap, or finish off a whole one."""
     outgoing = sibling(table, "_outgoing")
     if table_exists(spark, outgoing) and not table_exists(spark, table):
         _rename(spark, outgoing, table)
@@ -124,50 +127,76 @@ def republish(
     table: str,
     derive: Callable[[DataFrame], DataFrame],
     batch_rows: int | None = None,
+    step: str = "republish",
 ) -> None:
-    """Replace a table with a frame derived from its current rows."""
+    """Replace a table with a frame derived from its current rows.
+
+    If a run of the same ``step`` was stopped after its swap, this only tidies up, so that
+    ``derive`` is never applied to its own output. Give different changes different steps.
+    """
+    unfinished = table_exists(spark, table) and table_exists(spark, sibling(table, "_outgoing"))
+    asking = f"SHOW TBLPROPERTIES IDENTIFIER(?) ('{_STEP}')"
+    swapped = unfinished and spark.sql(asking, [table]).first().value == _digest(step)
     recover(spark, table)
-    replace(derive(spark.table(table)), table, batch_rows)
+    if not swapped:
+        _swap_in(derive(spark.table(table)), table, batch_rows, step)
 
 
 def delete_and_update(
     spark: SparkSession,
     table: str,
     *,
-    delete_where: Column | None = None,
-    update_where: Column | None = None,
-    new_values: Mapping[str, Column] | None = None,
+    delete_where: Column | str = "false",
+    update_where: Column | str = "true",
+    new_values: Mapping[str, Column | str] | None = None,
 ) -> None:
     """Delete some rows, then set ``new_values`` on others, in one rewrite of the table.
 
-    Parquet tables accept neither ``DELETE`` nor ``UPDATE``. As in SQL, a null condition is not
-    met, and an update without a condition applies to every row.
+    Parquet tables accept neither ``DELETE`` nor ``UPDATE``. Conditions and values are columns
+    or SQL expressions. As in SQL, a null condition is not met.
     """
+    deleted, chosen = _expression(delete_where), _expression(update_where)
+    values = {name: _expression(value) for name, value in (new_values or {}).items()}
 
     def corrected(rows: DataFrame) -> DataFrame:
-        if delete_where is not None:
-            rows = rows.where(~delete_where.eqNullSafe(True))
-        chosen = F.lit(True) if update_where is None else update_where
-        return rows.withColumns(
+        return rows.where(~deleted.eqNullSafe(True)).withColumns(
             {
                 name: F.when(chosen, value.cast(rows.schema[name].dataType)).otherwise(named(name))
-                for name, value in (new_values or {}).items()
+                for name, value in values.items()
             }
         )
 
-    republish(spark, table, corrected)
+    republish(spark, table, corrected, step=repr((deleted, chosen, values)))
+
+
+def _swap_in(rows: DataFrame, table: str, batch_rows: int | None, step: str) -> None:
+    spark = rows.sparkSession
+    incoming, outgoing = sibling(table, "_incoming"), sibling(table, "_outgoing")
+    recover(spark, table)
+    create_table(spark, incoming, rows.schema)
+    if step:
+        marking = f"ALTER TABLE IDENTIFIER(?) SET TBLPROPERTIES ('{_STEP}' = '{_digest(step)}')"
+        spark.sql(marking, [incoming])
+    append_checked(rows, incoming, batch_rows)
+    if table_exists(spark, table):
+        _rename(spark, table, outgoing)
+    _rename(spark, incoming, table)
+    drop_table(spark, outgoing)
+
+
+def _insert(rows: DataFrame, table: str, batch_rows: int | None, matching: str = "") -> None:
+    """In SQL, where an option holds for one write; a writer's are ignored by an existing table."""
+    options = f"WITH ('maxRecordsPerFile' = {int(batch_rows)})" if batch_rows else ""
+    inserting = f"INSERT INTO IDENTIFIER(?) {options} {matching} SELECT * FROM IDENTIFIER(?)"
+    statements.select(rows.sparkSession, inserting, [table, rows])
+
+
+def _expression(value: Column | str) -> Column:
+    return F.expr(value) if isinstance(value, str) else value
 
 
-@contextlib.contextmanager
-def _files_of(spark: SparkSession, batch_rows: int | None) -> Iterator[None]:
-    """Limit rows per file through the session, as writes to an existing table ignore options."""
-    setting = "spark.sql.files.maxRecordsPerFile"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, batch_rows or before)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def _digest(step: str) -> str:
+    return hashlib.sha256(step.encode()).hexdigest()
 
 
 def _rename(spark: SparkSession, table: str, new_name: str) -> None:

@@ -1,5 +1,7 @@
 """Run a caller's SQL, and export an ordered result in chunks."""
 
+import contextlib
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -16,24 +18,31 @@ CHUNK_ROWS = 1_000_000
 Values = Sequence[Any] | Mapping[str, Any] | None
 
 
-def select(
-    spark: SparkSession, statement: str, values: Values = None, **frames: DataFrame
-) -> DataFrame:
-    """Run a query; the result keeps its column names and types even when it is empty.
+def select(spark: SparkSession, statement: str, values: Values = None) -> DataFrame:
+    """Run a query as written; the result keeps its column names and types even when it is empty.
 
     ``values`` fill ``?`` markers by position or ``:name`` markers by name, and are never read
-    as SQL. ``{name}`` in the statement stands for the frame passed under that name.
+    as SQL. A DataFrame among them is bound as the name of a view, for ``IDENTIFIER(:name)``.
     """
-    bound = dict(values) if isinstance(values, Mapping) else list(values or ())
-    return spark.sql(statement, bound or None, **frames)
+    with contextlib.ExitStack() as views:
 
+        def bind(value: Any) -> Any:
+            if not isinstance(value, DataFrame):
+                return value
+            view = f"twinrank_{uuid.uuid4().hex}"
+            value.createTempView(view)
+            views.callback(spark.catalog.dropTempView, view)
+            return view
 
-def execute(
-    spark: SparkSession, statements: Iterable[str], values: Values = None, **frames: DataFrame
-) -> None:
+        if isinstance(values, Mapping):
+            return spark.sql(statement, {name: bind(value) for name, value in values.items()})
+        return spark.sql(statement, list(map(bind, values or ())) or None)
+
+
+def execute(spark: SparkSession, statements: Iterable[str], values: Values = None) -> None:
     """Run statements that create, fill or drop tables, in order, stopping at the first error."""
     for statement in statements:
-        select(spark, statement, values, **frames)
+        select(spark, statement, values)
 
 
 @dataclass(frozen=True)
