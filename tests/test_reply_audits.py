@@ -18,6 +18,11 @@ CASES = [
         "ungrounded",
         ["engin", "jet"],
     ),
+    (ANSWERABLE, "Heated seats, roof rails and a jet engine", "ungrounded", ["engin", "jet"]),
+    (ANSWERABLE, "Avel heated seats cost 99,999", "ungrounded", ["99999", "cost"]),
+    (ANSWERABLE, "The Avel has no heated seats", "ungrounded", ["not heat", "not seat"]),
+    (ANSWERABLE, "Its seats are heated, but it doesn't have a hitch.", "grounded", []),
+    (ANSWERABLE, "It has a hitch.", "ungrounded", ["hitch"]),
     (ANSWERABLE, "I don't know.", "admitted", []),
     (ANSWERABLE, "I do not know. It flies.", "ungrounded", ["fli"]),
     (ANSWERABLE, " \n", "empty", []),
@@ -45,7 +50,8 @@ def test_verdicts(spark, either_plan):
         "query_id bigint, id bigint",
         [(ANSWERABLE, 1), (ANSWERABLE, 1), (OFF_TOPIC, 1), (WITHOUT_SOURCES, None)],
     )
-    corpus = frame(spark, "id bigint, text string", [(1, "Avel with heated seats and roof rails")])
+    described = [(1, "Avel with heated seats and roof rails; no hitch")]
+    corpus = frame(spark, "id bigint, text string", described)
     checked = check_grounding(replies, questions, sources, corpus, F.col("text"), Analyzer())
     assert rows(checked.select("reply_id", "verdict", "unsupported_terms", "flagged")) == [
         (number, verdict, terms, verdict in ("ungrounded", "missed_admission"))

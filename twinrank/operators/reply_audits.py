@@ -15,7 +15,13 @@ from twinrank.operators.prompts import fetch_sources
 from twinrank.runtime import materialize, spread
 
 _CITATION = r"\[([^\[\]]*+)\]"
-_STATEMENT_END = r"(?<=[.!?])\s+|[\r\n]+"
+_CLAUSE_END = (
+    r"(?i)[.!?,;:](?:\s|$)|[\r\n()]|\b(?:and|but|plus|with|while|whereas|although|as well as)\b"
+)
+_NEGATION = r"(?i)\b(?:no|not|never|neither|without|lacks?|lacking|cannot|\w+n['’]t)\b"
+_DIGIT_GROUPING = r"(?<=\d),(?=\d{3}\b)"
+# Marks a lexeme that stands after a negation in its clause; no lexeme holds a space.
+_NEGATED = "not "
 _ADMISSION = (
     r"(?i)\b(?:do(?:es)?(?: not|n['’]t)|can(?: ?not|['’]t)) (?:know|say|tell|find|answer|mention)\b"
     r"|\b(?:no|not enough) information\b"
@@ -76,9 +82,11 @@ def check_grounding(
 ) -> DataFrame:
     """Flag replies that say what their sources don't, or that should have admitted not knowing.
 
-    A reply is cut into statements, leaving out citations and admissions. A statement is
-    ungrounded if the sources hold less than ``min_support`` of its lexemes; ``unsupported_terms``
-    lists all that they lack. A question is ``answerable`` if its sources hold any of its lexemes.
+    A reply is cut into statements at punctuation and conjunctions, leaving out citations and
+    admissions. A statement is ungrounded if the sources lack a number in it, or hold no more than
+    ``min_support`` of its lexemes. A lexeme after a negation is another than the plain one, in
+    replies and sources alike, and a denial needs full support. ``unsupported_terms`` lists all that
+    the sources lack. A question is ``answerable`` if they hold any of its lexemes either way.
 
     ``verdict`` is the first that applies: ``empty`` for a null or blank reply,
     ``missed_admission`` for an unanswerable question without an admission, ``ungrounded``,
@@ -87,13 +95,15 @@ def check_grounding(
     listed = sources.select("query_id", "id").distinct()
     support = materialize(
         fetch_sources(listed, corpus, source_text.alias("text"))
-        .select("query_id", F.explode(analyzer.lexemes("text")).alias("lexeme"))
+        .select("query_id", F.explode(_clauses(F.col("text"))).alias("clause"))
+        .select("query_id", F.explode(_signed_lexemes(F.col("clause"), analyzer)).alias("lexeme"))
         .distinct()
         .withColumn("supported", F.lit(True))
     )
+    unsigned = F.replace("lexeme", F.lit(_NEGATED))
     answerable = (
         questions.select("query_id", F.explode(analyzer.lexemes("question")).alias("lexeme"))
-        .join(support, ["query_id", "lexeme"])
+        .join(support.withColumn("lexeme", unsigned), ["query_id", "lexeme"])
         .select("query_id", F.col("supported").alias("answerable"))
         .distinct()
     )
@@ -129,6 +139,8 @@ def _count_ungrounded(terms: DataFrame, support: DataFrame, min_support: float)
     is_term = F.col("lexeme") != ""
     unsupported = F.when(is_term & F.col("supported").isNull(), F.col("lexeme"))
     n_supported = F.col("n_terms") - F.size("lacking")
+    too_few = (F.size("lacking") > 0) & (n_supported <= F.col("n_terms") * min_support)
+    decisive = F.exists("lacking", lambda term: term.startswith(_NEGATED) | term.rlike(r"\p{N}"))
     return (
         salted_join(terms, support, ["query_id", "lexeme"], "reply_id", "left")
         .repartition("reply_id")
@@ -137,7 +149,7 @@ def _count_ungrounded(terms: DataFrame, support: DataFrame, min_support: float)
         .groupBy(*reply)
         .agg(
             F.count_if(F.col("n_terms") > 0).alias("n_statements"),
-            F.count_if(n_supported < F.col("n_terms") * min_support).alias("n_ungrounded"),
+            F.count_if(too_few | decisive).alias("n_ungrounded"),
             F.flatten(F.collect_list("lacking")).alias("lacking"),
         )
     )
@@ -146,7 +158,7 @@ def _count_ungrounded(terms: DataFrame, support: DataFrame, min_support: float)
 def _statement_terms(replies: DataFrame, analyzer: Analyzer) -> DataFrame:
     """A row per lexeme of each statement, or one with an empty lexeme if it has none."""
     facts = replace(analyzer, stop_words=analyzer.stop_words | FRAMING_WORDS)
-    statements = F.split(F.regexp_replace("reply", _CITATION, " "), _STATEMENT_END)
+    statements = _clauses(F.regexp_replace("reply", _CITATION, " "))
     claim = F.when(~F.col("statement").rlike(_ADMISSION), F.col("statement"))
     return (
         spread(replies.fillna({"reply": ""}), "reply_id")
@@ -158,7 +170,17 @@ def _statement_terms(replies: DataFrame, analyzer: Analyzer) -> DataFrame:
             statements.alias("statements"),
         )
         .select("*", F.posexplode_outer("statements").alias("statement_no", "statement"))
-        .withColumn("lexeme", F.explode_outer(facts.lexemes(claim)))
+        .withColumn("lexeme", F.explode_outer(_signed_lexemes(claim, facts)))
         .fillna({"lexeme": ""})
         .drop("statements", "statement")
     )
+
+
+def _clauses(text: Column) -> Column:
+    return F.split(F.regexp_replace(text, _DIGIT_GROUPING, ""), _CLAUSE_END)
+
+
+def _signed_lexemes(clause: Column, analyzer: Analyzer) -> Column:
+    """A clause's lexemes, with those after its first negation marked."""
+    stated, denied = (analyzer.lexemes(F.get(F.split(clause, _NEGATION, 2), n)) for n in (0, 1))
+    return F.concat(stated, F.transform(denied, lambda lexeme: F.concat(F.lit(_NEGATED), lexeme)))
