@@ -1,20 +1,21 @@
 """A local embedder that imitates an outside model, learnt from texts and their vectors.
 
-A text's vector is a base vector plus one learnt vector per lexeme it holds, fitted by ridge
-regression. Training is two scans whatever the corpus size: one picks the vocabulary, the other
-adds up the normal equations, whose size depends on the vocabulary alone.
+A text's vector is a base vector plus learnt vectors for the lexemes it holds, fitted by ridge
+regression. Every lexeme is hashed into two of a fixed number of features, so that few are
+confused in both. Training is then one scan that adds up normal equations of a fixed size, however
+large the corpus and its vocabulary.
 """
 
 import functools
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from twinrank.functions.analysis import Analyzer
+from twinrank.functions.analysis import ENGLISH_STOP_WORDS
 from twinrank.functions.matrices import as_lists, as_matrix, row_steps, usable_rows
 from twinrank.functions.stemming import stem
 from twinrank.functions.vectors import DIMENSIONS
@@ -22,17 +23,15 @@ from twinrank.models import Embedder, find_tokens
 from twinrank.operators.sums import sum_matrices
 from twinrank.sources.batch_table import BatchTable
 
-VOCABULARY_SIZE = 1024
-MAX_VOCABULARY_SIZE = 4096
-# The lexeme under which the base vector is stored; no token is empty.
-_BASE = ""
+N_FEATURES = 2048
+# The feature that every text has.
+_BASE = 0
 
 
 @dataclass(frozen=True, eq=False)
 class LinearEmbedder:
-    """Lexemes and their vectors. An instance is a loader that any embedding job accepts."""
+    """One vector per feature. An instance is a loader that any embedding job accepts."""
 
-    lexemes: list[str]
     vectors: np.ndarray
 
     @classmethod
@@ -40,27 +39,16 @@ class LinearEmbedder:
         cls,
         corpus: DataFrame,
         text: Column,
-        vocabulary_size: int = VOCABULARY_SIZE,
+        size: int = N_FEATURES,
         penalty: float = 0.1,
         dims: int = DIMENSIONS,
     ) -> "LinearEmbedder":
-        """Learn from every row that has a text and a usable ``embedding``."""
-        if vocabulary_size > MAX_VOCABULARY_SIZE:
-            raise ValueError(f"The vocabulary holds at most {MAX_VOCABULARY_SIZE} lexemes.")
+        """Learn ``size`` features from every row that has a text and a usable ``embedding``."""
         examples = corpus.select(text.alias("text"), "embedding").dropna(subset="text")
-        commonest = (
-            examples.select(F.explode(Analyzer().lexemes("text")).alias("lexeme"))
-            .groupBy("lexeme")
-            .count()
-            .orderBy(F.desc("count"), "lexeme")
-            .take(vocabulary_size)
-        )
-        lexemes = [_BASE, *sorted(row.lexeme for row in commonest)]
-        size = len(lexemes)
 
         def add_batch(totals: np.ndarray, batch: pa.RecordBatch) -> None:
             usable, targets = usable_rows(batch["embedding"], dims)
-            featurize, texts = _featurizer(lexemes), batch["text"].take(usable).to_pylist()
+            featurize, texts = _featurizer(size), batch["text"].take(usable).to_pylist()
             targets /= np.linalg.norm(targets, axis=1, keepdims=True)
             for step in row_steps(len(texts), size):
                 features = featurize(texts[step])
@@ -71,10 +59,10 @@ class LinearEmbedder:
         # Not ``linalg.solve``: its threaded LU can deadlock in a process that has forked a JVM.
         spectrum, basis = np.linalg.eigh(totals[:, :size])
         vectors = (basis / (np.maximum(spectrum, 0) + penalty)) @ (basis.T @ totals[:, size:])
-        return cls(lexemes, vectors.astype(np.float32))
+        return cls(vectors.astype(np.float32))
 
     def __call__(self) -> Embedder:
-        featurize, weights = _featurizer(self.lexemes), self.vectors
+        featurize, weights = _featurizer(len(self.vectors)), self.vectors
 
         def embed(texts: list[str]) -> np.ndarray:
             vectors = np.empty((len(texts), weights.shape[1]), np.float32)
@@ -88,30 +76,31 @@ class LinearEmbedder:
         return embed
 
     def save(self, store: BatchTable) -> None:
-        """Store the model as rows of ``lexeme, vector``."""
-        table = pa.table({"lexeme": self.lexemes, "vector": as_lists(self.vectors)})
+        """Store the model as rows of ``feature, vector``."""
+        table = pa.table({"feature": range(len(self.vectors)), "vector": as_lists(self.vectors)})
         store.replace(store.spark.createDataFrame(table))
 
     @classmethod
     def load(cls, store: BatchTable) -> "LinearEmbedder":
         """Read a saved model."""
-        table = store.read().toArrow().sort_by("lexeme")
-        return cls(table["lexeme"].to_pylist(), as_matrix(table["vector"]).astype(np.float32))
+        table = store.read().toArrow().sort_by("feature")
+        return cls(as_matrix(table["vector"]).astype(np.float32))
 
 
-def _featurizer(lexemes: list[str]) -> Callable[[list[str]], np.ndarray]:
-    """Texts as rows with 1 for the base vector and a unit-length set of their known lexemes."""
-    columns = {lexeme: column for column, lexeme in enumerate(lexemes)}
+def _featurizer(size: int) -> Callable[[list[str]], np.ndarray]:
+    """Texts as rows with 1 for the base vector and a unit-length set of their lexemes' features."""
 
     @functools.lru_cache(1 << 18)
-    def column_of(token: str) -> int | None:
-        return columns.get(stem(token))
+    def features_of(token: str) -> tuple[int, ...]:
+        digest = hashlib.blake2b(stem(token).encode(), digest_size=8).digest()
+        return tuple(1 + int.from_bytes(half) % (size - 1) for half in (digest[:4], digest[4:]))
 
     def featurize(texts: list[str]) -> np.ndarray:
-        features = np.zeros((len(texts), len(lexemes)), np.float32)
-        features[:, columns[_BASE]] = 1.0
+        features = np.zeros((len(texts), size), np.float32)
+        features[:, _BASE] = 1.0
         for row, text in zip(features, texts):
-            if held := list(set(map(column_of, find_tokens(text))) - {None}):
+            words = set(find_tokens(text)) - ENGLISH_STOP_WORDS
+            if held := list(set().union(*map(features_of, words))):
                 row[held] = len(held) ** -0.5
         return features
 
