@@ -77,6 +77,19 @@ def test_bulk_search_equals_plain_search_among_many_copies(spark, either_plan):
     assert_same(fulltext.bulk_keyword_search(*arguments), fulltext.keyword_search(*arguments))
 
 
+def test_log_search_through_shared_anchors_loses_no_match(spark, either_plan):
+    chance = random.Random(2)
+    vocabulary = [f"w{number}" for number in range(40)]
+    texts = [[*chance.sample(vocabulary, 12), *["rare"] * (n % 9 == 0)] for n in range(300)]
+    asked = [chance.sample(vocabulary, n % 6) + ["rare"] * (n % 4 > 0) for n in range(200)]
+    corpus, questions = corpus_of(spark, map(" ".join, texts)), map(" ".join, asked)
+    arguments = (corpus, questions_of(spark, questions), F.col("text"), ANALYZER)
+    assert_same(fulltext.bulk_keyword_search(*arguments), fulltext.keyword_search(*arguments))
+    hopeless = {frozenset(terms) for terms in asked if not any(map(set(terms).issubset, texts))}
+    found = rows(fulltext.unmatched_term_sets(*arguments))
+    assert [terms for terms, *_ in found] == sorted(map(sorted, hopeless))
+
+
 def test_relaxing_drops_unknown_then_commonest_terms(spark):
     corpus = corpus_of(spark, ["red gear", "red bolt", "red ring", "blue ring"])
     questions = questions_of(spark, ["red gear", "zzz red blue ring", "gear bolt", "zzz"])

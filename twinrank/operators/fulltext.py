@@ -1,9 +1,10 @@
 """Full-text search: a row matches a question if it holds all of the question's lexemes.
 
-Matching is a set-containment join. Each question is filed under one *anchor* lexeme and meets
-only the documents that hold it; the other lexemes are checked on the joined row. So nothing is
-regrouped by question and document, and a common word costs nothing unless a question has no
-rarer one.
+Matching is a set-containment join. Each question is filed under an *anchor* and meets only the
+documents that hold it; the other lexemes are checked on the joined row. So nothing is regrouped by
+question and document. For a few questions the anchor is one lexeme. For a whole log it is the
+three rarest, which a document reaches step by step, so that its work follows the questions that it
+nearly matches rather than all that share a word with it.
 
 *Documents* are rows of ``id, entries`` and *term sets* rows of ``query_id, terms``.
 """
@@ -19,12 +20,14 @@ from twinrank.functions.scoring import comparable, cover_density
 from twinrank.operators.joins import fits_broadcast, salted_join, share_results
 from twinrank.operators.limits import Limit, admitted, question_bounds, row_values
 from twinrank.operators.ranking import LIST_SIZE, best_first, top_k, with_rank
-from twinrank.runtime import materialize, parallelism
+from twinrank.runtime import block_rows, materialize, parallelism, side_by_side
 
-# How many lexemes besides the anchor are screened by hash before the exact check.
-_SCREENED_TERMS = 3
-# Documents with more lexemes skip the screen in a shuffled join rather than repeat their hashes.
-_MAX_SHUFFLED_HASHES = 512
+# How many terms make the anchor when there are very many questions.
+_LOG_ANCHOR = 3
+# With more ways to go on from a partial anchor, a document tries its own lexemes instead.
+_LISTED_BRANCHES = 16
+# How much larger each share of the corpus is than the last, in a search for any one match.
+_SHARE_GROWTH = 16
 
 
 def documents(
@@ -96,28 +99,34 @@ def rarest_first(sets: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def matches(docs: DataFrame, sets: DataFrame, limits: Sequence[Limit] = ()) -> DataFrame:
+def matches(
+    docs: DataFrame, sets: DataFrame, limits: Sequence[Limit] = (), anchor_terms: int = 1
+) -> DataFrame:
     """Every set and document that holds it whole, with ``n_covers`` and ``text_score``.
 
-    The first term of a set is its anchor. Further columns of ``docs`` are kept.
+    The first ``anchor_terms`` of a set are its anchor. Further columns of ``docs`` are kept.
     """
     term_positions = F.transform(
         "terms", lambda term: F.get("positions", F.array_position("lexemes", term) - 1)
     )
     kept = ["query_id", *(name for name in docs.columns if name != "entries")]
     return (
-        _containing(docs, sets, limits)
+        _containing(docs, sets, anchor_terms, limits)
         .select(*kept, cover_density(term_positions).alias("covers"))
         .select(*kept, "covers.*")
     )
 
 
 def best_matches(
-    docs: DataFrame, sets: DataFrame, k: int = LIST_SIZE, limits: Sequence[Limit] = ()
+    docs: DataFrame,
+    sets: DataFrame,
+    k: int = LIST_SIZE,
+    limits: Sequence[Limit] = (),
+    anchor_terms: int = 1,
 ) -> DataFrame:
     """Each set's ``k`` best matches: ``query_id, id, text_score, keyword_rank``."""
     order = best_first("text_score")
-    best = top_k(matches(docs, sets, limits), ["query_id"], order, k)
+    best = top_k(matches(docs, sets, limits, anchor_terms), ["query_id"], order, k)
     if "copies" in docs.columns:
         best = top_k(best.withColumn("id", F.explode("copies")), ["query_id"], order, k)
     best = best.select("query_id", "id", "text_score")
@@ -142,12 +151,15 @@ def bulk_keyword_search(
 ) -> DataFrame:
     """The result of ``keyword_search``, planned for very many questions.
 
-    It pays for extra passes to search each distinct set and text once, by its rarest term.
+    It pays for extra passes to search each distinct set and text once, by its rarest terms.
     """
-    askers = term_sets(questions, analyzer).withColumn("shared_id", fingerprint("terms"))
+    askers, docs = side_by_side(
+        corpus.sparkSession,
+        lambda: term_sets(questions, analyzer).withColumn("shared_id", fingerprint("terms")),
+        lambda: distinct_documents(corpus, text, analyzer, k),
+    )
     sets = askers.select(F.col("shared_id").alias("query_id"), "terms").distinct()
-    docs = distinct_documents(corpus, text, analyzer, k)
-    hits = best_matches(docs, _satisfiable(rarest_first(sets, docs)), k)
+    hits = best_matches(docs, _satisfiable(rarest_first(sets, docs)), k, anchor_terms=_LOG_ANCHOR)
     return share_results(askers, hits).select("query_id", F.inline("results"))
 
 
@@ -165,7 +177,7 @@ def relaxed_search(
     first_absent = F.get(F.array_except("terms", "lexemes"), 0)
     n_held = F.coalesce(F.array_position("terms", first_absent) - 1, F.size("terms"))
     reach = (
-        _anchored(docs, ordered.drop("unknown"), F.lit(True), F.lit(True))
+        _anchored(docs, ordered.drop("unknown"), 1)
         .groupBy("query_id")
         .agg(F.max(n_held).cast("int").alias("n_kept"))
     )
@@ -191,11 +203,10 @@ def unmatched_term_sets(
     )
     docs = distinct_documents(corpus, text, analyzer, k=1).drop("copies")
     ordered = rarest_first(asked, docs)
-    matched = _containing(docs, _satisfiable(ordered)).select("query_id").distinct()
-    return (
-        asked.join(ordered.drop("terms"), "query_id")
-        .join(matched, "query_id", "left_anti")
-        .select("terms", "n_asks", F.col("unknown").alias("unknown_terms"))
+    known = F.size("unknown") == 0
+    unmatched = ordered.where(~known).unionByName(_never_matched(docs, ordered.where(known)))
+    return asked.join(unmatched.drop("terms"), "query_id").select(
+        "terms", "n_asks", F.col("unknown").alias("unknown_terms")
     )
 
 
@@ -203,37 +214,79 @@ def _satisfiable(ordered: DataFrame) -> DataFrame:
     return ordered.where(F.size("unknown") == 0).drop("unknown")
 
 
-def _containing(docs: DataFrame, sets: DataFrame, limits: Sequence[Limit] = ()) -> DataFrame:
-    """Join sets to the admitted documents that hold all their terms, screening by hash first."""
-    probes = {
-        f"_probe_{number}": F.hash(F.coalesce(F.get("terms", number), F.get("terms", 0)))
-        for number in range(1, _SCREENED_TERMS + 1)
-    }
-    screen = admitted(limits)
-    for probe in probes:
-        screen &= F.coalesce(F.array_contains("_hashes", F.col(probe)), F.lit(True))
+def _never_matched(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Search growing shares of the documents, and retire every set at its first match.
+
+    A set with many matches is gone after a small share, so those are never listed.
+    """
+    n_docs, searched, reach = docs.count(), 0, block_rows(docs.sparkSession)
+    while searched < n_docs:
+        share = docs.where(F.pmod(F.xxhash64("id"), n_docs).between(searched, reach - 1))
+        matched = _containing(share, sets, _LOG_ANCHOR).select("query_id").distinct()
+        sets = materialize(sets.join(matched, "query_id", "left_anti"))
+        searched, reach = reach, reach * _SHARE_GROWTH
+    return sets
+
+
+def _containing(
+    docs: DataFrame, sets: DataFrame, anchor_terms: int, limits: Sequence[Limit] = ()
+) -> DataFrame:
+    """Join sets to the admitted documents that hold all their terms."""
+    holds_next = F.coalesce(F.array_contains("lexemes", F.get("terms", anchor_terms)), F.lit(True))
     holds_all = F.size(F.array_except("terms", "lexemes")) == 0
-    return _anchored(docs, sets.withColumns(probes), screen, admitted(limits) & holds_all)
+    candidates = _anchored(docs, sets, anchor_terms)
+    return candidates.where(admitted(limits) & F.when(holds_next, holds_all))
 
 
-def _anchored(docs: DataFrame, sets: DataFrame, screen: Column, condition: Column) -> DataFrame:
-    """Join sets to the documents that hold their anchor and meet ``condition``.
+def _anchored(docs: DataFrame, sets: DataFrame, anchor_terms: int) -> DataFrame:
+    """Join sets to the documents that hold their first ``anchor_terms`` terms.
 
-    ``screen`` is a cheap test that the condition implies, on a document's ``_hashes`` in place of
-    its lexemes. When the join must shuffle, only the pairs that pass go on to meet the positions.
+    While the sets fit a broadcast, no document moves. Otherwise only ids and hashes of partial
+    anchors are shuffled, and each step looks a document's lexemes up again.
     """
     docs = docs.withColumns(
         {"lexemes": F.col("entries.lexeme"), "positions": F.col("entries.positions")}
     ).drop("entries")
-    hashes = F.transform("lexemes", lambda lexeme: F.hash(lexeme))
-    anchor = F.explode_outer("lexemes").alias("_anchor")
-    filed = sets.withColumn("_anchor", F.get("terms", 0))
-
-    if fits_broadcast(sets):
-        held = docs.withColumn("_hashes", hashes).select("*", anchor)
-        return held.join(F.broadcast(filed), "_anchor").where(F.when(screen, condition))
-
-    short_hashes = F.when(F.size("lexemes") <= _MAX_SHUFFLED_HASHES, hashes)
-    held = docs.withColumn("_hashes", short_hashes).select("*", anchor)
-    pairs = salted_join(held.drop("lexemes", "positions"), filed, "_anchor", "id").where(screen)
-    return pairs.select(*sets.columns, "id").join(docs, "id").where(condition)
+    in_place = fits_broadcast(sets)
+
+    def meet(reached: DataFrame, filed: DataFrame, needed: DataFrame) -> DataFrame:
+        if in_place:
+            return reached.join(F.broadcast(filed), "_anchor")
+        met = salted_join(reached.select("id", "_anchor"), filed, "_anchor", "id")
+        return met.join(needed, "id")
+
+    reached = docs.withColumn("_term", F.explode_outer("lexemes"))
+    reached = reached.withColumn("_anchor", F.xxhash64("_term"))
+    branches = _branches(sets, anchor_terms) if anchor_terms > 1 else None
+    for _ in range(1, anchor_terms):
+        reached = (
+            meet(reached, branches, docs.select("id", "lexemes"))
+            .withColumn("_term", F.explode(F.coalesce("_next", "lexemes")))
+            .where(F.isnull("_next") | F.array_contains("lexemes", F.col("_term")))
+            .withColumn("_anchor", F.xxhash64("_anchor", "_term"))
+            .drop("_next")
+        )
+    return meet(reached, sets.withColumn("_anchor", _anchor(anchor_terms)), docs)
+
+
+def _branches(sets: DataFrame, anchor_terms: int) -> DataFrame:
+    """Each partial ``_anchor`` with the terms that can come ``_next``; null if there are many."""
+    steps = (
+        F.struct(_anchor(length).alias("_anchor"), _term(length).alias("term"))
+        for length in range(1, anchor_terms)
+    )
+    distinct = sets.select(F.inline(F.array(*steps))).distinct()
+    listed = F.when(F.count("*") <= _LISTED_BRANCHES, F.collect_list("term")).alias("_next")
+    few = top_k(distinct, ["_anchor"], ["term"], _LISTED_BRANCHES + 1)
+    return materialize(few.groupBy("_anchor").agg(listed))
+
+
+def _anchor(length: int) -> Column:
+    """The hash of a set's first terms, chained as a document builds it."""
+    earlier = [_anchor(length - 1)] if length > 1 else []
+    return F.xxhash64(*earlier, _term(length - 1))
+
+
+def _term(place: int) -> Column:
+    """A set's term at ``place``. A shorter set repeats its first, which changes no match."""
+    return F.coalesce(F.get("terms", place), F.get("terms", 0))
