@@ -53,6 +53,28 @@ def test_a_snapshot_supersedes_earlier_batches_without_disturbing_readers(spark,
     assert store.superseded_folders() == [store.batches()[0].folder]
 
 
+def test_a_replay_is_recognised_after_compactions_and_across_shelves(spark, store, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "next_number", lambda table: 9998)
+        store.append(spark.range(2), "last")
+    store.compact().compact().append(spark.range(2), "last")
+    assert rows(store.read()) == [(0,), (1,)]
+    assert [batch.number for batch in store.live_batches()] == [10_000]
+
+
+def test_late_repeats_make_no_batch_read_or_shuffle_all_history(spark, store, capsys):
+    for start in range(0, 60_000, 10_000):
+        batch = spark.range(start, start + 10_000).union(spark.range(3)).distinct()
+        store.append(store.unseen(batch, "id")).compact()
+    assert store.read().count() == 60_000 and len(store.live_batches()) == 1
+
+    new = store.unseen(frame(spark, "id bigint", [(2,), (59_999,), (60_000,)]), "id")
+    new.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin LeftSemi" in plan and "LessThanOrEqual(id,2)" in plan
+    assert rows(new) == [(60_000,)]
+
+
 def test_a_batch_name_cannot_leave_the_folder(spark, store):
     with pytest.raises(ValueError, match="batch name"):
         store.append(spark.range(1), "../elsewhere")

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +37,13 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows evenly over every core, by a key that is about unique.
+def spread(rows: DataFrame, *key: str, min_tasks: int = 1) -> DataFrame:
+    """Deal rows evenly over every core, or over ``min_tasks``, by a key that is about unique.
 
     The key is hashed first. Spark would skip a repartition by the key that an earlier shuffle
     used, and then merge that shuffle's partitions after all.
     """
-    return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(*key))
+    return rows.repartition(max(parallelism(rows.sparkSession), min_tasks), F.xxhash64(*key))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,6 +69,19 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can read."""
+    location, file_system = _located(spark, path)
+    return file_system.exists(location)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder of any store that Spark can read; none if it is missing."""
+    location, file_system = _located(spark, path)
+    found = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [status.getPath().getName() for status in found]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -81,5 +95,11 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
         return tuple(step.result() for step in running)
 
 
+def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    context = spark.sparkContext
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location, location.getFileSystem(context._jsc.hadoopConfiguration())
+
+
 def _is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

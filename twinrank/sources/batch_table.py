@@ -3,22 +3,28 @@
 Every batch is an ordinary Spark write to a folder of its own, and counts once Spark has left its
 ``_SUCCESS`` marker there. A half-written batch is therefore invisible, and a named batch is
 written once however often it is offered. Nothing is overwritten or deleted. One job at a time
-may write to a table.
+may write to a table. Folders are shelved by the hundred and listed from the newest back, so the
+cost of a read or write does not grow with the batches that a snapshot has superseded.
 """
 
+import functools
+import operator
 import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-from twinrank.runtime import literal_path, scratch_path
+from twinrank.operators.joins import broadcast_if_small
+from twinrank.runtime import list_folder, literal_path, path_exists, scratch_path
 
 _BATCH_NAME = r"[\w.-]+"
 _FOLDER = re.compile(rf"(\d+)-(append|snapshot)-({_BATCH_NAME})-[0-9a-f]{{12}}")
+_UNNAMED = "_"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -49,7 +55,7 @@ class BatchTable:
         return cls(spark, scratch_path(spark, label))
 
     def append(self, rows: DataFrame, name: str | None = None) -> "BatchTable":
-        """Add rows, unless a batch of this name was already written."""
+        """Add rows, unless a live batch or the last named one before them has this name."""
         return self._write(rows, "append", name)
 
     def replace(self, rows: DataFrame, name: str | None = None) -> "BatchTable":
@@ -62,7 +68,7 @@ class BatchTable:
 
     def exists(self) -> bool:
         """Whether any batch has been written."""
-        return bool(self.batches())
+        return self.last_batch() is not None
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
@@ -73,7 +79,7 @@ class BatchTable:
 
     def read_parts(self) -> tuple[DataFrame | None, DataFrame | None]:
         """The latest snapshot and the rows appended since, each ``None`` if there is none."""
-        live = self._live(self.batches())
+        live = self.live_batches()
         if not live:
             raise FileNotFoundError(f"No batch has been written to {self.path}.")
         snapshot = [batch.folder for batch in live if batch.is_snapshot]
@@ -87,35 +93,60 @@ class BatchTable:
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """Those of ``rows`` whose key the table does not hold yet.
 
-        Only stored files that overlap the range of the offered keys are read.
+        Only stored files near the offered keys are read, and only the keys that were offered
+        again are shuffled.
         """
         if not self.exists():
             return rows
-        [(low, high)] = rows.agg(F.min(key), F.max(key)).collect()
-        stored = self.read().select(key).where(F.col(key).between(low, high))
-        return rows.join(stored, key, "left_anti")
+        offered = rows.select(key)
+        stored = self.read().select(key).where(_near(offered, key))
+        repeated = stored.join(broadcast_if_small(offered), key, "left_semi")
+        return rows.join(repeated, key, "left_anti")
 
     def superseded_folders(self) -> list[str]:
         """Folders that a later snapshot has replaced, which a retention policy may expire."""
-        batches = self.batches()
-        return [batch.folder for batch in batches[: len(batches) - len(self._live(batches))]]
+        needed = {*self.live_batches(), *self._remembered()}
+        return [batch.folder for batch in self.batches() if batch not in needed]
 
     def batches(self) -> list[Batch]:
         """Every finished batch, oldest first."""
-        context = self.spark.sparkContext
-        markers = context._jvm.org.apache.hadoop.fs.Path(f"{literal_path(self.path)}/*/_SUCCESS")
-        found = markers.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(markers)
-        batches = []
-        for status in found or ():
-            folder = status.getPath().toString().removesuffix("/_SUCCESS")
-            if parts := _FOLDER.fullmatch(folder.rpartition("/")[2]):
-                batches.append(Batch(int(parts[1]), parts[2] == "snapshot", parts[3], folder))
-        return sorted(batches)
-
-    @staticmethod
-    def _live(batches: list[Batch]) -> list[Batch]:
-        snapshots = [place for place, batch in enumerate(batches) if batch.is_snapshot]
-        return batches[max(snapshots, default=0) :]
+        return sorted(self._newest_first())
+
+    def live_batches(self) -> list[Batch]:
+        """The latest snapshot and the batches since, oldest first."""
+        live = []
+        for batch in self._newest_first():
+            live.append(batch)
+            if batch.is_snapshot:
+                break
+        return live[::-1]
+
+    def last_batch(self) -> Batch | None:
+        """The newest finished batch, if there is one."""
+        return next(self._newest_first(), None)
+
+    def next_number(self) -> int:
+        """The number that the next batch will have."""
+        last = self.last_batch()
+        return last.number + 1 if last else 0
+
+    def _newest_first(self, shelf: str = "") -> Iterator[Batch]:
+        for name in sorted(list_folder(self.spark, self.path + shelf), reverse=True):
+            folder, parts = f"{self.path}{shelf}/{name}", _FOLDER.fullmatch(name)
+            if name.isdigit():
+                yield from self._newest_first(f"{shelf}/{name}")
+            elif parts and path_exists(self.spark, f"{folder}/_SUCCESS"):
+                yield Batch(int(parts[1]), parts[2] == "snapshot", parts[3], folder)
+
+    def _remembered(self) -> Iterator[Batch]:
+        """The named batches that a restart could offer again."""
+        superseded = False
+        for batch in self._newest_first():
+            superseded |= batch.is_snapshot
+            if batch.name != _UNNAMED:
+                yield batch
+                if superseded:
+                    return
 
     def _scan(self, folders: list[str]) -> DataFrame | None:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
@@ -124,13 +155,28 @@ class BatchTable:
     def _write(self, rows: DataFrame, kind: str, name: str | None) -> "BatchTable":
         if name is not None and not re.fullmatch(_BATCH_NAME, name):
             raise ValueError(f"A batch name holds only letters, digits, '.', '_' and '-': {name!r}")
-        batches = self.batches()
-        if all(batch.name != name for batch in batches):
-            number = batches[-1].number + 1 if batches else 0
+        if name is None or all(batch.name != name for batch in self._remembered()):
             writer = rows.write.option(_MARK_SUCCESS, True)
             if self.partition_by and kind == "snapshot":
                 writer = writer.partitionBy(self.partition_by)
-            writer.parquet(f"{self.path}/{number:08d}-{kind}-{name or '_'}-{uuid.uuid4().hex[:12]}")
+            number = f"{self.next_number():08d}"
+            folder = f"{number}-{kind}-{name or _UNNAMED}-{uuid.uuid4().hex[:12]}"
+            writer.parquet(f"{self.path}/{number[:4]}/{number[4:6]}/{folder}")
             if not self.partition_by:
                 self.schema = rows.schema
         return self
+
+
+def _near(offered: DataFrame, key: str) -> Column:
+    """A few ranges that hold all offered keys.
+
+    Integer keys get one range per power of two of their distance from the highest, so that a
+    late repeat does not stretch a single range over everything since.
+    """
+    ends = F.min(key), F.max(key)
+    spans = offered.agg(*ends).collect()
+    if isinstance(offered.schema[key].dataType, IntegralType):
+        distance = F.lit(spans[0][1]).cast("double") - F.col(key)
+        spans = offered.groupBy(F.floor(F.log2(distance + 1))).agg(*ends).collect()
+    ranges = (F.col(key).between(low, high) for *_, low, high in spans)
+    return functools.reduce(operator.or_, ranges, F.lit(False))

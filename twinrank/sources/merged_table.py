@@ -5,7 +5,6 @@ every id's newest version. Deletes stay as markers, so an older change that arri
 revive a row. ``compact`` folds the merges into the bulk of the table.
 """
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -15,7 +14,7 @@ from twinrank.operators.changes import STAMP, STAMP_TYPES, newest_first
 from twinrank.operators.joins import broadcast_if_small
 from twinrank.sources.batch_table import BatchTable
 
-BOOKKEEPING_SCHEMA = "changed_at timestamp, change_id bigint, deleted boolean, merge_id string"
+BOOKKEEPING_SCHEMA = "changed_at timestamp, change_id bigint, deleted boolean, merge_no int"
 
 
 class MergedTable:
@@ -30,16 +29,16 @@ class MergedTable:
 
     def create(self, rows: DataFrame) -> "MergedTable":
         """Start the table afresh from rows that are older than any change."""
-        if taken := {*STAMP, "merge_id"}.intersection(rows.columns):
+        if taken := {*STAMP, "merge_no"}.intersection(rows.columns):
             raise ValueError(f"The table keeps these column names for itself: {sorted(taken)}")
         unstamped = {name: F.lit(None).cast(data_type) for name, data_type in STAMP_TYPES.items()}
-        rows = rows.withColumns({**unstamped, "deleted": F.lit(False), "merge_id": F.lit("")})
+        rows = rows.withColumns({**unstamped, "deleted": F.lit(False), "merge_no": F.lit(0)})
         self.store.replace(self._arrange(rows))
         return self
 
     def merge(self, changes: DataFrame, name: str | None = None) -> "MergedTable":
         """Merge rows that carry ``changed_at, change_id, deleted``, one change for each id."""
-        labelled = changes.withColumn("merge_id", F.lit(uuid.uuid4().hex))
+        labelled = changes.withColumn("merge_no", F.lit(self.store.next_number()))
         self.store.append(self._arrange(labelled), name)
         return self
 
@@ -73,11 +72,11 @@ class MergedTable:
 
 
 def _visible(rows: DataFrame, stamps: Sequence[str]) -> DataFrame:
-    hidden = [name for name in (*STAMP, "merge_id") if name not in stamps]
+    hidden = [name for name in (*STAMP, "merge_no") if name not in stamps]
     return rows.where(~F.col("deleted")).drop(*hidden)
 
 
 def _newest_versions(rows: DataFrame) -> DataFrame:
-    """Keep each id's rows from its newest change; ``merge_id`` picks one of repeated merges."""
-    age = F.rank().over(Window.partitionBy("id").orderBy(*newest_first(), "merge_id"))
+    """Keep each id's rows from its newest change; of repeated merges, the first counts."""
+    age = F.rank().over(Window.partitionBy("id").orderBy(*newest_first(), "merge_no"))
     return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

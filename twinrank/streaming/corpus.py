@@ -78,7 +78,7 @@ def embed_changes(
         vectors = with_embedding(texts, "text", embedding.model, embedding.dims)
         table.append(vectors.drop("text"), name)
 
-    return schedule.start(changes, embed)
+    return schedule.start(changes, embed, table.compact)
 
 
 def alert_on_matches(
@@ -106,7 +106,7 @@ def alert_on_matches(
         )
         table.append(alerts, name)
 
-    return schedule.start(changes, alert)
+    return schedule.start(changes, alert, table.compact)
 
 
 def _load(

@@ -16,7 +16,7 @@ class Schedule:
     """Where a stream keeps its progress, and when it runs.
 
     Without an ``interval``, such as ``"1 minute"``, it takes what has arrived and then stops.
-    Tables that a stream merges into are compacted after every ``compact_every`` batches.
+    Tables that a stream reads back are compacted after every ``compact_every`` batches.
     """
 
     progress_path: str

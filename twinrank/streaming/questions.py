@@ -47,7 +47,7 @@ def answer_questions(
         distinct = materialize(batch.dropDuplicates(["query_id"]))
         answer_into(answers, distinct, prompts, model, ["source_ids"])
 
-    return schedule.start(questions, answer)
+    return schedule.start(questions, answer, answers.compact)
 
 
 def search_arrivals(
