@@ -6,19 +6,17 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import AS_IF_LARGE, assert_same, data_folder, frame, rows, run_sql, settings
+from tests.support import AS_IF_LARGE, data_folder, frame, rows, run_sql, settings
 from twinrank.functions.vectors import COSINE, EUCLIDEAN
-from twinrank.operators.approximate import Accuracy, approximate_search, neighbor_graph
-from twinrank.plans.hybrid import bulk_hybrid_search, hybrid_search
+from twinrank.operators.approximate import approximate_search, neighbor_graph
+from twinrank.plans.hybrid import hybrid_search
 from twinrank.queries.any_word import match_count_estimate
-from twinrank.queries.dataset import Dataset, by_ask
+from twinrank.queries.dataset import Dataset
 from twinrank.queries.hybrid import hybrid_search_log
 from twinrank.queries.shared_sql import LOGGED, WORD_MATCHES
 from twinrank.queries.vectors import vector_ann_topk, vector_neighbor_graph
 from twinrank.runtime import BLOCK_ROWS
 
-ALWAYS_BY_CELLS = Accuracy(exact_up_to=0)
-
 
 def share_correct(result, askers, corpus, k, metric, skip_self=False):
     """Check that lists are full and distances true; return the share of rows that belong."""
@@ -61,7 +59,7 @@ def test_the_graph_links_cars_to_nearly_all_their_nearest(spark, folder):
 def test_a_graph_from_shuffled_cells_is_nearly_exact(spark, folder):
     cars = brute_force.usable_vectors(folder, "cars", "id")
     with settings(spark, AS_IF_LARGE | {BLOCK_ROWS: "300"}):
-        links = neighbor_graph(Dataset(spark, folder).cars, accuracy=ALWAYS_BY_CELLS)
+        links = neighbor_graph(Dataset(spark, folder).cars)
         assert share_correct(links, cars, cars, 16, EUCLIDEAN, skip_self=True) >= 0.9
 
 
@@ -70,22 +68,25 @@ def test_probing_widens_when_the_data_has_no_clusters(spark):
     vectors, asked = dict(enumerate(noise[:5400])), dict(enumerate(noise[5400:]))
     corpus = frame(spark, "id bigint, embedding array<float>", vectors.items())
     questions = frame(spark, "query_id bigint, embedding array<float>", asked.items())
-    hits = approximate_search(corpus, questions, dims=32, accuracy=ALWAYS_BY_CELLS)
+    hits = approximate_search(corpus, questions, dims=32)
     assert share_correct(hits, asked, vectors, 20, COSINE) >= 0.93
 
 
 @pytest.mark.parametrize(("n_rows", "n_links"), [(0, 0), (1, 0), (3, 6), (40, 640)])
 def test_copies_link_to_each_other_but_not_to_themselves(spark, n_rows, n_links):
     corpus = frame(spark, "id bigint, embedding array<float>", enumerate([[1.0, 2.0]] * n_rows))
-    links = rows(neighbor_graph(corpus, dims=2, accuracy=ALWAYS_BY_CELLS))
+    links = rows(neighbor_graph(corpus, dims=2))
     assert len(set(links)) == len(links) == n_links
     assert all(row_id != neighbor and distance == 0 for row_id, neighbor, distance in links)
 
 
-def test_a_short_log_is_searched_exactly(spark, folder):
-    data = Dataset(spark, folder)
-    exact = hybrid_search(data.cars, data.asks("question", "embedding"), data.settings)
-    assert_same(hybrid_search_log(spark, folder), by_ask(exact))
+def test_recall_holds_where_most_cells_are_never_probed(spark):
+    folder = data_folder("sf0.1")
+    cars = brute_force.usable_vectors(folder, "cars", "id")
+    checked = {row_id: cars[row_id] for row_id in sorted(cars)[::100]}
+    links = vector_neighbor_graph(spark, folder)
+    links = links.where(links["id"].isin(list(checked)))
+    assert share_correct(links, checked, cars, 16, EUCLIDEAN, skip_self=True) >= 0.93
 
 
 def test_log_search_by_cells_finds_most_exact_hits_with_exact_keyword_ranks(spark):
@@ -93,7 +94,7 @@ def test_log_search_by_cells_finds_most_exact_hits_with_exact_keyword_ranks(spar
     search = (data.cars, data.asks("question", "embedding"), data.settings)
     wanted, found = (
         {(ask, car): rank for ask, car, _, rank, _ in rows(hits)}
-        for hits in (hybrid_search(*search), bulk_hybrid_search(*search, ALWAYS_BY_CELLS))
+        for hits in (hybrid_search(*search), hybrid_search_log(spark, data.folder))
     )
     shared = wanted.keys() & found.keys()
     assert len(found) == len(wanted)

@@ -13,12 +13,14 @@ from tests.support import assert_same, data_folder, frame, rows
 from twinrank.functions.distances import cosine_distance, euclidean_distance
 from twinrank.functions.matrices import Shortlists, VectorBlock
 from twinrank.functions.vectors import COSINE, EUCLIDEAN, is_usable
+from twinrank.operators.cell_tree import CellTree
 from twinrank.operators.cells import Cells
 from twinrank.operators.limits import Limit
 from twinrank.operators.nearest import semantic_search
 from twinrank.plans.indexes import VectorIndex
 from twinrank.queries.dataset import Dataset
 from twinrank.queries.vectors import vector_cells_train
+from twinrank.sources.batch_table import BatchTable
 
 NAN = float("nan")
 USABLE = [[1.0, 0.0], [2.0, 0.0], [1.0, 1.0], [0.0, 1.0], [-1.0, 0.0]]
@@ -124,7 +126,47 @@ def test_cells_break_ties_towards_the_lower_cell(spark, either_plan):
 
 def test_learnt_cells_lose_no_row_when_vectors_cancel_out(spark):
     corpus = corpus_of(spark, [[1.0, 2.0], [-1.0, -2.0], None])
-    assert rows(Cells.learn(corpus, COSINE, dims=2).assign(corpus).select("id")) == [(0,), (1,)]
+    tree, filed = CellTree.learn(corpus, COSINE, dims=2)
+    assert rows(filed.select("id")) == [(0,), (1,)]
+    assert rows(tree.assign(corpus.select("id", "embedding"))) == rows(filed)
+
+
+def test_a_reopened_index_with_learnt_cells_is_exact_on_all_of_them(spark, tmp_path, either_plan):
+    vectors = np.random.default_rng(0).normal(size=(1500, 2)).tolist()
+    corpus = frame(spark, "id bigint, embedding array<float>", enumerate(vectors))
+    questions = frame(spark, "query_id bigint, embedding array<float>", enumerate(vectors[:20]))
+    VectorIndex(spark, str(tmp_path), dims=2).build(corpus)
+    index = VectorIndex(spark, str(tmp_path), dims=2)
+    assert index.cells.centers.where("cell_id IS NULL").count() == 3
+    exact = semantic_search(corpus, questions, metric=EUCLIDEAN, dims=2)
+    assert_same(index.search(questions, n_probe=100).drop("cell_id"), exact)
+
+
+@pytest.mark.parametrize("writes_before_stop", [0, 1])
+def test_a_stopped_rebuild_leaves_the_old_index(spark, tmp_path, monkeypatch, writes_before_stop):
+    corpus = corpus_of(spark, [[1.0, 0.0], [0.0, 1.0]])
+    questions = frame(spark, "query_id bigint, embedding array<float>", [(0, [1.0, 0.1])])
+    write, written = BatchTable._write, []
+
+    def build(cell_id):
+        centers = frame(spark, "cell_id bigint, center array<float>", [(cell_id, [1.0, 1.0])])
+        VectorIndex(spark, str(tmp_path), dims=2).build(corpus, centers)
+
+    def cells_of_hits():
+        return rows(VectorIndex(spark, str(tmp_path), dims=2).search(questions).select("cell_id"))
+
+    def write_until_stopped(*arguments):
+        if len(written) == writes_before_stop:
+            raise InterruptedError
+        written.append(write(*arguments))
+
+    build(1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BatchTable, "_write", write_until_stopped)
+        build(2)
+    assert cells_of_hits() == [(1,), (1,)]
+    build(2)
+    assert cells_of_hits() == [(2,), (2,)]
 
 
 @pytest.mark.parametrize("source", ["sf0.01", "awkward"])
@@ -154,6 +196,6 @@ def test_a_reopened_index_probing_every_cell_is_exact(spark, awkward, tmp_path):
 def test_one_cell_can_be_read_alone(spark, awkward, tmp_path):
     data = Dataset(spark, awkward)
     index = VectorIndex(spark, str(tmp_path)).build(data.cars, data.table("cell_centers"))
-    [folder] = tmp_path.glob("cells/*/cell_id=-3")
+    [folder] = tmp_path.glob("cells/**/cell_id=-3")
     expected = index.table.read().where("cell_id = -3").select("id", "embedding")
     assert_same(spark.read.parquet(str(folder)).select("id", "embedding"), expected)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,9 @@ from twinrank.operators.limits import Limit, admitted_pairs, question_bounds, ro
 from twinrank.operators.ranking import LIST_SIZE, top_k, with_rank
 from twinrank.runtime import block_rows, materialize, parallelism
 
+# Cells whose ids differ only in these last bits share their tiles.
+_GROUP_BITS = 6
+
 
 def semantic_search(
     corpus: DataFrame,
@@ -140,26 +143,36 @@ def _compare_in_place(
 def _with_one_grid(vectors: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Tell every row how many blocks of questions (``down``) and vectors (``across``) there are."""
     size = block_rows(vectors.sparkSession)
-    grid = {"down": F.lit(asked.count() // size + 1), "across": F.lit(vectors.count() // size + 1)}
-    return vectors.withColumns(grid), asked.withColumns({**grid, "cell_id": F.get("cell_ids", 0)})
+    n_blocks = {"down": asked.count() // size + 1, "across": vectors.count() // size + 1}
+    grid = {name: F.lit(value) for name, value in {"group": 0, **n_blocks}.items()}
+    return vectors.withColumns(grid), asked.withColumns(grid)
 
 
 def _with_cell_grids(vectors: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """As ``_with_one_grid`` within each cell, with a question repeated for each of its cells."""
+    """As ``_with_one_grid`` within each ``group`` of consecutive cells.
+
+    A question goes once to each group that holds any of its cells, and names only those there.
+    """
+
+    def group_of(cell: Column | str) -> Column:
+        return F.shiftright(cell, _GROUP_BITS)
+
+    in_group = F.filter("cell_ids", lambda cell: group_of(cell) == F.col("group"))
+    groups = F.array_distinct(F.transform("cell_ids", group_of))
+    probes = asked.withColumn("group", F.explode(groups)).withColumn("cell_ids", in_group)
+    vectors = vectors.withColumn("group", group_of("cell_id"))
     n_blocks = F.ceil(F.count("*") / block_rows(vectors.sparkSession))
-    probes = asked.withColumn("cell_id", F.explode("cell_ids"))
-    probes = probes.withColumn("cell_ids", F.array("cell_id"))
-    down = probes.groupBy("cell_id").agg(n_blocks.alias("down"))
-    across = vectors.groupBy("cell_id").agg(n_blocks.alias("across"))
-    grids = broadcast_if_small(materialize(down.join(across, "cell_id")))
-    return vectors.join(grids, "cell_id"), probes.join(grids, "cell_id")
+    down = probes.groupBy("group").agg(n_blocks.alias("down"))
+    across = vectors.groupBy("group").agg(n_blocks.alias("across"))
+    grids = broadcast_if_small(materialize(down.join(across, "group")))
+    return vectors.join(grids, "group"), probes.join(grids, "group")
 
 
 def _compare_in_tiles(
     vectors: DataFrame, asked: DataFrame, search: _Search, schema: StructType
 ) -> DataFrame:
     """Deal both sides into blocks of bounded size, and let each pair of blocks meet in a task."""
-    tile = {f"tile_{name}": F.col(name) for name in ("cell_id", "down", "across")}
+    tile = {f"tile_{name}": F.col(name) for name in ("group", "down", "across")}
 
     def tiles(rows: DataFrame, key: str, own: str, opposite: str) -> GroupedData:
         return (

@@ -5,6 +5,7 @@ embeds and writes only the changed rows.
 """
 
 import functools
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from twinrank.functions.columns import named
 from twinrank.functions.vectors import DIMENSIONS, EUCLIDEAN
 from twinrank.models import EmbedderLoader
 from twinrank.operators import fulltext
+from twinrank.operators.cell_tree import CellTree
 from twinrank.operators.cells import Cells, by_cell
 from twinrank.operators.changes import STAMP, latest_changes
 from twinrank.operators.embedding import embedding_of, group_equal_texts, with_embedding
@@ -28,6 +30,7 @@ from twinrank.sources.merged_table import BOOKKEEPING_SCHEMA, MergedTable
 N_PROBE = 8
 # Up to this many wanted lexemes or cells are handed to the scan as a list, to skip files by.
 _MAX_PUSHED_VALUES = 1000
+_FILED = f"id bigint, embedding array<float>, distance double, {BOOKKEEPING_SCHEMA}, cell_id bigint"
 
 
 class CorpusTable:
@@ -42,6 +45,10 @@ class CorpusTable:
         self.table.create(corpus)
         return self
 
+    def exists(self) -> bool:
+        """Whether the corpus has been stored."""
+        return self.table.store.exists()
+
     def refresh(self, changes: DataFrame, name: str | None = None) -> "CorpusTable":
         """Merge inserts, updates and deletes."""
         self.table.merge(latest_changes(changes), name)
@@ -113,42 +120,59 @@ class TextIndex:
 class VectorIndex:
     """Usable vectors filed by nearest centre, ``id, embedding, cell_id, distance``.
 
-    Every cell has a folder of its own. The centres and their metric are stored beside the cells.
+    Every cell has a folder of its own. Each build writes its cells under a new *generation*, and
+    then publishes that name together with the centres and their metric, in one batch. So a
+    reader, or a build that is stopped, never pairs cells with the centres of another build.
     """
 
     def __init__(self, spark: SparkSession, path: str, dims: int = DIMENSIONS):
         self.dims = dims
+        self._path = path
         self._centers = BatchTable(spark, f"{path}/centers")
-        schema = (
-            f"id bigint, embedding array<float>, distance double, {BOOKKEEPING_SCHEMA}, "
-            "cell_id bigint"
-        )
-        self.table = MergedTable(BatchTable(spark, f"{path}/cells", schema, "cell_id"), by_cell)
 
     def build(
         self, corpus: DataFrame, centers: DataFrame | None = None, metric: str = EUCLIDEAN
     ) -> "VectorIndex":
         """File the corpus under the usable ones of ``centers``, or under centres fitted to it."""
-        vectors = corpus.select("id", "embedding")
+        vectors, generation = corpus.select("id", "embedding"), uuid.uuid4().hex
         if centers is None:
-            self.cells = Cells.learn(vectors, metric, self.dims)
+            cells, filed = CellTree.learn(vectors, metric, self.dims)
         else:
-            self.cells = Cells(centers, metric, self.dims)
-        self.table.create(self.cells.assign(vectors))
-        # Last, so that readers keep the old centres with the old cells while the long write runs.
-        self._centers.replace(self.cells.centers.withColumn("metric", F.lit(metric)))
+            cells = Cells(centers.select("cell_id", "center"), metric, self.dims)
+            filed = cells.assign(vectors)
+        table = self._table_of(generation).create(filed)
+        self._centers.replace(cells.centers.withColumn("metric", F.lit(metric)), generation)
+        self._published = cells, table
         return self
 
     def exists(self) -> bool:
         """Whether the index has been built."""
         return self._centers.exists()
 
-    @functools.cached_property
-    def cells(self) -> Cells:
+    @property
+    def cells(self) -> Cells | CellTree:
         """The stored centres and their metric."""
-        centers = self._centers.read()
+        return self._published[0]
+
+    @property
+    def table(self) -> MergedTable:
+        """The vectors filed under those centres."""
+        return self._published[1]
+
+    @functools.cached_property
+    def _published(self) -> tuple[Cells | CellTree, MergedTable]:
+        batch = self._centers.last_batch()
+        if batch is None:
+            raise FileNotFoundError(f"No index has been built at {self._path}.")
+        centers = self._centers.read_batch(batch)
         first = centers.select("metric").first()
-        return Cells(centers, first.metric if first else EUCLIDEAN, self.dims)
+        kind = CellTree if "region_id" in centers.columns else Cells
+        cells = kind(centers.drop("metric"), first.metric if first else EUCLIDEAN, self.dims)
+        return cells, self._table_of(batch.name)
+
+    def _table_of(self, generation: str) -> MergedTable:
+        path = f"{self._path}/cells/{generation}"
+        return MergedTable(BatchTable(self._centers.spark, path, _FILED, "cell_id"), by_cell)
 
     def refresh(self, changes: DataFrame, name: str | None = None) -> "VectorIndex":
         """File only the changed rows; a row whose new vector is unusable leaves the index."""
@@ -211,14 +235,23 @@ class EmbeddingTable:
         return self
 
     def refresh(self, changes: DataFrame, name: str | None = None) -> "EmbeddingTable":
-        """Embed only new and altered texts, and remove deleted rows."""
+        """Embed only new and altered texts, and remove deleted rows.
+
+        A change that is no newer than the stored one is skipped, so a replay alters nothing.
+        """
         latest = latest_changes(changes.select("id", named(self.column), *STAMP))
         touched = broadcast_if_small(changes.select("id").distinct())
-        stored = self.table.read().join(touched, "id", "left_semi")
+        stamp = F.struct("changed_at", "change_id")
+        stored = (
+            self.table.read("changed_at", "change_id")
+            .join(touched, "id", "left_semi")
+            .select("id", "text_digest", "refreshed", "embedding", stamp.alias("stored_stamp"))
+        )
         is_stored = F.col("refreshed").isNotNull()
         stale = ~F.col("deleted") & ~(is_stored & F.col("text_digest").eqNullSafe(self._digest()))
         fresh = embedding_of(F.when(stale, named(self.column)), self.model, self.dims)
-        rows = spread(latest.join(stored, "id", "left"), "id").select(
+        is_newer = ~is_stored | (stamp > F.col("stored_stamp"))
+        rows = spread(latest.join(stored, "id", "left").where(is_newer), "id").select(
             "id",
             self._digest().alias("text_digest"),
             stale.alias("refreshed"),
