@@ -29,7 +29,7 @@ def test_hybrid_loads_once_and_then_reuses_table_and_index(spark, export, tmp_pa
     main([*command, "--no-load", "--probes", "1", "--ask", "premium sedans", "--ask", "long bed"])
     stored = BatchTable(spark, answers).read().select("source_ids", "answer")
     assert rows(stored) == [([1, 2], "[Avel]"), ([2, 1], "[Borun]")]
-    assert len(BatchTable(spark, f"{index}/vectors/cells").batches()) == 1
+    assert len(list(tmp_path.glob("index/*/vectors/cells/*"))) == 1
 
     with pytest.raises(ValueError, match="CSV export"):
         main([*command, "--ask", "anything"])

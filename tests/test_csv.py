@@ -2,13 +2,15 @@
 
 import csv
 import random
+import re
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests.support import frame, rows, settings
+from twinrank.functions.csv_cells import converted
 from twinrank.models import hashing_embedder
-from twinrank.operators.records import data_records, infer_file_schemas
+from twinrank.operators.records import data_records, infer_file_schemas, numbered_records
 from twinrank.plans import ingest
 from twinrank.plans.ingest import Embedding, append_csv, load_csv, load_uploads, quarantine_of
 from twinrank.sources import catalog
@@ -52,16 +54,53 @@ def test_a_stray_quote_spoils_one_record_and_not_the_file(spark, tmp_path):
     )
     (tmp_path / "b.csv").write_text("h\nnext file\n")
     records = read_records(spark, str(tmp_path))
-    assert [line for *_, line in rows(records.where("line_no = 0"))] == ["h", "h"]
+    assert rows(records.where("line_no = 0").select("raw_line")) == [("h",), ("h",)]
     cells = [cells for *_, cells in rows(data_records(records))]
-    assert cells == [None, ["sound"], None, ["last"], None, ["next file"]]
+    assert cells == [None, ["sound"], None, None, ["last"], None, ["next file"]]
+
+
+def test_sound_records_after_an_unclosed_quote_are_loaded_in_order(spark, tmp_path, table, capsys):
+    (tmp_path / "a.csv").write_text('n\n"open\n' + "".join(f"{n}\n" for n in range(1, 1001)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        records = read_records(spark, str(tmp_path), max_record_bytes=100)
+    load_csv(records, table)
+    assert rows(spark.table(table)) == [(n, n) for n in range(1, 1001)]
+    assert rows(spark.table(quarantine_of(table)).select("raw_line")) == [('"open',)]
+    numbered_records(records, 1).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [(70, 1000), (400, 3)])
+def test_damaged_files_are_read_as_one_reader_would(spark, tmp_path, split_bytes, batch_rows):
+    chance = random.Random(batch_rows)
+    lines = ["h", *chance.choices(["a", "a", "a,b", '"', '"a', 'a"', 'a","b', '"a"', 'a"b'], k=500)]
+    field = r'''(?:"(?:[^"]|"")*+"|[^",\n]*+)'''
+    well_formed = re.compile(rf"{field}(?:,{field})*").fullmatch
+    expected, start = [], 0
+    while start < len(lines):
+        ends = (n for n in range(start + 1, 502) if well_formed("\n".join(lines[start:n])))
+        end = next(ends, start + 1)
+        expected.append("\n".join(lines[start:end]))
+        start = end
+
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows),
+    }
+    with settings(spark, sizes):
+        records = read_records(spark, str(tmp_path))
+    assert rows(records.select("line_no", "raw_line")) == list(enumerate(expected))
+    sound = [number for number, record in enumerate(expected) if number and well_formed(record)]
+    numbered = numbered_records(records, None).select("id", "line_no")
+    assert rows(numbered) == list(enumerate(sound, 1))
 
 
-def test_a_quote_that_never_closes_is_reported_rather_than_gathered(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('h\nsound\n"open\n' + "swallowed\n" * 100)
+def test_a_record_too_long_to_hold_is_reported_rather_than_gathered(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('h\nsound\n"open\n' + "many lines\n" * 100 + '"')
     with (
         settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}),
-        pytest.raises(SparkRuntimeException, match=r"Record 2 of .*a\.csv never ends"),
+        pytest.raises(ValueError, match=r"Record 2 of .*a\.csv is too long"),
     ):
         read_records(spark, str(tmp_path), max_record_bytes=500)
 
@@ -116,12 +155,21 @@ def test_a_load_refuses_colliding_or_absent_names(spark, table, header):
     assert not catalog.table_exists(spark, table)
 
 
+def test_columns_are_stored_as_inferred_and_convert_to_equal_values(spark, table):
+    load_csv(records_of(spark, ["Price,Doors,Code,Flag", "30000,4.0,007,1", "41,2.5,8,0"]), table)
+    stored = spark.table(table).drop("id")
+    assert [kind for _, kind in stored.dtypes] == ["bigint", "double", "bigint", "bigint"]
+    wanted = zip(stored.dtypes, ["double", "bigint", "string", "boolean"])
+    columns = [converted(F.col(name), kind, other) for (name, kind), other in wanted]
+    assert rows(stored.select(columns)) == [(41.0, None, "8", None), (30000.0, 4, "7", None)]
+
+
 def test_a_blank_header_cell_gets_a_name(spark, table):
     load_csv(records_of(spark, [",Make,", "0,a,"]), table)
     assert spark.table(table).columns == ["id", "unnamed_0", "make", "unnamed_2"]
 
 
-def test_a_column_expected_as_text_keeps_its_digits_and_is_embedded(spark, table):
+def test_a_column_declared_as_text_keeps_its_digits_and_is_embedded(spark, table):
     export = records_of(spark, ["Code", "007", "NA"])
     load_csv(export, table, Embedding("code", hashing_embedder), {"code": "string"})
     expected = hashing_embedder()(["007"])[0].tolist()
@@ -164,9 +212,18 @@ def test_an_append_stopped_halfway_is_completed_by_a_rerun(spark, table, monkeyp
     assert rows(spark.table(table).select("id", "make")) == [(40, "a"), (41, "b"), (42, "c")]
 
 
-def test_an_append_refuses_other_columns(spark, table):
+@pytest.mark.parametrize("header", ["Model", "Make,make", "id,Make", '"cut'])
+def test_an_append_refuses_other_columns(spark, table, header):
     with pytest.raises(catalog.ColumnMismatchError):
-        append_csv(records_of(spark, ["Model", "b"]), table, start_corpus(spark, table))
+        append_csv(records_of(spark, [header, "b"]), table, start_corpus(spark, table))
+    assert spark.table(table).count() == 1
+
+
+def test_the_first_header_of_an_append_names_the_fields_of_every_file(spark, table):
+    catalog.create_table(spark, table, {"id": "bigint", "make": "string", "model": "string"})
+    export = records_of(spark, ["Model,Make", "One,Avel"], ["Make,Model", "Two,Borun"])
+    append_csv(export, table, BatchTable.scratch(spark, "journal"))
+    assert rows(spark.table(table)) == [(1, "Avel", "One"), (2, "Borun", "Two")]
 
 
 def test_uploads_load_by_name_and_refused_files_are_reported(spark, table):

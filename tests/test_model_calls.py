@@ -7,15 +7,21 @@ from datetime import UTC, datetime
 import pytest
 from pyspark import TaskContext
 
-from tests.support import frame, rows
-from twinrank.models import LanguageModel, quoting_chat
+from tests.support import data_folder, frame, rows, run_sql
+from twinrank.models import LanguageModel, hashing_embedder, quoting_chat
 from twinrank.operators.embedding import with_embedding
 from twinrank.operators.generation import TOO_LONG
 from twinrank.operators.match_tables import TABLE_INSTRUCTIONS, MatchTables
 from twinrank.operators.prompts import CITING_INSTRUCTIONS, cited_prompts, section_contexts
 from twinrank.plans.answers import answer_by_any_word, answer_by_pages
+from twinrank.plans.hybrid import SearchSettings
 from twinrank.plans.indexes import EmbeddingTable
 from twinrank.plans.inference import answer_into, embed_into, forget_failures
+from twinrank.plans.knowledge_base import load_and_answer
+from twinrank.queries.answers import generate_answers, keyword_answer_reduce
+from twinrank.queries.answers_sql import HYBRID_ANSWER
+from twinrank.queries.streams import stream_hybrid_answer
+from twinrank.sources import catalog
 from twinrank.sources.batch_table import BatchTable
 
 
@@ -35,10 +41,12 @@ class CallLog:
 
         return lambda: embed
 
-    def chat(self):
+    def chat(self, stop_after=None):
         folder = self.folder
 
         def reply(request):
+            if stop_after and len(list(folder.iterdir())) >= stop_after:
+                raise SystemExit("stopped for the test")
             (folder / uuid.uuid4().hex).write_text(json.dumps([request.question]))
             if request.question == "fail":
                 raise TimeoutError("no reply")
@@ -49,7 +57,7 @@ class CallLog:
     def new_inputs(self):
         files = set(self.folder.iterdir()) - self.seen
         self.seen |= files
-        return sorted(text for file in files for text in json.loads(file.read_text()))
+        return sorted(text or "" for file in files for text in json.loads(file.read_text()))
 
 
 class StoppingTable(BatchTable):
@@ -107,7 +115,7 @@ def test_embedding_resumes_without_repeating_stored_rows(spark, store, calls):
     assert sorted(before_stop + calls.new_inputs()) == texts
 
 
-def test_a_refresh_embeds_only_new_and_altered_texts(spark, tmp_path, calls):
+def test_a_refresh_and_its_replays_embed_only_new_and_altered_texts(spark, tmp_path, calls):
     vectors = EmbeddingTable(spark, str(tmp_path), "text", calls.embedder(), dims=2)
     vectors.build(texts_of(spark, ["same", "old", "gone", None, "cleared"]))
     calls.new_inputs()
@@ -118,13 +126,14 @@ def test_a_refresh_embeds_only_new_and_altered_texts(spark, tmp_path, calls):
         "id bigint, text string, deleted boolean, change_id bigint, changed_at timestamp",
         [(*change, number, datetime(2025, 3, 1, tzinfo=UTC)) for number, change in enumerate(made)],
     )
-    assert rows(vectors.refresh(changes).table.read().drop("text_digest")) == [
-        (0, False, [4, 1]),
-        (1, True, [7, 1]),
-        (3, False, None),
-        (4, True, None),
-        (5, True, [3, 1]),
-    ]
+    for _ in range(3):
+        assert rows(vectors.refresh(changes).table.read().drop("text_digest")) == [
+            (0, False, [4, 1]),
+            (1, True, [7, 1]),
+            (3, False, None),
+            (4, True, None),
+            (5, True, [3, 1]),
+        ]
     assert calls.new_inputs() == ["altered", "new"]
 
 
@@ -163,9 +172,10 @@ def test_answering_resumes_without_resending_stored_prompts(spark, store, calls)
     arguments = (
         questions_of(spark, texts),
         prompts_with_one_source,
-        LanguageModel(calls.chat()),
+        LanguageModel(calls.chat(), calls_per_commit=4),
         (),
-        8,
+        "query_id",
+        2,
     )
     with pytest.raises(InterruptedError):
         answer_into(StoppingTable(spark, store.path), *arguments)
@@ -174,6 +184,56 @@ def test_answering_resumes_without_resending_stored_prompts(spark, store, calls)
     assert calls.new_inputs() == texts
 
 
+@pytest.mark.parametrize("job", [generate_answers, keyword_answer_reduce])
+def test_a_stop_in_mid_task_repeats_only_a_few_calls_per_task(spark, tmp_path, job):
+    whole, stopped = (CallLog(tmp_path / name) for name in ("whole", "stopped"))
+    whole.folder.mkdir()
+    stopped.folder.mkdir()
+    folder, output = data_folder("sf0.01"), str(tmp_path / "output")
+    expected = rows(job(spark, folder, LanguageModel(whole.chat())))
+    n_calls = len(whole.new_inputs())
+
+    with pytest.raises(Exception, match="stopped for the test"):
+        job(spark, folder, LanguageModel(stopped.chat(stop_after=0.9 * n_calls)), output)
+    assert rows(job(spark, folder, LanguageModel(stopped.chat()), output)) == expected
+    per_task = (len(stopped.new_inputs()) - n_calls) / spark.sparkContext.defaultParallelism
+    assert per_task <= 1.5 * LanguageModel.calls_per_commit
+
+
+def test_a_new_export_or_question_gets_new_answers_from_its_own_sources(
+    spark, tmp_path, store, calls
+):
+    table = catalog.scratch_table(spark, "cars")
+    runs = [("Old", "a", 1), ("New", "a", 1), ("New", "a", 0), ("New", "b", 1)]
+    for make, question, n_calls in runs:
+        (tmp_path / "cars.csv").write_text(f"Make,Notes\n{make},red van\n")
+        [(query_id, source_ids, answer, _)] = rows(
+            load_and_answer(
+                questions_of(spark, [question]),
+                csv_path=str(tmp_path / "cars.csv"),
+                table=table,
+                settings=SearchSettings("make", "notes"),
+                embedder=hashing_embedder,
+                model=LanguageModel(calls.chat()),
+                index_path=str(tmp_path / "index"),
+                answers=store,
+            )
+        )
+        assert (query_id, source_ids, len(calls.new_inputs())) == (0, [1], n_calls)
+        assert sent_to_model(answer) == f"{question}\n\nSources:\n\n## {make}\n\nred van\n"
+
+
+def test_a_stream_sends_the_same_messages_as_a_batch(spark, awkward, calls):
+    answered = rows(stream_hybrid_answer(spark, awkward, LanguageModel(calls.chat())))
+    expected = rows(run_sql(HYBRID_ANSWER, awkward).select(["query_id", "user_message"]))
+    assert [(query_id, sent_to_model(answer)) for query_id, _, answer, _ in answered] == expected
+
+
+def sent_to_model(answer):
+    """The user message behind a reply of ``CallLog.chat``."""
+    return json.loads(answer)[0][1]["content"]
+
+
 def test_only_forgotten_failures_are_sent_again(spark, store, calls):
     questions = questions_of(spark, ["why", "fail"])
     arguments = (store, questions, prompts_with_one_source, LanguageModel(calls.chat()))
@@ -198,18 +258,36 @@ def test_a_prompt_beyond_the_limit_is_an_error_and_is_not_sent(spark, store, cal
     assert calls.new_inputs() == ["blue"]
 
 
-def test_an_oversized_context_is_counted_but_never_folded(spark, either_plan):
+def test_another_export_gets_other_any_word_answers(spark, store):
+    questions, model = questions_of(spark, ["red"]), LanguageModel(quoting_chat)
+    for price in (1, 2):
+        export = export_of(spark, ["a,b", f"red,{price}"])
+        answered = answer_by_any_word(store, export, questions, model)
+        assert rows(answered.select("answer")) == [(f"red | {price}",)]
+
+
+def test_a_prompt_holds_every_source(spark, either_plan):
     listed = [(0, 1, 1), *((1, number, number) for number in range(50))]
     sources = frame(spark, "query_id bigint, slot int, id bigint", listed)
-    contexts = section_contexts(sources, texts_of(spark, ["x"] * 50), "text", "text", max_chars=100)
+    contexts = section_contexts(sources, texts_of(spark, ["x"] * 50), "text", "text")
     prompts = cited_prompts(questions_of(spark, ["a", "b", None]), contexts)
     assert rows(prompts.select("query_id", "n_sources", "source_ids", "user_message")) == [
         (0, 1, [1], "a\n\nSources:\n\n## x\n\nx\n"),
-        (1, 50, None, None),
+        (1, 50, list(range(50)), "b\n\nSources:\n\n" + "## x\n\nx\n" * 50),
         (2, 0, [], "\n\nSources:\n\n"),
     ]
 
 
+def test_segments_join_up_to_a_prompt_of_millions_of_characters(spark):
+    cells = [f"{number:01000}" for number in range(2500)]
+    export = export_of(spark, ["a", *(f"red,{cell}" for cell in cells)])
+    tables = MatchTables(export, questions_of(spark, ["red"]))
+    system, *user = rows(tables.prompt_segments())
+    assert system == (0, 0, "system", TABLE_INSTRUCTIONS)
+    lines = ["red", "Sources: a", " --- ", *(f"red | {cell}" for cell in cells)]
+    assert "".join(text for *_, text in user) == "\n".join(lines)
+
+
 def test_stored_segments_join_up_to_the_whole_table(spark, either_plan):
     export = export_of(spark, ["a,b", *(f"red,{number}" for number in range(2500))])
     texts = {0: "", 1: ""}
@@ -239,9 +317,9 @@ def test_merging_pages_loses_no_match_and_keeps_their_order(spark, store):
     ]
 
 
-def test_a_rerun_repeats_the_merges_but_not_the_pages(spark, store, calls):
+def test_a_rerun_repeats_neither_pages_nor_merges(spark, store, calls):
     export, questions = export_of(spark, ["a", *["red"] * 5]), questions_of(spark, ["red"])
-    for n_calls in (6, 1):
+    for n_calls in (6, 0):
         answer_by_pages(store, export, questions, LanguageModel(calls.chat()), page_rows=1)
         assert len(calls.new_inputs()) == n_calls
 

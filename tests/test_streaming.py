@@ -15,6 +15,7 @@ from twinrank.queries.answers import CITING_MODEL
 from twinrank.queries.changes import build_corpus_table
 from twinrank.queries.dataset import BODY, CAR_TYPES, SCHEMAS, Dataset, car_text
 from twinrank.queries.fulltext import build_text_index
+from twinrank.queries.streams import stream_embed_changes
 from twinrank.queries.vectors import build_vector_index
 from twinrank.sources.batch_table import BatchTable
 from twinrank.streaming.corpus import (
@@ -115,6 +116,7 @@ def test_repeated_changes_are_embedded_once(data, table, run_with_a_stop):
     run_with_a_stop("car_changes", embed_changes, Embedding(BODY, hashing_embedder), table)
     vectors = table.read().withColumnRenamed("id", "car_id")
     assert_same(vectors, run_sql(streams_sql.STREAM_EMBED_CHANGES, data.folder))
+    assert len(table.live_batches()) <= 2
 
 
 def test_repeated_changes_alert_once(data, table, run_with_a_stop):
@@ -123,6 +125,7 @@ def test_repeated_changes_alert_once(data, table, run_with_a_stop):
     )
     alerts = table.read().withColumnRenamed("id", "car_id")
     assert_same(alerts, run_sql(streams_sql.STREAM_MATCH_ALERTS, data.folder))
+    assert len(table.live_batches()) <= 2
 
 
 def test_questions_are_answered_once_from_one_index(spark, data, table, run_with_a_stop, tmp_path):
@@ -130,6 +133,7 @@ def test_questions_are_answered_once_from_one_index(spark, data, table, run_with
     arguments = (data.cars, data.settings, CITING_MODEL, index_path, table)
     run_with_a_stop("questions", answer_questions, *arguments)
     assert_same(table.read(), run_sql(streams_sql.STREAM_HYBRID_ANSWER, data.folder))
+    assert len(table.live_batches()) <= 2
     assert len(BatchTable(spark, index_path).batches()) == 1
 
 
@@ -149,3 +153,8 @@ def test_late_and_repeated_questions_count_once(
     trends = TermTrends(table, BatchTable.scratch(spark, "seen"), data.analyzer)
     run_with_a_stop("question_log", trends.follow, stop_after_write=stop_after_write)
     assert_same(trends.read(), run_sql(streams_sql.STREAM_QUESTION_TRENDS, data.folder))
+
+
+def test_a_job_with_an_output_path_does_not_redo_finished_batches(spark, awkward, tmp_path):
+    first = rows(stream_embed_changes(spark, awkward, output=str(tmp_path)))
+    assert rows(stream_embed_changes(spark, awkward, lambda: None, str(tmp_path))) == first

@@ -66,6 +66,16 @@ def cell_value(cell: Column, data_type: str = "string") -> Column:
     return F.when(fits, cell.try_cast(data_type))
 
 
+def converted(value: Column, stored_type: str, wanted_type: str) -> Column:
+    """A value of one inferred type as an equal value of another; null where there is none."""
+    if stored_type == "string":
+        return value if wanted_type == "string" else cell_value(value, wanted_type)
+    if (stored_type, wanted_type) == ("double", "bigint"):
+        return F.when((value == F.rint(value)) & (value < 2.0**63), value.try_cast("bigint"))
+    fits = wanted_type in (stored_type, "string") or "boolean" not in (stored_type, wanted_type)
+    return (value if fits else F.lit(None)).cast(wanted_type)
+
+
 def inferred_type(cell: Column) -> Column:
     """Aggregate: the first type that fits all of a column's values, else ``string``."""
     whole, decimal, truth = 1, 2, 4

@@ -42,7 +42,9 @@ class LanguageModel:
     """A chat model's loader and how it is to be called.
 
     ``concurrency`` is the number of calls that one task keeps in flight, and ``attempts`` how
-    often a call is tried before its failure is recorded.
+    often a call is tried before its failure is recorded. A task makes about ``calls_per_commit``
+    calls on each of those connections and then commits, so a stop repeats no more than that. Raise
+    it for a model that is slow to load.
     """
 
     load: Callable[[], Chat]
@@ -50,6 +52,7 @@ class LanguageModel:
     max_tokens: int = 1000
     concurrency: int = 1
     attempts: int = 1
+    calls_per_commit: int = 16
 
 
 def find_tokens(text: str) -> list[str]:

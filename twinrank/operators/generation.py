@@ -17,7 +17,11 @@ _FIRST_PAUSE_SECONDS = 0.25
 
 
 def generate(
-    prompts: DataFrame, model: LanguageModel, key: Sequence[str], keep: Sequence[str] = ()
+    prompts: DataFrame,
+    model: LanguageModel,
+    key: Sequence[str],
+    keep: Sequence[str] = (),
+    min_tasks: int = 1,
 ) -> DataFrame:
     """Each prompt's ``key`` and ``keep`` columns, with exactly one of ``answer`` and ``error``.
 
@@ -41,7 +45,7 @@ def generate(
                 yield pa.record_batch([*batch.select(kept).columns, answers, errors], schema.names)
 
     needed = prompts.select(*dict.fromkeys([*kept, *PROMPT_COLUMNS]))
-    return spread(needed, *key).mapInArrow(answer_partition, schema)
+    return spread(needed, *key, min_tasks=min_tasks).mapInArrow(answer_partition, schema)
 
 
 def _call(chat: Chat, model: LanguageModel, prompt: dict) -> tuple[str | None, str | None]:

@@ -1,11 +1,10 @@
 """Render each question's any-word matches in a CSV export as a markdown table.
 
-One common word can match the whole export, so a table is kept in numbered pieces of at most 64
-lines. Those are only ever folded into strings of bounded size: pages, or whole prompts already
-known to fit a model.
+One common word can match the whole export, so matches are found, counted and numbered as bit
+masks. Text is attached last, and only to the matches that are asked for. It is only ever folded
+into strings of bounded size: pages, or whole prompts already known to fit a model.
 """
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +12,11 @@ from pyspark.sql import functions as F
 
 from twinrank.functions.columns import quotient
 from twinrank.functions.text import or_empty
-from twinrank.operators.any_word import chunk_of, match_masks
-from twinrank.operators.joins import broadcast_if_small, join_details
-from twinrank.operators.numbering import sorted_ranges, with_running_total
-from twinrank.operators.records import ORIGIN, first_header, sound_records
-from twinrank.runtime import materialize, parallelism, side_by_side
+from twinrank.operators.any_word import CHUNK, chunk_of, match_masks
+from twinrank.operators.joins import fits_broadcast, join_details
+from twinrank.operators.numbering import with_running_total
+from twinrank.operators.records import first_header, numbered_records
+from twinrank.runtime import materialize, side_by_side
 
 TABLE_INSTRUCTIONS = (
     "Answer the question using only the data supplied in the table after it. "
@@ -30,6 +29,7 @@ SOURCES_LABEL = "\nSources: "
 SEARCHED_CELLS = (0, 3)
 
 PAGE_ROWS = 100
+_HEAD_LINES = 2
 
 
 class MatchTables:
@@ -53,57 +53,56 @@ class MatchTables:
         self._instructions = instructions
         self._questions = questions.select("query_id", "question")
         self._masks = materialize(match_masks(self._records, self._questions, ["searched"]))
+        self._few = fits_broadcast(self._masks)
 
-    def lines(self) -> DataFrame:
-        """``query_id, line_index, line_text``: the header, the rule, then the matches in order."""
-        placed = self._table_pieces().select("*", F.posexplode_outer("lines").alias("at", "text"))
-        return placed.select(
-            "query_id",
-            (F.col("first_line") + F.col("at")).alias("line_index"),
-            F.col("text").alias("line_text"),
+    def segments(self) -> DataFrame:
+        """``query_id, line_index, text``, sorted; a question's texts join up to its whole table.
+
+        Each is one line: the header and the rule with the line break after them, and then the
+        matches, from the second on with the line break before them.
+        """
+        separated = F.concat_ws("\n", F.when(F.col("match_no") > 0, ""), "line_text")
+        heads = F.posexplode(F.lit([line + "\n" for line in self._head_lines]))
+        return (
+            self._numbered_matches()
+            .select("query_id", (F.col("match_no") + _HEAD_LINES).alias("line_index"), separated)
+            .union(self._questions.select("query_id", heads))
+            .toDF("query_id", "line_index", "text")
+            .orderBy("query_id", "line_index")
         )
 
-    def segments(self) -> DataFrame:
-        """``query_id, first_line, text``, sorted; a question's texts join up to its whole table."""
-        first_line, lines = F.col("first_line"), F.array_join("lines", "\n")
-        text = (
-            F.when(first_line == 0, self._head)
-            .when(first_line == len(self._head_lines), lines)
-            .otherwise(F.concat(F.lit("\n"), lines))
+    def prompt_segments(self, page_rows: int = PAGE_ROWS) -> DataFrame:
+        """Every question's whole prompt, however long, as ``query_id, segment_no, role, text``.
+
+        Segment 0 is the system message. The others join up, in order, to the user message, and
+        hold ``page_rows`` matches each.
+        """
+        continued = F.concat(F.lit("\n"), F.array_join("lines", "\n"))
+        user = self._pages(page_rows).select(
+            "query_id",
+            F.col("page_no").alias("segment_no"),
+            F.lit("user").alias("role"),
+            F.when(F.col("page_no") == 1, self._message()).otherwise(continued).alias("text"),
         )
-        segments = self._table_pieces().select("query_id", "first_line", text.alias("text"))
-        return segments.orderBy("query_id", "first_line")
+        system = map(F.lit, (0, "system", self._instructions))
+        return user.union(self._questions.select("query_id", *system))
 
     def paged_prompts(self, page_rows: int = PAGE_ROWS) -> DataFrame:
         """A complete prompt per ``page_rows`` matches, under ``query_id, page_no, n_rows``."""
-        first, end = F.col("n_before"), F.col("n_before") + F.bit_count("mask")
-        pages_touched = F.sequence(quotient(first, page_rows) + 1, quotient(end - 1, page_rows) + 1)
-        start = F.greatest(first, (F.col("page_no") - 1) * page_rows)
-        stop = F.least(end, F.col("page_no") * page_rows)
-        on_page = F.slice("lines", (start - first + 1).cast("int"), (stop - start).cast("int"))
-        first_pages = self._questions.select("query_id", F.lit(1).alias("page_no"))
-        pages = (
-            self._numbered_pieces.withColumn("page_no", F.explode(pages_touched))
-            .withColumn("lines", on_page)
-            .unionByName(first_pages, allowMissingColumns=True)
-            .groupBy("query_id", "page_no")
-            .agg(_lines_in_order())
-        )
-        return join_details(pages, self._questions, "query_id", "page_no").select(
-            "query_id", "page_no", F.size("lines").alias("n_rows"), *self._prompt(F.lit(True))
+        return self._pages(page_rows).select(
+            "query_id", "page_no", F.size("lines").alias("n_rows"), *self._prompt(self._message())
         )
 
-    def whole_prompts(self, max_chars: int) -> DataFrame:
-        """One prompt per question, under ``query_id, n_matches, prompt_chars``.
+    def fitting_prompts(self, max_chars: int) -> DataFrame:
+        """One prompt per question for a model's limit, under ``query_id, n_matches, prompt_chars``.
 
         Lengths are summed first. A message of over ``max_chars`` code points is neither built
-        nor shortened: its ``user_message`` is null.
+        nor shortened: its ``user_message`` is null, and none of its text is moved.
         """
-        piece_chars = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda sum_, one: sum_ + one)
         totals = (
-            self._pick(self._masks, F.length("line_text"), "lengths")
+            self._matches(self._masks, F.length("line_text").alias("chars"))
             .groupBy("query_id")
-            .agg(F.sum(F.bit_count("mask")).alias("n_matches"), F.sum(piece_chars).alias("chars"))
+            .agg(F.count("*").alias("n_matches"), F.sum("chars").alias("chars"))
         )
         line_breaks = F.greatest(F.col("n_matches") - 1, F.lit(0))
         frame_chars = F.length(or_empty("question")) + len(SOURCES_LABEL + self._head)
@@ -114,40 +113,44 @@ class MatchTables:
         )
         fits = F.col("prompt_chars") <= max_chars
         masks = join_details(self._masks, sized.where(fits).select("query_id"), "query_id", "chunk")
-        pieces = self._pick(masks, F.col("line_text"), "lines")
-        bodies = pieces.groupBy("query_id").agg(_lines_in_order())
+        bodies = self._matches(masks, F.col("line_text")).groupBy("query_id").agg(_lines_in_order())
         return sized.join(bodies, "query_id", "left").select(
-            "query_id", "n_matches", "prompt_chars", *self._prompt(fits)
+            "query_id", "n_matches", "prompt_chars", *self._prompt(F.when(fits, self._message()))
         )
 
-    @functools.cached_property
-    def _numbered_pieces(self) -> DataFrame:
-        """The matched ``lines`` of each question and chunk, with ``n_before`` earlier matches."""
-        counted = with_running_total(
-            self._masks, "query_id", "chunk", F.bit_count("mask"), "n_before"
+    def _pages(self, page_rows: int) -> DataFrame:
+        """``query_id, question, page_no, lines``, with a first page even without a match."""
+        first_pages = self._questions.select("query_id", F.lit(1).alias("page_no"))
+        pages = (
+            self._numbered_matches()
+            .withColumn("page_no", quotient(F.col("match_no"), page_rows) + 1)
+            .unionByName(first_pages, allowMissingColumns=True)
+            .groupBy("query_id", "page_no")
+            .agg(_lines_in_order())
         )
-        return self._pick(materialize(counted), F.col("line_text"), "lines")
-
-    def _table_pieces(self) -> DataFrame:
-        first_line = (F.col("n_before") + len(self._head_lines)).alias("first_line")
-        heads = self._questions.select("query_id", F.lit(0), F.lit(self._head_lines))
-        return self._numbered_pieces.select("query_id", first_line, "lines").union(heads)
-
-    def _pick(self, masks: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add, as an array, the ``value`` of every record that a mask selects."""
-        in_order = F.sort_array(F.collect_list(F.struct("id", name)))[name]
-        chunks = (
-            self._records.select("id", chunk_of().alias("chunk"), value.alias(name))
-            .repartition(parallelism(masks.sparkSession), "chunk")
-            .groupBy("chunk")
-            .agg(in_order.alias(name))
+        return join_details(pages, self._questions, "query_id", "page_no")
+
+    def _numbered_matches(self) -> DataFrame:
+        """``query_id, id, line_text``, with ``match_no`` counting a question's matches from 0."""
+        n_matches = F.bit_count("mask")
+        counted = with_running_total(self._masks, "query_id", "chunk", n_matches, "before")
+        below = F.expr("mask & ~shiftleft(-1L, int(id % 64))")
+        match_no = (F.col("before") + F.bit_count(below)).alias("match_no")
+        return self._matches(counted, F.col("line_text")).select(
+            "query_id", "id", "line_text", match_no
         )
-        selected = F.filter(name, lambda _, place: F.getbit("mask", place) == 1)
-        return chunks.join(broadcast_if_small(masks), "chunk").withColumn(name, selected)
 
-    def _prompt(self, is_built: Column) -> list[Column]:
-        body = F.when(is_built, or_empty(F.array_join("lines", "\n")))
-        user_message = F.concat(or_empty("question"), F.lit(SOURCES_LABEL + self._head), body)
+    def _matches(self, masks: DataFrame, value: Column) -> DataFrame:
+        """A row with ``id`` and ``value`` for every record that one of ``masks`` selects."""
+        records = self._records.select("id", chunk_of().alias("chunk"), value)
+        selected = F.getbit("mask", (F.col("id") % CHUNK).cast("int")) == 1
+        return records.join(F.broadcast(masks) if self._few else masks, "chunk").where(selected)
+
+    def _message(self) -> Column:
+        body = or_empty(F.array_join("lines", "\n"))
+        return F.concat(or_empty("question"), F.lit(SOURCES_LABEL + self._head), body)
+
+    def _prompt(self, user_message: Column) -> list[Column]:
         return [
             F.col("question"),
             F.get("lines", 0).alias("first_source"),
@@ -156,19 +159,25 @@ class MatchTables:
         ]
 
 
+def lines_of(segments: DataFrame) -> DataFrame:
+    """``query_id, line_index, line_text``: a table's ``segments`` without their line breaks."""
+    index, text = F.col("line_index"), F.col("text")
+    line_text = (
+        F.when(index < _HEAD_LINES, F.left(text, F.length(text) - 1))
+        .when(index == _HEAD_LINES, text)
+        .otherwise(F.substr(text, F.lit(2)))
+    )
+    return segments.select("query_id", "line_index", line_text.alias("line_text"))
+
+
 def _rendered(records: DataFrame, searched_cells: Sequence[int]) -> DataFrame:
     """``id, line_text, searched`` for each sound record, stored."""
     searched = F.concat_ws(" ", *(F.get("cells", place) for place in searched_cells))
-    return materialize(
-        sound_records(sorted_ranges(records, ORIGIN)).select(
-            # Over sorted ranges these ids rise in file order, and leave no gap within a chunk.
-            F.monotonically_increasing_id().alias("id"),
-            F.array_join("cells", CELL_SEPARATOR).alias("line_text"),
-            searched.alias("searched"),
-        )
-    )
+    line_text = F.array_join("cells", CELL_SEPARATOR).alias("line_text")
+    numbered = numbered_records(records, width=None)
+    return materialize(numbered.select("id", line_text, searched.alias("searched")))
 
 
 def _lines_in_order() -> Column:
-    piece = F.when(F.col("chunk").isNotNull(), F.struct("chunk", "lines"))
-    return F.flatten(F.sort_array(F.collect_list(piece))["lines"]).alias("lines")
+    line = F.when(F.col("id").isNotNull(), F.struct("id", "line_text"))
+    return F.sort_array(F.collect_list(line))["line_text"].alias("lines")

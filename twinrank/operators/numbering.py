@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from twinrank.functions.columns import named, quotient
 from twinrank.runtime import block_rows, materialize, parallelism
 
+# The column that numbers *runs* in their order: stretches of rows that lie together and in order
+# within one partition of a stored frame.
+RUN = "_run"
+
 
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0
 ) -> DataFrame:
     """Put a column first that numbers the rows from ``start`` in ``order``."""
-    return number_ranges(sorted_ranges(rows, order), name, start)
+    return number_runs(sorted_runs(rows, order), name, start)
 
 
 def with_running_total(
@@ -43,33 +47,31 @@ def with_running_total(
     )
 
 
-def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort rows into partitions of about equal size.
+def sorted_runs(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort rows into runs of about equal size, stored so that a retried task sees the same ones.
 
-    The source partition breaks ties, so even a huge run of equal rows spreads over many of them.
+    The source partition breaks ties, so even a huge number of equal rows spreads over many runs.
     """
-    return (
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(parallelism(rows.sparkSession), *order, "_source")
+    return materialize(
+        rows.withColumn(RUN, F.spark_partition_id())
+        .repartitionByRange(parallelism(rows.sparkSession), *order, RUN)
         .sortWithinPartitions(*order)
-        .drop("_source")
+        .withColumn(RUN, F.spark_partition_id())
     )
 
 
-def number_ranges(ranges: DataFrame, name: str, start: int = 0) -> DataFrame:
-    """Number the rows of ``sorted_ranges``, which may have been filtered or extended since.
+def number_runs(runs: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Number stored runs, which may have been filtered or extended since, without moving a row.
 
-    The ranges are stored, so that a retried task sees the same ones. Each then counts on from
-    the sizes of those before it.
+    Each run counts on from the sizes of those before it. There are about as many as tasks.
     """
-    if name in ranges.columns:
+    if name in runs.columns:
         raise ValueError(f"The rows already have a column named {name!r}.")
-    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    placed = materialize(ranges.withColumns(places))
-    sizes = placed.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
+    placed = runs.withColumn("_serial", F.monotonically_increasing_id())
+    sizes = placed.groupBy(RUN).agg(F.min("_serial"), F.count("*")).collect()
     shifts = np.zeros(max((number for number, _, _ in sizes), default=0) + 1, np.int64)
     for number, first_serial, size in sorted(sizes):
         shifts[number] = start - first_serial
         start += size
-    position = F.col("_serial") + F.lit(shifts)[F.col("_range")]
-    return placed.select(position.alias(name), *map(named, ranges.columns))
+    position = F.col("_serial") + F.lit(shifts)[F.col(RUN)]
+    return placed.select(position.alias(name), *map(named, runs.drop(RUN).columns))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from twinrank.functions.columns import named
 from twinrank.functions.text import or_empty
-from twinrank.operators.joins import join_details, look_up
+from twinrank.operators.joins import look_up
 from twinrank.runtime import materialize
 
 CITING_INSTRUCTIONS = (
@@ -19,8 +19,6 @@ CITING_INSTRUCTIONS = (
 )
 # What stands between a question and its cited sources.
 SOURCES_HEADING = "\n\nSources:\n\n"
-# Far beyond any model, and still within the two gigabytes that one Spark row can hold.
-MAX_CONTEXT_CHARS = 250_000_000
 
 
 def chat_messages() -> Column:
@@ -38,71 +36,46 @@ def fetch_sources(id_lists: DataFrame, corpus: DataFrame, *columns: Column | str
     return found.select("query_id", *(named(name) for name in found.columns if name != "query_id"))
 
 
-def section_contexts(
-    sources: DataFrame,
-    corpus: DataFrame,
-    title: str,
-    body: str,
-    max_chars: int | None = MAX_CONTEXT_CHARS,
-) -> DataFrame:
+def section_contexts(sources: DataFrame, corpus: DataFrame, title: str, body: str) -> DataFrame:
     """Render each question's sources as markdown sections, by lowest ``slot``, then ``id``.
 
     Returns ``query_id, n_sources, source_ids, first_source, context``. Repeats are merged before
-    any text is fetched, and sizes are summed before any text is folded. A context of over
-    ``max_chars`` is neither built nor shortened: all but its ``n_sources`` is null. Pass ``None``
-    to skip that check for lists that are known to be short.
+    any text is fetched, and a question's sections meet only in the last step. Nothing is
+    shortened: a context beyond the two gigabytes that a Spark row holds fails the job.
     """
     listed = sources.groupBy("query_id", "id").agg(F.min("slot").alias("slot"))
     heading, text = or_empty(named(title)), or_empty(named(body))
     section = F.concat(F.lit("## "), heading, F.lit("\n\n"), text, F.lit("\n"))
-    sections = fetch_sources(listed, corpus, heading.alias("title"), section.alias("section"))
-    if max_chars is None:
-        return _fold_sections(sections)
-
-    sections = materialize(sections)
-    oversized = materialize(
-        sections.groupBy("query_id")
-        .agg(F.count("*").alias("n_sources"), F.sum(F.length("section")).alias("chars"))
-        .where(F.col("chars") > max_chars)
-        .drop("chars")
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "id", "title", "section")))
+    return (
+        fetch_sources(listed, corpus, heading.alias("title"), section.alias("section"))
+        .groupBy("query_id")
+        .agg(F.count("*").alias("n_sources"), in_order.alias("sources"))
+        .select(
+            "query_id",
+            "n_sources",
+            F.col("sources.id").alias("source_ids"),
+            F.col("sources")[0]["title"].alias("first_source"),
+            F.array_join("sources.section", "").alias("context"),
+        )
     )
-    if oversized.isEmpty():
-        return _fold_sections(sections)
-    fitting = join_details(sections, oversized, "query_id", "id", "left_anti")
-    return _fold_sections(fitting).unionByName(oversized, allowMissingColumns=True)
 
 
 def cited_prompts(
     questions: DataFrame, contexts: DataFrame, instructions: str = CITING_INSTRUCTIONS
 ) -> DataFrame:
     """A prompt per question, even without sources, with ``query_id, n_sources, source_ids``."""
-    has_sources = F.col("n_sources").isNotNull()
-    context = F.when(has_sources, F.col("context")).otherwise("")
+    message = F.concat(or_empty("question"), F.lit(SOURCES_HEADING), or_empty("context"))
     return (
         questions.select("query_id", "question")
         .join(contexts, "query_id", "left")
         .select(
             "query_id",
             F.coalesce("n_sources", F.lit(0)).alias("n_sources"),
-            F.when(has_sources, F.col("source_ids")).otherwise(F.array()).alias("source_ids"),
+            F.coalesce("source_ids", F.array()).alias("source_ids"),
             "question",
             "first_source",
             F.lit(instructions).alias("system_message"),
-            F.concat(or_empty("question"), F.lit(SOURCES_HEADING), context).alias("user_message"),
-        )
-    )
-
-
-def _fold_sections(sections: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("slot", "id", "title", "section")))
-    return (
-        sections.groupBy("query_id")
-        .agg(F.count("*").alias("n_sources"), in_order.alias("sources"))
-        .select(
-            "query_id",
-            "n_sources",
-            F.col("sources.id").alias("source_ids"),
-            F.col("sources")[0]["title"].alias("first_source"),
-            F.array_join("sources.section", "").alias("context"),
+            message.alias("user_message"),
         )
     )

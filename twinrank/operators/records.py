@@ -1,6 +1,7 @@
 """Operators over CSV *records*: rows of ``file_id, line_no, raw_line``, where line 0 is a header.
 
-``file_id`` may be of any type that sorts the files into their order.
+``file_id`` may be of any type that sorts the files into their order. Whoever shuffles records
+that have a ``RUN`` column must drop it.
 """
 
 import collections
@@ -18,7 +19,7 @@ from twinrank.functions.csv_cells import (
     split_record,
 )
 from twinrank.operators.joins import join_details
-from twinrank.operators.numbering import number_ranges, sorted_ranges
+from twinrank.operators.numbering import RUN, number_runs, sorted_runs
 
 ORIGIN = ("file_id", "line_no")
 
@@ -34,7 +35,7 @@ def data_records(records: DataFrame) -> DataFrame:
     """Every non-empty record below a header, with its ``cells``; these are null if malformed."""
     line = F.col("raw_line")
     cells = F.when(is_well_formed(line), split_record(line))
-    return records.where(_is_data()).withColumn("cells", cells).drop("raw_line")
+    return records.where(_is_data()).withColumn("cells", cells).drop("raw_line", RUN)
 
 
 def sound_records(records: DataFrame, width: int | None = None) -> DataFrame:
@@ -55,9 +56,13 @@ def rejected_records(records: DataFrame, width: int) -> DataFrame:
     )
 
 
-def numbered_records(records: DataFrame, width: int, first_id: int = 1) -> DataFrame:
-    """The sound records with an ``id`` that runs without gaps in file order, stored."""
-    return number_ranges(sound_records(sorted_ranges(records, ORIGIN), width), "id", first_id)
+def numbered_records(records: DataFrame, width: int | None, first_id: int = 1) -> DataFrame:
+    """The sound records with an ``id`` that runs without gaps in file order.
+
+    Records from ``read_records`` already lie in runs, and stay where they are. Others are sorted.
+    """
+    runs = records if RUN in records.columns else sorted_runs(records, ORIGIN)
+    return number_runs(sound_records(runs, width), "id", first_id)
 
 
 def headers(records: DataFrame) -> DataFrame:

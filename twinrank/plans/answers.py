@@ -7,11 +7,10 @@ from twinrank.functions.columns import quotient
 from twinrank.functions.scoring import comparable
 from twinrank.functions.text import or_empty
 from twinrank.models import LanguageModel
-from twinrank.operators.generation import generate
 from twinrank.operators.match_tables import PAGE_ROWS, MatchTables
 from twinrank.operators.prompts import cited_prompts, section_contexts
 from twinrank.plans.hybrid import SearchSettings, hybrid_search
-from twinrank.plans.inference import answer_into
+from twinrank.plans.inference import answer_into, answer_prompts
 from twinrank.runtime import materialize
 from twinrank.sources.batch_table import BatchTable
 
@@ -21,8 +20,7 @@ MERGING_INSTRUCTIONS = (
     "Each partial answer after the question was drawn from another part of the same data. "
     "Combine them into one answer, and add nothing that they do not say."
 )
-_PART_KEY = ("query_id", "part")
-_PART_FACTS = ("question", "n_matches", "n_pages", "n_levels")
+_PART = ("query_id", "part", "question", "n_matches", "n_pages", "n_levels")
 
 
 def prompts_from_hits(
@@ -30,7 +28,7 @@ def prompts_from_hits(
 ) -> DataFrame:
     """A citing prompt for every question, with its fused hits as sources, best first."""
     sources = hits.select("query_id", "id", (-comparable("score")).alias("slot"))
-    contexts = section_contexts(sources, corpus, settings.title, settings.body, max_chars=None)
+    contexts = section_contexts(sources, corpus, settings.title, settings.body)
     return cited_prompts(questions, contexts)
 
 
@@ -62,15 +60,12 @@ def answer_by_any_word(
     The model sees all matching CSV records as one table. A prompt beyond its limit is not
     shortened but recorded as an error; ``answer_by_pages`` handles such questions.
     """
-
-    def prompts(pending: DataFrame) -> DataFrame:
-        return MatchTables(records, pending).whole_prompts(max_prompt_chars)
-
-    return answer_into(store, questions, prompts, model, ["n_matches", "prompt_chars"])
+    prompts = MatchTables(records, questions).fitting_prompts(max_prompt_chars)
+    return answer_prompts(store, prompts, model, ["query_id", "n_matches", "prompt_chars"])
 
 
 def answer_by_pages(
-    page_store: BatchTable,
+    call_store: BatchTable,
     records: DataFrame,
     questions: DataFrame,
     model: LanguageModel,
@@ -81,32 +76,29 @@ def answer_by_pages(
 
     Returns ``query_id, n_matches, n_pages, n_levels, answer, error``. No prompt holds more than
     one page or ``answers_per_merge`` partial answers. A question with a failed call gets that
-    call's error, since an answer would silently leave out some of its matches. The pages'
-    answers, which are nearly all of the calls, are kept in ``page_store`` for a rerun.
+    call's error, since an answer would silently leave out some of its matches. Every
+    outcome is kept in ``call_store`` under a digest of its prompt, so a rerun sends none again.
     """
     if answers_per_merge < 2:
         raise ValueError("A merge must take at least two answers.")
-
-    def prompts(pending: DataFrame) -> DataFrame:
-        pages = MatchTables(records, pending).paged_prompts(page_rows)
-        return pages.withColumns(
-            {
-                "part": F.col("page_no"),
-                "n_matches": F.col("n_rows").cast("bigint"),
-                "n_pages": F.lit(1).cast("bigint"),
-                "n_levels": F.lit(1),
-            }
-        )
-
-    parts = answer_into(page_store, questions, prompts, model, _PART_FACTS, key=_PART_KEY)
+    pages = MatchTables(records, questions).paged_prompts(page_rows)
+    facts = {
+        "part": F.col("page_no"),
+        "n_matches": F.col("n_rows").cast("bigint"),
+        "n_pages": F.lit(1).cast("bigint"),
+        "n_levels": F.lit(1),
+    }
+    parts = answer_prompts(call_store, pages.withColumns(facts), model, _PART)
     [(last_part,)] = parts.agg(F.max("part")).collect()
     while (last_part or 0) > 1:
-        parts = materialize(_merge_level(parts, model, answers_per_merge))
+        parts = materialize(_merge_level(call_store, parts, model, answers_per_merge))
         last_part = (last_part - 1) // answers_per_merge + 1
     return parts.drop("part", "question")
 
 
-def _merge_level(parts: DataFrame, model: LanguageModel, answers_per_merge: int) -> DataFrame:
+def _merge_level(
+    store: BatchTable, parts: DataFrame, model: LanguageModel, answers_per_merge: int
+) -> DataFrame:
     """Merge neighbouring partial answers; lone and failed ones move up without a call."""
     parent = quotient(F.col("part") - 1, answers_per_merge) + 1
     groups = (
@@ -132,6 +124,6 @@ def _merge_level(parts: DataFrame, model: LanguageModel, answers_per_merge: int)
         }
     )
     passed_up = groups.where(~needs_call).select(
-        *_PART_KEY, *_PART_FACTS, F.when(succeeded, first).alias("answer"), "error"
+        *_PART, F.when(succeeded, first).alias("answer"), "error"
     )
-    return generate(prompts, model, _PART_KEY, _PART_FACTS).unionByName(passed_up)
+    return answer_prompts(store, prompts, model, _PART).unionByName(passed_up)

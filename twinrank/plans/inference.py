@@ -1,22 +1,25 @@
 """Model jobs that store their output as they go, and resume where they stopped."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinrank.functions.columns import named
+from twinrank.functions.columns import fingerprint, named
 from twinrank.functions.vectors import DIMENSIONS
 from twinrank.models import EmbedderLoader, LanguageModel
 from twinrank.operators.embedding import group_equal_texts, with_embedding
 from twinrank.operators.generation import generate
-from twinrank.runtime import scratch_path
+from twinrank.runtime import list_folder, literal_path, materialize, scratch_path
 from twinrank.sources.batch_table import BatchTable
 
 TEXTS_PER_COMMIT = 10_000_000
-PROMPTS_PER_COMMIT = 1_000_000
-_MAX_COMMITS = 256
+# Calls run in jobs of at most this many tasks, whose small files then become one batch.
+TASKS_PER_WAVE = 20_000
+# Under version 2 of Hadoop's committer a task's file appears when the task ends, and it stays even
+# if the job then fails.
+_COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def embed_into(
@@ -29,15 +32,12 @@ def embed_into(
     rows_per_commit: int = TEXTS_PER_COMMIT,
 ) -> DataFrame:
     """Embed ``column`` for each ``key`` that ``store`` lacks, and return all stored vectors."""
-
-    def embed(texts: DataFrame) -> DataFrame:
-        embedded = with_embedding(group_equal_texts(texts, column, key), column, model, dims)
-        return embedded.select(key, "embedding")
-
     pending = store.unseen(rows.select(key, named(column)), key)
     n_pending = pending.count()
     if n_pending or not store.exists():
-        _commit_in_waves(store, pending, key, embed, math.ceil(n_pending / rows_per_commit))
+        for wave in _waves(pending, key, math.ceil(n_pending / rows_per_commit)):
+            embedded = with_embedding(group_equal_texts(wave, column, key), column, model, dims)
+            store.append(embedded.select(key, "embedding"))
     return store.read()
 
 
@@ -47,48 +47,68 @@ def answer_into(
     prompts_for: Callable[[DataFrame], DataFrame],
     model: LanguageModel,
     keep: Sequence[str] = (),
-    rows_per_commit: int = PROMPTS_PER_COMMIT,
-    key: Sequence[str] = ("query_id",),
+    key: str = "query_id",
+    tasks_per_wave: int = TASKS_PER_WAVE,
 ) -> DataFrame:
-    """Prompt the model for each question that ``store`` lacks, and return all stored outcomes.
+    """Send one prompt for each ``key`` that ``store`` lacks, and return all stored outcomes.
 
-    Outcomes are a prompt's ``key`` and ``keep`` columns, ``answer`` and ``error``. If a question
-    has several prompts, their outcomes are committed together.
+    Outcomes are a prompt's ``key`` and ``keep`` columns, ``answer`` and ``error``. Calls run in
+    many small tasks that each commit to a journal as they end. After a stop or a lost executor,
+    only the calls of the tasks that were running are made again.
     """
-    pending = store.unseen(questions, "query_id")
-    n_pending = pending.count()
-    if n_pending or not store.exists():
-        _commit_in_waves(
-            store,
-            prompts_for(pending),
-            "query_id",
-            lambda prompts: generate(prompts, model, key, keep),
-            math.ceil(n_pending / rows_per_commit),
-        )
+    _store_journal(store)
+    pending = store.unseen(questions, key)
+    n_tasks = math.ceil(pending.count() / (model.calls_per_commit * model.concurrency))
+    if n_tasks or not store.exists():
+        n_waves = max(1, math.ceil(n_tasks / tasks_per_wave))
+        for wave in _waves(prompts_for(pending), key, n_waves):
+            outcomes = generate(wave, model, [key], keep, math.ceil(n_tasks / n_waves))
+            outcomes.write.options(**_COMMIT_EACH_TASK).parquet(_journal(store), "append")
+            store.schema = outcomes.schema
+            _store_journal(store)
     return store.read()
 
 
+def answer_prompts(
+    store: BatchTable, prompts: DataFrame, model: LanguageModel, keep: Sequence[str]
+) -> DataFrame:
+    """The outcomes of exactly these prompts, which their ``keep`` columns tell apart.
+
+    They are stored under a digest of their content, so a prompt is sent again only if it changes.
+    """
+    digest = fingerprint(F.struct(*keep, "system_message", "user_message"))
+    keyed = materialize(prompts.withColumn("prompt_key", digest))
+    outcomes = answer_into(store, keyed, lambda pending: pending, model, keep, "prompt_key")
+    return outcomes.join(keyed, "prompt_key", "left_semi").drop("prompt_key")
+
+
 def forget_failures(store: BatchTable) -> None:
     """Take failed calls out of stored outcomes, so that the next run tries them again."""
+    _store_journal(store)
     if store.exists():
         store.replace(store.read().where(F.col("error").isNull()))
 
 
-def _commit_in_waves(
-    store: BatchTable,
-    rows: DataFrame,
-    key: str,
-    work: Callable[[DataFrame], DataFrame],
-    n_waves: int,
-) -> None:
-    """Deal a backlog into waves and commit each one's results, so a stop loses one wave at most."""
-    n_waves = min(n_waves, _MAX_COMMITS)
+def _journal(store: BatchTable) -> str:
+    """Where tasks commit. It is named after the batch that it will become, so that happens once."""
+    return f"{store.path}/journal/{store.next_number():08d}"
+
+
+def _store_journal(store: BatchTable) -> None:
+    spark, journal = store.spark, _journal(store)
+    if any(name.endswith(".parquet") for name in list_folder(spark, journal)):
+        reader = spark.read.schema(store.schema) if store.schema else spark.read
+        store.append(reader.parquet(literal_path(journal)))
+
+
+def _waves(rows: DataFrame, key: str, n_waves: int) -> Iterator[DataFrame]:
+    """Deal a backlog into waves that can be read one at a time."""
     if n_waves <= 1:
-        store.append(work(rows))
+        yield rows
         return
-    staged = scratch_path(store.spark, "waves")
-    dealt = rows.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(n_waves)))
+    staged = scratch_path(rows.sparkSession, "waves")
+    dealt = rows.withColumn("wave", F.pmod(F.hash(key), F.lit(n_waves)))
     dealt.hint("rebalance", "wave").write.partitionBy("wave").parquet(staged)
-    waves = store.spark.read.schema(dealt.schema).parquet(staged)
+    waves = rows.sparkSession.read.schema(dealt.schema).parquet(staged)
     for wave in range(n_waves):
-        store.append(work(waves.where(F.col("wave") == wave).drop("wave")))
+        yield waves.where(F.col("wave") == wave).drop("wave")

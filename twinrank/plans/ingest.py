@@ -15,6 +15,7 @@ from twinrank.models import EmbedderLoader
 from twinrank.operators.embedding import with_embedding
 from twinrank.operators.joins import broadcast_if_small, join_details
 from twinrank.operators.keys import require_key
+from twinrank.operators.numbering import RUN
 from twinrank.operators.records import (
     ORIGIN,
     Header,
@@ -53,27 +54,31 @@ def load_csv(
     records: DataFrame,
     table: str,
     embedding: Embedding | None = None,
-    expected_types: Mapping[str, str] | None = None,
+    declared_types: Mapping[str, str] | None = None,
 ) -> None:
     """Rebuild ``table`` from an export, with ``id`` running 1..N in file order.
 
     The first header names the fields of every file, and types come from all records. An input
-    column written ``id`` is overwritten. A column whose inferred type contradicts
-    ``expected_types`` is stored as text, so that nothing in it is lost. The old table stays
-    readable until the new one is complete, and is dropped then.
+    column written ``id`` is overwritten. ``declared_types`` overrule the inferred ones, as for
+    codes whose leading zeros matter. The old table stays readable until the new one is complete,
+    and is dropped then.
     """
     header = first_header(records)
     places = _places(header)
-    numbered = numbered_records(records, len(header.cells))
-    rejects = rejected_records(records, len(header.cells))
-    inferred, *_ = side_by_side(
+    width = len(header.cells)
+
+    def checked_ids() -> DataFrame:
+        numbered = numbered_records(records, width)
+        require_key(numbered, "id")
+        return numbered
+
+    numbered, inferred, _ = side_by_side(
         records.sparkSession,
-        lambda: infer_types(numbered, places),
-        lambda: require_key(numbered, "id"),
-        lambda: catalog.replace(rejects, quarantine_of(table)),
+        checked_ids,
+        lambda: infer_types(sound_records(records, width), places),
+        lambda: catalog.replace(rejected_records(records, width), quarantine_of(table)),
     )
-    expected = inferred | dict(expected_types or {})
-    types = {name: kind if kind == expected[name] else "string" for name, kind in inferred.items()}
+    types = {name: (declared_types or {}).get(name, kind) for name, kind in inferred.items()}
     rows = numbered.select("id", *typed_cells(types, places))
     if embedding:
         rows = with_embedding(rows, embedding.column, embedding.model, embedding.dims)
@@ -83,7 +88,8 @@ def load_csv(
 def append_csv(records: DataFrame, table: str, journal: BatchTable) -> None:
     """Add an export to ``table``, continuing its ids and leaving ``embedding`` null.
 
-    The header must name the table's columns; an export without one is taken to be in their order.
+    The first header must name each of the table's columns once, in any order, and fields go to
+    the columns that it names. Otherwise this raises ``ColumnMismatchError`` and adds nothing.
     New files are numbered into the table's ``journal`` first, in one commit. The table then takes
     whichever of those rows it lacks, so a rerun after a stop adds no file twice.
     """
@@ -92,14 +98,12 @@ def append_csv(records: DataFrame, table: str, journal: BatchTable) -> None:
     target = spark.table(table)
     types = {name: kind for name, kind in target.dtypes if name not in _NOT_EXPORTED}
     header = first_header(records)
-    if not header.cells:
-        header = Header(list(types), list(types))
+    catalog.require_columns(table, types, header.names)
     places = _places(header)
-    catalog.require_columns(table, types, places)
 
     if journal.exists():
         loaded_files = materialize(journal.read().select("file_id").distinct())
-        records = join_details(records, loaded_files, "file_id", "line_no", "left_anti")
+        records = join_details(records.drop(RUN), loaded_files, "file_id", "line_no", "left_anti")
     [(last_id,)] = target.agg(F.max("id")).collect()
     numbered = numbered_records(records, len(header.cells), first_id=(last_id or 0) + 1)
     _quarantine(rejected_records(records, len(header.cells)), table)
@@ -151,11 +155,10 @@ def _quarantine(rejects: DataFrame, table: str) -> None:
 
 def _apply_journal(journal: BatchTable, table: str) -> None:
     """Copy the journal's last entry into the table, unless that is known to have finished."""
-    batches = journal.batches()
-    if not batches or batches[-1].name.startswith("applied"):
+    last = journal.last_batch()
+    if not last or last.name.startswith("applied"):
         return
-    spark, last = journal.spark, batches[-1]
-    entry, target = journal.read_batch(last), spark.table(table)
+    entry, target = journal.read_batch(last), journal.spark.table(table)
     rows = entry.select("row.*")
     [(first_id,)] = rows.agg(F.min("id")).collect()
     present = broadcast_if_small(target.select("id").where(F.col("id") >= F.lit(first_id)))

@@ -1,7 +1,9 @@
 """The whole application: load and embed a CSV export, index it, and answer questions from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from twinrank.functions.columns import fingerprint, named
 from twinrank.functions.vectors import COSINE, EUCLIDEAN
 from twinrank.models import EmbedderLoader, LanguageModel
 from twinrank.operators.embedding import with_embedding
@@ -70,26 +72,37 @@ def load_and_answer(
 ) -> DataFrame:
     """Answer ``query_id, question`` rows from a CSV export: ``source_ids, answer, error`` each.
 
-    With ``load`` the export replaces ``table`` and is indexed anew; without it the table and its
-    indexes are reused. One embedder serves corpus and questions. Questions that ``answers``
-    already holds are not asked again.
+    With ``load`` the export replaces ``table``; without it the table is reused. One embedder
+    serves corpus and questions. Indexes and answers belong to a digest of the corpus: they are
+    reused while its content is the same, and made anew once it differs. A question that
+    ``answers`` already holds for this corpus, under the same id and text, is not asked again.
     """
     spark = questions.sparkSession
     if load:
         if csv_path is None:
             raise ValueError("Loading needs the path of a CSV export.")
-        searched = {settings.title: "string", settings.body: "string"}
         embedding = Embedding(settings.body, embedder, settings.dims)
-        load_csv(read_records(spark, csv_path), table, embedding, searched)
-    corpus = spark.table(table)
-    index = HybridIndex(spark, index_path, settings)
-    if load or not index.exists():
+        load_csv(read_records(spark, csv_path), table, embedding)
+    texts = {name: named(name).cast("string") for name in (settings.title, settings.body)}
+    corpus = spark.table(table).withColumns(texts)
+    version = _digest(corpus.select("id", "embedding", *map(named, texts)))
+    index = HybridIndex(spark, f"{index_path}/{version}", settings)
+    if not index.exists():
         index.build(corpus, metric=COSINE)
+    request_key = fingerprint(F.struct(F.lit(version), "query_id", "question"))
 
     def prompts(pending: DataFrame) -> DataFrame:
         embedded = with_embedding(spread(pending, "query_id"), "question", embedder, settings.dims)
         hits = index.search(materialize(embedded), n_probe)
-        return prompts_from_hits(pending, hits, corpus, settings)
+        return prompts_from_hits(pending, hits, corpus, settings).withColumn("request", request_key)
 
-    asked = questions.select("query_id", "question")
-    return answer_into(answers, asked, prompts, model, ["source_ids"])
+    asked = questions.select("query_id", "question", request_key.alias("request"))
+    outcomes = answer_into(answers, asked, prompts, model, ["query_id", "source_ids"], "request")
+    return outcomes.join(asked, "request", "left_semi").drop("request")
+
+
+def _digest(rows: DataFrame) -> str:
+    """A name for the content of rows with a unique ``id``, whatever their order."""
+    cells = [F.struct(F.isnull(named(name)), named(name)) for name in rows.columns]
+    [(n_rows, mixed)] = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*cells)))).collect()
+    return f"{n_rows}-{mixed or 0}"

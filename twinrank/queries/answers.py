@@ -1,4 +1,7 @@
-"""Prompts and answers for the catalogue's questions. The models default to offline stand-ins."""
+"""Prompts and answers for the catalogue's questions. The models default to offline stand-ins.
+
+A job that is given an ``output`` path keeps its answers there, and resumes from them if run again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from twinrank.operators.prompts import chat_messages, cited_prompts, fetch_sourc
 from twinrank.plans.answers import answer_by_hybrid_search, answer_by_pages
 from twinrank.plans.inference import answer_into
 from twinrank.queries.dataset import BODY, TITLE, Dataset, by_ask
+from twinrank.runtime import scratch_path
 from twinrank.sources.batch_table import BatchTable
 
 CITING_MODEL = LanguageModel(citing_chat)
@@ -43,7 +47,7 @@ def prompt_cited(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_answers(
-    spark: SparkSession, folder: str, model: LanguageModel = CITING_MODEL
+    spark: SparkSession, folder: str, model: LanguageModel = CITING_MODEL, output: str = ""
 ) -> DataFrame:
     """Store the model's answer, or its error, for every logged question and its attached cars."""
     data = Dataset(spark, folder)
@@ -51,27 +55,28 @@ def generate_answers(
     def prompts(pending: DataFrame) -> DataFrame:
         return cited_prompts(pending, _attached_contexts(data))
 
-    store = BatchTable.scratch(spark, "answers")
+    store = BatchTable(spark, output or scratch_path(spark, "answers"))
     return by_ask(answer_into(store, data.asks("question"), prompts, model))
 
 
 def hybrid_answer(
-    spark: SparkSession, folder: str, model: LanguageModel = CITING_MODEL
+    spark: SparkSession, folder: str, model: LanguageModel = CITING_MODEL, output: str = ""
 ) -> DataFrame:
     """Answer each standing question from its hybrid hits, citing them."""
     data = Dataset(spark, folder)
-    store = BatchTable.scratch(spark, "answers")
+    store = BatchTable(spark, output or scratch_path(spark, "answers"))
     return answer_by_hybrid_search(store, data.cars, data.questions, data.settings, model)
 
 
 def keyword_answer_reduce(
-    spark: SparkSession, folder: str, model: LanguageModel = QUOTING_MODEL
+    spark: SparkSession, folder: str, model: LanguageModel = QUOTING_MODEL, output: str = ""
 ) -> DataFrame:
     """Answer each question page by page from its matching CSV records, then merge the answers."""
     data = Dataset(spark, folder)
-    page_store = BatchTable.scratch(spark, "page-answers")
-    answers = answer_by_pages(page_store, data.table("csv_lines"), data.questions, model)
-    return BatchTable.scratch(spark, "answers").replace(answers).read()
+    output = output or scratch_path(spark, "answers")
+    calls = BatchTable(spark, f"{output}/calls")
+    answers = answer_by_pages(calls, data.table("csv_lines"), data.questions, model)
+    return BatchTable(spark, f"{output}/answers").replace(answers).read()
 
 
 def _attached_contexts(data: Dataset) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinrank.functions.text import normalize_question, words
 from twinrank.operators.any_word import any_word_matches, count_matches, estimate_matches
-from twinrank.operators.match_tables import MatchTables
-from twinrank.plans.answers import MAX_PROMPT_CHARS
+from twinrank.operators.match_tables import MatchTables, lines_of
 from twinrank.queries.dataset import BODY, TITLE, Dataset, by_ask
 from twinrank.sources.batch_table import BatchTable
 
@@ -41,15 +40,13 @@ def match_count_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 def markdown_table_context(spark: SparkSession, folder: str) -> DataFrame:
     """Store each question's matching CSV records as markdown text, and return its lines."""
-    tables = _match_tables(spark, folder)
-    BatchTable.scratch(spark, "contexts").replace(tables.segments())
-    return tables.lines()
+    stored = BatchTable.scratch(spark, "contexts").replace(_match_tables(spark, folder).segments())
+    return lines_of(stored.read())
 
 
 def prompt_table(spark: SparkSession, folder: str) -> DataFrame:
-    """One prompt per question with all its matches; null if too long for the model."""
-    prompts = _match_tables(spark, folder).whole_prompts(MAX_PROMPT_CHARS)
-    return prompts.drop("question", "first_source")
+    """Each question's one prompt with all its matches, however long, in ordered segments."""
+    return _match_tables(spark, folder).prompt_segments()
 
 
 def prompt_table_paged(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,12 +22,14 @@ SELECT query_id, match_no + 2 AS line_index, line_text FROM table_lines
 UNION ALL SELECT query_id, 0, header_line FROM questions, table_head
 UNION ALL SELECT query_id, 1, rule_line FROM questions, table_head"""
 
-PROMPT_TABLE = f"""
+PROMPT_TABLE = rf"""
 WITH {MATCH_TABLES}
-SELECT query_id, n_matches, length(message) AS prompt_chars,
-    {literal(TABLE_INSTRUCTIONS)} AS system_message,
-    if(prompt_chars <= 1000000, message, NULL) AS user_message
-FROM table_prompts"""
+SELECT query_id, coalesce(match_no // 100, 0) + 1 AS segment_no, 'user' AS role,
+    concat(if(min(match_no) > 0, E'\n', concat(question, E'\nSources: ', head)),
+        string_agg(line_text, E'\n' ORDER BY match_no)) AS text
+FROM questions LEFT JOIN table_lines USING (query_id), table_head
+GROUP BY query_id, segment_no, question, head
+UNION ALL SELECT query_id, 0, 'system', {literal(TABLE_INSTRUCTIONS)} FROM questions"""
 
 PROMPT_TABLE_PAGED = rf"""
 WITH {MATCH_TABLES}

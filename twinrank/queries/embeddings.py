@@ -1,4 +1,7 @@
-"""Embedding jobs over the catalogue. The model defaults to the offline hashing embedder."""
+"""Embedding jobs over the catalogue. The model defaults to the offline hashing embedder.
+
+A job that is given an ``output`` path keeps its vectors there, and resumes from them if run again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,23 +12,28 @@ from twinrank.operators.embedding import backfill
 from twinrank.operators.linear_embedder import LinearEmbedder
 from twinrank.plans.inference import embed_into
 from twinrank.queries.dataset import BODY, Dataset, by_ask, car_text
+from twinrank.runtime import scratch_path
 from twinrank.sources import catalog
 from twinrank.sources.batch_table import BatchTable
 
 
 def embed_corpus(
-    spark: SparkSession, folder: str, model: EmbedderLoader = hashing_embedder, column: str = BODY
+    spark: SparkSession,
+    folder: str,
+    model: EmbedderLoader = hashing_embedder,
+    column: str = BODY,
+    output: str = "",
 ) -> DataFrame:
     """Store the model's vector of every car's description."""
-    store = BatchTable.scratch(spark, "car-vectors")
+    store = BatchTable(spark, output or scratch_path(spark, "car-vectors"))
     return embed_into(store, Dataset(spark, folder).cars, "id", column, model)
 
 
 def embed_questions(
-    spark: SparkSession, folder: str, model: EmbedderLoader = hashing_embedder
+    spark: SparkSession, folder: str, model: EmbedderLoader = hashing_embedder, output: str = ""
 ) -> DataFrame:
     """Store the model's vector of every logged question."""
-    store = BatchTable.scratch(spark, "question-vectors")
+    store = BatchTable(spark, output or scratch_path(spark, "question-vectors"))
     asks = by_ask(Dataset(spark, folder).asks("question"))
     return embed_into(store, asks, "ask_id", "question", model)
 

@@ -1,5 +1,7 @@
 """Scan, check and load the catalogue's CSV export and uploads."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from twinrank.queries.dataset import CAR_TYPES, Dataset
 from twinrank.sources import catalog
 from twinrank.sources.batch_table import BatchTable
 
+_log = logging.getLogger(__name__)
+
 
 def csv_scan_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The export's well-formed records as plain string cells."""
@@ -71,9 +75,12 @@ def table_append_checked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_csv_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Add the export to a stored copy of the cars, continuing their ids."""
+    """Add the export to a stored copy of the cars, continuing their ids, if its header fits."""
     data = Dataset(spark, folder)
     table = catalog.scratch_table(spark, "cars")
     catalog.append(data.cars, table)
-    append_csv(data.table("csv_lines"), table, BatchTable.scratch(spark, "journal"))
+    try:
+        append_csv(data.table("csv_lines"), table, BatchTable.scratch(spark, "journal"))
+    except catalog.ColumnMismatchError as refusal:
+        _log.warning("Nothing was appended. %s", refusal)
     return spark.table(table).drop("embedding")

@@ -1,4 +1,8 @@
-"""The streaming jobs over the catalogue's feeds, each run until its feed is exhausted."""
+"""The streaming jobs over the catalogue's feeds, each run until its feed is exhausted.
+
+A job that is given an ``output`` path keeps its tables and its progress there. Run again, it takes
+only what it has not finished.
+"""
 
 from collections.abc import Callable
 
@@ -6,12 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from twinrank.models import EmbedderLoader, LanguageModel, hashing_embedder
+from twinrank.plans.indexes import CorpusTable, TextIndex, VectorIndex
 from twinrank.plans.ingest import Embedding
 from twinrank.queries.answers import CITING_MODEL
-from twinrank.queries.changes import build_corpus_table
 from twinrank.queries.dataset import BODY, CAR_TYPES, Dataset, car_text
-from twinrank.queries.fulltext import build_text_index
-from twinrank.queries.vectors import build_vector_index
 from twinrank.runtime import scratch_path
 from twinrank.sources.batch_table import BatchTable
 from twinrank.streaming.corpus import alert_on_matches, embed_changes, keep_current, load_records
@@ -19,80 +21,85 @@ from twinrank.streaming.micro_batches import Schedule
 from twinrank.streaming.questions import TermTrends, answer_questions, search_arrivals
 
 
-def stream_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_csv(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
     """Load CSV records into a typed table as they arrive."""
-    records = Dataset(spark, folder).stream("csv_lines")
-    table, quarantine = BatchTable.scratch(spark, "cars"), BatchTable.scratch(spark, "quarantine")
-    _drain(load_records, records, CAR_TYPES, table, quarantine)
+    data, run = Dataset(spark, folder), _Run(spark, output)
+    table = run.table("cars")
+    run.drain(load_records, data.stream("csv_lines"), CAR_TYPES, table, run.table("quarantine"))
     return table.read()
 
 
-def stream_corpus_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_corpus_upsert(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
     """Keep the stored cars current, and return each with the change that last wrote it."""
-    data = Dataset(spark, folder)
-    corpus = build_corpus_table(data)
-    _drain(keep_current, _changes(data), corpus)
+    data, run = Dataset(spark, folder), _Run(spark, output)
+    corpus = CorpusTable(spark, run.path("corpus"))
+    if not corpus.exists():
+        corpus.build(data.cars)
+    run.drain(keep_current, _changes(data), corpus)
     return corpus.table.read("change_id").select("id", "change_id", *CAR_TYPES)
 
 
-def stream_text_index(spark: SparkSession, folder: str) -> DataFrame:
+def stream_text_index(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
     """Keep the stored text index current, and return its postings."""
-    data = Dataset(spark, folder)
-    index = build_text_index(data)
-    _drain(keep_current, _changes(data), index)
+    data, run = Dataset(spark, folder), _Run(spark, output)
+    index = TextIndex(spark, run.path("index"), car_text(), data.analyzer)
+    if not index.exists():
+        index.build(data.cars)
+    run.drain(keep_current, _changes(data), index)
     return index.table.read()
 
 
-def stream_vector_index(spark: SparkSession, folder: str) -> DataFrame:
+def stream_vector_index(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
     """Keep the stored vector index current, and return each car's cell."""
-    data = Dataset(spark, folder)
-    index = build_vector_index(data)
-    _drain(keep_current, _changes(data), index)
+    data, run = Dataset(spark, folder), _Run(spark, output)
+    index = VectorIndex(spark, run.path("index"))
+    if not index.exists():
+        index.build(data.cars, data.table("cell_centers"))
+    run.drain(keep_current, _changes(data), index)
     return index.table.read().select("id", "cell_id", "distance")
 
 
 def stream_embed_changes(
-    spark: SparkSession, folder: str, model: EmbedderLoader = hashing_embedder
+    spark: SparkSession, folder: str, model: EmbedderLoader = hashing_embedder, output: str = ""
 ) -> DataFrame:
     """Embed the description of each change as it arrives."""
-    table = BatchTable.scratch(spark, "change-vectors")
-    _drain(embed_changes, _changes(Dataset(spark, folder)), Embedding(BODY, model), table)
+    data, run = Dataset(spark, folder), _Run(spark, output)
+    table = run.table("vectors")
+    run.drain(embed_changes, _changes(data), Embedding(BODY, model), table)
     return table.read().withColumnRenamed("id", "car_id")
 
 
-def stream_match_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_match_alerts(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
     """Raise an alert whenever an arriving change matches a standing question."""
-    data = Dataset(spark, folder)
-    alerts = BatchTable.scratch(spark, "alerts")
-    _drain(alert_on_matches, _changes(data), data.questions, car_text(), data.analyzer, alerts)
+    data, run = Dataset(spark, folder), _Run(spark, output)
+    alerts = run.table("alerts")
+    run.drain(alert_on_matches, _changes(data), data.questions, car_text(), data.analyzer, alerts)
     return alerts.read().withColumnRenamed("id", "car_id")
 
 
 def stream_hybrid_answer(
-    spark: SparkSession, folder: str, model: LanguageModel = CITING_MODEL
+    spark: SparkSession, folder: str, model: LanguageModel = CITING_MODEL, output: str = ""
 ) -> DataFrame:
     """Answer questions from the cars as they arrive."""
-    data = Dataset(spark, folder)
-    questions, index_path = data.stream("questions"), scratch_path(spark, "text-index")
-    answers = BatchTable.scratch(spark, "answers")
-    _drain(answer_questions, questions, data.cars, data.settings, model, index_path, answers)
+    data, run = Dataset(spark, folder), _Run(spark, output)
+    questions, index, answers = data.stream("questions"), run.path("index"), run.table("answers")
+    run.drain(answer_questions, questions, data.cars, data.settings, model, index, answers)
     return answers.read()
 
 
-def stream_standing_search(spark: SparkSession, folder: str) -> DataFrame:
+def stream_standing_search(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
     """Keep each standing question's hybrid hits current while cars arrive."""
-    data = Dataset(spark, folder)
-    lists, hits = BatchTable.scratch(spark, "lists"), BatchTable.scratch(spark, "hits")
-    _drain(search_arrivals, data.stream("cars"), data.questions, data.settings, lists, hits)
+    data, run = Dataset(spark, folder), _Run(spark, output)
+    lists, hits = run.table("lists"), run.table("hits")
+    run.drain(search_arrivals, data.stream("cars"), data.questions, data.settings, lists, hits)
     return hits.read()
 
 
-def stream_question_trends(spark: SparkSession, folder: str) -> DataFrame:
+def stream_question_trends(spark: SparkSession, folder: str, output: str = "") -> DataFrame:
     """Count, day by day, the lexemes in the stream of logged questions."""
-    data = Dataset(spark, folder)
-    counts, seen = BatchTable.scratch(spark, "trends"), BatchTable.scratch(spark, "counted")
-    trends = TermTrends(counts, seen, data.analyzer)
-    _drain(trends.follow, data.stream("question_log").withColumnRenamed("ask_id", "query_id"))
+    data, run = Dataset(spark, folder), _Run(spark, output)
+    trends = TermTrends(run.table("trends"), run.table("counted"), data.analyzer)
+    run.drain(trends.follow, data.stream("question_log").withColumnRenamed("ask_id", "query_id"))
     return trends.read()
 
 
@@ -100,7 +107,19 @@ def _changes(data: Dataset) -> DataFrame:
     return data.stream("car_changes").withColumnRenamed("car_id", "id")
 
 
-def _drain(job: Callable[..., StreamingQuery], stream: DataFrame, *arguments: object) -> None:
-    """Start a job on a new schedule and wait until it has taken all that has arrived."""
-    schedule = Schedule(scratch_path(stream.sparkSession, "progress"))
-    job(stream, *arguments, schedule).awaitTermination()
+class _Run:
+    """The folder of one job: ``output``, or else a new one in the shared folder."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._spark = spark
+        self._root = output or scratch_path(spark, "stream")
+
+    def path(self, name: str) -> str:
+        return f"{self._root}/{name}"
+
+    def table(self, name: str) -> BatchTable:
+        return BatchTable(self._spark, self.path(name))
+
+    def drain(self, job: Callable[..., StreamingQuery], *arguments: object) -> None:
+        """Start a job and wait until it has taken all that has arrived."""
+        job(*arguments, Schedule(self.path("progress"))).awaitTermination()

@@ -1,138 +1,194 @@
 """Read CSV files into records, in parallel even when quoted fields hold line breaks.
 
-Spark's ``multiLine`` mode reads each file in one task. Here files are read as splittable text.
-A task cannot know whether its split begins inside a quoted field, so it numbers the lines for both
-cases; a small window over each file's splits then settles which case holds. Only the lines of
-records that span several lines are shuffled.
+Spark's ``multiLine`` mode reads each file in one task. Here files are read as splittable text. A
+task cannot know whether its split begins inside a quoted field, nor whether a quote that it leaves
+open is ever closed. So a first pass counts each split's records for every case, those summaries
+settle which case holds, and a second pass joins the lines. Only the parts of records that cross a
+split are shuffled.
 """
 
 import itertools
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from twinrank.functions.csv_cells import ends_inside_quotes
-from twinrank.operators.joins import broadcast_if_small
+from twinrank.functions.csv_cells import ends_inside_quotes, is_well_formed
+from twinrank.operators.numbering import RUN
 from twinrank.runtime import materialize
 
 MAX_RECORD_BYTES = 1 << 29
-# The two states in which a line or a split can begin, and whether that is within quotes.
-_ENTRIES = {"outside": False, "inside": True}
-_LINE_COLUMNS = {"file_id": "string", "split": "bigint", "sequence": "bigint", "value": "string"}
-_STATE_COLUMNS = {"open_before": "boolean", "open_after": "boolean", "ends_before": "bigint"}
+# What a line does to a quoted field that is open when it begins.
+_CONTINUES, _CLOSES, _BREAKS = range(3)
+_CASES = list(itertools.product((False, True), repeat=2))
+_SUMMARY = (
+    "file_id string, start bigint, split bigint, bytes bigint, first_effect int, "
+    "n_ends array<bigint>, ends_open array<boolean>"
+)
+_PARTS = f"file_id string, line_no bigint, raw_line string, {RUN} int, part bigint"
+
+
+class _Entry(NamedTuple):
+    """How a split fits into its file, and its ``number`` among the splits of all files."""
+
+    number: int
+    records_before: int
+    begins_inside: bool
+    closed_later: bool
 
 
 def read_records(
     spark: SparkSession, path: str | list[str], max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
-    """One row per record of the UTF-8 files at ``path``: ``file_id, line_no, raw_line``.
+    """One stored row per record of the UTF-8 files at ``path``: ``file_id, line_no, raw_line``.
 
-    ``file_id`` is the file's path and ``line_no`` counts its records from 0, the header. Lines
-    end in LF or CRLF. A record ends with the first line that proves it malformed, so a stray
-    quote spoils one record rather than the rest of the file. A quote that stays open through
-    splits of over ``max_record_bytes`` together is an error.
+    ``file_id`` is the file's path and ``line_no`` counts its records from 0, the header. A ``RUN``
+    column lets them be numbered without a sort. Lines end in LF or CRLF. They are joined only if
+    together they make a well-formed record, so a stray or unclosed quote spoils just its own line.
+    A record that fills splits of over ``max_record_bytes`` together is an error.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(_numbered_both_ways(text))
-    entries = materialize(_split_entries(lines, max_record_bytes))
-    pieces = lines.join(broadcast_if_small(entries), ["file_id", "split"]).select(
-        "file_id",
-        (F.col("records_before") + _settled("ends_before")).alias("line_no"),
-        F.struct("split", "sequence", "value").alias("piece"),
-        (_settled("open_before") | _settled("open_after")).alias("partial"),
+    lines = _classified(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
+    # One short row per split: a list of the size that Spark keeps to schedule the scan.
+    summaries = lines.drop("value").mapInArrow(_summarize, _SUMMARY).collect()
+    settled = dict(_settle(summaries, max_record_bytes))
+    entries = spark.sparkContext.broadcast(settled)
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, tables in _by_split(batches):
+            if split not in entries.value:
+                raise RuntimeError("The files, or how they are split, changed between two passes.")
+            yield from _records(tables, entries.value[split])
+
+    parts = materialize(lines.drop("start", "bytes").mapInArrow(join_lines, _PARTS))
+    records = parts.where(F.col("part").isNull()).drop("part")
+    if any(entry.begins_inside for entry in settled.values()):
+        in_order = F.sort_array(F.collect_list(F.struct(RUN, "part", "raw_line")))["raw_line"]
+        rejoined = (
+            parts.where(F.col("part").isNotNull())
+            .groupBy("file_id", "line_no")
+            .agg(F.array_join(in_order, "\n").alias("raw_line"), (F.min(RUN) + 1).alias(RUN))
+        )
+        records = records.unionByName(materialize(rejoined))
+    return records
+
+
+def _classified(text: DataFrame) -> DataFrame:
+    """Each line with its split, whether it ``opens`` a quote, and its ``effect`` on an open one."""
+    line, origin = F.col("value"), F.col("_metadata")
+    has_quote, resumed = line.contains('"'), F.concat(F.lit('"'), line)
+    effect = (
+        F.when(~has_quote | ends_inside_quotes(resumed), _CONTINUES)
+        .when(is_well_formed(F.regexp_replace(resumed, r"\r\z", "")), _CLOSES)
+        .otherwise(_BREAKS)
     )
-    whole = pieces.where(~F.col("partial")).select("file_id", "line_no", "piece.value")
-    rejoined = (
-        pieces.where("partial")
-        .groupBy("file_id", "line_no")
-        .agg(F.array_join(F.sort_array(F.collect_list("piece"))["value"], "\n").alias("value"))
-    )
-    record = F.col("value")
-    bare = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    return whole.unionByName(rejoined).select("file_id", "line_no", bare.alias("raw_line"))
-
-
-def _numbered_both_ways(text: DataFrame) -> DataFrame:
-    """For either entry into its split: each line's quote state and the records ended before it."""
-    line = F.col("value")
-    has_quote = line.contains('"')
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("sequence"),
+    return text.select(
+        origin["file_path"].alias("file_id"),
+        origin["file_block_start"].alias("start"),
+        origin["file_block_length"].alias("bytes"),
         "value",
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split_hash"),
-        (has_quote & ends_inside_quotes(line)).alias("leaves_open_outside"),
-        (~has_quote | ends_inside_quotes(F.concat(F.lit('"'), line))).alias("leaves_open_inside"),
-    )
-    fields = [f"{name} {kind}" for name, kind in _LINE_COLUMNS.items()]
-    for entry in _ENTRIES:
-        fields += [f"{name}_{entry} {kind}" for name, kind in _STATE_COLUMNS.items()]
-    return lines.mapInArrow(_follow_quotes, ", ".join(fields))
-
-
-def _follow_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Carry both quote states through each split. A window could, but would shuffle the text."""
-    runs = (run for batch in batches for run in _runs_of_one_split(batch))
-    for _, split in itertools.groupby(runs, lambda run: run["split_hash"][0]):
-        carried = {entry: (is_inside, 0) for entry, is_inside in _ENTRIES.items()}
-        for run in split:
-            moves = list(zip(*(run[f"leaves_open_{entry}"].to_pylist() for entry in _ENTRIES)))
-            columns = {name: run[name] for name in _LINE_COLUMNS}
-            for entry, (is_open, n_ended) in carried.items():
-                walk = itertools.accumulate(moves, lambda state, move: move[state], initial=is_open)
-                states = np.fromiter(walk, bool)
-                ends = np.cumsum(np.append(n_ended, ~states[1:]))
-                columns[f"open_before_{entry}"] = states[:-1]
-                columns[f"open_after_{entry}"] = states[1:]
-                columns[f"ends_before_{entry}"] = ends[:-1]
-                carried[entry] = bool(states[-1]), ends[-1]
-            yield pa.record_batch(columns)
-
-
-def _runs_of_one_split(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    changes = np.flatnonzero(np.diff(batch["split_hash"].to_numpy())) + 1
-    return (batch[start:end] for start, end in itertools.pairwise([0, *changes, len(batch)]))
-
-
-def _split_entries(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """For each split, whether it begins inside quotes and how many records end before it."""
-    summary = [F.sum(F.octet_length("value") + 1).alias("bytes")]
-    for entry in _ENTRIES:
-        open_after = F.col(f"open_after_{entry}")
-        summary.append(F.max_by(open_after, "sequence").alias(f"leaves_open_{entry}"))
-        summary.append(F.count_if(~open_after).alias(f"ends_{entry}"))
-    earlier = Window.partitionBy("file_id").orderBy("split").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-
-    # A split that ends alike from both states decides the matter. Any other keeps or swaps the
-    # state, so the state is the last decision, inverted once for every swap since.
-    from_outside, from_inside = F.col("leaves_open_outside"), F.col("leaves_open_inside")
-    swapped = F.count_if(from_outside & ~from_inside).over(earlier).bitwiseAND(1) == 1
-    decision = F.when(from_outside == from_inside, from_outside != swapped)
-    decided = F.coalesce(F.last(decision, ignorenulls=True).over(earlier), F.lit(False))
-
-    without_end = F.when(_settled("ends") == 0, F.col("bytes")).otherwise(0)
-    swallowed = F.sum(without_end).over(Window.partitionBy("file_id", "records_before"))
-    runaway = F.raise_error(
-        F.format_string("Record %d of %s never ends.", "records_before", "file_id")
-    )
-    return (
-        lines.groupBy("file_id", "split")
-        .agg(*summary)
-        .withColumn("entered_inside", decided != swapped)
-        .withColumn("records_before", F.coalesce(F.sum(_settled("ends")).over(earlier), F.lit(0)))
-        .withColumn("swallowed", swallowed)
-        .where(F.when(F.col("swallowed") <= max_record_bytes, True).otherwise(runaway))
-        .select("file_id", "split", "entered_inside", "records_before")
-    )
-
-
-def _settled(name: str) -> Column:
-    """Whichever of a column's two variants matches how the split really begins."""
-    inside, outside = F.col(f"{name}_inside"), F.col(f"{name}_outside")
-    return F.when(F.col("entered_inside"), inside).otherwise(outside)
+        (has_quote & ends_inside_quotes(line)).alias("opens"),
+        effect.alias("effect"),
+    ).withColumn("split", F.xxhash64("file_id", "start", "bytes"))
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.Table]]]:
+    def of_one_split(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        changes = np.flatnonzero(np.diff(batch["split"].to_numpy())) + 1
+        for start, end in itertools.pairwise([0, *changes, len(batch)]):
+            yield pa.table(batch[start:end])
+
+    tables = itertools.chain.from_iterable(map(of_one_split, batches))
+    return itertools.groupby(tables, lambda table: table["split"][0].as_py())
+
+
+def _quote_states(lines: pa.Table, begins_inside: bool, closed_later: bool) -> np.ndarray:
+    """Whether a record is open before each line, and after the last."""
+    effects = np.append(lines["effect"], _CLOSES if closed_later else _BREAKS)
+    decisive = np.flatnonzero(effects != _CONTINUES)
+    outcome = effects[decisive[np.searchsorted(decisive, np.arange(len(lines)), "right")]]
+    opens = lines["opens"].to_numpy() & (outcome == _CLOSES)
+    moves = zip(opens.tolist(), (effects == _CONTINUES).tolist())
+    walk = itertools.accumulate(moves, lambda is_open, move: move[is_open], initial=begins_inside)
+    return np.fromiter(walk, bool)
+
+
+def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per split and for each of ``_CASES``: how many records end in it, and if one stays open."""
+    for _, tables in _by_split(batches):
+        first = next(tables)
+        every = itertools.chain([first], tables)
+        lines = pa.concat_tables(_copied(table, "opens", "effect") for table in every)
+        states = [_quote_states(lines, *case)[1:] for case in _CASES]
+        effects = lines["effect"].to_numpy()
+        summary = first.select(["file_id", "start", "split", "bytes"])[:1].to_pydict()
+        summary["first_effect"] = effects[[np.argmax(effects != _CONTINUES)]]
+        summary["n_ends"] = [[int(np.sum(~is_open)) for is_open in states]]
+        summary["ends_open"] = [[bool(is_open[-1]) for is_open in states]]
+        yield pa.record_batch(summary)
+
+
+def _copied(table: pa.Table, *names: str) -> pa.Table:
+    """Some columns, without holding on to the memory of the others."""
+    return pa.table({name: table[name].to_numpy().copy() for name in names})
+
+
+def _settle(summaries: list[Row], max_record_bytes: int) -> Iterator[tuple[int, _Entry]]:
+    numbers = itertools.count()
+    for file_id, of_file in itertools.groupby(sorted(summaries), lambda split: split.file_id):
+        splits = list(of_file)
+        next_effects = [_BREAKS]
+        for split in reversed(splits[1:]):
+            undecided = split.first_effect == _CONTINUES
+            next_effects.append(next_effects[-1] if undecided else split.first_effect)
+        n_records, is_open, open_bytes = 0, False, 0
+        for split, next_effect in zip(splits, reversed(next_effects)):
+            entry = _Entry(next(numbers), n_records, is_open, next_effect == _CLOSES)
+            yield split.split, entry
+            case = _CASES.index((entry.begins_inside, entry.closed_later))
+            n_records, is_open = n_records + split.n_ends[case], split.ends_open[case]
+            open_bytes = 0 if split.n_ends[case] else open_bytes + split.bytes
+            if open_bytes > max_record_bytes:
+                raise ValueError(f"Record {n_records} of {file_id} is too long to hold.")
+
+
+def _records(tables: Iterator[pa.Table], entry: _Entry) -> Iterator[pa.RecordBatch]:
+    """A split's records. Those that cross its ends come in numbered parts.
+
+    Whole records make up run ``2 * number``, which leaves the next run to one that crosses.
+    """
+    n_records = entry.records_before
+    for part, (lines, states) in enumerate(_decided(tables, entry)):
+        firsts = np.flatnonzero(np.append(True, ~states[1:-1]))
+        offsets = np.append(firsts, len(lines))
+        by_record = pa.ListArray.from_arrays(offsets, lines["value"].combine_chunks())
+        texts = pc.binary_join(by_record, "\n")
+        goes_on = states[offsets[1:]]
+        has_return = pc.and_(pc.ends_with(texts, "\r"), ~goes_on)
+        yield pa.record_batch(
+            {
+                "file_id": pa.repeat(lines["file_id"][0], len(firsts)),
+                "line_no": n_records + np.arange(len(firsts)),
+                "raw_line": pc.if_else(has_return, pc.utf8_slice_codeunits(texts, 0, -1), texts),
+                RUN: np.full(len(firsts), 2 * entry.number, np.int32),
+                "part": pa.array(np.full(len(firsts), part), mask=~(states[firsts] | goes_on)),
+            }
+        )
+        n_records += np.sum(~goes_on)
+
+
+def _decided(tables: Iterator[pa.Table], entry: _Entry) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Lines with their ``_quote_states``. Those from an opening quote on wait for its outcome."""
+    waiting, is_open = [], entry.begins_inside
+    for table in tables:
+        lines = pa.concat_tables([*waiting, table])
+        states = _quote_states(lines, is_open, closed_later=True)
+        n_decided = len(lines) if states.all() else np.flatnonzero(~states)[-1]
+        if n_decided:
+            yield lines[:n_decided], states[: n_decided + 1]
+        waiting, is_open = [lines[n_decided:]], bool(states[n_decided])
+    for lines in filter(len, waiting):
+        yield lines, _quote_states(lines, is_open, entry.closed_later)
