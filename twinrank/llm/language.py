@@ -7,12 +7,14 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinrank.llm.batches import Ragged, sliced_udf, slices
 from twinrank.llm.documents import text_or_empty, whole_row
 from twinrank.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
+from twinrank.operators.ranking import top_k
+from twinrank.runtime import spread
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
@@ -21,6 +23,8 @@ _FEATURE_BITS = 18
 _N_FEATURES = 1 << _FEATURE_BITS
 _LONGEST_NGRAM = 3
 _CALIBRATION_SHARE = 5
+# Drawn beyond twice a language's share, so that chance leaves none with a small share short.
+_SPARE_DRAWS = 16
 _SLICE_BYTES = 1 << 17
 _WINDOW_CHARS = 1 << 19
 # A translation of UTF-8 bytes that turns ASCII digits, signs and controls into spaces.
@@ -46,17 +50,21 @@ class LanguageIdentifier:
         Each also gives a short excerpt, so that short texts are learnt too. A fifth of the sample
         is set aside to calibrate the scores. Without any such row the model knows no language.
         """
-        labelled = docs.where(F.isnotnull("lang") & _has_letter())
-        labelled = labelled.select("lang", text_or_empty().alias("text"))
-        counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+        labelled = (
+            docs.where(F.isnotnull("lang") & _has_letter())
+            .select("lang", text_or_empty().alias("text"))
+            .withColumn("draw", F.shiftrightunsigned(F.xxhash64("lang", "text"), 1))
+        )
+        sizes = F.count("*").alias("rows"), F.approx_count_distinct("draw").alias("texts")
+        counts = labelled.groupBy("lang").agg(*sizes).limit(MAX_LANGUAGES + 1).toArrow()
         if len(counts) > min(MAX_LANGUAGES, max_examples):
             raise ValueError("There are more languages than the model or its sample can hold.")
-        languages = tuple(sorted(counts))
+        languages = tuple(sorted(counts["lang"].to_pylist()))
         if not languages:
             return cls((), np.ones(0), np.zeros(0, int), np.zeros((0, 0)), 1.0)
 
-        idf = _inverse_document_frequencies(labelled, sum(counts.values()))
-        examples = _examples(labelled, max_examples // len(languages))
+        idf = _inverse_document_frequencies(labelled, pc.sum(counts["rows"]).as_py())
+        examples = _examples(labelled, counts, max_examples // len(languages))
         classes = pc.index_in(examples["lang"], pa.array(languages)).to_numpy()
         ngrams = examples["ngrams"].combine_chunks()
         hashed = Ragged.of_binary(ngrams.field("features"), np.uint32)
@@ -179,29 +187,30 @@ def _inverse_document_frequencies(labelled: DataFrame, n_documents: int) -> np.n
     return (1 + np.log((1 + n_documents) / (1 + frequencies))).astype(np.float32)
 
 
-def _examples(labelled: DataFrame, per_language: int) -> pa.Table:
-    """The n-gram counts of each language's texts with the lowest hashes, and of their excerpts."""
+def _examples(labelled: DataFrame, counts: pa.Table, per_language: int) -> pa.Table:
+    """The n-gram counts of each language's texts with the lowest draws, and of their excerpts.
+
+    The scan keeps only about twice the wanted texts, so no language reaches one task whole.
+    """
 
     def count_ngrams(texts: pa.Array) -> pa.Array:
-        counts = _ngram_counts(texts)
-        fields = (counts.features, Ragged(counts.values, counts.features.offsets))
+        found = _ngram_counts(texts)
+        fields = (found.features, Ragged(found.values, found.features.offsets))
         packed = [field.to_binary().cast(pa.binary()) for field in fields]
         return pa.StructArray.from_arrays(packed, ["features", "counts"])
 
-    drawn = labelled.withColumn("draw", F.xxhash64("lang", "text"))
-    chosen = (
-        drawn.select("lang", "draw")
-        .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("place") <= per_language)
+    drawn = (
+        labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(counts)), "lang")
+        .where(F.col("draw") / 2.0**63 * F.col("texts") < 2 * per_language + _SPARE_DRAWS)
+        .dropDuplicates(["draw"])
     )
+    chosen = top_k(drawn, ["lang"], ["draw"], per_language, "place")
     excerpt_length = 8 + F.pmod(F.xxhash64("draw"), 56)
     excerpt_start = 1 + F.pmod("draw", F.greatest(F.length("text") - excerpt_length, F.lit(1)))
     excerpt = F.substring("text", excerpt_start.cast("int"), excerpt_length.cast("int"))
     ngrams = sliced_udf(count_ngrams, "features binary, counts binary", _SLICE_BYTES)
     return (
-        drawn.join(F.broadcast(chosen), ["lang", "draw"])
-        .dropDuplicates(["lang", "place"])
+        spread(chosen, "draw")
         .select("lang", "place", F.posexplode(F.array("text", excerpt)).alias("form", "text"))
         .withColumn("calibrates", F.col("place") % _CALIBRATION_SHARE == 0)
         .withColumn("ngrams", ngrams("text"))
