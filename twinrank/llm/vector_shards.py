@@ -37,10 +37,17 @@ def overlapping_shards(points: DataFrame, shard_size: int, reach: float) -> Data
     into at most ``MAX_BRANCHES`` clusters, fitted on about ``SAMPLE_PER_BRANCH`` of its vectors
     each, and so on down. Every vector is placed, at a cost logarithmic in the group's size.
 
-    A vector visits the clusters whose border is within ``reach / sqrt(dimensions)`` of it: the
-    part of a step of length ``reach`` that typically falls in any one direction.
+    A vector visits the clusters that it gets into by a move of ``reach / sqrt(dimensions)``: the
+    part of a step of length ``reach`` that typically falls in any one direction. What it spends on
+    crossing a border at one level, it lacks at the next.
     """
-    placed = points.selectExpr("node", "vector", "`group` AS shard", f"{HOME} AS role")
+    placed = points.select(
+        "node",
+        "vector",
+        F.col("group").alias("shard"),
+        F.lit(HOME).alias("role"),
+        (reach**2 / F.size("vector")).alias("leeway"),
+    )
     settled = placed.limit(0)
     for depth in itertools.count():
         crowded = materialize(
@@ -53,24 +60,25 @@ def overlapping_shards(points: DataFrame, shard_size: int, reach: float) -> Data
         sized = join_details(placed, crowded, "shard", "node", "left")
         settled = settled.unionByName(sized.where(F.isnull("rows")).drop("members", "rows"))
         splitting = sized.where(F.isnotnull("rows"))
-        placed = materialize(_split(splitting, shard_size, reach, depth))
-    return settled.unionByName(placed)
+        placed = materialize(_split(splitting, shard_size, depth))
+    return settled.unionByName(placed).drop("leeway")
 
 
-def _split(rows: DataFrame, shard_size: int, reach: float, depth: int) -> DataFrame:
+def _split(rows: DataFrame, shard_size: int, depth: int) -> DataFrame:
     """Fit each shard's centres, and hand them to each bounded block of its rows."""
 
     def descend(block: pa.Table, fitted: pa.Table) -> pa.Table:
-        row, branch, role = np.zeros((3, 0), np.int32)
+        row, branch, role, leeway = np.zeros((4, 0), np.int32)
         if len(block):
             vectors = unit_rows(block["vector"])
             centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, vectors.shape[1])
-            roles = _roles(block, vectors, centres, reach / np.sqrt(vectors.shape[1]))
+            roles, left = _roles(block, vectors, centres)
             row, branch = np.nonzero(roles <= VISITOR)
-            role = roles[row, branch]
+            role, leeway = roles[row, branch], np.maximum(left[row, branch], 0)
         moved = block.select(["node", "vector", "shard"]).take(row)
         moved = moved.append_column("branch", pa.array(branch, pa.int32()))
-        return moved.append_column("role", pa.array(role, pa.int32()))
+        moved = moved.append_column("role", pa.array(role, pa.int32()))
+        return moved.append_column("leeway", pa.array(leeway, pa.float64()))
 
     spark = rows.sparkSession
     # With every vector in two clusters, this many branches leave them half full on average.
@@ -86,17 +94,17 @@ def _split(rows: DataFrame, shard_size: int, reach: float, depth: int) -> DataFr
         .applyInArrow(_fit_centres, "shard bigint, blocks bigint, centres binary")
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
-    blocks = rows.select("node", "vector", "shard", "role", F.pmod(draw, "blocks").alias("block"))
+    blocks = rows.withColumn("block", F.pmod(draw, "blocks")).drop("members", "rows", "branches")
     blocks, centres = (
         side.repartition(parallelism(spark), "shard", "block").groupBy("shard", "block")
         for side in (blocks, centres)
     )
-    vector_type = rows.schema["vector"].dataType.simpleString()
-    returns = f"node bigint, vector {vector_type}, shard bigint, branch int, role int"
+    vector = rows.schema["vector"].dataType.simpleString()
+    returns = f"node bigint, vector {vector}, shard bigint, branch int, role int, leeway double"
     return (
         blocks.cogroup(centres)
         .applyInArrow(descend, returns)
-        .select("node", "vector", F.xxhash64("shard", "branch").alias("shard"), "role")
+        .select("node", "vector", F.xxhash64("shard", "branch").alias("shard"), "role", "leeway")
     )
 
 
@@ -111,8 +119,8 @@ def _fit_centres(sample: pa.Table) -> pa.Table:
     return sample.select(["shard", "blocks"])[:1].append_column("centres", [[centres.tobytes()]])
 
 
-def _roles(block: pa.Table, vectors: np.ndarray, centres: np.ndarray, margin: float) -> np.ndarray:
-    """Each vector's role in each cluster, or a higher number where it has none.
+def _roles(block: pa.Table, vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each vector's role in each cluster, or a higher number, and its squared leeway in there.
 
     A little noise shares out vectors between centres that coincide, so that any shard shrinks.
     """
@@ -123,9 +131,10 @@ def _roles(block: pa.Table, vectors: np.ndarray, centres: np.ndarray, margin: fl
     nearest, second = order[:, 0], order[:, min(1, len(centres) - 1)]
 
     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-    behind = scores[rows, nearest, None] - scores
-    roles = np.where(behind <= margin * apart[nearest] + 2 * _JITTER, VISITOR, VISITOR + 1)
+    behind = np.maximum(scores[rows, nearest, None] - scores - 2 * _JITTER, 0)
+    left = block["leeway"].to_numpy()[:, None] - (behind / np.maximum(apart[nearest], _JITTER)) ** 2
+    roles = np.where(left >= 0, VISITOR, VISITOR + 1)
     before = block["role"].to_numpy()
     roles[rows[before == HOME], second[before == HOME]] = OVERLAP
     roles[rows, nearest] = before
-    return roles
+    return roles, left
