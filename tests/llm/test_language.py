@@ -77,6 +77,18 @@ def test_one_labelled_text_is_enough(spark):
     assert rows(LanguageIdentifier.fit(docs).identify(docs)) == [(None, "a", "aa", "aa", 1.0)]
 
 
+def test_a_handful_of_labelled_texts_are_all_kept(spark):
+    docs = frame(spark, SCHEMA, labelled(range(1), 30) + labelled(range(5, 9), 3)[:4])
+    assert rows(LanguageIdentifier.fit(docs).keep_identified(docs)) == rows(docs)
+
+
+def test_a_saved_model_judges_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    docs = frame(spark, SCHEMA, labelled(range(5), 2))
+    reloaded = LanguageIdentifier.load(spark, str(tmp_path / "model"))
+    assert rows(reloaded.identify(docs)) == rows(model.identify(docs))
+
+
 def test_calibration_recovers_a_known_temperature():
     draw = np.random.default_rng(0)
     logits = draw.normal(scale=2, size=(5000, 3))

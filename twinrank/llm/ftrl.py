@@ -38,6 +38,7 @@ class Ftrl:
 
     ``alpha`` and ``beta`` set each weight's own learning rate. Of the elastic net, ``l1`` keeps
     weights at exactly zero until their gradients add up to it, and ``l2`` shrinks the rest.
+    Training makes ``epochs`` passes, or as many more as it takes to see ``min_rows`` rows.
     """
 
     alpha: float = 1.0
@@ -45,13 +46,14 @@ class Ftrl:
     l1: float = 0.02
     l2: float = 0.01
     epochs: int = 3
+    min_rows: int = 2048
     batch_rows: int = 16
 
     def fit(self, rows: SparseRows, classes: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
         """Weights of the given ``shape``, classes by features, that predict each row's class."""
         pulls, squares = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
-        shuffler = np.random.default_rng(0)
-        order = np.concatenate([shuffler.permutation(len(classes)) for _ in range(self.epochs)])
+        shuffler, epochs = np.random.default_rng(0), max(self.epochs, self.min_rows // len(classes))
+        order = np.concatenate([shuffler.permutation(len(classes)) for _ in range(epochs)])
         for start in range(0, len(order), self.batch_rows):
             chosen = order[start : start + self.batch_rows]
             batch = rows.take(chosen)
@@ -81,17 +83,17 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_temperature(logits: np.ndarray, classes: np.ndarray) -> float:
-    """The divisor of held-out logits with the least log loss (Guo et al., 2017); 1 without any.
+    """The divisor of held-out logits with the least log loss (Guo et al., 2017).
 
-    Targets are smoothed by one imagined error, so that a flawless sample does not claim certainty.
+    Targets are smoothed by one imagined error, so that a flawless sample does not claim certainty,
+    and a prior keeps the result near 1 where there are few rows to go by.
     """
     n_rows, n_classes = logits.shape
-    if not n_rows:
-        return 1.0
     doubt = 1 / (n_rows + 2)
     targets = np.eye(n_classes)[classes] * (1 - doubt) + doubt / n_classes
 
     def loss(temperature: float) -> float:
-        return -np.sum(targets * np.log(softmax(logits.astype(float) / temperature) + 1e-300))
+        chances = softmax(logits.astype(float) / temperature)
+        return 2 * np.log(temperature) ** 2 - np.sum(targets * np.log(chances + 1e-300))
 
     return float(min(np.geomspace(0.02, 20, 241), key=loss))

@@ -7,7 +7,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinrank.llm.batches import Ragged, sliced_udf, slices
@@ -105,6 +105,21 @@ class LanguageIdentifier:
         judged = self.identify(docs.select("text", whole_row(docs).alias("row")))
         return judged.where(_has_letter() & (F.col("score") >= min_score)).select("row.*")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as one row of Parquet."""
+        arrays = {name: [getattr(self, name).ravel()] for name in ("idf", "features", "weights")}
+        languages = pa.array([self.languages], pa.list_(pa.string()))
+        row = pa.table({"languages": languages, **arrays, "temperature": [self.temperature]})
+        spark.createDataFrame(row).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a saved model."""
+        languages, *arrays, temperature = (cells[0] for cells in spark.read.parquet(path).toArrow())
+        idf, features, weights = (array.values.to_numpy() for array in arrays)
+        weights = weights.reshape(len(languages), len(features))
+        return cls(tuple(languages.as_py()), idf, features, weights, temperature.as_py())
+
     def _predict(self, texts: pa.Array) -> pa.Array:
         rows = _renumbered(_tf_idf(_ngram_counts(texts), self.idf), self.features)
         logits = rows.logits(np.pad(self.weights, ((0, 0), (0, 1))))
