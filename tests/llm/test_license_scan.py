@@ -11,6 +11,7 @@ from tests.support import rows
 from twinrank.llm.license_scan import scan_licenses
 from twinrank.llm.license_signatures import SIGNATURES, Priority, Signature
 
+# The notices are made up for the test, and license nothing.
 BSD = "Redistribution and use in source and binary forms, with or without modification"
 NOTICES = {
     "Released under the MIT License.": ["mit"],

@@ -1,7 +1,10 @@
 """The jobs and the pipeline on whole tables, against SQL and the ``tokenizers`` library."""
 
 import hashlib
+import os
+import re
 import zlib
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -43,6 +46,31 @@ def test_against_sql(spark, folder, query, statement):
     assert_same(query(spark, folder).select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize(
+    ("query", "absent"),
+    [
+        (queries.url_verdicts, "Python|Arrow|Pandas|Cartesian|NestedLoop"),
+        (queries.license_report, "Python|Arrow|Pandas|Exchange"),
+        (queries.secret_report, "Exchange|BatchEvalPython|ArrowEvalPython.*ArrowEvalPython"),
+        (queries.pseudonymized_documents, "Exchange|ArrowEvalPython.*ArrowEvalPython"),
+    ],
+    ids=["urls", "licenses", "secrets", "pseudonyms"],
+)
+def test_plans_hold_no_needless_python_or_shuffle(spark, folder, capsys, query, absent):
+    query(spark, folder).explain()
+    assert not re.search(absent, capsys.readouterr().out, re.DOTALL)
+
+
+def test_the_guide_runs_as_written(spark, tmp_path):
+    guide = Path(queries.__file__).with_name("README.md").read_text()
+    [example] = re.findall(r"```python\n(.*?)```", guide, re.DOTALL)
+    docs = frame(spark, DOCUMENTS, [(n, prose(n % 3, 900), "xx", None, None) for n in range(5)])
+    vocabulary = Path(os.environ["TOKENIZER_DIR"]) / queries.VOCABULARY_FILE
+    # The key is made up for the test.
+    exec(example, {"docs": docs, "key": b"k" * 16, "vocabulary": vocabulary, "output": tmp_path})
+    assert spark.read.parquet(str(tmp_path / "sequences")).count() == 4
+
+
 def test_held_out_languages_are_recognised(spark, folder):
     docs = queries.read_table(spark, folder, "documents")
     judged = queries.language_report(spark, folder).join(docs, "doc_id")

@@ -1,4 +1,4 @@
-"""URL rules, against trying every rule on every URL."""
+"""URL rules, against trying every rule on every URL. All addresses are made up for the test."""
 
 import itertools
 import random
