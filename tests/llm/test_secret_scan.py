@@ -102,6 +102,10 @@ def test_keys_inside_json_wrapped_lines_and_further_encodings():
         assert confirmed(f'"{written}"') == [(written, "private_key", "pkcs1-rsa")]
 
 
+def test_a_long_attachment_is_scanned_in_one_pass():
+    assert confirmed(("QUJD" * 19 + "\n") * 30_000 + "\n") == []
+
+
 def test_an_old_style_encrypted_key():
     block = armoured(2 * FILLER, f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'AB' * 16}\n\n")
     assert confirmed(block) == [(block, "private_key", "pem-encrypted")]

@@ -24,7 +24,7 @@ _ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]{1,40})-----((?:[^-]++|-(?!----))*+)
 _LINE_BREAK = re.compile(r"[\r\n]|\\[rn]")
 _TOKEN = re.compile(r"(?<![\w-])e[wy][\w-]{10,}+(?:\.[\w-]*+){2,4}", re.ASCII)
 _BASE64_RUN = re.compile(r"(?<![\w+/-])[\w+/-]{40,}+={0,2}", re.ASCII)
-_BASE64_LINES = re.compile(r"(?<![\w+/])(?:[\w+/]{60,80}+\r?\n)++[\w+/]++={0,2}", re.ASCII)
+_BASE64_LINES = re.compile(r"(?<![\w+/])(?:[\w+/]{60,80}+\r?\n)+[\w+/]++={0,2}", re.ASCII)
 _HEX_RUN = re.compile(r"(?:[0-9A-Fa-f]{2}){24,}+")
 _MAX_LAYERS = 3
 
