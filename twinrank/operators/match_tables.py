@@ -14,8 +14,8 @@ from twinrank.functions.columns import quotient
 from twinrank.functions.text import or_empty
 from twinrank.operators.any_word import CHUNK, chunk_of, match_masks
 from twinrank.operators.joins import fits_broadcast, join_details
-from twinrank.operators.numbering import with_running_total
-from twinrank.operators.records import first_header, numbered_records
+from twinrank.operators.numbering import RUN, with_running_total
+from twinrank.operators.records import first_header, in_runs, sound_records
 from twinrank.runtime import materialize, side_by_side
 
 TABLE_INSTRUCTIONS = (
@@ -30,6 +30,7 @@ SEARCHED_CELLS = (0, 3)
 
 PAGE_ROWS = 100
 _HEAD_LINES = 2
+_SERIAL_BITS = 33
 
 
 class MatchTables:
@@ -174,8 +175,11 @@ def _rendered(records: DataFrame, searched_cells: Sequence[int]) -> DataFrame:
     """``id, line_text, searched`` for each sound record, stored."""
     searched = F.concat_ws(" ", *(F.get("cells", place) for place in searched_cells))
     line_text = F.array_join("cells", CELL_SEPARATOR).alias("line_text")
-    numbered = numbered_records(records, width=None)
-    return materialize(numbered.select("id", line_text, searched.alias("searched")))
+    # Ids need only rise in file order. The low bits of a serial count the rows of its partition.
+    serial = F.monotonically_increasing_id() % (1 << _SERIAL_BITS)
+    row_id = (F.shiftleft(F.col(RUN).cast("bigint"), _SERIAL_BITS) + serial).alias("id")
+    sound = sound_records(in_runs(records))
+    return materialize(sound.select(row_id, line_text, searched.alias("searched")))
 
 
 def _lines_in_order() -> Column:

@@ -56,13 +56,14 @@ def rejected_records(records: DataFrame, width: int) -> DataFrame:
     )
 
 
-def numbered_records(records: DataFrame, width: int | None, first_id: int = 1) -> DataFrame:
-    """The sound records with an ``id`` that runs without gaps in file order.
+def in_runs(records: DataFrame) -> DataFrame:
+    """The records in runs of file order. Those of ``read_records`` need no sort for that."""
+    return records if RUN in records.columns else sorted_runs(records, ORIGIN)
 
-    Records from ``read_records`` already lie in runs, and stay where they are. Others are sorted.
-    """
-    runs = records if RUN in records.columns else sorted_runs(records, ORIGIN)
-    return number_runs(sound_records(runs, width), "id", first_id)
+
+def numbered_records(records: DataFrame, width: int | None, first_id: int = 1) -> DataFrame:
+    """The sound records with an ``id`` that runs without gaps in file order."""
+    return number_runs(sound_records(in_runs(records), width), "id", first_id)
 
 
 def headers(records: DataFrame) -> DataFrame:

@@ -78,8 +78,11 @@ def answer_prompts(
     """
     digest = fingerprint(F.struct(*keep, "system_message", "user_message"))
     keyed = materialize(prompts.withColumn("prompt_key", digest))
+    _store_journal(store)
+    holds_others = store.exists()
     outcomes = answer_into(store, keyed, lambda pending: pending, model, keep, "prompt_key")
-    return outcomes.join(keyed, "prompt_key", "left_semi").drop("prompt_key")
+    own = outcomes.join(keyed, "prompt_key", "left_semi") if holds_others else outcomes
+    return own.drop("prompt_key")
 
 
 def forget_failures(store: BatchTable) -> None:

@@ -54,18 +54,17 @@ def read_records(
     lines = _classified(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
     # One short row per split: a list of the size that Spark keeps to schedule the scan.
     summaries = lines.drop("value").mapInArrow(_summarize, _SUMMARY).collect()
-    settled = dict(_settle(summaries, max_record_bytes))
-    entries = spark.sparkContext.broadcast(settled)
+    entries = dict(_settle(summaries, max_record_bytes))
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split, tables in _by_split(batches):
-            if split not in entries.value:
+            if split not in entries:
                 raise RuntimeError("The files, or how they are split, changed between two passes.")
-            yield from _records(tables, entries.value[split])
+            yield from _records(tables, entries[split])
 
     parts = materialize(lines.drop("start", "bytes").mapInArrow(join_lines, _PARTS))
     records = parts.where(F.col("part").isNull()).drop("part")
-    if any(entry.begins_inside for entry in settled.values()):
+    if any(entry.begins_inside for entry in entries.values()):
         in_order = F.sort_array(F.collect_list(F.struct(RUN, "part", "raw_line")))["raw_line"]
         rejoined = (
             parts.where(F.col("part").isNotNull())
