@@ -26,18 +26,22 @@ AS_IF_LARGE = {
 
 
 def local_session(folder: Path) -> SparkSession:
-    """A small local session that keeps its warehouse in ``folder``."""
-    session = (
+    """A small local session that works in ``folder``, where its tasks cannot import twinrank."""
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(folder))
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.ui.retainedExecutions", "1")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    with contextlib.chdir(folder):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
