@@ -19,6 +19,7 @@ from twinrank.llm import queries, queries_sql
 from twinrank.llm.byte_bpe import ID_TYPE
 from twinrank.llm.feistel import Permutation
 from twinrank.llm.pseudonyms import rewrite_text
+from twinrank.runtime import materialize
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -120,6 +121,25 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark, tmp_path
     assert rows(corpus_pipeline.run(spark, str(tmp_path)).select("length")) == [(n_tokens + 1,)]
 
 
+def test_stages_outlive_everything_that_executors_hold(spark, monkeypatch):
+    texts = [prose(1, 200), prose(2, 200), prose(1, 200), edited(prose(2, 200), 1, 0)]
+    docs = frame(spark, DOCUMENTS, [(n, text, "xx", None, None) for n, text in enumerate(texts)])
+    checkpoint, environment = type(docs).checkpoint, spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def checkpoint_and_lose_the_executor(result):
+        stored = checkpoint(result)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert not spark._jsc.getPersistentRDDs()
+        return stored
+
+    monkeypatch.setattr(type(docs), "checkpoint", checkpoint_and_lose_the_executor)
+    older_defaults = {"spark.sql.ansi.enabled": "false", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, older_defaults):
+        for _, stage in corpus_pipeline.STAGES:
+            docs = materialize(stage(spark, docs, ""))
+    assert rows(docs.select("doc_id")) == [(0,), (1,)]
+
+
 def test_the_pipeline_on_no_documents(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
