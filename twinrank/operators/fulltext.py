@@ -234,12 +234,13 @@ def _containing(
     """Join sets to the admitted documents that hold all their terms."""
     holds_next = F.coalesce(F.array_contains("lexemes", F.get("terms", anchor_terms)), F.lit(True))
     holds_all = F.size(F.array_except("terms", "lexemes")) == 0
-    candidates = _anchored(docs, sets, anchor_terms)
-    return candidates.where(admitted(limits) & F.when(holds_next, holds_all))
+    return _anchored(docs, sets, anchor_terms, limits).where(F.when(holds_next, holds_all))
 
 
-def _anchored(docs: DataFrame, sets: DataFrame, anchor_terms: int) -> DataFrame:
-    """Join sets to the documents that hold their first ``anchor_terms`` terms.
+def _anchored(
+    docs: DataFrame, sets: DataFrame, anchor_terms: int, limits: Sequence[Limit] = ()
+) -> DataFrame:
+    """Join sets to the admitted documents that hold their first ``anchor_terms`` terms.
 
     While the sets fit a broadcast, no document moves. Otherwise only ids and hashes of partial
     anchors are shuffled, and each step looks a document's lexemes up again.
@@ -249,24 +250,24 @@ def _anchored(docs: DataFrame, sets: DataFrame, anchor_terms: int) -> DataFrame:
     ).drop("entries")
     in_place = fits_broadcast(sets)
 
-    def meet(reached: DataFrame, filed: DataFrame, needed: DataFrame) -> DataFrame:
+    def meet(reached: DataFrame, filed: DataFrame, condition: Column) -> DataFrame:
         if in_place:
-            return reached.join(F.broadcast(filed), "_anchor")
-        met = salted_join(reached.select("id", "_anchor"), filed, "_anchor", "id")
-        return met.join(needed, "id")
+            return reached.join(F.broadcast(filed), "_anchor").where(condition)
+        met = salted_join(reached, filed, "_anchor", "id").where(condition)
+        return met.select("id", *filed.columns).join(docs, "id").where(condition)
 
     reached = docs.withColumn("_term", F.explode_outer("lexemes"))
     reached = reached.withColumn("_anchor", F.xxhash64("_term"))
     branches = _branches(sets, anchor_terms) if anchor_terms > 1 else None
     for _ in range(1, anchor_terms):
         reached = (
-            meet(reached, branches, docs.select("id", "lexemes"))
+            meet(reached, branches, F.lit(True))
             .withColumn("_term", F.explode(F.coalesce("_next", "lexemes")))
             .where(F.isnull("_next") | F.array_contains("lexemes", F.col("_term")))
             .withColumn("_anchor", F.xxhash64("_anchor", "_term"))
             .drop("_next")
         )
-    return meet(reached, sets.withColumn("_anchor", _anchor(anchor_terms)), docs)
+    return meet(reached, sets.withColumn("_anchor", _anchor(anchor_terms)), admitted(limits))
 
 
 def _branches(sets: DataFrame, anchor_terms: int) -> DataFrame:
