@@ -8,12 +8,13 @@ nulls, ties and repeated rows is told by the operator that it calls.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinrank.llm.batches import prefer_small_batches
 from twinrank.llm.documents import whole_row
 from twinrank.llm.exact_duplicates import drop_exact_duplicates
 from twinrank.llm.language import LanguageIdentifier
 from twinrank.llm.near_duplicates import drop_near_duplicates
 from twinrank.llm.pseudonyms import pseudonymize
-from twinrank.llm.queries import packing_manifest, pseudonym_key, read_table
+from twinrank.llm.queries import packing_manifest, pseudonym_key, read_documents
 from twinrank.runtime import scratch_path
 
 
@@ -22,21 +23,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and texts without a letter go. A null ``lang`` is no reason to go, and stays null.
     """
+    prefer_small_batches(spark)
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of texts that are equal but for white space."""
+    prefer_small_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each class of near copies."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data. Only a changed text has ``n_chars`` recounted."""
+    prefer_small_batches(spark)
     texts = docs.select("text", whole_row(docs).alias("row"))
     rewritten = pseudonymize(texts, pseudonym_key(spark))
     row = F.col("row").withField("text", F.col("text"))
@@ -48,6 +53,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents, and give each piece its place in a training sequence."""
+    prefer_small_batches(spark)
     return packing_manifest(docs)
 
 
@@ -62,7 +68,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each result written to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         path = scratch_path(spark, name)
         stage(spark, docs, sf_dir).write.parquet(path)

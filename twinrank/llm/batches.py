@@ -9,13 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 18
 SLICE_ROWS = 1 << 12
 # A pattern is compiled once per slice and needs little memory, so scans take larger ones.
 SCAN_BYTES = 1 << 22
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,16 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 8 MB at a time, unless it was given a size of its own.
+
+    A task holds several copies of a batch outside the JVM's heap, which at Spark's default size
+    can exhaust the memory overhead of a small executor.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
+
 def slices(*columns: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into runs of about ``max_bytes`` and at most ``SLICE_ROWS``; cells stay whole."""
     sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in columns)

@@ -49,11 +49,13 @@ class Ftrl:
     min_rows: int = 2048
     batch_rows: int = 16
 
-    def fit(self, rows: SparseRows, classes: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-        """Weights of the given ``shape``, classes by features, that predict each row's class."""
+    def fit(
+        self, rows: SparseRows, classes: np.ndarray, train: np.ndarray, shape: tuple[int, int]
+    ) -> np.ndarray:
+        """Weights of ``shape``, classes by features, that classify the ``train`` rows."""
         pulls, squares = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
-        shuffler, epochs = np.random.default_rng(0), max(self.epochs, self.min_rows // len(classes))
-        order = np.concatenate([shuffler.permutation(len(classes)) for _ in range(epochs)])
+        shuffler, epochs = np.random.default_rng(0), max(self.epochs, self.min_rows // len(train))
+        order = np.concatenate([shuffler.permutation(train) for _ in range(epochs)])
         for start in range(0, len(order), self.batch_rows):
             chosen = order[start : start + self.batch_rows]
             batch = rows.take(chosen)

@@ -74,7 +74,7 @@ class LanguageIdentifier:
 
         set_aside = examples["calibrates"].to_numpy()
         train, calibrate = np.flatnonzero(~set_aside), np.flatnonzero(set_aside)
-        weights = optimizer.fit(rows.take(train), classes[train], (len(languages), len(seen)))
+        weights = optimizer.fit(rows, classes, train, (len(languages), len(seen)))
         temperature = fit_temperature(rows.take(calibrate).logits(weights), classes[calibrate])
         used = weights.any(axis=0)
         return cls(languages, idf, seen[used], weights[:, used], temperature)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinrank.llm import url_filter
+from twinrank.llm.batches import prefer_small_batches
 from twinrank.llm.byte_bpe import ByteBPE
 from twinrank.llm.chunked_encoding import decoded, encode_documents, token_count
 from twinrank.llm.embedding_duplicates import embedding_duplicates
@@ -46,6 +47,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's documents, in a session that is set up to hand their texts to Python."""
+    prefer_small_batches(spark)
+    return read_table(spark, folder, "documents")
+
+
 def load_vocabulary(folder: str | None = None) -> ByteBPE:
     """The byte-level vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return ByteBPE.from_file(Path(folder or os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE)
@@ -69,7 +76,7 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
-    return scan_secrets(read_table(spark, folder, "documents")).select(
+    return scan_secrets(read_documents(spark, folder)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
@@ -79,13 +86,13 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its class of near copies, by five-word shingles and a similarity of 0.8."""
-    return near_duplicate_classes(read_table(spark, folder, "documents")).drop("row_key")
+    return near_duplicate_classes(read_documents(spark, folder)).drop("row_key")
 
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its predicted language, and whether it was in the fifth kept from training."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
+    docs = read_documents(spark, folder).withColumn("held_out", held_out)
     model = LanguageIdentifier.fit(docs.where(~F.col("held_out")))
     return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -120,7 +127,7 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
     def listed(labels: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
-    return scan_licenses(read_table(spark, folder, "documents")).select(
+    return scan_licenses(read_documents(spark, folder)).select(
         "doc_id",
         "licenses.n_words",
         F.size(families).cast("bigint").alias("n_base"),
@@ -134,13 +141,13 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the texts that equal it but for white space, and the one that stays."""
-    return exact_duplicate_groups(read_table(spark, folder, "documents")).drop("row_key")
+    return exact_duplicate_groups(read_documents(spark, folder)).drop("row_key")
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its text with pseudonyms for personal data, their number and their spans."""
     spans = F.transform("pii", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-    return pseudonymize(read_table(spark, folder, "documents"), pseudonym_key(spark)).select(
+    return pseudonymize(read_documents(spark, folder), pseudonym_key(spark)).select(
         "doc_id",
         "text",
         F.size("pii").cast("bigint").alias("n_replaced"),
@@ -151,7 +158,7 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of their decoded text."""
     bpe = load_vocabulary()
-    return encode_documents(read_table(spark, folder, "documents"), bpe).select(
+    return encode_documents(read_documents(spark, folder), bpe).select(
         "doc_id",
         token_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -168,4 +175,4 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``packing_manifest`` of all documents, in sequences of 2,048 tokens."""
-    return packing_manifest(read_table(spark, folder, "documents"))
+    return packing_manifest(read_documents(spark, folder))
