@@ -88,6 +88,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_and_reread(rows: DataFrame, label: str) -> DataFrame:
+    """As ``materialize``, but as Parquet, from which Spark learns the rows' true size.
+
+    A checkpoint keeps its plan's size estimate. Joins multiply those, so within a loop they would
+    soon have millions of digits and stall the planner.
+    """
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple:
     """Run independent steps at once, so that the small jobs of one fill the gaps of another."""
     with ThreadPoolExecutor(len(steps)) as pool:
