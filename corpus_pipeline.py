@@ -15,7 +15,7 @@ from twinrank.llm.language import LanguageIdentifier
 from twinrank.llm.near_duplicates import drop_near_duplicates
 from twinrank.llm.pseudonyms import pseudonymize
 from twinrank.llm.queries import packing_manifest, pseudonym_key, read_documents
-from twinrank.runtime import scratch_path
+from twinrank.runtime import write_and_reread
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +70,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each result written to the shared folder."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = write_and_reread(stage(spark, docs, sf_dir), name)
     return docs

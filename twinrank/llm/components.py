@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from twinrank.llm.documents import id_order
 from twinrank.operators.joins import join_details
-from twinrank.runtime import block_rows, materialize
+from twinrank.runtime import block_rows, materialize, write_and_reread
 
 _BLOCKS_PER_TASK = 32
 
@@ -44,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if merged.where("in_several").isEmpty():
             break
         star_links = stars.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        links = materialize(between_components(star_links, rounds[-1]))
+        links = write_and_reread(between_components(star_links, rounds[-1]), "links")
     components = rounds.pop() if rounds else links.toDF("node", "component")
     for earlier in reversed(rounds):
         components = materialize(merge_components(earlier, components))
