@@ -80,9 +80,11 @@ def test_no_vectors(spark):
 
 
 def test_a_failed_audit_is_an_error(spark):
-    table = frame(spark, SCHEMA, ((n, vector, 0) for n, vector in enumerate(planted(32).tolist())))
+    pairs = planted(32)[:800].tolist()
+    table = frame(spark, SCHEMA, ((n, vector, 0) for n, vector in enumerate(pairs)))
+    blind_to_borders = GraphSettings(threshold=0.5, shard_size=256, border_width=0, attempts=1)
     with pytest.raises(RuntimeError, match="recall"):
-        embedding_duplicates(table, GraphSettings(degree=2, beam=2, min_recall=1.0, attempts=1))
+        embedding_duplicates(table, blind_to_borders)
 
 
 def test_vectors_of_one_direction_are_still_split(spark):
