@@ -13,16 +13,18 @@ from twinrank.operators.embedding import with_embedding
 from twinrank.operators.generation import TOO_LONG
 from twinrank.operators.match_tables import TABLE_INSTRUCTIONS, MatchTables
 from twinrank.operators.prompts import CITING_INSTRUCTIONS, cited_prompts, section_contexts
+from twinrank.plans.answer_table import AnswerTable
 from twinrank.plans.answers import answer_by_any_word, answer_by_pages
 from twinrank.plans.hybrid import SearchSettings
 from twinrank.plans.indexes import EmbeddingTable
 from twinrank.plans.inference import answer_into, embed_into, forget_failures
 from twinrank.plans.knowledge_base import load_and_answer
-from twinrank.queries.answers import generate_answers, keyword_answer_reduce
+from twinrank.queries.answers import answer_refresh, generate_answers, keyword_answer_reduce
 from twinrank.queries.answers_sql import HYBRID_ANSWER
 from twinrank.queries.streams import stream_hybrid_answer
 from twinrank.sources import catalog
 from twinrank.sources.batch_table import BatchTable
+from twinrank.sources.merged_table import MergedTable
 
 
 class CallLog:
@@ -328,3 +330,47 @@ def test_a_merge_needs_two_answers(spark, store):
     export, questions = export_of(spark, []), questions_of(spark, [])
     with pytest.raises(ValueError, match="two answers"):
         answer_by_pages(store, export, questions, LanguageModel(quoting_chat), 2, 1)
+
+
+def test_a_refresh_sends_only_changed_failed_and_new_prompts(spark, tmp_path, calls):
+    texts = ["same", "repriced", "reworded", "deleted", "inserted", "fail", "late"]
+    questions, schema = questions_of(spark, texts), "id bigint, name string, notes string"
+    sources = frame(spark, "query_id bigint, slot int, id bigint", [(n, 0, n) for n in range(5)])
+    before = frame(spark, schema, [(number, "Avel", "old") for number in range(4)])
+    notes = {0: "old", 1: "old", 2: "new", 4: None}
+    after = frame(spark, schema, [(number, "Avel", text) for number, text in notes.items()])
+    changes = frame(spark, "id bigint", [(1,), (2,), (2,), (3,), (4,), (None,)])
+    answers = AnswerTable(spark, str(tmp_path), "name", "notes", LanguageModel(calls.chat()))
+    answers.build(questions.where("question != 'late'"), sources, before)
+    calls.new_inputs()
+
+    for _ in range(2):
+        stored = answers.refresh(questions, sources, after, changes, "first").read()
+        _, n_sources, statuses, replies, _ = zip(*rows(stored))
+        assert n_sources == (1, 1, 1, 0, 1, 0, 0)
+        assert statuses == ("kept", "kept", "changed", "changed", "changed", "retried", "new")
+        assert r"\nold" in replies[1] and r"\nnew" in replies[2]
+    assert calls.new_inputs() == sorted(texts[2:])
+
+    no_replies = LanguageModel(lambda: lambda request: None)
+    silent = AnswerTable(spark, str(tmp_path), "name", "notes", no_replies)
+    reverted = frame(spark, "id bigint", [(2,)])
+    stored = silent.refresh(questions, sources, before, reverted, "second").read()
+    assert rows(stored.where("status != 'kept' OR error IS NOT NULL").drop("error")) == [
+        (2, 1, "changed", None),
+        (5, 0, "retried", None),
+    ]
+
+
+def test_a_stopped_refresh_resumes_without_resending(spark, tmp_path, calls, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    arguments = spark, data_folder("sf0.001"), LanguageModel(calls.chat()), str(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(MergedTable, "merge", stop)
+        answer_refresh(*arguments)
+    n_calls = len(calls.new_inputs())
+    stored = answer_refresh(*arguments)
+    assert calls.new_inputs() == []
+    assert n_calls - stored.count() == stored.where("status != 'kept'").count() > 0

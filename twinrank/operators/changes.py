@@ -26,6 +26,20 @@ def written_rows(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("deleted") & F.col("id").isNotNull())
 
 
+def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows as they stand after a feed of newer changes."""
+    touched = broadcast_if_small(changes.select("id").distinct())
+    written = written_rows(latest_changes(changes)).select(*map(named, rows.columns))
+    return rows.join(touched, "id", "left_anti").unionByName(written)
+
+
+def feed_name(changes: DataFrame) -> str:
+    """A batch name for a feed, which neither its order nor its repeats affect."""
+    distinct = changes.select("change_id").distinct()
+    [(digest,)] = distinct.agg(F.bit_xor(F.xxhash64("change_id"))).collect()
+    return f"feed.{digest or 0}"
+
+
 def before_and_after(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """Every row that exists before or after a feed of newer changes, listed once.
 

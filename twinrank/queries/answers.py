@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinrank.models import LanguageModel, citing_chat, quoting_chat
+from twinrank.operators.changes import apply_changes, feed_name
 from twinrank.operators.prompts import chat_messages, cited_prompts, fetch_sources, section_contexts
+from twinrank.plans.answer_table import AnswerTable
 from twinrank.plans.answers import answer_by_hybrid_search, answer_by_pages
 from twinrank.plans.inference import answer_into
 from twinrank.queries.dataset import BODY, TITLE, Dataset, by_ask
@@ -59,6 +61,23 @@ def generate_answers(
     return by_ask(answer_into(store, data.asks("question"), prompts, model))
 
 
+def answer_refresh(
+    spark: SparkSession, folder: str, model: LanguageModel = CITING_MODEL, output: str = ""
+) -> DataFrame:
+    """Bring the logged questions' stored answers up to date with the changes to their cars.
+
+    The model is called again only where the prompt has changed or the last call failed.
+    """
+    data = Dataset(spark, folder)
+    asks, cars, changes = data.asks("question"), data.cars.select("id", TITLE, BODY), data.changes
+    answers = AnswerTable(spark, output or scratch_path(spark, "answers"), TITLE, BODY, model)
+    if not answers.exists():
+        answers.build(asks, data.attachments, cars)
+    changed_cars = apply_changes(cars, changes)
+    answers.refresh(asks, data.attachments, changed_cars, changes, feed_name(changes))
+    return by_ask(answers.read())
+
+
 def hybrid_answer(
     spark: SparkSession, folder: str, model: LanguageModel = CITING_MODEL, output: str = ""
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from twinrank.operators.prompts import CITING_INSTRUCTIONS
 from twinrank.queries.shared_sql import (
+    CHANGED_CARS,
     CITED_PROMPTS,
     HYBRID,
     LOGGED,
@@ -34,6 +35,16 @@ FROM prompts"""
 
 GENERATE_ANSWERS = f"WITH {_ATTACHED_PROMPTS} SELECT query_id AS ask_id, answer, error FROM prompts"
 
+ANSWER_REFRESH = f"""
+WITH {CHANGED_CARS},
+old AS (WITH {_ATTACHED_PROMPTS} FROM prompts),
+new AS (WITH cars AS (FROM changed_cars), {_ATTACHED_PROMPTS} FROM prompts)
+SELECT query_id AS ask_id, len(new.source_ids) AS n_sources,
+    CASE WHEN new.user_message <> old.user_message THEN 'changed'
+        WHEN old.error IS NOT NULL THEN 'retried' ELSE 'kept' END AS status,
+    new.answer, new.error
+FROM old JOIN new USING (query_id)"""
+
 HYBRID_ANSWER = f"""
 WITH {STANDING}, {HYBRID}, {CITED_PROMPTS}
 SELECT query_id, source_ids, user_message, answer, error FROM prompts"""

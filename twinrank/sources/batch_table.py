@@ -70,6 +70,10 @@ class BatchTable:
         """Whether any batch has been written."""
         return self.last_batch() is not None
 
+    def has_written(self, name: str) -> bool:
+        """Whether a batch of this name would be ignored as a repeat."""
+        return any(batch.name == name for batch in self._remembered())
+
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
         snapshot, appended = self.read_parts()
@@ -155,7 +159,7 @@ class BatchTable:
     def _write(self, rows: DataFrame, kind: str, name: str | None) -> "BatchTable":
         if name is not None and not re.fullmatch(_BATCH_NAME, name):
             raise ValueError(f"A batch name holds only letters, digits, '.', '_' and '-': {name!r}")
-        if name is None or all(batch.name != name for batch in self._remembered()):
+        if name is None or not self.has_written(name):
             writer = rows.write.option(_MARK_SUCCESS, True)
             if self.partition_by and kind == "snapshot":
                 writer = writer.partitionBy(self.partition_by)
