@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support import assert_same, rows, run_sql
+from tests.support import assert_same, rows, run_sql, settings
 from twinrank.models import hashing_embedder
 from twinrank.plans.ingest import Embedding
 from twinrank.queries import changes_sql, streams_sql
@@ -24,6 +25,7 @@ from twinrank.streaming.corpus import (
     keep_current,
     load_files,
     load_records,
+    load_uploaded_files,
 )
 from twinrank.streaming.micro_batches import Schedule
 from twinrank.streaming.questions import TermTrends, answer_questions, search_arrivals
@@ -39,6 +41,18 @@ def table(spark):
     return BatchTable.scratch(spark, "output")
 
 
+def stop_once(monkeypatch, after_write):
+    write, count = BatchTable._write, itertools.count(1)
+
+    def write_then_stop(*write_arguments):
+        written = write(*write_arguments)
+        if next(count) == after_write:
+            raise InterruptedError("stopped for the test")
+        return written
+
+    monkeypatch.setattr(BatchTable, "_write", write_then_stop)
+
+
 @pytest.fixture
 def run_with_a_stop(spark, awkward, tmp_path, monkeypatch):
     """Feed a shuffled table to a job in three batches, stopping it after one of its writes."""
@@ -54,15 +68,7 @@ def run_with_a_stop(spark, awkward, tmp_path, monkeypatch):
             {"car_id": "id", "ask_id": "query_id"}
         )
         schedule = Schedule(str(tmp_path / "progress"), compact_every=2)
-        write, count = BatchTable._write, itertools.count(1)
-
-        def write_then_stop(*write_arguments):
-            written = write(*write_arguments)
-            if next(count) == stop_after_write:
-                raise InterruptedError("stopped for the test")
-            return written
-
-        monkeypatch.setattr(BatchTable, "_write", write_then_stop)
+        stop_once(monkeypatch, stop_after_write)
         with pytest.raises(StreamingQueryException, match="stopped for the test"):
             job(stream, *arguments, schedule).awaitTermination()
         job(stream, *arguments, schedule).awaitTermination()
@@ -93,6 +99,51 @@ def test_arriving_files_load_once(spark, table, tmp_path):
     assert rows(quarantine.read().select("raw_line")) == [("1,2,3",)]
 
 
+def test_no_task_reads_an_arriving_file_whole(spark, table, tmp_path):
+    inbox, quarantine = tmp_path / "inbox", BatchTable.scratch(spark, "quarantine")
+    inbox.mkdir()
+    (inbox / "long.csv").write_text("Note\n" + "plain\n" * 100)
+    arguments = str(inbox), {"note": "string"}, table, quarantine, Schedule(f"{tmp_path}/progress")
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        load_files(*arguments).awaitTermination()
+    assert table.read().count() == 100
+
+
+@pytest.mark.parametrize("stop_after_write", [2, 3])
+def test_uploads_load_once_by_their_own_headers(
+    spark, table, tmp_path, monkeypatch, stop_after_write
+):
+    inbox, schedule = tmp_path / "inbox", Schedule(str(tmp_path / "progress"))
+    quarantine, refused = (BatchTable.scratch(spark, name) for name in ("quarantine", "refused"))
+    arguments = str(inbox), {"note": "string", "doors": "int"}, table, quarantine, refused, schedule
+
+    def by_name(stored):
+        return rows(stored.read().withColumn("file_id", F.substring_index("file_id", "/", -1)))
+
+    # The broken records are made up for the test.
+    reordered = ' DOORS ,Note\r\n2,"cut\r\n4,plain\r\n\r\n1,2,3\r\n4D,"two\r\nlines"\r\n4,plain'
+    inbox.mkdir()
+    (inbox / "a").write_text(reordered, newline="")
+    (inbox / "b").write_text('Note,Colour,note\nx,red,y\n"cut')
+    (inbox / "c").write_text("Note,Doors\n É \n", encoding="utf-8")
+    stop_once(monkeypatch, stop_after_write)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "25"}):
+        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+            load_uploaded_files(*arguments).awaitTermination()
+        (inbox / "d").write_bytes((inbox / "c").read_bytes())
+        load_uploaded_files(*arguments).awaitTermination()
+    assert by_name(table) == [
+        ("a", 1, "plain", 4),
+        ("a", 2, "two\r\nlines", None),
+        ("a", 3, "plain", 4),
+        ("c", 1, " É ", None),
+        ("d", 1, " É ", None),
+    ]
+    rejected = [("a", 1, '2,"cut', "malformed"), ("a", 4, "1,2,3", "too many fields")]
+    assert by_name(quarantine) == rejected
+    assert by_name(refused) == [("b", ["doors"], ["colour"], ["note"])]
+
+
 def test_the_corpus_follows_its_changes(data, run_with_a_stop):
     corpus = build_corpus_table(data)
     run_with_a_stop("car_changes", keep_current, corpus)

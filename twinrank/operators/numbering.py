@@ -1,5 +1,6 @@
 """Gapless row numbers and running totals, without passing the rows through one task."""
 
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -60,18 +61,23 @@ def sorted_runs(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def number_runs(runs: DataFrame, name: str, start: int = 0) -> DataFrame:
+def number_runs(
+    runs: DataFrame, name: str, start: int = 0, within: Sequence[str] = ()
+) -> DataFrame:
     """Number stored runs, which may have been filtered or extended since, without moving a row.
 
     Each run counts on from the sizes of those before it. There are about as many as tasks.
+    Counting starts afresh where the ``within`` columns change, which they may only between runs.
     """
     if name in runs.columns:
         raise ValueError(f"The rows already have a column named {name!r}.")
     placed = runs.withColumn("_serial", F.monotonically_increasing_id())
-    sizes = placed.groupBy(RUN).agg(F.min("_serial"), F.count("*")).collect()
-    shifts = np.zeros(max((number for number, _, _ in sizes), default=0) + 1, np.int64)
-    for number, first_serial, size in sorted(sizes):
-        shifts[number] = start - first_serial
-        start += size
+    sizes = placed.groupBy(RUN, *within).agg(F.min("_serial"), F.count("*")).collect()
+    shifts = np.zeros(max((run[RUN] for run in sizes), default=0) + 1, np.int64)
+    for _, group in itertools.groupby(sorted(sizes), lambda run: [run[key] for key in within]):
+        first = start
+        for number, *_, first_serial, size in group:
+            shifts[number] = first - first_serial
+            first += size
     position = F.col("_serial") + F.lit(shifts)[F.col(RUN)]
     return placed.select(position.alias(name), *map(named, runs.drop(RUN).columns))

@@ -159,6 +159,22 @@ def check_headers(records: DataFrame, target: Sequence[str]) -> DataFrame:
     )
 
 
+def accepted_layouts(files: DataFrame, target: Sequence[str]) -> DataFrame:
+    """``file_id, layout`` of the files that ``check_headers`` accepted: each column's place."""
+    layout = F.array(*(F.array_position("names", name).cast("int") - 1 for name in target))
+    return files.where("accepted").select("file_id", layout.alias("layout"))
+
+
+def refusals(files: DataFrame) -> DataFrame:
+    """The other files, with their ``missing``, ``extra`` and ``repeated`` names."""
+    return files.where(~F.col("accepted")).select("file_id", "missing", "extra", "repeated")
+
+
+def cells_by_layout(types: Mapping[str, str]) -> list[Column]:
+    """``typed_cells`` of records that carry their file's ``layout``."""
+    return typed_cells(types, {name: F.col("layout")[number] for number, name in enumerate(types)})
+
+
 def check_files(records: DataFrame, target: Sequence[str]) -> DataFrame:
     """``check_headers`` with each file's ``n_records`` and, among those, ``n_bad``."""
     files = check_headers(records, target)

@@ -19,10 +19,13 @@ from twinrank.operators.numbering import RUN
 from twinrank.operators.records import (
     ORIGIN,
     Header,
+    accepted_layouts,
+    cells_by_layout,
     check_headers,
     first_header,
     infer_types,
     numbered_records,
+    refusals,
     rejected_records,
     require_distinct,
     sound_records,
@@ -121,16 +124,12 @@ def load_uploads(records: DataFrame, table: str) -> DataFrame:
     target = records.sparkSession.table(table)
     types = {name: kind for name, kind in target.dtypes if name not in ORIGIN}
     files = materialize(check_headers(records, list(types)))
-    layout = F.array(*(F.array_position("names", name).cast("int") - 1 for name in types))
-    accepted = files.where("accepted").select("file_id", layout.alias("layout"))
-
-    offered = join_details(records, accepted, "file_id", "line_no")
+    offered = join_details(records, accepted_layouts(files, list(types)), "file_id", "line_no")
     _quarantine(rejected_records(offered, len(types)), table)
     loadable = sound_records(offered, len(types))
-    places = {name: F.col("layout")[number] for number, name in enumerate(types)}
     origin = [name for name in ORIGIN if name in target.columns]
-    catalog.append_checked(loadable.select(*origin, *typed_cells(types, places)), table)
-    return files.where(~F.col("accepted")).select("file_id", "missing", "extra", "repeated")
+    catalog.append_checked(loadable.select(*origin, *cells_by_layout(types)), table)
+    return refusals(files)
 
 
 def _places(header: Header) -> dict[str, int]:

@@ -4,9 +4,9 @@ No change is ever too late to count, so there are no watermarks. What has been s
 in the stored tables rather than kept in state that would grow without bound.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,10 +15,21 @@ from twinrank.functions.columns import named
 from twinrank.operators import fulltext
 from twinrank.operators.changes import written_rows
 from twinrank.operators.embedding import with_embedding
-from twinrank.operators.records import ORIGIN, rejected_records, sound_records, typed_cells
+from twinrank.operators.joins import join_details
+from twinrank.operators.numbering import number_runs
+from twinrank.operators.records import (
+    ORIGIN,
+    accepted_layouts,
+    cells_by_layout,
+    check_headers,
+    refusals,
+    rejected_records,
+    sound_records,
+    typed_cells,
+)
 from twinrank.plans.indexes import CorpusTable, EmbeddingTable, TextIndex, VectorIndex
 from twinrank.plans.ingest import Embedding
-from twinrank.runtime import literal_path, spread
+from twinrank.runtime import literal_path, materialize, spread
 from twinrank.sources.batch_table import BatchTable
 from twinrank.sources.csv_files import read_records
 from twinrank.streaming.micro_batches import Schedule
@@ -45,18 +56,42 @@ def load_files(
     quarantine: BatchTable,
     schedule: Schedule,
 ) -> StreamingQuery:
-    """As ``load_records``, for complete CSV files that are moved into ``folder``.
+    """As ``load_records``, for the complete CSV files of an export that arrive in ``folder``."""
 
-    The stream carries only the names of new files; each batch then reads those in parallel.
+    def load(records: DataFrame, name: str) -> None:
+        _load(records, types, table, quarantine, name)
+
+    return _follow_folder(table.spark, folder, load, schedule)
+
+
+def load_uploaded_files(
+    folder: str,
+    types: Mapping[str, str],
+    table: BatchTable,
+    quarantine: BatchTable,
+    refused: BatchTable,
+    schedule: Schedule,
+) -> StreamingQuery:
+    """Load each complete CSV file that arrives in ``folder`` once, by the names in its own header.
+
+    A file is accepted if its header names exactly the columns of ``types``, in any order. Its
+    sound records go to ``table`` under ``file_id``, its path, and a ``row_no`` that counts them
+    from 1. Its other records go to ``quarantine`` as they were written. Any other file is only
+    listed in ``refused``, with what is wrong with its header. Files of no bytes are not noticed.
     """
-    spark = table.spark
-    arrivals = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", _FILES_PER_BATCH)
+    names, width = list(types), len(types)
 
-    def load(batch: DataFrame, name: str) -> None:
-        if paths := [literal_path(row.path) for row in batch.select("path").collect()]:
-            _load(read_records(spark, paths), types, table, quarantine, name)
+    def load(records: DataFrame, name: str) -> None:
+        files = materialize(check_headers(records, names))
+        layouts = accepted_layouts(files, names)
+        refused.append(refusals(files), name)
+        offered = join_details(records, layouts, "file_id", "line_no", "left_semi")
+        quarantine.append(rejected_records(offered, width), name)
+        numbered = number_runs(sound_records(records, width), "row_no", 1, within=["file_id"])
+        loadable = join_details(numbered, layouts, "file_id", "row_no")
+        table.append(loadable.select("file_id", "row_no", *cells_by_layout(types)), name)
 
-    return schedule.start(arrivals.schema(_FILE_SCHEMA).load(folder), load)
+    return _follow_folder(table.spark, folder, load, schedule)
 
 
 def keep_current(
@@ -109,6 +144,23 @@ def alert_on_matches(
     return schedule.start(changes, alert, table.compact)
 
 
+def _follow_folder(
+    spark: SparkSession, folder: str, load: Callable[[DataFrame, str], None], schedule: Schedule
+) -> StreamingQuery:
+    """Call ``load(records, name)`` for every batch of new files in a folder or below it.
+
+    The stream carries only their paths, so no task holds a whole file, and many can share one.
+    """
+    arrivals = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    arrivals = arrivals.options(maxFilesPerTrigger=_FILES_PER_BATCH, recursiveFileLookup=True)
+
+    def read(batch: DataFrame, name: str) -> None:
+        if paths := [literal_path(row.path) for row in batch.collect()]:
+            load(read_records(spark, paths), name)
+
+    return schedule.start(arrivals.load(folder).select("path"), read)
+
+
 def _load(
     records: DataFrame,
     types: Mapping[str, str],
