@@ -1,5 +1,6 @@
 """Pseudonyms for personal data. Every key, number and address here is made up for the test."""
 
+import ipaddress
 import re
 from datetime import date, datetime
 
@@ -84,6 +85,35 @@ def test_a_day_has_one_pseudonym_in_every_notation(day):
     assert image != day
 
 
+@given(st.dates(date(1900, 1, 1), date(2099, 12, 31)).filter(lambda day: day.month != 5))
+def test_a_shortened_month_stays_short(day):
+    image = date.fromisoformat(pseudonym(day.isoformat()))
+    for form in ("%b %d, %Y", "%d %b %Y"):
+        assert datetime.strptime(pseudonym(day.strftime(form)), form).date() == image
+
+
+@given(st.lists(st.sampled_from([0, 0, 1, 0xAB, 0x100, 0xFFFF]), min_size=5, max_size=5))
+def test_an_ipv6_address_has_one_pseudonym_in_every_notation(groups):
+    address = ipaddress.IPv6Address("2001:db8:c:" + ":".join(f"{group:x}" for group in groups))
+    spellings = [address.compressed, address.exploded, address.exploded.upper()]
+    images = [pseudonym(f"[{spelling}]:443")[1:-5] for spelling in spellings]
+    [image] = set(map(ipaddress.IPv6Address, images))
+    assert image != address and images == [image.compressed, image.exploded, image.exploded.upper()]
+    assert rewrite_text(images[0], BACK) == (spellings[0], [("ip", 0, len(spellings[0]))])
+
+
+def test_a_mac_address_stays_one():
+    rewritten, spans = rewrite_text("hwaddr:fa:00:5e:00:53:af.", FORTH)
+    assert spans == [("mac", 7, 24)] and "5e:00:53" not in rewritten
+    assert rewrite_text(rewritten, BACK)[0] == "hwaddr:fa:00:5e:00:53:af."
+    assert pseudonym("FA:00:5E:00:53:AF") == rewritten[7:24].upper()
+
+
+def test_times_scopes_and_fingerprints_are_no_addresses():
+    text = f"At 12:30:45, a::b and x[1::2] gave 1:2:3:4 and {':'.join(['ab', '12'] * 8)}."
+    assert rewrite_text(text, FORTH) == (text, [])
+
+
 def test_invalid_and_ordinary_numbers_are_left_alone():
     text = (
         "Version 2.0, 1.2.3.4.5 and 300.1.1.1 cost 1234567 on 2023-02-30; 000-12-3456, "

@@ -1,5 +1,6 @@
 """Replace personal data by keyed pseudonyms of the same format."""
 
+import ipaddress
 import re
 import unicodedata
 from collections.abc import Callable, Iterable
@@ -18,9 +19,11 @@ _FIRST_DAY, _END_DAY = date(1900, 1, 1), date(2100, 1, 1)
 _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
-# The values of an IPv4 octet by its number of digits, and of the fields of a US social security
-# number.
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+# The values of an IPv4 octet and of an IPv6 group by their number of digits, and of the fields of
+# a US social security number.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_GROUPS = {0: range(1)} | {digits: range(16 ** (digits - 1), 16**digits) for digits in range(1, 5)}
 _SSN_FIELDS = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
 # Filled as they are needed, by first code point and Unicode category.
 _ALPHABETS: dict[tuple[int, str], str] = {}
@@ -34,7 +37,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     - ``card`` numbers pass the Luhn check and ``iban`` accounts the mod-97 check, and so do their
       pseudonyms. Any other ``number`` as long as a card keeps failing the check.
     - A ``date`` is a calendar day from 1900 to 2099; with slashes, the month comes first if it can.
-    - ``ssn``, ``ip`` and ``phone`` numbers keep their ranges, widths and punctuation.
+    - ``ssn``, ``ip`` and ``phone`` numbers keep their ranges, widths and punctuation. An IPv6
+      address needs three groups that are not zero, and its zero groups stay.
+    - A ``mac`` address is six pairs of hex digits between colons.
     - An ``email`` address keeps its shape, its script and its top-level domain.
 
     Equal values get equal pseudonyms in every document, however they are punctuated, and no
@@ -48,7 +53,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo ``pseudonymize``. A date may come back with other zero padding or field order."""
+    """Undo ``pseudonymize``. Dates may come back spelled otherwise, hex digits in lower case."""
     return _rewritten(docs, Permutation(key, step=-1))
 
 
@@ -70,9 +75,10 @@ def rewrite_text(text: str, permutation: Permutation) -> tuple[str, list[tuple[s
 
 
 def _possible_starts(text: str) -> list[int]:
-    """Where a value could begin, from two quick scans rather than one for every format."""
+    """Where a value could begin, from a few quick scans rather than one for every format."""
     names = _NAME.finditer(text) if "@" in text else ()
-    return sorted({match.start() for match in (*_NUMBER_START.finditer(text), *names)})
+    groups = _FIRST_GROUP.finditer(text) if _INNER_GROUP.search(text) else ()
+    return sorted({match.start() for match in (*_NUMBER_START.finditer(text), *names, *groups)})
 
 
 def _rewritten(docs: DataFrame, permutation: Permutation) -> DataFrame:
@@ -82,7 +88,7 @@ def _rewritten(docs: DataFrame, permutation: Permutation) -> DataFrame:
     def rewrite_texts(texts: pa.Array) -> pa.Array:
         """Only changed texts travel back to Spark."""
         changes: list[tuple] = [(None, [])] * len(texts)
-        for row, text in matching_rows(texts, "[0-9@]"):
+        for row, text in matching_rows(texts, f"[0-9@]|{_INNER_GROUP.pattern}"):
             rewritten, spans = rewrite_text(text, permutation)
             if spans:
                 changes[row] = (rewritten, spans)
@@ -170,6 +176,27 @@ def _ip(match: re.Match, permutation: Permutation) -> tuple[str, str] | None:
     return "ip", ".".join(f"{new:0{len(old)}}" for old, new in zip(written, image))
 
 
+def _ipv6(match: re.Match, permutation: Permutation) -> tuple[str, str] | None:
+    try:
+        groups = [int(group, 16) for group in ipaddress.IPv6Address(match[0]).exploded.split(":")]
+    except ValueError:
+        return None
+    if sum(map(bool, groups)) < 3:
+        return None
+    alike = [_GROUPS[(group.bit_length() + 3) // 4] for group in groups]
+    image = (f"{group:x}" for group in permutation.of_symbols(groups, alike, "ipv6") if group)
+    return "ip", _in_case_of(match[0], _refill(match[0], image, f"(?!0){_HEX}+"))
+
+
+def _mac(match: re.Match, permutation: Permutation) -> tuple[str, str]:
+    image = permutation.of_number(int(match[0].replace(":", ""), 16), 1 << 48, "mac")
+    return "mac", _in_case_of(match[0], _refill(match[0], f"{image:012x}", _HEX))
+
+
+def _in_case_of(value: str, pseudonym: str) -> str:
+    return pseudonym.upper() if value.isupper() else pseudonym
+
+
 def _phone(match: re.Match, permutation: Permutation) -> tuple[str, str] | None:
     if not 7 <= sum(map(str.isdigit, match["number"])) <= 14:
         return None
@@ -177,10 +204,11 @@ def _phone(match: re.Match, permutation: Permutation) -> tuple[str, str] | None:
 
 
 def _date(match: re.Match, permutation: Permutation) -> tuple[str, str] | None:
-    in_words = match["month"] in _MONTHS
+    names = _MONTHS if match["month"] in _MONTHS else _SHORT_MONTHS
+    in_words = match["month"] in names
     day_first = "/" in match[0][:3] and int(match["month"]) > 12
     month_field, day_field = ("day", "month") if day_first else ("month", "day")
-    month = _MONTHS.index(match["month"]) + 1 if in_words else int(match[month_field])
+    month = names.index(match["month"]) + 1 if in_words else int(match[month_field])
     try:
         elapsed = date(int(match["year"]), month, int(match[day_field])) - _FIRST_DAY
     except ValueError:
@@ -190,7 +218,7 @@ def _date(match: re.Match, permutation: Permutation) -> tuple[str, str] | None:
     width = 1 if in_words else min(len(match["month"]), len(match["day"]))
     fields = {
         "year": str(image.year),
-        "month": _MONTHS[image.month - 1] if in_words else f"{image.month:0{width}}",
+        "month": names[image.month - 1] if in_words else f"{image.month:0{width}}",
         "day": f"{image.day:0{width}}",
     }
     in_place = (fields[name] for name in sorted(fields, key=match.start))
@@ -202,11 +230,20 @@ def _alone(pattern: str, end: str = r"(?![0-9A-Za-z]|[.-][0-9])") -> re.Pattern:
     return re.compile(rf"(?<![0-9A-Za-z])(?<![0-9][.-])(?:{pattern}){end}", re.ASCII)
 
 
+def _all_groups(pattern: str) -> re.Pattern:
+    """A pattern that is no part of a longer row of hex groups, such as a key's fingerprint."""
+    start = rf"(?<!::)(?<!\b{_HEX}{{2}}:)(?<!\b{_HEX}{{4}}:)"
+    return _alone(rf"{start}{pattern}(?!:{_HEX}|::)")
+
+
 _YEAR, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<day>\d\d?)"
-_MONTH, _MONTH_NAME = r"(?P<month>\d\d?)", f"(?P<month>{'|'.join(_MONTHS)})"
+_MONTH, _MONTH_NAME = r"(?P<month>\d\d?)", f"(?P<month>{'|'.join(_MONTHS + _SHORT_MONTHS)})"
 _NAME = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,254}+@")
 _DOMAIN = r"[\w-]{1,63}(?:\.[\w-]{1,63}){0,8}"
 _NUMBER_START = re.compile(r"[0-9]+|[+(](?=[0-9])|[A-Z](?=[A-Z][0-9]|[a-z]{2,8} [0-9])")
+_HEX = "[0-9A-Fa-f]"
+_FIRST_GROUP = re.compile(rf"\b{_HEX}{{1,4}}:", re.ASCII)
+_INNER_GROUP = re.compile(f":{_HEX}{{0,4}}:")
 
 # Where valid values overlap, the earliest wins, and then the longest.
 _FORMATS: tuple[tuple[re.Pattern, Callable[..., tuple[str, str] | None]], ...] = (
@@ -215,6 +252,8 @@ _FORMATS: tuple[tuple[re.Pattern, Callable[..., tuple[str, str] | None]], ...] =
     (_alone(r"\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
     (_alone(r"\d{3}-\d\d-\d{4}"), _ssn),
     (_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip),
+    (_all_groups(rf"{_HEX}{{1,4}}(?:::?{_HEX}{{1,4}}){{2,7}}(?:::)?"), _ipv6),
+    (_all_groups(rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}"), _mac),
     (
         _alone(r"(?P<country>\+?1[ .-]?|)(?P<number>(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4})"),
         _phone,
