@@ -16,7 +16,10 @@ SLICE_BYTES = 1 << 18
 SLICE_ROWS = 1 << 12
 # A pattern is compiled once per slice and needs little memory, so scans take larger ones.
 SCAN_BYTES = 1 << 22
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 @dataclass(frozen=True)
@@ -86,13 +89,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
-    """Have the session send Python 8 MB at a time, unless it was given a size of its own.
+    """Have the session read texts and send them to Python in small batches, unless told otherwise.
 
-    A task holds several copies of a batch outside the JVM's heap, which at Spark's default size
-    can exhaust the memory overhead of a small executor.
+    Spark's sizes suit short rows. A scan holds all texts of a batch in one array, and a task holds
+    several copies of an Arrow batch outside the JVM's heap, which can exhaust a small executor.
     """
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+    for setting, size in _SMALL_BATCHES.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, size)
 
 
 def slices(*columns: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
