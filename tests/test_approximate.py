@@ -1,6 +1,7 @@
 """Approximate results, held against exact ones."""
 
 import collections
+import logging
 
 import numpy as np
 import pytest
@@ -72,6 +73,32 @@ def test_probing_widens_when_the_data_has_no_clusters(spark):
     assert share_correct(hits, asked, vectors, 20, COSINE) >= 0.93
 
 
+def test_a_few_stray_questions_make_nobody_probe_every_cell(spark, caplog):
+    chance = np.random.default_rng(0)
+    near = np.repeat(chance.normal(size=(100, 32)), 100, axis=0)
+    near += 0.1 * chance.normal(size=near.shape)
+    asking = np.vstack([near[::25], chance.normal(size=(10, 32))])
+    vectors, asked = (dict(enumerate(m.astype(np.float32).astype(float))) for m in (near, asking))
+    corpus = frame(spark, "id bigint, embedding array<float>", vectors.items())
+    questions = frame(spark, "query_id bigint, embedding array<float>", asked.items())
+    logged = caplog.at_level(logging.INFO, "twinrank.operators.approximate")
+    with settings(spark, {BLOCK_ROWS: "500"}), logged:
+        hits = approximate_search(corpus, questions, dims=32)
+        assert share_correct(hits, asked, vectors, 20, COSINE) >= 0.93
+    [(n_probe, n_cells, _)] = [note.args for note in caplog.records if "Probing" in note.msg]
+    assert n_probe < n_cells / 4
+
+
+@pytest.mark.parametrize(("offset", "scale"), [(1000, 0.01), (0, 1e30)])
+def test_cells_larger_than_a_shard_are_searched_whole_at_any_scale(spark, offset, scale):
+    matrix = (offset + scale * np.random.default_rng(0).normal(size=(120, 4))).astype(np.float32)
+    corpus = frame(spark, "id bigint, embedding array<float>", enumerate(matrix))
+    gaps = np.linalg.norm(matrix.astype(float)[:, None] - matrix, axis=2)
+    expected = [(row, other) for row, gap in enumerate(gaps) for other in np.argsort(gap)[1:4]]
+    with settings(spark, {BLOCK_ROWS: "4"}):
+        assert rows(neighbor_graph(corpus, 3, dims=4).drop("distance")) == sorted(expected)
+
+
 @pytest.mark.parametrize(("n_rows", "n_links"), [(0, 0), (1, 0), (3, 6), (40, 640)])
 def test_copies_link_to_each_other_but_not_to_themselves(spark, n_rows, n_links):
     corpus = frame(spark, "id bigint, embedding array<float>", enumerate([[1.0, 2.0]] * n_rows))
