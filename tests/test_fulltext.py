@@ -90,6 +90,24 @@ def test_log_search_through_shared_anchors_loses_no_match(spark, either_plan):
     assert [terms for terms, *_ in found] == sorted(map(sorted, hopeless))
 
 
+def test_log_search_scores_repeated_terms_without_a_row_per_match(spark, either_plan, monkeypatch):
+    chance = random.Random(3)
+    common, rare = ["b", "c", "d", "f", "the"], [f"w{number}" for number in range(300)]
+    texts = [chance.choices([*common, word], k=chance.randint(0, 25)) for word in rare * 3]
+    asked = [chance.sample(common, n % 5) + chance.sample(rare, n % 3) for n in range(150)]
+    corpus, questions = corpus_of(spark, map(" ".join, texts)), map(" ".join, asked)
+    arguments = (corpus, questions_of(spark, questions), F.col("text"), ANALYZER)
+    expected = fulltext.keyword_search(*arguments)
+    monkeypatch.delattr(fulltext, "matches")
+    assert_same(fulltext.bulk_keyword_search(*arguments), expected)
+
+
+@pytest.mark.parametrize("texts", [[], [None], ["the"], ["red"]])
+def test_log_search_without_any_match(spark, texts):
+    tables = corpus_of(spark, texts), questions_of(spark, ["gear"])
+    assert rows(fulltext.bulk_keyword_search(*tables, F.col("text"), ANALYZER)) == []
+
+
 def test_relaxing_drops_unknown_then_commonest_terms(spark):
     corpus = corpus_of(spark, ["red gear", "red bolt", "red ring", "blue ring"])
     questions = questions_of(spark, ["red gear", "zzz red blue ring", "gear bolt", "zzz"])
