@@ -9,7 +9,7 @@ import pytest
 from tests import brute_force
 from tests.support import AS_IF_LARGE, data_folder, frame, rows, run_sql, settings
 from twinrank.functions.vectors import COSINE, EUCLIDEAN
-from twinrank.operators.approximate import approximate_search, neighbor_graph
+from twinrank.operators.approximate import Accuracy, approximate_search, neighbor_graph
 from twinrank.plans.hybrid import hybrid_search
 from twinrank.queries.any_word import match_count_estimate
 from twinrank.queries.dataset import Dataset
@@ -107,6 +107,13 @@ def test_copies_link_to_each_other_but_not_to_themselves(spark, n_rows, n_links)
     assert all(row_id != neighbor and distance == 0 for row_id, neighbor, distance in links)
 
 
+def test_the_graph_is_full_even_where_one_cell_is_too_small(spark):
+    matrix = np.random.default_rng(0).normal(size=(400, 4)).astype(np.float32)
+    corpus = frame(spark, "id bigint, embedding array<float>", enumerate(matrix))
+    links = rows(neighbor_graph(corpus, 90, dims=4, accuracy=Accuracy(first_probes=1, recall=0)))
+    assert collections.Counter(row_id for row_id, *_ in set(links)) == dict.fromkeys(range(400), 90)
+
+
 def test_recall_holds_where_most_cells_are_never_probed(spark):
     folder = data_folder("sf0.1")
     cars = brute_force.usable_vectors(folder, "cars", "id")
