@@ -43,8 +43,8 @@ class LanguageModel:
 
     ``concurrency`` is the number of calls that one task keeps in flight, and ``attempts`` how
     often a call is tried before its failure is recorded. A task makes about ``calls_per_commit``
-    calls on each of those connections and then commits, so a stop repeats no more than that. Raise
-    it for a model that is slow to load.
+    calls on each of those connections and then commits, so a stop repeats no more than that. Unless
+    answers go to a mounted folder, each commit ends a task, and the next loads the model anew.
     """
 
     load: Callable[[], Chat]

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from twinrank.models import Chat, ChatRequest, LanguageModel
 from twinrank.runtime import spread
+from twinrank.sources.call_log import TaskLog
 
 PROMPT_COLUMNS = ["system_message", "user_message", "question", "first_source"]
 TOO_LONG = "The prompt is longer than the model accepts."
@@ -22,27 +23,44 @@ def generate(
     key: Sequence[str],
     keep: Sequence[str] = (),
     min_tasks: int = 1,
+    log_folder: str | None = None,
 ) -> DataFrame:
     """Each prompt's ``key`` and ``keep`` columns, with exactly one of ``answer`` and ``error``.
 
     A failed call is recorded and the job goes on. A null ``user_message`` marks a prompt that
     was too long to build, and is not sent. Spark may evaluate a frame more than once, so write
-    the result before using it.
+    the result before using it. With a mounted ``log_folder``, tasks note outcomes there as they
+    go, and a task that is run again does not repeat those calls.
     """
     kept = [*key, *keep]
     outcome = [StructField("answer", StringType()), StructField("error", StringType())]
     schema = StructType([*prompts.select(*kept).schema, *outcome])
 
     def answer_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chat = model.load()
+        chat, log = model.load(), TaskLog(log_folder) if log_folder else None
+        noted = {
+            repr([row[name] for name in key]): (row["answer"], row["error"])
+            for batch in (log.earlier() if log else ())
+            for row in batch.select([*key, "answer", "error"]).to_pylist()
+        }
+
+        def outcome_of(prompt: dict) -> tuple[str | None, str | None]:
+            return noted.get(repr([prompt[name] for name in key])) or _call(chat, model, prompt)
+
+        def answered(part: pa.RecordBatch) -> pa.RecordBatch:
+            rows = part.select(list(dict.fromkeys([*key, *PROMPT_COLUMNS]))).to_pylist()
+            columns = [pa.array(texts, pa.string()) for texts in zip(*each(outcome_of, rows))]
+            outcomes = pa.record_batch([*part.select(kept).columns, *columns], schema.names)
+            if log:
+                log.append(outcomes)
+            return outcomes
+
+        step = model.calls_per_commit * model.concurrency
         with ThreadPoolExecutor(model.concurrency) as pool:
             each = pool.map if model.concurrency > 1 else map
-            for batch in batches:
-                rows = batch.select(PROMPT_COLUMNS).to_pylist()
-                outcomes = list(each(lambda prompt: _call(chat, model, prompt), rows))
-                answers = pa.array([answer for answer, _ in outcomes], pa.string())
-                errors = pa.array([error for _, error in outcomes], pa.string())
-                yield pa.record_batch([*batch.select(kept).columns, answers, errors], schema.names)
+            for batch in filter(len, batches):
+                parts = [answered(batch.slice(start, step)) for start in range(0, len(batch), step)]
+                yield from pa.Table.from_batches(parts).combine_chunks().to_batches()
 
     needed = prompts.select(*dict.fromkeys([*kept, *PROMPT_COLUMNS]))
     return spread(needed, *key, min_tasks=min_tasks).mapInArrow(answer_partition, schema)

@@ -11,11 +11,12 @@ from twinrank.functions.vectors import DIMENSIONS
 from twinrank.models import EmbedderLoader, LanguageModel
 from twinrank.operators.embedding import group_equal_texts, with_embedding
 from twinrank.operators.generation import generate
-from twinrank.runtime import list_folder, literal_path, materialize, scratch_path
+from twinrank.runtime import list_folder, literal_path, materialize, mounted_path, scratch_path
 from twinrank.sources.batch_table import BatchTable
+from twinrank.sources.call_log import read_log
 
 TEXTS_PER_COMMIT = 10_000_000
-# Calls run in jobs of at most this many tasks, whose small files then become one batch.
+# Where each commit takes a task, a job has at most this many. Their files then become one batch.
 TASKS_PER_WAVE = 20_000
 # Under version 2 of Hadoop's committer a task's file appears when the task ends, and it stays even
 # if the job then fails.
@@ -48,21 +49,26 @@ def answer_into(
     model: LanguageModel,
     keep: Sequence[str] = (),
     key: str = "query_id",
-    tasks_per_wave: int = TASKS_PER_WAVE,
+    tasks_per_wave: int | None = None,
 ) -> DataFrame:
     """Send one prompt for each ``key`` that ``store`` lacks, and return all stored outcomes.
 
-    Outcomes are a prompt's ``key`` and ``keep`` columns, ``answer`` and ``error``. Calls run in
-    many small tasks that each commit to a journal as they end. After a stop or a lost executor,
-    only the calls of the tasks that were running are made again.
+    Outcomes are a prompt's ``key`` and ``keep`` columns, ``answer`` and ``error``. They are
+    committed to a journal a few at a time, so after a stop or a lost executor each running task
+    repeats only those few. In a mounted folder long tasks append to it. In any other store each
+    commit is a task of its own. ``tasks_per_wave`` commits make one batch of ``store``.
     """
     _store_journal(store)
     pending = store.unseen(questions, key)
-    n_tasks = math.ceil(pending.count() / (model.calls_per_commit * model.concurrency))
-    if n_tasks or not store.exists():
-        n_waves = max(1, math.ceil(n_tasks / tasks_per_wave))
+    n_commits = math.ceil(pending.count() / (model.calls_per_commit * model.concurrency))
+    if n_commits or not store.exists():
+        per_wave = tasks_per_wave or (math.inf if _log_folder(store) else TASKS_PER_WAVE)
+        n_waves = max(1, math.ceil(n_commits / per_wave))
         for wave in _waves(prompts_for(pending), key, n_waves):
-            outcomes = generate(wave, model, [key], keep, math.ceil(n_tasks / n_waves))
+            if folder := _log_folder(store):
+                store.append(generate(wave, model, [key], keep, log_folder=folder))
+                continue
+            outcomes = generate(wave, model, [key], keep, math.ceil(n_commits / n_waves))
             outcomes.write.options(**_COMMIT_EACH_TASK).parquet(_journal(store), "append")
             store.schema = outcomes.schema
             _store_journal(store)
@@ -77,9 +83,10 @@ def answer_prompts(
     They are stored under a digest of their content, so a prompt is sent again only if it changes.
     """
     digest = fingerprint(F.struct(*keep, "system_message", "user_message"))
-    keyed = materialize(prompts.withColumn("prompt_key", digest))
+    keyed = prompts.withColumn("prompt_key", digest)
     _store_journal(store)
     holds_others = store.exists()
+    keyed = materialize(keyed)
     outcomes = answer_into(store, keyed, lambda pending: pending, model, keep, "prompt_key")
     own = outcomes.join(keyed, "prompt_key", "left_semi") if holds_others else outcomes
     return own.drop("prompt_key")
@@ -97,11 +104,18 @@ def _journal(store: BatchTable) -> str:
     return f"{store.path}/journal/{store.next_number():08d}"
 
 
+def _log_folder(store: BatchTable) -> str | None:
+    """Where tasks can append to the journal, if the store allows that."""
+    return mounted_path(store.spark, f"{_journal(store)}/log")
+
+
 def _store_journal(store: BatchTable) -> None:
     spark, journal = store.spark, _journal(store)
     if any(name.endswith(".parquet") for name in list_folder(spark, journal)):
         reader = spark.read.schema(store.schema) if store.schema else spark.read
         store.append(reader.parquet(literal_path(journal)))
+    elif (noted := read_log(spark, f"{journal}/log")) is not None:
+        store.append(noted)
 
 
 def _waves(rows: DataFrame, key: str, n_waves: int) -> Iterator[DataFrame]:
