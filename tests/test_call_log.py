@@ -7,11 +7,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import rows
+from tests.support import frame, rows
 from tests.test_model_calls import CallLog, questions_of
 from twinrank.models import LanguageModel
 from twinrank.operators.generation import generate
 from twinrank.plans import inference
+from twinrank.plans.answer_table import AnswerTable
 from twinrank.runtime import parallelism
 from twinrank.sources.batch_table import BatchTable
 from twinrank.sources.call_log import read_log
@@ -76,3 +77,15 @@ def test_a_repeated_task_repeats_only_the_calls_of_a_torn_line(spark, tmp_path_f
     assert rows(generate(prompts, model, ["query_id"], log_folder=str(log))) == expected
     assert len(calls.new_inputs()) == 1
     assert rows(read_log(spark, str(log))) == expected
+
+
+def test_building_and_refreshing_many_answers_takes_few_tasks(spark, tmp_path):
+    questions = questions_of(spark, ["a"] * 3000)
+    sources = questions.selectExpr("query_id", "0 AS slot", "1L AS id")
+    old, new = (frame(spark, "id bigint, text string", [(1, text)]) for text in ("old", "new"))
+    answers = AnswerTable(spark, str(tmp_path), "text", "text", task_naming_model())
+    built = answers.build(questions, sources, old).read()
+    refreshed = answers.refresh(questions, sources, new, new).read().where("status = 'changed'")
+    for stored in (built, refreshed):
+        tasks = collections.Counter(rows(stored.select("answer")))
+        assert (tasks.total(), len(tasks)) == (3000, parallelism(spark))

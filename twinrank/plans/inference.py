@@ -86,6 +86,10 @@ def answer_prompts(
     keyed = prompts.withColumn("prompt_key", digest)
     _store_journal(store)
     holds_others = store.exists()
+    if not holds_others and (folder := _log_folder(store)):
+        # With nothing to skip and no tasks to count, the prompts are read once and need no copy.
+        store.append(generate(keyed, model, ["prompt_key"], keep, log_folder=folder))
+        return store.read().drop("prompt_key")
     keyed = materialize(keyed)
     outcomes = answer_into(store, keyed, lambda pending: pending, model, keep, "prompt_key")
     own = outcomes.join(keyed, "prompt_key", "left_semi") if holds_others else outcomes
