@@ -1,22 +1,27 @@
 """Render each question's any-word matches in a CSV export as a markdown table.
 
 One common word can match the whole export, so matches are found, counted and numbered as bit
-masks. Text is attached last, and only to the matches that are asked for. It is only ever folded
-into strings of bounded size: pages, or whole prompts already known to fit a model.
+masks. These go to the blocks of records that they select from, so that a record does not travel
+once for each question. Text is only ever folded into strings of bounded size: pages, or whole
+prompts already known to fit a model.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from twinrank.functions.batches import by_value
 from twinrank.functions.columns import quotient
 from twinrank.functions.text import or_empty
 from twinrank.operators.any_word import CHUNK, chunk_of, match_masks
 from twinrank.operators.joins import fits_broadcast, join_details
 from twinrank.operators.numbering import RUN, with_running_total
 from twinrank.operators.records import first_header, in_runs, sound_records
-from twinrank.runtime import materialize, side_by_side
+from twinrank.runtime import block_rows, materialize, parallelism, side_by_side
 
 TABLE_INSTRUCTIONS = (
     "Answer the question using only the data supplied in the table after it. "
@@ -31,6 +36,11 @@ SEARCHED_CELLS = (0, 3)
 PAGE_ROWS = 100
 _HEAD_LINES = 2
 _SERIAL_BITS = 33
+# Records can be long, so a task holds only a fraction of the usual block of them.
+_BLOCK_FRACTION = 4
+
+# From the number of a block's first match and its matching lines, to columns of equal length.
+Render = Callable[[int, pa.Array], list]
 
 
 class MatchTables:
@@ -121,16 +131,65 @@ class MatchTables:
 
     def _pages(self, page_rows: int) -> DataFrame:
         """``query_id, question, page_no, lines``, with a first page even without a match."""
-        first_pages = self._questions.select("query_id", F.lit(1).alias("page_no"))
+
+        def cut(whole: bool) -> DataFrame:
+            def pages_of(before: int, lines: pa.Array) -> list:
+                starts = np.arange(-(before % page_rows), len(lines), page_rows).clip(0)
+                offsets = np.append(starts, len(lines)).astype(np.int32)
+                chosen = np.flatnonzero((np.diff(offsets) == page_rows) == whole)
+                pages = pa.ListArray.from_arrays(offsets, lines)
+                return [before + starts[chosen], pages.take(chosen)]
+
+            pages = self._by_block(blocks, pages_of, "match_no bigint, lines array<string>")
+            return pages.withColumn("page_no", quotient(F.col("match_no"), page_rows) + 1)
+
+        # Most pages lie within one block. Only the parts of the others are brought together.
+        blocks = self._blocks()
+        matched = self._masks.select("query_id").distinct()
+        unmatched = self._questions.join(matched, "query_id", "left_anti")
+        first_pages = unmatched.select("query_id", F.lit(1).alias("page_no"))
+        part = F.when(F.isnotnull("match_no"), F.struct("match_no", "lines"))
         pages = (
-            self._numbered_matches()
-            .withColumn("page_no", quotient(F.col("match_no"), page_rows) + 1)
+            cut(whole=False)
             .unionByName(first_pages, allowMissingColumns=True)
             .groupBy("query_id", "page_no")
-            .agg(_lines_in_order())
+            .agg(F.flatten(F.sort_array(F.collect_list(part))["lines"]).alias("lines"))
+            .unionByName(cut(whole=True).drop("match_no"))
         )
         return join_details(pages, self._questions, "query_id", "page_no")
 
+    def _blocks(self) -> DataFrame:
+        """Each block's records in order, followed by one row for each question that matches any.
+
+        That row has the question's ``masks`` there, and how many of its matches come ``before``.
+        """
+        spark = self._records.sparkSession
+        n_chunks = max(1, block_rows(spark) // (CHUNK * _BLOCK_FRACTION))
+        selections = self._masks.groupBy("query_id", quotient(F.col("chunk"), n_chunks)).agg(
+            F.sort_array(F.collect_list(F.struct("chunk", "mask"))), F.sum(F.bit_count("mask"))
+        )
+        selections = selections.toDF("query_id", "block", "masks", "n_matches")
+        counted = with_running_total(selections, "query_id", "block", F.col("n_matches"), "before")
+        return (
+            self._records.select("id", "line_text", quotient(chunk_of(), n_chunks).alias("block"))
+            .unionByName(counted.drop("n_matches"), allowMissingColumns=True)
+            .repartition(parallelism(spark), "block")
+            .sortWithinPartitions("block", F.asc_nulls_last("id"))
+        )
+
+    def _by_block(self, blocks: DataFrame, render: Render, columns: str) -> DataFrame:
+        """``query_id`` and the ``columns`` that ``render`` makes of its matches in each block."""
+        schema = StructType([blocks.schema["query_id"], *StructType.fromDDL(columns)])
+
+        def render_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, block in by_value(batches, "block"):
+                for query_id, before, lines in _selected_lines(block):
+                    made = render(before, lines)
+                    if n_rows := len(made[0]):
+                        yield pa.record_batch([pa.repeat(query_id, n_rows), *made], schema.names)
+
+        return blocks.mapInArrow(render_blocks, schema)
+
     def _numbered_matches(self) -> DataFrame:
         """``query_id, id, line_text``, with ``match_no`` counting a question's matches from 0."""
         n_matches = F.bit_count("mask")
@@ -182,6 +241,24 @@ def _rendered(records: DataFrame, searched_cells: Sequence[int]) -> DataFrame:
     return materialize(sound.select(row_id, line_text, searched.alias("searched")))
 
 
+def _selected_lines(block: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, int, pa.Array]]:
+    """Each question of a block, with the count of its earlier matches and its lines there."""
+    records, ids, lines = [], None, None
+    for batch in block:
+        n_records = len(batch) - batch["id"].null_count
+        if ids is None:
+            records.append(batch[:n_records].select(["id", "line_text"]))
+            if n_records < len(batch):
+                held = pa.Table.from_batches(records)
+                ids, lines = held["id"].to_numpy(), held["line_text"].combine_chunks()
+        asking = batch[n_records:]
+        for query_id, before, masks in zip(asking["query_id"], asking["before"], asking["masks"]):
+            chunks, bits = (column.to_numpy() for column in masks.values.flatten())
+            chunk, place = np.nonzero((bits[:, None] >> np.arange(CHUNK)) & 1)
+            selected = np.searchsorted(ids, chunks[chunk] * CHUNK + place)
+            yield query_id, before.as_py(), lines.take(selected)
+
+
 def _lines_in_order() -> Column:
     line = F.when(F.col("id").isNotNull(), F.struct("id", "line_text"))
     return F.sort_array(F.collect_list(line))["line_text"].alias("lines")
