@@ -38,6 +38,8 @@ _HEAD_LINES = 2
 _SERIAL_BITS = 33
 # Records can be long, so a task holds only a fraction of the usual block of them.
 _BLOCK_FRACTION = 4
+# In still smaller blocks, the copies of a record lie close enough for a file to compress them.
+_SEGMENT_BLOCK_FRACTION = 16
 
 # From the number of a block's first match and its matching lines, to columns of equal length.
 Render = Callable[[int, pa.Array], list]
@@ -67,20 +69,27 @@ class MatchTables:
         self._few = fits_broadcast(self._masks)
 
     def segments(self) -> DataFrame:
-        """``query_id, line_index, text``, sorted; a question's texts join up to its whole table.
+        """``query_id, line_index, text``; a question's texts join up to its whole table.
 
         Each is one line: the header and the rule with the line break after them, and then the
-        matches, from the second on with the line break before them.
+        matches, from the second on with the line break before them. Every question's lines come
+        in order. Questions take turns, block by block of records, so no match has to be sorted.
         """
-        separated = F.concat_ws("\n", F.when(F.col("match_no") > 0, ""), "line_text")
-        heads = F.posexplode(F.lit([line + "\n" for line in self._head_lines]))
-        return (
-            self._numbered_matches()
-            .select("query_id", (F.col("match_no") + _HEAD_LINES).alias("line_index"), separated)
-            .union(self._questions.select("query_id", heads))
-            .toDF("query_id", "line_index", "text")
-            .orderBy("query_id", "line_index")
+
+        def numbered(before: int, lines: pa.Array) -> list:
+            return [before + _HEAD_LINES + np.arange(len(lines)), lines]
+
+        blocks = self._blocks(_SEGMENT_BLOCK_FRACTION)
+        matches = self._by_block(blocks, numbered, "line_index bigint, line string")
+        heads = self._questions.select("query_id", F.posexplode(F.lit(self._head_lines)))
+        index, line = F.col("line_index"), F.col("line")
+        text = (
+            F.when(index < _HEAD_LINES, F.concat(line, F.lit("\n")))
+            .when(index == _HEAD_LINES, line)
+            .otherwise(F.concat(F.lit("\n"), line))
         )
+        lines = heads.toDF(*matches.columns).union(matches)
+        return lines.select("query_id", "line_index", text.alias("text"))
 
     def prompt_segments(self, page_rows: int = PAGE_ROWS) -> DataFrame:
         """Every question's whole prompt, however long, as ``query_id, segment_no, role, text``.
@@ -158,13 +167,13 @@ class MatchTables:
         )
         return join_details(pages, self._questions, "query_id", "page_no")
 
-    def _blocks(self) -> DataFrame:
+    def _blocks(self, fraction: int = _BLOCK_FRACTION) -> DataFrame:
         """Each block's records in order, followed by one row for each question that matches any.
 
         That row has the question's ``masks`` there, and how many of its matches come ``before``.
         """
         spark = self._records.sparkSession
-        n_chunks = max(1, block_rows(spark) // (CHUNK * _BLOCK_FRACTION))
+        n_chunks = max(1, block_rows(spark) // (CHUNK * fraction))
         selections = self._masks.groupBy("query_id", quotient(F.col("chunk"), n_chunks)).agg(
             F.sort_array(F.collect_list(F.struct("chunk", "mask"))), F.sum(F.bit_count("mask"))
         )
@@ -173,7 +182,7 @@ class MatchTables:
         return (
             self._records.select("id", "line_text", quotient(chunk_of(), n_chunks).alias("block"))
             .unionByName(counted.drop("n_matches"), allowMissingColumns=True)
-            .repartition(parallelism(spark), "block")
+            .repartitionByRange(parallelism(spark), "block")
             .sortWithinPartitions("block", F.asc_nulls_last("id"))
         )
 
@@ -190,16 +199,6 @@ class MatchTables:
 
         return blocks.mapInArrow(render_blocks, schema)
 
-    def _numbered_matches(self) -> DataFrame:
-        """``query_id, id, line_text``, with ``match_no`` counting a question's matches from 0."""
-        n_matches = F.bit_count("mask")
-        counted = with_running_total(self._masks, "query_id", "chunk", n_matches, "before")
-        below = F.expr("mask & ~shiftleft(-1L, int(id % 64))")
-        match_no = (F.col("before") + F.bit_count(below)).alias("match_no")
-        return self._matches(counted, F.col("line_text")).select(
-            "query_id", "id", "line_text", match_no
-        )
-
     def _matches(self, masks: DataFrame, value: Column) -> DataFrame:
         """A row with ``id`` and ``value`` for every record that one of ``masks`` selects."""
         records = self._records.select("id", chunk_of().alias("chunk"), value)

@@ -40,8 +40,8 @@ def match_count_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 def markdown_table_context(spark: SparkSession, folder: str) -> DataFrame:
     """Store each question's matching CSV records as markdown text, and return its lines."""
-    stored = BatchTable.scratch(spark, "contexts").replace(_match_tables(spark, folder).segments())
-    return lines_of(stored.read())
+    stored = BatchTable.scratch(spark, "contexts", compression="zstd")
+    return lines_of(stored.replace(_match_tables(spark, folder).segments()).read())
 
 
 def prompt_table(spark: SparkSession, folder: str) -> DataFrame:

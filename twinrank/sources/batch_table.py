@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,17 +42,19 @@ class BatchTable:
     """The table at ``path``. Its ``schema`` is learnt from a write or the files if not given.
 
     Snapshots get one subfolder per value of ``partition_by``; that needs a declared ``schema``.
+    ``compression`` names a Parquet codec to write with instead of the session's.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str | None = None
     partition_by: str | None = None
+    compression: str | None = None
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "BatchTable":
+    def scratch(cls, spark: SparkSession, label: str, compression: str | None = None) -> Self:
         """A new, empty table in the shared folder."""
-        return cls(spark, scratch_path(spark, label))
+        return cls(spark, scratch_path(spark, label), compression=compression)
 
     def append(self, rows: DataFrame, name: str | None = None) -> "BatchTable":
         """Add rows, unless a live batch or the last named one before them has this name."""
@@ -161,6 +163,8 @@ class BatchTable:
             raise ValueError(f"A batch name holds only letters, digits, '.', '_' and '-': {name!r}")
         if name is None or not self.has_written(name):
             writer = rows.write.option(_MARK_SUCCESS, True)
+            if self.compression:
+                writer = writer.option("compression", self.compression)
             if self.partition_by and kind == "snapshot":
                 writer = writer.partitionBy(self.partition_by)
             number = f"{self.next_number():08d}"
