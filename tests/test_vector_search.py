@@ -199,3 +199,11 @@ def test_one_cell_can_be_read_alone(spark, awkward, tmp_path):
     [folder] = tmp_path.glob("cells/**/cell_id=-3")
     expected = index.table.read().where("cell_id = -3").select("id", "embedding")
     assert_same(spark.read.parquet(str(folder)).select("id", "embedding"), expected)
+
+
+def test_learnt_cells_share_their_files(spark, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(8000, 2)).tolist()
+    corpus = frame(spark, "id bigint, embedding array<float>", enumerate(vectors))
+    filed = VectorIndex(spark, str(tmp_path), dims=2).build(corpus).table.read()
+    assert filed.count() == 8000
+    assert len(filed.inputFiles()) < filed.select("cell_id").distinct().count() / 4

@@ -15,7 +15,7 @@ from twinrank.functions.columns import named
 from twinrank.functions.vectors import DIMENSIONS, EUCLIDEAN
 from twinrank.models import EmbedderLoader
 from twinrank.operators import fulltext
-from twinrank.operators.cell_tree import CellTree
+from twinrank.operators.cell_tree import CellTree, by_region
 from twinrank.operators.cells import Cells, by_cell
 from twinrank.operators.changes import STAMP, latest_changes
 from twinrank.operators.embedding import embedding_of, group_equal_texts, with_embedding
@@ -120,9 +120,11 @@ class TextIndex:
 class VectorIndex:
     """Usable vectors filed by nearest centre, ``id, embedding, cell_id, distance``.
 
-    Every cell has a folder of its own. Each build writes its cells under a new *generation*, and
-    then publishes that name together with the centres and their metric, in one batch. So a
-    reader, or a build that is stopped, never pairs cells with the centres of another build.
+    Every given centre has a folder of its own. Learnt cells are small and as many as the corpus
+    needs, so they share files, sorted by cell. Each build writes its cells under a new
+    *generation*, and then publishes that name together with the centres and their metric, in one
+    batch. So a reader, or a build that is stopped, never pairs cells with the centres of another
+    build.
     """
 
     def __init__(self, spark: SparkSession, path: str, dims: int = DIMENSIONS):
@@ -140,7 +142,7 @@ class VectorIndex:
         else:
             cells = Cells(centers.select("cell_id", "center"), metric, self.dims)
             filed = cells.assign(vectors)
-        table = self._table_of(generation).create(filed)
+        table = self._table_of(generation, cells).create(filed)
         self._centers.replace(cells.centers.withColumn("metric", F.lit(metric)), generation)
         self._published = cells, table
         return self
@@ -168,11 +170,12 @@ class VectorIndex:
         first = centers.select("metric").first()
         kind = CellTree if "region_id" in centers.columns else Cells
         cells = kind(centers.drop("metric"), first.metric if first else EUCLIDEAN, self.dims)
-        return cells, self._table_of(batch.name)
+        return cells, self._table_of(batch.name, cells)
 
-    def _table_of(self, generation: str) -> MergedTable:
+    def _table_of(self, generation: str, cells: Cells | CellTree) -> MergedTable:
         path = f"{self._path}/cells/{generation}"
-        return MergedTable(BatchTable(self._centers.spark, path, _FILED, "cell_id"), by_cell)
+        folders, arrange = ("cell_id", by_cell) if isinstance(cells, Cells) else (None, by_region)
+        return MergedTable(BatchTable(self._centers.spark, path, _FILED, folders), arrange)
 
     def refresh(self, changes: DataFrame, name: str | None = None) -> "VectorIndex":
         """File only the changed rows; a row whose new vector is unusable leaves the index."""
