@@ -144,6 +144,22 @@ def test_uploads_load_once_by_their_own_headers(
     assert by_name(refused) == [("b", ["doors"], ["colour"], ["note"])]
 
 
+def test_many_uploads_are_listed_by_few_tasks(spark, table, tmp_path):
+    for number in range(150):
+        folder = tmp_path / "inbox" / str(number)
+        folder.mkdir(parents=True)
+        (folder / "upload.csv").write_text(f"Doors\n{number}\n")
+    reports = (BatchTable.scratch(spark, name) for name in ("quarantine", "refused"))
+    inbox, schedule = str(tmp_path / "inbox"), Schedule(str(tmp_path / "progress"))
+    stream = load_uploaded_files(inbox, {"doors": "int"}, table, *reports, schedule)
+    stream.awaitTermination()
+    assert rows(table.read().select("doors")) == [(number,) for number in range(150)]
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(stream.runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 150
+
+
 def test_the_corpus_follows_its_changes(data, run_with_a_stop):
     corpus = build_corpus_table(data)
     run_with_a_stop("car_changes", keep_current, corpus)

@@ -29,12 +29,13 @@ from twinrank.operators.records import (
 )
 from twinrank.plans.indexes import CorpusTable, EmbeddingTable, TextIndex, VectorIndex
 from twinrank.plans.ingest import Embedding
-from twinrank.runtime import literal_path, materialize, spread
+from twinrank.runtime import literal_path, materialize, parallelism, spread
 from twinrank.sources.batch_table import BatchTable
 from twinrank.sources.csv_files import read_records
 from twinrank.streaming.micro_batches import Schedule
 
 _FILES_PER_BATCH = 1000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -150,7 +151,11 @@ def _follow_folder(
     """Call ``load(records, name)`` for every batch of new files in a folder or below it.
 
     The stream carries only their paths, so no task holds a whole file, and many can share one.
+    Spark would start a task for each file and subfolder just to list it. Unless the session has
+    its own limit on such tasks, it is given one, which must stay for as long as the stream runs.
     """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, parallelism(spark))
     arrivals = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     arrivals = arrivals.options(maxFilesPerTrigger=_FILES_PER_BATCH, recursiveFileLookup=True)
 
