@@ -23,6 +23,8 @@ from twinrank.runtime import block_rows, materialize, parallelism
 
 # Cells whose ids differ only in these last bits share their tiles.
 _GROUP_BITS = 6
+# A scan's batches are compared in slices, since each slice is copied in double precision.
+_SLICE_ROWS = 2048
 
 
 def semantic_search(
@@ -135,11 +137,17 @@ def _compare_in_place(
     shipped = vectors.sparkSession.sparkContext.broadcast(asked.toArrow())
 
     def nearest_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from search.run(shipped.value, map(pa.table, batches)).to_batches()
+        yield from search.run(shipped.value, _slices(batches)).to_batches()
 
     return vectors.mapInArrow(nearest_in_partition, schema)
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for batch in batches:
+        for start in range(0, len(batch), _SLICE_ROWS):
+            yield pa.table(batch.slice(start, _SLICE_ROWS))
+
+
 def _with_one_grid(vectors: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Tell every row how many blocks of questions (``down``) and vectors (``across``) there are."""
     size = block_rows(vectors.sparkSession)
