@@ -71,6 +71,23 @@ def test_gating_and_nearby_suppression_change_nothing(spark):
     assert rows(found.drop("label", "priority", "confidence")) == expected
 
 
+def test_only_ascii_other_than_letters_and_digits_parts_words(spark):
+    between = [*map(chr, range(256)), "\u0130", "\u2028", "\u212a", "😀"]
+    docs = documents(spark, enumerate(f"MIT{one}License" for one in between))
+    found = scan_licenses(docs).select("doc_id", "licenses.n_words", "licenses.labels")
+    assert rows(found) == [
+        (doc_id, 2, ["mit"]) if one.isascii() and not one.isalnum() else (doc_id, 1, [])
+        for doc_id, one in enumerate(between)
+    ]
+
+
+def test_words_are_found_without_character_ranges(spark, capsys):
+    scan_licenses(documents(spark, [(1, "text")])).explain()
+    classes = re.findall(r"\[\^\\x00[^\]]*\]", capsys.readouterr().out)
+    assert classes
+    assert not any("-" in listed for listed in classes)
+
+
 def test_every_keyword_is_a_whole_word_that_each_match_must_hold():
     assert len(SIGNATURES) > 200
     for signature in SIGNATURES:

license_scan: split words with a listed character class

Symptom: The licence scan took 250 CPU seconds per GB of documents, nearly all in the JVM.
Evidence: Splitting texts into words is its one pass over every byte, and Java tested each character against three ranges in turn.
Fix: The same separators are listed singly, which Java looks up in one table. Words and detections are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 607 -> 280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 48 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4292 -> 1165 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 107 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 312 -> 228 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,8 +11,10 @@ from twinrank.functions.columns import let
 from twinrank.llm.documents import text_or_empty
 from twinrank.llm.license_signatures import SIGNATURES, Signature
 
-# After lowercasing, a word is a run of digits, a-z and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of digits, letters and characters beyond ASCII. All others are listed singly:
+# Java looks listed characters up in one table, but tests every range with a call of its own.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _RULES = (
     "array<struct<rule: int, label: string, keyword: string, regex: string, "
     "priority: int, confidence: double>>"
