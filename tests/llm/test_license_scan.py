@@ -88,6 +88,33 @@ def test_words_are_found_without_character_ranges(spark, capsys):
     assert not any("-" in listed for listed in classes)
 
 
+def test_a_keyword_alone_does_not_get_a_text_numbered(spark, monkeypatch):
+    as_row = Signature.as_row
+    # Running any rule over numbered words would now fail.
+    monkeypatch.setattr(Signature, "as_row", lambda *given: as_row(*given) | {"regex": "("})
+    texts = ["Only for general use.", "Wir fahren mit dem Zug.", "A license for beer", None, ""]
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    assert rows(scanned.select("licenses.detections")) == [([],)] * len(texts)
+
+
+@pytest.mark.parametrize(
+    ("pattern", "text", "n_found"),
+    [
+        ("<own> terms", "own terms", 1),
+        ("<own> _ terms", "(OWN İİ\n\nTerms)", 1),
+        ("<own> terms|<own> rules", "our own rules apply", 1),
+        ("<own> Übereinkunft", "OWN Übereinkunft, own übereinkunft", 1),
+        ("<own> l.sans", "own LİSANS", 1),
+        (r"<own> \p{Lu}", "own É", 1),
+        ("<own> work", "own wor\u212a", 0),
+    ],
+)
+def test_screening_changes_no_match_of_a_callers_signature(spark, pattern, text, n_found):
+    docs = documents(spark, [(1, text)])
+    scanned = scan_licenses(docs, [Signature("own", pattern, Priority.NAME)])
+    assert rows(scanned.select(F.size("licenses.detections"))) == [(n_found,)]
+
+
 def test_every_keyword_is_a_whole_word_that_each_match_must_hold():
     assert len(SIGNATURES) > 200
     for signature in SIGNATURES:

license_scan: number a text's words only if a rule can match

Symptom: The licence scan took 220 CPU seconds per GB, though few documents state a licence.
Evidence: Keywords such as "only" and "mit" are everyday words. Texts holding one made up 46% of the bytes, and each was lowercased, split again and numbered word by word before any rule ran.
Fix: Rules that pass the keyword gate are first tried on the words already split. Only those that match there run over numbered words. Detections are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 607 -> 280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 48 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4292 -> 1165 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 107 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 312 -> 228 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,7 +16,7 @@ from twinrank.llm.license_signatures import SIGNATURES, Signature
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _RULES = (
-    "array<struct<rule: int, label: string, keyword: string, regex: string, "
+    "array<struct<rule: int, label: string, keyword: string, screen: string, regex: string, "
     "priority: int, confidence: double>>"
 )
 
@@ -40,7 +40,8 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
 
     def scan(words: Column) -> Column:
         present = F.array_intersect(words, keywords)
-        detections = let(present, lambda found: _detections(found, rules))
+        promising = let(present, lambda found: _promising_rules(words, found, rules))
+        detections = let(promising, _detections)
         return let(detections, lambda found: _summary(F.size(words).cast("bigint"), found))
 
     # Lowercasing all of Unicode is faster, moves no word boundary and can only add keywords.
@@ -48,12 +49,26 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     return docs.withColumn("licenses", let(words, scan))
 
 
-def _detections(keywords: Column, rules: Column) -> Column:
-    """Run the rules of the given keywords over the text's words, each tagged ``word#number``."""
+def _promising_rules(words: Column, keywords: Column, rules: Column) -> Column:
+    """The rules of the given keywords whose screen matches the words.
+
+    Many keywords are everyday words, so most texts that hold one state no licence. Screening
+    spares those the numbering of their words, which costs more than all the rest.
+    """
+    gated = F.filter(rules, lambda rule: F.array_contains(keywords, rule["keyword"]))
+    spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+    def screened(text: Column) -> Column:
+        return F.filter(gated, lambda rule: F.regexp_like(text, rule["screen"]))
+
+    return F.when(F.size(keywords) > 0, let(spaced, screened)).otherwise(F.array())
+
+
+def _detections(rules: Column) -> Column:
+    """Run the given rules over the text's words, each tagged ``word#number``."""
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(_WORD), 0)
     tagged = F.transform(words, lambda word, place: F.concat(F.lit(" "), word, F.lit("#"), place))
-    gated = F.filter(rules, lambda rule: F.array_contains(keywords, rule["keyword"]))
 
     def of_rule(text: Column, rule: Column) -> Column:
         return F.transform(
@@ -66,10 +81,10 @@ def _detections(keywords: Column, rules: Column) -> Column:
         )
 
     def of_text(text: Column) -> Column:
-        return F.sort_array(F.flatten(F.transform(gated, lambda rule: of_rule(text, rule))))
+        return F.sort_array(F.flatten(F.transform(rules, lambda rule: of_rule(text, rule))))
 
     resolved = let(let(F.array_join(tagged, ""), of_text), _with_suppression)
-    return F.when(F.size(keywords) > 0, resolved).otherwise(F.array())
+    return F.when(F.size(rules) > 0, resolved).otherwise(F.array())
 
 
 def _with_suppression(found: Column) -> Column:

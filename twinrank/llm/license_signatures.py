@@ -22,6 +22,8 @@ class Priority(enum.IntEnum):
 
 
 _CONFIDENCE = dict(zip(Priority, (0.5, 0.6, 0.8, 0.9, 0.95, 1.0)))
+# Patterns of ASCII words, choices and counts, which lose no match if all of Unicode is lowercased.
+_SIMPLE_PATTERN = re.compile(r"(?:[a-z0-9 _()|?:{},\[\]]|\\d)*")
 
 
 @dataclass(frozen=True)
@@ -41,12 +43,20 @@ class Signature:
         return marked[1]
 
     def as_row(self, number: int) -> dict:
-        """The rule as Spark runs it, over words that each carry their ``#number``."""
-        words = re.sub(r"<(\w+)>", r"\1", self.pattern).replace(" ", r"#\d++ ")
+        """The rule as Spark runs it.
+
+        ``regex`` runs over words that each carry their ``#number``. Wherever it would match,
+        ``screen`` matches the bare words, fully lowercased and with a space around each. A screen
+        is not put in a group, so that Java can skip ahead to its first words.
+        """
+        bare = re.sub(r"<(\w+)>", r"\1", self.pattern)
+        screen = f" {bare.replace('_', '[^ ]++')} " if _SIMPLE_PATTERN.fullmatch(bare) else ""
+        words = bare.replace(" ", r"#\d++ ")
         return {
             "rule": number,
             "label": self.label,
             "keyword": self.keyword,
+            "screen": screen,
             "regex": rf" (?:{words.replace('_', '[^ #]++')})#\d++",
             "priority": int(self.priority),
             "confidence": _CONFIDENCE[self.priority],
