@@ -28,6 +28,21 @@ def all_matches(spark, texts, questions):
     )
 
 
+def sent_to_tiles(hits):
+    """Run a log search; the columns and the row count of each side's shuffle into tiles."""
+
+    def shuffles(node):
+        if node.nodeName() == "Exchange" and "tile" in (names := set(node.schema().fieldNames())):
+            yield names - {"tile"}, node.metrics().apply("shuffleRecordsWritten").value()
+        elif node.nodeName().endswith("QueryStage"):
+            yield from shuffles(node.plan())
+        for number in range(node.children().size()):
+            yield from shuffles(node.children().apply(number))
+
+    hits.collect()
+    return list(shuffles(hits._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def test_closer_and_more_frequent_terms_score_higher(spark):
     scores = {
         "red gear": 0.1,
@@ -102,6 +117,31 @@ def test_log_search_scores_repeated_terms_without_a_row_per_match(spark, either_
     assert_same(fulltext.bulk_keyword_search(*arguments), expected)
 
 
+@pytest.mark.parametrize(("n_texts", "n_sets"), [(2000, 2), (2, 2000)])
+def test_log_search_fills_cores_without_copying_its_larger_side(spark, n_texts, n_sets):
+    every_word = " ".join(f"w{number}" for number in range(n_sets))
+    corpus = corpus_of(spark, [f"gear {every_word} x{number}" for number in range(n_texts)])
+    questions = questions_of(spark, [f"gear w{number}" for number in range(n_sets)])
+    hits = fulltext.bulk_keyword_search(corpus, questions, F.col("text"), ANALYZER)
+    n_sent = sorted(n_rows for _, n_rows in sent_to_tiles(hits))
+    assert n_sent == sorted([2000, 2 * spark.sparkContext.defaultParallelism])
+
+
+def test_log_search_with_null_empty_and_repeated_rows(spark, either_plan):
+    texts = [(1, "red gear"), (1, "red gear"), (2, None), (3, ""), (4, "the"), (5, "gear the red")]
+    asked = [(1, "red gears"), (1, "red gears"), (2, None), (2, "gear"), (None, "red"), (3, "")]
+    corpus = frame(spark, "id bigint, text string", texts)
+    questions = frame(spark, "query_id bigint, question string", asked)
+    hits = fulltext.bulk_keyword_search(corpus, questions, F.col("text"), ANALYZER)
+    one_term = [(1, 0.1, 1), (1, 0.1, 1), (5, 0.1, 1)]
+    assert rows(hits) == [
+        *((None, *hit) for hit in one_term),
+        *[(1, 1, 0.1, 1)] * 4,
+        *[(1, 5, 0.05, 3)] * 2,
+        *((2, *hit) for hit in one_term),
+    ]
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["the"], ["red"]])
 def test_log_search_without_any_match(spark, texts):
     tables = corpus_of(spark, texts), questions_of(spark, ["gear"])

keyword_topk_log: fill cores without copying the corpus

Symptom: Searching a question log shuffled 178 MB for 0.08 GB of input.
Evidence: 132 MB of it was one shuffle of the analysed corpus. To give every core a tile, the few term sets were split three ways, and each part got its own copy of all documents.
Fix: Spare cores now get tiles that are as square as possible, so the larger side is split and the smaller one copied. Tiles keep their size limits, and results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 841 -> 693 s, shuffle 1.18 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 2539 -> 2465 s, shuffle 12.98 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 813 -> 740 s, shuffle 1.29 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 331 -> 231 MB.

@@ -10,11 +10,12 @@ documents and questions instead, as its matches are too many to become rows.
 *Documents* are rows of ``id, entries`` and *term sets* rows of ``query_id, terms``.
 """
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -224,9 +225,7 @@ def _top_lists(scored: DataFrame, k: int) -> DataFrame:
 def _best_in_tiles(docs: DataFrame, sets: DataFrame, k: int) -> DataFrame:
     """Each set's ``k`` best matches within every bounded block of ``distinct_documents``."""
     spark = docs.sparkSession
-    across = docs.count() // (_TILE_DOCS * block_rows(spark)) + 1
-    down = sets.count() // (_TILE_SETS * block_rows(spark)) + 1
-    down = max(down, spark.sparkContext.defaultParallelism // across)
+    across, down = _tile_grid(spark, docs.count(), sets.count())
 
     def tiles(rows: DataFrame, first: Column, step: int, n_tiles: int) -> GroupedData:
         tile = F.explode(F.sequence(first, first + step * (n_tiles - 1), F.lit(step)))
@@ -247,6 +246,19 @@ def _best_in_tiles(docs: DataFrame, sets: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _tile_grid(spark: SparkSession, n_docs: int, n_sets: int) -> tuple[int, int]:
+    """Into how many parts to cut the documents and the sets, for bounded tiles on every core.
+
+    Each part of one side gets a copy of the other, so square tiles move the fewest rows.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    across = n_docs // (_TILE_DOCS * block_rows(spark)) + 1
+    down = n_sets // (_TILE_SETS * block_rows(spark)) + 1
+    square = round(math.sqrt(cores * n_docs / max(n_sets, 1)))
+    across = max(across, min(square, cores // down))
+    return across, max(down, cores // across)
+
+
 def _satisfiable(ordered: DataFrame) -> DataFrame:
     return ordered.where(F.size("unknown") == 0).drop("unknown")
 
