@@ -127,6 +127,22 @@ def test_log_search_fills_cores_without_copying_its_larger_side(spark, n_texts,
     assert n_sent == sorted([2000, 2 * spark.sparkContext.defaultParallelism])
 
 
+def test_log_search_sends_texts_to_tiles_once_and_unanalysed(spark):
+    corpus = corpus_of(spark, [f"red gear w{number % 200}" for number in range(600)])
+    questions = questions_of(spark, ["gears"])
+    hits = fulltext.bulk_keyword_search(corpus, questions, F.col("text"), ANALYZER)
+    of_texts, _ = sent_to_tiles(hits)
+    assert of_texts == ({"id", "copies", "text"}, 200)
+
+
+def test_log_search_analyses_its_tiles_as_the_caller_asks(spark, either_plan):
+    analyzer = Analyzer(frozenset({"red"}), stemmer=None)
+    corpus = corpus_of(spark, ["the red gears", "the gear", "The Gears", "red"])
+    questions = questions_of(spark, ["the gears", "red"])
+    hits = fulltext.bulk_keyword_search(corpus, questions, F.col("text"), analyzer)
+    assert rows(hits) == [(0, 0, 0.05, 2), (0, 2, 0.1, 1)]
+
+
 def test_log_search_with_null_empty_and_repeated_rows(spark, either_plan):
     texts = [(1, "red gear"), (1, "red gear"), (2, None), (3, ""), (4, "the"), (5, "gear the red")]
     asked = [(1, "red gears"), (1, "red gears"), (2, None), (2, "gear"), (None, "red"), (3, "")]

keyword_topk_log: send documents to tiles as text

Symptom: Searching a question log still shuffled 101 MB for 0.08 GB of input.
Evidence: Distinct texts were dealt out once just to be analysed (14 MB), then went to the tiles as nested lexemes and positions, about three times the size of the text.
Fix: Distinct texts are stored where they were grouped and travel as text. A tile analyses its own block with the same analyzer, so each text is analysed twice but its postings are never stored or shuffled. Results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 841 -> 693 s, shuffle 1.18 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 2539 -> 2465 s, shuffle 12.98 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 813 -> 740 s, shuffle 1.29 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 331 -> 231 MB.

@@ -54,9 +54,13 @@ class Analyzer:
         Spark tokenises. Only the distinct tokens of each Arrow batch reach the stemmer, which
         spares the skewed token-to-vocabulary join that stemming would otherwise need.
         """
+        entry_lists = "array<struct<lexeme: string, positions: array<int>>>"
+        return F.arrow_udf(self.token_analysis(), entry_lists)(tokens(text))
+
+    def token_analysis(self) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+        """The function by which a task turns batches of ``tokens`` into their ``entries``."""
         stop_words, stemmer = self.stop_words, self.stemmer or str
 
-        @F.arrow_udf("array<struct<lexeme: string, positions: array<int>>>")
         def lexeme_entries(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             @functools.lru_cache(_CACHED_STEMS)
             def lexeme_of(token: str) -> str | None:
@@ -65,7 +69,7 @@ class Analyzer:
             for token_lists in batches:
                 yield _group_by_lexeme(token_lists, lexeme_of)
 
-        return lexeme_entries(tokens(text))
+        return lexeme_entries
 
     def lexemes(self, text: Column | str) -> Column:
         """A text's distinct lexemes in code point order; empty for null."""

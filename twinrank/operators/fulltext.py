@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,7 @@ from twinrank.functions.analysis import Analyzer
 from twinrank.functions.columns import fingerprint
 from twinrank.functions.posting_blocks import PostingBlock
 from twinrank.functions.scoring import comparable, cover_density
+from twinrank.functions.text import tokens
 from twinrank.operators.joins import fits_broadcast, salted_join, share_results
 from twinrank.operators.limits import Limit, admitted, question_bounds, row_values
 from twinrank.operators.ranking import LIST_SIZE, best_first, top_k, with_rank
@@ -46,21 +47,25 @@ def documents(
 
 
 def distinct_documents(
-    corpus: DataFrame, text: Column, analyzer: Analyzer, k: int = LIST_SIZE
+    corpus: DataFrame, text: Column, analyzer: Analyzer, k: int = LIST_SIZE, as_text: bool = False
 ) -> DataFrame:
     """Analyse each distinct text once, under its lowest id, and store the result.
 
     ``copies`` lists the text's ``k`` lowest ids. Copies tie and ties go to the lower id, so no
-    other copy can reach a list of ``k``.
+    other copy can reach a list of ``k``. With ``as_text`` the far smaller ``text`` is stored and
+    returned as well, and is analysed whenever ``entries`` are read.
     """
     texts = corpus.select("id", text.alias("text")).where(F.col("text").isNotNull())
-    return materialize(
+    distinct = (
         top_k(texts, ["text"], ["id"], k)
         .groupBy("text")
         .agg(F.min("id").alias("id"), F.collect_list("id").alias("copies"))
-        .repartition(parallelism(corpus.sparkSession), "id")
-        .select("id", "copies", analyzer.entries("text").alias("entries"))
     )
+    entries = analyzer.entries("text").alias("entries")
+    if as_text:
+        return materialize(distinct).select("id", "copies", "text", entries)
+    dealt = distinct.repartition(parallelism(corpus.sparkSession), "id")
+    return materialize(dealt.select("id", "copies", entries))
 
 
 def postings(docs: DataFrame) -> DataFrame:
@@ -88,8 +93,9 @@ def rarest_first(sets: DataFrame, docs: DataFrame) -> DataFrame:
     Equally rare terms run in descending code point order. Terms that no document holds move
     from ``terms`` to ``unknown``.
     """
+    # A plain explode makes Spark filter for entries first, and analyse unstored documents twice.
     held = (
-        docs.select(F.explode("entries.lexeme").alias("lexeme"))
+        docs.select(F.explode_outer("entries.lexeme").alias("lexeme"))
         .groupBy("lexeme")
         .agg(F.count("*").alias("n_docs"))
     )
@@ -159,10 +165,10 @@ def bulk_keyword_search(
     askers, docs = side_by_side(
         corpus.sparkSession,
         lambda: term_sets(questions, analyzer).withColumn("shared_id", fingerprint("terms")),
-        lambda: distinct_documents(corpus, text, analyzer, k),
+        lambda: distinct_documents(corpus, text, analyzer, k, as_text=True),
     )
     sets = askers.select(F.col("shared_id").alias("query_id"), "terms").distinct()
-    hits = _top_lists(_best_in_tiles(docs, _satisfiable(rarest_first(sets, docs)), k), k)
+    hits = _top_lists(_best_in_tiles(docs, _satisfiable(rarest_first(sets, docs)), analyzer, k), k)
     return share_results(askers, hits).select("query_id", F.inline("results"))
 
 
@@ -222,26 +228,36 @@ def _top_lists(scored: DataFrame, k: int) -> DataFrame:
     return with_rank(best, comparable("text_score").desc(), "keyword_rank")
 
 
-def _best_in_tiles(docs: DataFrame, sets: DataFrame, k: int) -> DataFrame:
-    """Each set's ``k`` best matches within every bounded block of ``distinct_documents``."""
+def _best_in_tiles(docs: DataFrame, sets: DataFrame, analyzer: Analyzer, k: int) -> DataFrame:
+    """Each set's ``k`` best matches within every bounded block of ``distinct_documents``.
+
+    Documents travel as text and are analysed in the tile, as entries take three times the bytes.
+    """
     spark = docs.sparkSession
     across, down = _tile_grid(spark, docs.count(), sets.count())
+    analyse, batch_rows = analyzer.token_analysis(), block_rows(spark)
 
-    def tiles(rows: DataFrame, first: Column, step: int, n_tiles: int) -> GroupedData:
+    def tiles(rows: DataFrame, first: Column, step: int, n_tiles: int) -> DataFrame:
         tile = F.explode(F.sequence(first, first + step * (n_tiles - 1), F.lit(step)))
         dealt = rows.select(*(F.col(name).alias(name) for name in rows.columns), tile.alias("tile"))
-        return dealt.repartition(max(parallelism(spark), across * down), "tile").groupBy("tile")
+        return dealt.repartition(max(parallelism(spark), across * down), "tile")
 
     def best_in_tile(block: pa.Table, asked: pa.Table) -> pa.Table:
-        askers, ids, scores = PostingBlock(block).best_matches(asked["terms"].combine_chunks(), k)
+        starts = range(0, len(block) or 1, batch_rows)  # An empty block is one empty batch.
+        batches = (block["tokens"].slice(start, batch_rows).combine_chunks() for start in starts)
+        entries = pa.chunked_array(analyse(batches))
+        index = PostingBlock(pa.table({"id": block["id"], "entries": entries}))
+        askers, ids, scores = index.best_matches(asked["terms"].combine_chunks(), k)
         hits = block.select(["id", "copies"]).take(pc.index_in(ids, block["id"].combine_chunks()))
         columns = [asked["query_id"].take(askers), *hits.columns, scores]
         return pa.table(columns, ["query_id", "id", "copies", "text_score"])
 
     hit = [sets.schema["query_id"], docs.schema["id"], docs.schema["copies"]]
     return (
-        tiles(docs, F.pmod(F.hash("id"), across), across, down)
-        .cogroup(tiles(sets, F.pmod(F.hash("query_id"), down) * across, 1, across))
+        tiles(docs.drop("entries"), F.pmod(F.hash("id"), across), across, down)
+        .select("tile", "id", "copies", tokens("text").alias("tokens"))
+        .groupBy("tile")
+        .cogroup(tiles(sets, F.pmod(F.hash("query_id"), down) * across, 1, across).groupBy("tile"))
         .applyInArrow(best_in_tile, StructType(hit).add("text_score", "double"))
     )
 
