@@ -135,6 +135,15 @@ def test_log_search_sends_texts_to_tiles_once_and_unanalysed(spark):
     assert of_texts == ({"id", "copies", "text"}, 200)
 
 
+def test_log_search_sends_sets_to_tiles_as_their_terms_alone(spark):
+    corpus = corpus_of(spark, ["zinc öl gear", "gear öl", "gear"])
+    questions = questions_of(spark, ["gear öl zinc", "Zinc gears, Öl?", "öl gear"])
+    hits = fulltext.bulk_keyword_search(corpus, questions, F.col("text"), ANALYZER)
+    _, (columns, _) = sent_to_tiles(hits)
+    assert columns == {"terms"}
+    assert rows(hits.select("query_id", "id")) == [(0, 0), (1, 0), (2, 0), (2, 1)]
+
+
 def test_log_search_analyses_its_tiles_as_the_caller_asks(spark, either_plan):
     analyzer = Analyzer(frozenset({"red"}), stemmer=None)
     corpus = corpus_of(spark, ["the red gears", "the gear", "The Gears", "red"])

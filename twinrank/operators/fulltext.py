keyword_topk_log: keep the wide set digest out of shuffles

Symptom: Term sets made up 10 of the 50 MB shuffled, and their share grows with the corpus, as every block of documents gets all sets.
Evidence: Each set carried a 33-character digest, which does not compress, through its term counts and into the tiles. Sets were also made distinct twice.
Fix: Distinct sets are stored once and numbered for the term counts. Tiles get only the terms, and the digest is derived again on the hits. Results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 841 -> 693 s, shuffle 1.18 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 2539 -> 2465 s, shuffle 12.98 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 813 -> 740 s, shuffle 1.29 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 331 -> 231 MB.

@@ -162,13 +162,17 @@ def bulk_keyword_search(
 
     It pays for extra passes to search each distinct set and text once, by its rarest terms.
     """
+    # A set's terms identify it, so this wide key is derived where needed instead of carried along.
+    shared_id = fingerprint(F.sort_array("terms"))
     askers, docs = side_by_side(
         corpus.sparkSession,
-        lambda: term_sets(questions, analyzer).withColumn("shared_id", fingerprint("terms")),
+        lambda: term_sets(questions, analyzer).withColumn("shared_id", shared_id),
         lambda: distinct_documents(corpus, text, analyzer, k, as_text=True),
     )
-    sets = askers.select(F.col("shared_id").alias("query_id"), "terms").distinct()
-    hits = _top_lists(_best_in_tiles(docs, _satisfiable(rarest_first(sets, docs)), analyzer, k), k)
+    sets = askers.select("terms").distinct()
+    sets = materialize(sets.withColumn("query_id", F.monotonically_increasing_id()))
+    best = _best_in_tiles(docs, _satisfiable(rarest_first(sets, docs)), analyzer, k)
+    hits = _top_lists(best.withColumn("query_id", shared_id).drop("terms"), k)
     return share_results(askers, hits).select("query_id", F.inline("results"))
 
 
@@ -231,7 +235,8 @@ def _top_lists(scored: DataFrame, k: int) -> DataFrame:
 def _best_in_tiles(docs: DataFrame, sets: DataFrame, analyzer: Analyzer, k: int) -> DataFrame:
     """Each set's ``k`` best matches within every bounded block of ``distinct_documents``.
 
-    Documents travel as text and are analysed in the tile, as entries take three times the bytes.
+    Sets are told apart by their ``terms`` alone. Documents travel as text and are analysed in the
+    tile, as entries take three times the bytes.
     """
     spark = docs.sparkSession
     across, down = _tile_grid(spark, docs.count(), sets.count())
@@ -249,15 +254,16 @@ def _best_in_tiles(docs: DataFrame, sets: DataFrame, analyzer: Analyzer, k: int)
         index = PostingBlock(pa.table({"id": block["id"], "entries": entries}))
         askers, ids, scores = index.best_matches(asked["terms"].combine_chunks(), k)
         hits = block.select(["id", "copies"]).take(pc.index_in(ids, block["id"].combine_chunks()))
-        columns = [asked["query_id"].take(askers), *hits.columns, scores]
-        return pa.table(columns, ["query_id", "id", "copies", "text_score"])
+        columns = [asked["terms"].take(askers), *hits.columns, scores]
+        return pa.table(columns, ["terms", "id", "copies", "text_score"])
 
-    hit = [sets.schema["query_id"], docs.schema["id"], docs.schema["copies"]]
+    hit = [sets.schema["terms"], docs.schema["id"], docs.schema["copies"]]
+    dealt_sets = tiles(sets.select("terms"), F.pmod(F.hash("terms"), down) * across, 1, across)
     return (
         tiles(docs.drop("entries"), F.pmod(F.hash("id"), across), across, down)
         .select("tile", "id", "copies", tokens("text").alias("tokens"))
         .groupBy("tile")
-        .cogroup(tiles(sets, F.pmod(F.hash("query_id"), down) * across, 1, across).groupBy("tile"))
+        .cogroup(dealt_sets.groupBy("tile"))
         .applyInArrow(best_in_tile, StructType(hit).add("text_score", "double"))
     )
 
