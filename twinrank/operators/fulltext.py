keyword_topk_log: free a tile's entries once they are indexed

Symptom: With analysis inside the tiles, their Python workers needed more memory on full blocks.
Evidence: On 2 million cars the largest worker peaked at 346 MB. The entries were kept in pieces, copied again to be sorted, and held until matching ended.
Fix: The pieces are joined once and released as soon as the block's postings are built. Results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 841 -> 693 s, shuffle 1.18 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 2539 -> 2465 s, shuffle 12.98 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 839 -> 604 MB; with hot keys, at 1 GB of input CPU 813 -> 740 s, shuffle 1.29 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 331 -> 231 MB.

@@ -247,14 +247,16 @@ def _best_in_tiles(docs: DataFrame, sets: DataFrame, analyzer: Analyzer, k: int)
         dealt = rows.select(*(F.col(name).alias(name) for name in rows.columns), tile.alias("tile"))
         return dealt.repartition(max(parallelism(spark), across * down), "tile")
 
-    def best_in_tile(block: pa.Table, asked: pa.Table) -> pa.Table:
+    def analysed(block: pa.Table) -> pa.Table:
         starts = range(0, len(block) or 1, batch_rows)  # An empty block is one empty batch.
         batches = (block["tokens"].slice(start, batch_rows).combine_chunks() for start in starts)
-        entries = pa.chunked_array(analyse(batches))
-        index = PostingBlock(pa.table({"id": block["id"], "entries": entries}))
-        askers, ids, scores = index.best_matches(asked["terms"].combine_chunks(), k)
+        return pa.table({"id": block["id"], "entries": pa.concat_arrays(list(analyse(batches)))})
+
+    def best_in_tile(block: pa.Table, asked: pa.Table) -> pa.Table:
+        terms = asked["terms"].combine_chunks()
+        askers, ids, scores = PostingBlock(analysed(block)).best_matches(terms, k)
         hits = block.select(["id", "copies"]).take(pc.index_in(ids, block["id"].combine_chunks()))
-        columns = [asked["terms"].take(askers), *hits.columns, scores]
+        columns = [terms.take(askers), *hits.columns, scores]
         return pa.table(columns, ["terms", "id", "copies", "text_score"])
 
     hit = [sets.schema["terms"], docs.schema["id"], docs.schema["copies"]]
